@@ -1,0 +1,30 @@
+"""The durable ledger of payments that the history-revising streams keep."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leaselight.functions.dates import month_of
+from leaselight.functions.money import to_cents
+from leaselight.operators.intake import is_complete
+from leaselight.sinks.versioned import Journal
+
+_PAYMENT_COLUMNS = {
+    "payment_id": "bigint",
+    "customer_id": "bigint",
+    "paid_at": "timestamp_ntz",
+    "cents": "bigint",
+    "payment_month": "date",
+}
+
+
+def payment_journal(spark: SparkSession, path: str) -> Journal:
+    """Each payment once, in the form of ``intake.counted_payments``, by the month it was made."""
+    return Journal(spark, path, _PAYMENT_COLUMNS, ("payment_id",), "payment_month")
+
+
+def journal_entries(payments: DataFrame) -> DataFrame:
+    """The complete ones of some source payments, with the journal's columns."""
+    return (
+        payments.where(is_complete())
+        .withColumns({"cents": to_cents("amount"), "payment_month": month_of("paid_at")})
+        .select(*_PAYMENT_COLUMNS)
+    )
