@@ -30,7 +30,7 @@ def activation_reconciliation(
     book = LeaseBook.read(spark, source, as_of, policy)
     last_hour = as_of - timedelta(hours=1)
     in_period = F.col("payment_hour").between(time_literal(since), time_literal(last_hour))
-    earned = book.light_windows.where(in_period).select(*calls.PAYLOAD_KEY, "activates")
+    earned = book.light_windows(since).where(in_period).select(*calls.PAYLOAD_KEY, "activates")
     sent = calls.payload_attempts(read_table(spark, source, "device_calls").where(in_period))
     status = (
         F.when(F.isnull("activates"), "NO_PAYMENT")

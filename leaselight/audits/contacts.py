@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselight.functions.text import email_key, phone_key
+from leaselight.functions.text import MIN_PHONE_DIGITS, digits, email_key, phone_key
 from leaselight.operators.components import lowest_connected
 from leaselight.operators.skew import with_group_totals
 from leaselight.sinks.workspace import checkpointed
@@ -49,8 +49,8 @@ def frequent_payer_phones(spark: SparkSession, source: Source, one_in: int = 100
         .where("payer_phone IS NOT NULL")
         .select("payment_id", "payer_phone", "customer_id")
         .distinct()
-        .groupBy(phone_key("payer_phone").alias("phone"))
+        .groupBy(digits("payer_phone").alias("phone"))
         .agg(F.count("*").alias("payments"), F.countDistinct("customer_id").alias("accounts"))
-    ).where("phone IS NOT NULL")
+    ).where(F.length("phone") >= MIN_PHONE_DIGITS)
     total = senders.select(F.sum("payments")).scalar()
     return senders.where(F.col("payments") * one_in >= total)

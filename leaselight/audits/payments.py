@@ -12,20 +12,30 @@ from leaselight.functions.dates import date_literal
 from leaselight.functions.money import to_money
 from leaselight.functions.text import account_key, phone_key, receipt_key
 from leaselight.operators.intake import unknown_accounts
-from leaselight.operators.skew import with_group_totals
+from leaselight.operators.skew import sized_for_join, with_group_totals
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
-from leaselight.sources import Source, read_table
+from leaselight.sources import Source, read_table, read_tables
 
 
 def double_posted_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """Payments that repeat an earlier payment's receipt under a new id, and so buy light twice.
 
-    Each is compared with the receipt's first payment only, never with the other repeats.
+    A first pass over receipt hashes and ids alone finds the few receipts worth looking at. Each of
+    their payments is then compared with the receipt's first only, never with the other repeats.
     """
-    payments = (
+    with_receipt = (
         read_table(spark, source, "payments")
         .withColumn("receipt", receipt_key("receipt_ref"))
         .where("receipt IS NOT NULL")
+        .withColumn("receipt_hash", F.xxhash64("receipt"))
+    )
+    shared_hashes = (
+        with_receipt.groupBy("receipt_hash")
+        .agg((F.min("payment_id") < F.max("payment_id")).alias("is_shared"))
+        .where("is_shared")
+    )
+    payments = (
+        with_receipt.join(sized_for_join(shared_hashes), "receipt_hash", "left_semi")
         .select("receipt", "received_at", "payment_id", "customer_id", "amount")
         .distinct()
     )
@@ -61,7 +71,7 @@ def unallocated_payment_matching(spark: SparkSession, source: Source) -> DataFra
     one customer; ``matched_by`` is otherwise ``AMBIGUOUS`` or ``NONE``. Candidates are counted per
     number rather than listed, so an agent's phone on thousands of accounts costs nothing extra.
     """
-    payments, customers = (read_table(spark, source, name) for name in ("payments", "customers"))
+    payments, customers = read_tables(spark, source, "payments", "customers")
     strays = (
         payments.join(unknown_accounts(payments, customers), "customer_id", "left")
         .where("customer_id IS NULL OR is_unknown")

@@ -8,17 +8,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselight.operators import dues, grace, intake, ledger, light, standings, terms, timeline
-from leaselight.operators.skew import sized_for_join
+from leaselight.operators import dues, intake, ledger, light, standings, terms, timeline
+from leaselight.operators.rules import RuleSet, fire
+from leaselight.operators.skew import balanced_join, sized_for_join
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
-from leaselight.sources import Source, read_table
+from leaselight.sources import Source, read_tables
 
 
 def read_leases(
     spark: SparkSession, source: Source, run_date: date, policy: BillingPolicy
 ) -> DataFrame:
     """The leases alone, for work that has no use for the payments table."""
-    customers, products = (read_table(spark, source, name) for name in ("customers", "products"))
+    customers, products = read_tables(spark, source, "customers", "products")
     return terms.lease_terms(intake.billable_customers(customers, products, run_date), policy)
 
 
@@ -44,7 +45,7 @@ class LeaseBook:
         policy: BillingPolicy = STANDARD_POLICY,
     ) -> LeaseBook:
         """Open the three tables, stopping if a column is missing or mistyped."""
-        tables = (read_table(spark, source, name) for name in ("customers", "products", "payments"))
+        tables = read_tables(spark, source, "customers", "products", "payments")
         return cls(*tables, as_of, policy)
 
     @property
@@ -70,29 +71,21 @@ class LeaseBook:
         """Each payment once, refunds included, whether or not its account is a lease."""
         return intake.counted_payments(self.payments, self.as_of, *extra_columns)
 
-    def receipts(self) -> DataFrame:
-        """The counted payments that brought money in."""
-        return intake.receipts(self.payments, self.as_of)
-
-    def lease_payments(self, *extra_columns: str) -> DataFrame:
-        """The counted payments of leases, one by one, with columns of the payment or the lease.
-
-        This is for work that cannot sum a customer's payments first. Both sides enter the join
-        straight from a shuffle and the next step shuffles by payment anyway, which is the shape in
-        which adaptive execution splits a crowded account over many tasks.
-        """
-        of_leases = terms.with_lease(self.payments, self.leases)
-        return intake.counted_payments(of_leases, self.as_of, *extra_columns)
+    def lease_receipts(self, *lease_columns: str) -> DataFrame:
+        """Each positive payment of a lease, for work that cannot sum an account up first."""
+        leases = self.leases.select("customer_id", *lease_columns)
+        receipts = intake.receipts(self.payments, self.as_of)
+        return balanced_join(receipts, leases, ["customer_id"], spread_by="payment_id")
 
     @cached_property
     def ledger(self) -> DataFrame:
         """One row per account and payment hour, with running totals."""
         return ledger.cumulative_payments(ledger.hourly_payments(self.counted_payments()))
 
-    @cached_property
-    def light_windows(self) -> DataFrame:
-        """One row per lease and payment hour, with the light that it bought."""
-        return light.light_windows(self.ledger, self.leases, self.policy)
+    def light_windows(self, since: datetime | None = None) -> DataFrame:
+        """One row per lease and payment hour from ``since`` on, with the light that it bought."""
+        hours = self.ledger if since is None else ledger.since(self.counted_payments(), since)
+        return light.light_windows(terms.with_lease(hours, self.leases), self.policy)
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -100,18 +93,25 @@ class LeaseBook:
         assessed = dues.positions(self.leases, ledger.paid_to_date(self.ledger))
         return dues.delinquency_status(assessed, self.run_date, self.policy)
 
-    def standings(self, first_run: date = date.min, last_run: date | None = None) -> DataFrame:
-        """The leases as the daily runs of a range of dates see them; by default, all so far."""
-        return standings.standings(self.leases, self.ledger, first_run, last_run or self.run_date)
+    @cached_property
+    def standings(self) -> DataFrame:
+        """Each lease's history as the daily runs see it. The last standing has no end."""
+        return standings.standings(self.leases, self.ledger)
+
+    @cached_property
+    def standings_so_far(self) -> DataFrame:
+        return standings.seen_by_runs(self.standings, date.min, self.run_date)
+
+    def replay(self, *rule_sets: RuleSet) -> DataFrame:
+        """The events that some rules have called for in all daily runs so far."""
+        return fire(self.standings_so_far, rule_sets)
 
     @cached_property
     def month_closes(self) -> DataFrame:
         """One row per lease and closed billed month, with what it owed then."""
-        return standings.month_closes(self.standings(), self.policy)
+        return standings.month_closes(self.standings_so_far, self.policy)
 
     @cached_property
-    def lit_periods(self) -> DataFrame:
-        """Every period of light that a lease was ever given."""
-        graces = grace.grace_events(self.standings(), self.policy, grace.grace_rules(self.policy))
-        activations = light.payment_activations(self.light_windows)
-        return timeline.lit_periods(self.leases, activations, graces)
+    def spells(self) -> DataFrame:
+        """Each unit's unbroken spells of light."""
+        return timeline.spells(timeline.lit_periods(self.standings_so_far, self.policy))

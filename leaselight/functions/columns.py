@@ -1,6 +1,6 @@
 """Small general-purpose expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,14 +32,18 @@ def each_of(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
+    """The literal or column of the first case whose condition holds."""
+    chosen = None
+    for condition, value in cases:
+        chosen = F.when(condition, value) if chosen is None else chosen.when(condition, value)
+    return F.lit(otherwise) if chosen is None else chosen.otherwise(otherwise)
+
+
 def look_up(key: ColumnOrName, values: Mapping[str, object]) -> Column:
     """The literal or column that ``values`` holds for the key; null for any other key."""
-    (first_key, first_value), *others = values.items()
     key = as_column(key)
-    chosen = F.when(key == first_key, first_value)
-    for other_key, value in others:
-        chosen = chosen.when(key == other_key, value)
-    return chosen
+    return first_match((key == name, value) for name, value in values.items())
 
 
 def so_far(window: WindowSpec) -> WindowSpec:

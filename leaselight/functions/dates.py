@@ -81,9 +81,9 @@ def months_apart(first: ColumnOrName, second: ColumnOrName) -> Column:
     return (F.year(second) - F.year(first)) * 12 + F.month(second) - F.month(first)
 
 
-def each_month(first: Column, last: Column) -> Column:
-    """One row per month from ``first`` through ``last``; none if the range is empty."""
-    return F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+def next_day_of_month(earliest: ColumnOrName, day: int) -> Column:
+    """The first date from ``earliest`` on that is the given day, 1 to 28, of a month."""
+    return F.date_add(F.last_day(F.date_sub(earliest, day)), day)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -13,9 +13,12 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def digits(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, "[^0-9]+", "")
+
+
 def phone_key(phone: ColumnOrName) -> Column:
-    digits = F.regexp_replace(phone, "[^0-9]+", "")
-    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
+    return F.when(F.length(digits(phone)) >= MIN_PHONE_DIGITS, digits(phone))
 
 
 def email_key(email: ColumnOrName) -> Column:

@@ -11,9 +11,10 @@ from leaselight.defaults import BILLING_RUN_DATES
 from leaselight.functions.dates import midnight, on_any_of, on_days, start_of, time_literal
 from leaselight.jobs.events import ALL_JOBS, PAYMENT_TRIGGER, job_events
 from leaselight.jobs.intake import set_aside_rejects
-from leaselight.jobs.outputs import Outputs, together
+from leaselight.jobs.outputs import Outputs
 from leaselight.operators.dispatch import is_instruction
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
+from leaselight.session import together
 from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source
 
@@ -30,8 +31,8 @@ def _run_jobs(book: LeaseBook, pending: list[tuple[date, str]], outputs: Outputs
     """Decide the events of all pending jobs in one pass, then send and log them job by job."""
     days = [day for day, _ in pending]
     jobs = dict.fromkeys(job_name for _, job_name in pending)
-    in_range = job_events(book, jobs, min(days) - _ONE_DAY, max(days)).select("*", _run_date())
-    events = checkpointed(in_range.where(on_any_of("run_date", days)))
+    in_range = job_events(book.standings, jobs, min(days) - _ONE_DAY, max(days), book.policy)
+    events = checkpointed(in_range.select("*", _run_date()).where(on_any_of("run_date", days)))
     tally = events.groupBy("run_date", "job_name").agg(
         F.count_if(is_instruction()), F.count_if(~is_instruction())
     )

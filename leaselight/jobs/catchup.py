@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import LOGS_START, RUN_TIME
-from leaselight.functions.dates import (
-    date_literal,
-    during,
-    minutes,
-    start_of,
-    start_of_hour,
-    time_literal,
-)
+from leaselight.functions.dates import date_literal, minutes, start_of, start_of_hour, time_literal
 from leaselight.jobs.events import DAILY_JOBS, PAYMENT_TRIGGER, job_events, payment_events
 from leaselight.jobs.outputs import Outputs
 from leaselight.operators.schedule import missed_runs
@@ -72,7 +65,7 @@ def payment_trigger_catchup(
     missed = _missed(job_runs, [PAYMENT_TRIGGER], since + _HOUR, as_of, _HOUR)
     light_end = F.col("light_end_date")
     events = checkpointed(
-        payment_events(book.light_windows.where(during("payment_hour", since, as_of)))
+        payment_events(book.light_windows(since))
         .withColumn("scheduled_for", F.col("trigger_time") + minutes(60))
         .join(missed, list(_RUN_KEY))
         .withColumn("still_current", light_end.isNull() | (light_end >= date_literal(as_of.date())))
@@ -109,7 +102,7 @@ def daily_jobs_catchup(
     first_day, today = since.date(), as_of.date()
     missed = _missed(job_runs, DAILY_JOBS, start_of(first_day), as_of, _DAY)
     events = checkpointed(
-        job_events(book, DAILY_JOBS, first_day, today)
+        job_events(book.standings, DAILY_JOBS, first_day, today, policy)
         .withColumn("scheduled_for", F.col("trigger_time"))
         .join(missed, list(_RUN_KEY), "left_semi")
     )

@@ -12,9 +12,10 @@ from leaselight.functions.columns import look_up
 from leaselight.functions.dates import on_any_of, start_of
 from leaselight.jobs.events import BILL_STATEMENT, GRACE_TRIGGER, LIFECYCLE_COMMS, job_events
 from leaselight.jobs.intake import set_aside_rejects
-from leaselight.jobs.outputs import Outputs, together
+from leaselight.jobs.outputs import Outputs
 from leaselight.operators.dispatch import messages
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
+from leaselight.session import together
 from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source
 
@@ -31,7 +32,7 @@ def _run(
     send = outputs.send if job_name == GRACE_TRIGGER else outputs.send_messages
 
     def decide_and_send() -> DataFrame:
-        in_range = job_events(focus(book), [job_name], first, last)
+        in_range = job_events(focus(book).standings, [job_name], first, last, book.policy)
         events = checkpointed(in_range.where(on_any_of("trigger_date", run_dates)))
         send(events, F.col("trigger_time"), first, last)
         return events

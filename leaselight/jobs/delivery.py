@@ -9,9 +9,9 @@ from leaselight.book import LeaseBook
 from leaselight.defaults import CYCLE_START, RUN_DATE
 from leaselight.functions.dates import on_days, start_of
 from leaselight.jobs.events import DAILY_JOBS, GRACE_TRIGGER, PAYMENT_TRIGGER, job_events
-from leaselight.jobs.outputs import together
 from leaselight.operators import dispatch
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
+from leaselight.session import together
 from leaselight.sinks.append_only import AppendOnlyTable
 from leaselight.sinks.workspace import checkpointed, output_folder
 from leaselight.sources import Source, read_table
@@ -52,7 +52,8 @@ def device_payloads(
         partition_by="trigger_date",
         file_format="json",
     )
-    events = job_events(book, [PAYMENT_TRIGGER, GRACE_TRIGGER], first_day, last_day)
+    jobs = [PAYMENT_TRIGGER, GRACE_TRIGGER]
+    events = job_events(book.standings, jobs, first_day, last_day, policy)
     instructions = checkpointed(dispatch.device_instructions(events).select(*table.columns))
     in_cycle = on_days("trigger_date", first_day, last_day)
     table.append_new(instructions, in_cycle)
@@ -93,7 +94,8 @@ def message_outbox(
     undeliverable = AppendOnlyTable(
         spark, f"{folder}/undeliverable_messages", _WORDED_COLUMNS, dispatch.MESSAGE_KEY
     )
-    messages = dispatch.messages(job_events(book, DAILY_JOBS, first_day, last_day))
+    events = job_events(book.standings, DAILY_JOBS, first_day, last_day, policy)
+    messages = dispatch.messages(events)
     worded = checkpointed(dispatch.word_messages(messages, templates).select(*_WORDED_COLUMNS))
     is_deliverable = F.isnotnull("recipient") & F.isnotnull("message_text")
     in_cycle = on_days("trigger_date", first_day, last_day)

@@ -2,17 +2,16 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leaselight.book import LeaseBook
+from leaselight.functions.columns import look_up
 from leaselight.functions.dates import on_days
-from leaselight.operators.bills import bill_events
-from leaselight.operators.dispatch import as_events
-from leaselight.operators.grace import grace_events
-from leaselight.operators.light import payment_activations
-from leaselight.operators.milestones import milestone_events
+from leaselight.operators import bills, grace, light, milestones
+from leaselight.operators.dispatch import EVENT_COLUMNS
+from leaselight.operators.rules import RuleSet, fire
+from leaselight.operators.standings import seen_by_runs
 from leaselight.policy import BillingPolicy
 
 PAYMENT_TRIGGER = "payment_trigger"
@@ -20,30 +19,40 @@ GRACE_TRIGGER = "grace_trigger"
 BILL_STATEMENT = "bill_statement"
 LIFECYCLE_COMMS = "lifecycle_comms"
 
-# The jobs that run at 00:00, each with the operator that turns standings into its events.
-DAILY_JOBS: dict[str, Callable[[DataFrame, BillingPolicy], DataFrame]] = {
-    GRACE_TRIGGER: grace_events,
-    BILL_STATEMENT: bill_events,
-    LIFECYCLE_COMMS: milestone_events,
+JOB_RULES: dict[str, Callable[[BillingPolicy], list[RuleSet]]] = {
+    PAYMENT_TRIGGER: lambda policy: [light.activations()],
+    GRACE_TRIGGER: lambda policy: [*grace.graces(policy), grace.overdue_notices(policy)],
+    BILL_STATEMENT: lambda policy: [bills.bills(policy)],
+    LIFECYCLE_COMMS: lambda policy: [milestones.earned_milestones(policy)],
 }
-ALL_JOBS = (PAYMENT_TRIGGER, *DAILY_JOBS)
+ALL_JOBS = tuple(JOB_RULES)
 
+# The jobs that run at 00:00.
+DAILY_JOBS = (GRACE_TRIGGER, BILL_STATEMENT, LIFECYCLE_COMMS)
 
-def payment_events(windows: DataFrame) -> DataFrame:
-    return as_events(payment_activations(windows), PAYMENT_TRIGGER)
-
-
-def job_events(book: LeaseBook, jobs: Iterable[str], first_day: date, last_day: date) -> DataFrame:
-    """The events of some jobs with a trigger date in a range, each as judged at its own time.
 
-    The jobs' branches share the ledger's shuffles, so the payments are read once.
-    """
-    standings = book.standings(first_day, min(last_day, book.run_date))
-
-    def events_of(job_name: str) -> DataFrame:
-        if job_name == PAYMENT_TRIGGER:
-            in_range = on_days("payment_date", first_day, last_day)
-            return payment_events(book.light_windows.where(in_range))
-        return as_events(DAILY_JOBS[job_name](standings, book.policy), job_name)
-
-    return reduce(DataFrame.unionByName, map(events_of, jobs))
+def payment_events(windows: DataFrame) -> DataFrame:
+    """The payment trigger's events, straight from light windows."""
+    events = fire(windows, [light.activations()]).withColumn("job_name", F.lit(PAYMENT_TRIGGER))
+    return events.selectExpr(*EVENT_COLUMNS)
+
+
+def job_events(
+    standings: DataFrame,
+    jobs: Iterable[str],
+    first_day: date,
+    last_day: date,
+    policy: BillingPolicy,
+) -> DataFrame:
+    """The events of some jobs in a range of trigger dates, each as judged at its own time."""
+    owned = [(job, rule_set) for job in jobs for rule_set in JOB_RULES[job](policy)]
+    owners = {kind: job for job, rule_set in owned for kind in rule_set.kinds}
+    rows = seen_by_runs(standings, first_day, last_day)
+    if PAYMENT_TRIGGER in owners.values():
+        rows = light.light_windows(rows, policy)
+    return (
+        fire(rows, [rule_set for _, rule_set in owned])
+        .where(on_days("trigger_date", first_day, last_day))
+        .withColumn("job_name", look_up("kind", owners))
+        .selectExpr(*EVENT_COLUMNS)
+    )

@@ -1,5 +1,6 @@
 """Month-partitioned history tables, of which any range of months can be rebuilt."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from uuid import uuid4
 
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import BOOKS_OPEN, RUN_TIME
-from leaselight.functions.dates import first_of_month, month_of
+from leaselight.functions.dates import during, first_of_month, month_of, start_of
 from leaselight.functions.money import MONEY, to_money
 from leaselight.jobs.events import ALL_JOBS, job_events
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.run_log import time_label
 from leaselight.sinks.versioned import MonthlyTable
-from leaselight.sinks.workspace import checkpointed, output_folder
+from leaselight.sinks.workspace import output_folder
 from leaselight.sources import Source
 
 _DUES_COLUMNS = {
@@ -79,6 +80,15 @@ def _steps(first: date, last: date, months_per_step: int) -> list[tuple[date, da
     return steps
 
 
+def _events_of_months(book: LeaseBook, first: date, last: date) -> DataFrame:
+    """All events of a range of months. Later payments cannot affect them and are not read."""
+    end = first_of_month(last, 1)
+    then = replace(book, payments=book.payments.where(during("paid_at", None, start_of(end))))
+    last_day = min(end - timedelta(days=1), book.run_date)
+    events = job_events(then.standings, ALL_JOBS, first, last_day, book.policy)
+    return events.withColumn("trigger_month", month_of("trigger_date"))
+
+
 def outbox_backfill(
     spark: SparkSession,
     source: Source,
@@ -108,16 +118,8 @@ def outbox_backfill(
     )
     build = build_id or uuid4().hex[:12]
     months = first_of_month(first_month), first_of_month(last_month or book.run_date)
-    steps = [step for step in _steps(*months, months_per_step) if not table.has_months(*step, build)]
-    if steps:
-        last_day = first_of_month(steps[-1][1], 1) - timedelta(days=1)
-        events = job_events(book, ALL_JOBS, steps[0][0], last_day)
-        dated = events.withColumn("trigger_month", month_of("trigger_date"))
-        history = checkpointed(dated.select(*_EVENT_COLUMNS))
-        for step in steps:
-            table.replace_months(history, *step, build)
-    return (
-        table.read()
-        .groupBy("trigger_month", "kind")
-        .agg(F.count("*").alias("row_count"), F.countDistinct("customer_id").alias("customer_count"))
-    )
+    for first, last in _steps(*months, months_per_step):
+        if not table.has_months(first, last, build):
+            table.replace_months(_events_of_months(book, first, last), first, last, build)
+    totals = F.count("*").alias("row_count"), F.countDistinct("customer_id").alias("customer_count")
+    return table.read().groupBy("trigger_month", "kind").agg(*totals)

@@ -11,9 +11,10 @@ from leaselight.defaults import OVERLAPPING_RUNS, RUN_TIME
 from leaselight.functions.dates import during, start_of_hour, time_literal
 from leaselight.jobs.events import payment_events
 from leaselight.jobs.intake import set_aside_rejects
-from leaselight.jobs.outputs import Outputs, together
+from leaselight.jobs.outputs import Outputs
 from leaselight.operators.light import WINDOW_COLUMNS
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
+from leaselight.session import together
 from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source
 
@@ -53,9 +54,7 @@ def payment_trigger(
 
     def trigger() -> DataFrame:
         payers = book.payments.where(during("paid_at", since, as_of)).select("customer_id")
-        history = book.only(payers.distinct()).light_windows
-        recent = history.where(during("payment_hour", since, as_of))
-        windows = checkpointed(recent)
+        windows = checkpointed(book.only(payers.distinct()).light_windows(since))
         _send(windows, since, as_of, outputs)
         return windows.select(*WINDOW_COLUMNS)
 
@@ -81,8 +80,8 @@ def write_outbox(
     for as_of in map(start_of_hour, run_times):
         since = _lookback_start(as_of, lookback_hours)
         landed = tables.payments.where(during("received_at", None, as_of))
-        windows = replace(tables, payments=landed, as_of=as_of).light_windows
-        _send(windows.where(during("payment_hour", since, as_of)), since, as_of, outputs)
+        windows = replace(tables, payments=landed, as_of=as_of).light_windows(since)
+        _send(windows, since, as_of, outputs)
     return outputs.device_outbox.read().selectExpr(
         "customer_id",
         "trigger_time AS payment_hour",

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_DATE, RUN_TIME
 from leaselight.functions.dates import month_of, time_literal
-from leaselight.jobs.outputs import Outputs, together
+from leaselight.jobs.outputs import Outputs
 from leaselight.operators import intake
+from leaselight.session import together
 from leaselight.sinks.append_only import AppendOnlyTable
 from leaselight.sinks.versioned import SnapshotTable
-from leaselight.sources import Source, read_table, require_unique
+from leaselight.sources import Source, read_tables, require_unique
 from leaselight.sources.schemas import SCHEMAS, columns_of
 
 SCREENING = "screening"
@@ -65,7 +66,7 @@ def customer_intake(
     Accepted customers replace the table ``accepted_customers``; those without a registration date
     or a known product go to ``rejected_customers``. A repeated key stops the job before any write.
     """
-    customers, products = (read_table(spark, source, name) for name in ("customers", "products"))
+    customers, products = read_tables(spark, source, "customers", "products")
     together(
         spark,
         lambda: require_unique(customers, "customers", "customer_id"),
@@ -97,7 +98,7 @@ def payment_intake(
     Accepted payments are added once to ``payment_ledger``, partitioned by the month paid. Those
     without a known customer, a time or an amount go to ``rejected_payments``.
     """
-    payments, customers = (read_table(spark, source, name) for name in ("payments", "customers"))
+    payments, customers = read_tables(spark, source, "payments", "customers")
     outputs = Outputs(spark, output_dir)
     ledger = AppendOnlyTable(
         spark,

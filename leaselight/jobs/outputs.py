@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from leaselight.functions.dates import on_days
 from leaselight.operators import dispatch
+from leaselight.session import together
 from leaselight.sinks.append_only import AppendOnlyTable
 from leaselight.sinks.run_log import RunLog
 from leaselight.sinks.workspace import output_folder
@@ -76,13 +73,3 @@ class Outputs:
             lambda: self.send_instructions(events, run_time, first_day, last_day),
             lambda: self.send_messages(events, run_time, first_day, last_day),
         )
-
-
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run steps that write to different tables side by side, and return their results.
-
-    A small write then fills the gaps of a large one instead of leaving the cluster idle.
-    """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

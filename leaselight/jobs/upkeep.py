@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import LOAD_ENDS, RETRY_UPDATES, STATE_DATES
-from leaselight.functions.columns import so_far
-from leaselight.functions.dates import during, start_of
+from leaselight.functions.columns import sums_of
+from leaselight.functions.dates import clock_hour, during, start_of
 from leaselight.functions.money import MONEY, to_cents, to_money
 from leaselight.operators import ledger, timeline
 from leaselight.operators.calls import PAYLOAD_KEY, payload_attempts
-from leaselight.operators.intake import counted_payments
+from leaselight.operators.intake import counted_payments, is_complete
+from leaselight.operators.skew import sized_for_join
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.run_log import labelled_time, time_label
 from leaselight.sinks.versioned import UpsertTable
@@ -48,37 +49,28 @@ _QUEUE_COLUMNS = {
 }
 
 
-def ledger_changes(stored: DataFrame, load: DataFrame, load_number: int) -> DataFrame:
+def ledger_changes(stored: DataFrame | None, load: DataFrame) -> DataFrame:
     """The ledger rows that a load alters: each payer's hours from the earliest one it touches."""
-    arriving = ledger.hourly_payments(counted_payments(load)).selectExpr(
-        "customer_id", "payment_hour", "hour_cents", "payment_count", "true AS is_new"
-    )
-    payers = load.select("customer_id").distinct()
-    history = stored.join(payers, "customer_id", "left_semi").select(
-        "customer_id", "payment_hour", to_cents("hour_amount"), "payment_count", F.lit(False)
-    )
-    # Both sides are already one row per hour, so one shuffle by customer serves all that follows.
-    hours = (
-        arriving.union(history)
-        .repartition("customer_id")
-        .groupBy("customer_id", "payment_hour")
-        .agg(
-            F.sum("hour_cents").alias("hour_cents"),
-            F.sum("payment_count").alias("payment_count"),
-            F.bool_or("is_new").alias("is_new"),
+    fields = ("customer_id", "payment_hour", "hour_cents", "payment_count")
+    hours = ledger.hourly_payments(counted_payments(load)).select(*fields)
+    if stored is not None:
+        payers = sized_for_join(
+            load.where(is_complete())
+            .select("customer_id", clock_hour("paid_at").alias("hour"))
+            .groupBy("customer_id")
+            .agg(F.min("hour").alias("revise_from"))
         )
-    )
-    is_altered = F.bool_or("is_new").over(so_far(ledger.account_history()))
-    return (
-        ledger.cumulative_payments(hours.withColumn("is_altered", is_altered))
-        .where("is_altered")
-        .withColumns(
-            {
-                "hour_amount": to_money("hour_cents"),
-                "cumulative_paid": to_money("total_cents"),
-                "last_load": F.lit(load_number),
-            }
+        # A payer's earlier hours matter only as a sum, so they fold into one row without an hour.
+        kept_hour = F.expr("if(payment_hour >= revise_from, payment_hour, NULL)")
+        history = stored.join(payers, "customer_id").select(
+            "customer_id", kept_hour, to_cents("hour_amount"), "payment_count"
         )
+        hours = hours.union(history).groupBy(*fields[:2]).agg(*sums_of(*fields[2:]))
+    return (
+        ledger.cumulative_payments(hours)
+        .where("payment_hour IS NOT NULL")
+        .withColumn("hour_amount", to_money("hour_cents"))
+        .withColumn("cumulative_paid", to_money("total_cents"))
     )
 
 
@@ -99,7 +91,9 @@ def hourly_ledger_merge(
     table = UpsertTable(spark, path, _LEDGER_COLUMNS, key=("customer_id", "payment_hour"))
     for start, end in _unmerged_periods(table, load_ends):
         load = payments.where(during("received_at", start, end))
-        table.merge(ledger_changes(table.read(), load, len(table.labels()) + 1), time_label(end))
+        changes = ledger_changes(table.read() if start else None, load)
+        load_number = len(table.labels()) + 1
+        table.merge(changes.withColumn("last_load", F.lit(load_number)), time_label(end))
     return table.read()
 
 
@@ -136,9 +130,7 @@ def device_state_upsert(
     path = f"{output_folder(spark, output_dir)}/device_state"
     table = UpsertTable(spark, path, _STATE_COLUMNS, key=("customer_id",))
     pending = [end for _, end in _unmerged_periods(table, [start_of(day) for day in run_dates])]
-    spells = timeline.spells(book.lit_periods)
-    if len(pending) > 1:
-        spells = checkpointed(spells)
+    spells = checkpointed(book.spells) if len(pending) > 1 else book.spells
     for run_time in pending:
         states = timeline.device_states(spells, run_time.date())
         table.merge(state_changes(table.read(), states), time_label(run_time))

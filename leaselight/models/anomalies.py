@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_TIME
-from leaselight.functions.columns import not_below_zero
-from leaselight.functions.dates import clock_hour
+from leaselight.functions.columns import not_below_zero, sums_of
 from leaselight.functions.money import to_money
 from leaselight.functions.text import channel_name
-from leaselight.operators.skew import sized_for_join, with_running_sums
+from leaselight.operators.skew import balanced_join, sized_for_join, with_running_sums
+from leaselight.operators.terms import with_lease
+from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source
 
 # How many payments' worth of weight its peers get in an account's own profile.
@@ -21,32 +22,40 @@ PEER_WEIGHT = 4
 # that has always paid the same.
 MIN_SPREAD = 0.15
 
-# Amounts have heavy tails, so they are scored against Student's t with this many degrees of freedom.
+# Amounts have heavy tails, so they are scored against Student's t with these degrees of freedom.
 TAIL_DEGREES = 4
 
 
-def _profiles(payments: DataFrame) -> DataFrame:
-    """Moments of the log amount per account and channel, per account, and among peers.
+def _profiles(payments: DataFrame, leases: DataFrame) -> DataFrame:
+    """Per lease and channel: the count ``n`` of sizes, and their moments for account and peers.
 
     Peers are all payments for the same product by the same channel.
     """
-    by_channel = payments.groupBy("customer_id", "product_code", "channel").agg(
-        F.count("*").alias("n"), F.sum("size").alias("s1"), F.sum(F.col("size") ** 2).alias("s2")
+    by_channel = payments.groupBy("customer_id", "channel").agg(
+        F.count("size").alias("n"),
+        F.sum("size").alias("sum"),
+        F.sum(F.col("size") ** 2).alias("squares"),
+        F.sum("cents").alias("net_cents"),
+    )
+    account = Window.partitionBy("customer_id")
+    totals = [F.sum(name).over(account).alias(f"account_{name}") for name in by_channel.columns[2:]]
+    accounts = checkpointed(
+        with_lease(by_channel, leases)
+        .select(*by_channel.columns, "product_code", "unlock_cents", *totals)
+        .where("n > 0")
     )
     peers = (
-        by_channel.groupBy("product_code", "channel")
-        .agg(F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
+        accounts.groupBy("product_code", "channel")
+        .agg(*sums_of("n", "sum", "squares"))
         .selectExpr(
             "product_code",
             "channel",
-            "s1 / n AS peer_mean",
-            "s2 / n AS peer_square",
+            "sum / n AS peer_mean",
+            "squares / n AS peer_square",
             "n / sum(n) OVER (PARTITION BY product_code) AS peer_share",
         )
     )
-    account = Window.partitionBy("customer_id")
-    totals = {f"account_{name}": F.sum(name).over(account) for name in ("n", "s1", "s2")}
-    return by_channel.withColumns(totals).join(sized_for_join(peers), ["product_code", "channel"])
+    return accounts.join(sized_for_join(peers), ["product_code", "channel"])
 
 
 def _surprise(mean: Column, mean_square: Column) -> Column:
@@ -64,8 +73,8 @@ def _scores() -> dict[str, Column]:
     size = F.col("size")
     scores = {
         "account_score": _surprise(
-            from_others("account_s1", size, "peer_mean"),
-            from_others("account_s2", size**2, "peer_square"),
+            from_others("account_sum", size, "peer_mean"),
+            from_others("account_squares", size**2, "peer_square"),
         ),
         "peer_score": _surprise(F.col("peer_mean"), F.col("peer_square")),
         "channel_score": -F.log(from_others("n", 1, "peer_share")),
@@ -80,28 +89,25 @@ def payment_anomaly_scores(
 
     ``anomaly_score`` adds three surprises: the amount for this account, the amount for this product
     and channel, and the channel for this account. A short history borrows from its peers.
-    ``unlocks_device`` marks the payments of the hour that paid a unit off, which cannot be undone.
+    ``decides_unlock`` marks a payment without which a paid-off unit would still be locked.
     """
     book = LeaseBook.read(spark, source, as_of)
-    payments = (
-        book.lease_payments("product_code", "channel")
-        .where("cents > 0")
-        .withColumns({"channel": channel_name("channel"), "size": F.log("cents")})
+    # Size is the logarithm of the amount, which is null for zeros and refunds.
+    payments = book.counted_payments("channel").withColumns(
+        {"channel": channel_name("channel"), "size": F.log("cents")}
     )
-    unlocks = (
-        book.light_windows.where("is_unlocked")
-        .groupBy("customer_id")
-        .agg(F.min("payment_hour").alias("unlocked_hour"))
+    profiles = _profiles(payments, book.leases)
+    profiled = balanced_join(
+        payments.where("cents > 0"), profiles, ["customer_id", "channel"], "payment_id"
     )
-    profiles = _profiles(payments).join(unlocks.hint("merge"), "customer_id", "left")
     scores = _scores()
-    scored = payments.join(profiles.hint("merge"), ["customer_id", "product_code", "channel"]).select(
+    scored = profiled.select(
         "payment_id",
         "customer_id",
         "paid_at",
         to_money("cents").alias("amount"),
         "channel",
-        clock_hour("paid_at").eqNullSafe(F.col("unlocked_hour")).alias("unlocks_device"),
+        F.expr("account_net_cents - unlock_cents BETWEEN 0 AND cents - 1").alias("decides_unlock"),
         *(score.alias(name) for name, score in scores.items()),
     )
     totalled = scored.withColumns({"anomaly_score": sum(map(F.col, scores)), "queue": F.lit(0)})

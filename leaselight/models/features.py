@@ -28,7 +28,7 @@ HORIZON_MONTHS = 3
 MOST_INSTALMENTS = 6
 
 # Training looks back on this many consecutive quarters, the last of which ends at the cutoff.
-TRAINING_QUARTERS = 6
+TRAINING_QUARTERS = 4
 
 _LOOKBACKS = (1, 2, 3, 6, 12)
 _TERMS = ("first_month", "first_charge_cents", "emi_cents", "unlock_cents")

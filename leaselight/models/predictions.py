@@ -93,6 +93,9 @@ def collections_forecast(
     if lowest == highest:
         scored = leases.withColumn("prediction", F.lit(float(features.HORIZON_MONTHS)))
     else:
-        scored = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples).transform(leases)
+        model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples)
+        scored = model.transform(leases)
     forecast = clamp(F.round("prediction", 6), 0, features.MOST_INSTALMENTS)
-    return scored.select("customer_id", "actual_instalments", forecast.alias("forecast_instalments"))
+    return scored.select(
+        "customer_id", "actual_instalments", forecast.alias("forecast_instalments")
+    )

@@ -13,11 +13,13 @@ from leaselight.functions.dates import day_of, during
 from leaselight.functions.money import to_money
 from leaselight.jobs.events import BILL_STATEMENT, GRACE_TRIGGER
 from leaselight.models.features import MOST_INSTALMENTS
-from leaselight.operators import grace
-from leaselight.operators.bills import bill_events
+from leaselight.operators.bills import BILL_KINDS, bills
 from leaselight.operators.dispatch import recipient
+from leaselight.operators.grace import overdue_notices
 from leaselight.operators.intake import receipts
+from leaselight.operators.rules import fire
 from leaselight.operators.schedule import run_outcomes
+from leaselight.operators.standings import seen_by_runs
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source, read_table
 
@@ -28,29 +30,24 @@ MIN_MESSAGES = 30
 Z_95 = 1.96
 
 
-def _due_messages(book: LeaseBook, standings: DataFrame) -> DataFrame:
+def _due_messages(standings: DataFrame, policy: BillingPolicy) -> DataFrame:
     """The bills and notices that the rules called for, whether or not they went out."""
     group = (
-        F.when(F.isnull("last_paid_on"), "NEVER_PAID")
-        .when(months_owed("trigger_date") < book.policy.exclusion_dues, "IN_GOOD_STANDING")
+        F.when(F.col("is_opening"), "NEVER_PAID")
+        .when(months_owed("trigger_date") < policy.exclusion_dues, "IN_GOOD_STANDING")
         .otherwise("EXCLUDED")
     )
-
-    def described(events: DataFrame, job_name: str) -> DataFrame:
-        return events.where("emi_cents > 0").select(
-            "customer_id",
-            "trigger_date",
-            "emi_cents",
-            F.col("kind").alias("message_type"),
-            group.alias("customer_group"),
-            recipient().isNotNull().alias("is_reachable"),
-            F.lit(job_name).alias("job_name"),
-            F.col("trigger_time").alias("scheduled_for"),
-        )
-
-    notices = grace.grace_events(standings, book.policy, grace.notice_rules(book.policy))
-    bills = bill_events(standings, book.policy)
-    return described(notices, GRACE_TRIGGER).union(described(bills, BILL_STATEMENT))
+    job_name = F.when(F.col("kind").isin(*BILL_KINDS), BILL_STATEMENT).otherwise(GRACE_TRIGGER)
+    return fire(standings.where("emi_cents > 0"), [bills(policy), overdue_notices(policy)]).select(
+        "customer_id",
+        "trigger_date",
+        "emi_cents",
+        F.col("kind").alias("message_type"),
+        group.alias("customer_group"),
+        recipient().isNotNull().alias("is_reachable"),
+        job_name.alias("job_name"),
+        F.col("trigger_time").alias("scheduled_for"),
+    )
 
 
 def _paid_after(payments: DataFrame, response_days: int) -> DataFrame:
@@ -100,8 +97,9 @@ def reminder_effect(
     """
     book = LeaseBook.read(spark, source, as_of, policy)
     last_observable = book.run_date - timedelta(days=response_days)
-    due = _due_messages(book, book.standings(since.date(), last_observable))
-    paid = _paid_after(receipts(book.payments.where(during("paid_at", since, as_of))), response_days)
+    due = _due_messages(seen_by_runs(book.standings, since.date(), last_observable), policy)
+    recent = book.payments.where(during("paid_at", since, as_of))
+    paid = _paid_after(receipts(recent), response_days)
     runs = run_outcomes(read_table(spark, source, "job_runs"))
     arm = F.expr(
         """CASE WHEN succeeded AND is_reachable THEN 'SENT'

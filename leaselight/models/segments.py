@@ -33,8 +33,7 @@ def payment_habits(book: LeaseBook) -> DataFrame:
         return F.count_if(condition) / F.count("*")
 
     return (
-        book.lease_payments("emi_cents")
-        .where("cents > 0")
+        book.lease_receipts("emi_cents")
         .groupBy("customer_id")
         .agg(
             share(day >= book.policy.invoice_day).alias("early_share"),

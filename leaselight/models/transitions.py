@@ -61,15 +61,12 @@ def tier_projection(
 
     start = F.array("latest").cast("array<array<double>>")
     mixes = F.aggregate(F.array_repeat(F.lit(0), months), start, extend)
+    by_tier = F.explode(F.map_from_arrays(F.lit(list(TIERS)), "mix"))
     return (
         product_chains(closes, state, len(TIERS))
         .select("product_code", F.posexplode(mixes).alias("months_ahead", "mix"))
         .where("months_ahead > 0")
-        .select(
-            "product_code",
-            "months_ahead",
-            F.explode(F.map_from_arrays(F.lit(list(TIERS)), "mix")).alias("tier", "expected_leases"),
-        )
+        .select("product_code", "months_ahead", by_tier.alias("tier", "expected_leases"))
     )
 
 

@@ -1,12 +1,11 @@
 """The invoice and the two reminders that lead up to a billed month."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselight.functions import billing
-from leaselight.functions.dates import each_month, month_of
+from leaselight.functions.dates import next_day_of_month
 from leaselight.functions.money import to_money
-from leaselight.operators.standings import Rule, fire
+from leaselight.operators.rules import Rule, RuleSet
 from leaselight.policy import BillingPolicy
 
 INVOICE = "INVOICE"
@@ -15,34 +14,28 @@ DUE_REMINDER = "DUE_REMINDER"
 BILL_KINDS = (INVOICE, BILL_REMINDER, DUE_REMINDER)
 
 
-def bill_events(
-    standings: DataFrame, policy: BillingPolicy, kinds: tuple[str, ...] = BILL_KINDS
-) -> DataFrame:
-    """The bills that go out in the standings, each for a ``billing_month`` unpaid on that day.
+def bills(policy: BillingPolicy, kinds: tuple[str, ...] = BILL_KINDS) -> RuleSet:
+    """Bills for every ``billing_month`` that is unpaid on the bill's day, unless the unit is owned.
 
     The invoice and the first reminder go out in the month before, the last reminder on the 1st.
-    ``amount_due`` includes arrears, and never more than it takes to own the unit.
+    ``amount_due`` includes arrears, but never more than it takes to own the unit.
     """
-    month = F.col("billing_month")
-    month_before = F.add_months(month, -1)
-    days = {
-        INVOICE: F.date_add(month_before, policy.invoice_day - 1),
-        BILL_REMINDER: F.date_add(month_before, policy.reminder_day - 1),
-        DUE_REMINDER: month,
-    }
-    is_unpaid = month >= F.col("first_unpaid_month")
-    months_in_reach = each_month(
-        F.greatest("first_unpaid_month", month_of("valid_from")),
-        F.add_months(month_of("valid_through"), 1),
-    )
-    months = standings.where("NOT is_owned").withColumn("billing_month", months_in_reach)
+    days = {INVOICE: policy.invoice_day, BILL_REMINDER: policy.reminder_day, DUE_REMINDER: 1}
+    # The bills for a month lie between the 2nd of the month before and its own 1st.
+    first_cycle = F.date_add(F.add_months("first_unpaid_month", -1), 1)
+    earliest = F.greatest(first_cycle, "valid_from")
+    will_owe = F.expr("NOT is_owned AND first_unpaid_month IS NOT NULL")
+    month = next_day_of_month("trigger_date", 1)
     owed = billing.charged_through(billing.months_billed(month)) - F.col("paid_cents")
     link = F.replace(F.lit(policy.payment_link), F.lit("{account_number}"), "account_number")
-    return fire(months, [Rule(kind, days[kind], is_unpaid) for kind in kinds]).withColumns(
-        {
+    return RuleSet(
+        [Rule(kind, next_day_of_month(earliest, days[kind]), will_owe) for kind in kinds],
+        details={
+            "billing_month": month,
             "amount_due": to_money(owed),
             "due_date": billing.due_date(month),
             "period_end": F.last_day(month),
             "payment_link": F.when(F.col("kind") == INVOICE, link),
-        }
+        },
+        monthly=True,
     )

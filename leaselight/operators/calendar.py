@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leaselight.functions import billing
 from leaselight.functions.columns import each_of, not_below_zero
-from leaselight.functions.dates import date_literal, day_of, each_month, first_of_month, month_of
+from leaselight.functions.dates import date_literal, day_of, first_of_month, month_of, months_apart
 from leaselight.policy import BillingPolicy
 
 # The newest customer's first bill can be this many months away.
@@ -19,14 +19,19 @@ def lease_months() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("billing_month")
 
 
+def with_months(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row once per ``billing_month``, from the 1st ``first`` through the month of ``last``."""
+    counted = rows.withColumn("months_on", each_of(F.lit(0), months_apart(first, last)))
+    return counted.withColumn("billing_month", F.add_months(first, "months_on")).drop("months_on")
+
+
 def calendar_end(run_date: date) -> date:
     return first_of_month(run_date, MONTHS_AHEAD)
 
 
 def billing_calendar(leases: DataFrame, run_date: date) -> DataFrame:
     """One row per lease and ``billing_month``, from registration to two months past the run."""
-    months = each_month(month_of("registration_date"), date_literal(calendar_end(run_date)))
-    return leases.withColumn("billing_month", months)
+    return with_months(leases, month_of("registration_date"), date_literal(calendar_end(run_date)))
 
 
 def billable_days(calendar: DataFrame, policy: BillingPolicy) -> DataFrame:
@@ -68,7 +73,7 @@ def describe_instalment(instalments: DataFrame) -> DataFrame:
 
 
 def instalments(leases: DataFrame, through: date | None = None) -> DataFrame:
-    """One row per instalment up to ownership, or up to the month of ``through`` if that is sooner."""
+    """One row per instalment up to ownership, or up to the month of ``through`` if sooner."""
     if through is None:
         last = billing.instalment_count()
     else:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselight.functions.money import MONEY
 from leaselight.functions.text import trimmed
 from leaselight.operators.bills import INVOICE
+from leaselight.operators.rules import DETAILS, LIGHT_DETAILS, MESSAGE_DETAILS
 
-_EVENT_COLUMNS = (
+# What is kept of an event between deciding and sending it.
+EVENT_COLUMNS = (
+    "job_name",
     "customer_id",
     "kind",
     "trigger_date",
@@ -16,25 +18,16 @@ _EVENT_COLUMNS = (
     "owner_name",
     "phone_number",
     "email",
+    *DETAILS,
 )
 
-# Details that only some kinds of event have; null on the others.
-_LIGHT_DETAILS = {"light_start_date": "date", "light_end_date": "date"}
-_MESSAGE_DETAILS = {
-    "billing_month": "date",
-    "amount_due": MONEY,
-    "due_date": "date",
-    "period_end": "date",
-    "payment_link": "string",
-}
-
 INSTRUCTION_COLUMNS = {
     "dedup_key": "string",
     "customer_id": "bigint",
     "trigger_time": "timestamp_ntz",
     "account_number": "string",
     "activation_reason": "string",
-    **_LIGHT_DETAILS,
+    **LIGHT_DETAILS,
     "days_of_light": "int",
     "trigger_date": "date",
 }
@@ -55,7 +48,7 @@ MESSAGE_COLUMNS = {
     "recipient": "string",
     "account_number": "string",
     "owner_name": "string",
-    **_MESSAGE_DETAILS,
+    **MESSAGE_DETAILS,
     "trigger_date": "date",
 }
 MESSAGE_KEY = ("customer_id", "trigger_date", "message_type")
@@ -63,15 +56,6 @@ MESSAGE_KEY = ("customer_id", "trigger_date", "message_type")
 PLACEHOLDERS = ("owner_name", "account_number", "amount_due", "due_date")
 
 
-def as_events(rows: DataFrame, job_name: str) -> DataFrame:
-    """One job's events in the schema that those of all jobs share."""
-    details = [
-        name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}"
-        for name, kind in (_LIGHT_DETAILS | _MESSAGE_DETAILS).items()
-    ]
-    return rows.selectExpr(*_EVENT_COLUMNS, *details).withColumn("job_name", F.lit(job_name))
-
-
 def is_instruction() -> Column:
     """Whether an event goes to a device. All others are messages to the customer."""
     return F.isnotnull("light_start_date")

@@ -34,7 +34,7 @@ def positions(leases: DataFrame, paid: DataFrame) -> DataFrame:
 
 
 def outstanding_dues(calendar: DataFrame) -> DataFrame:
-    """Add ``months_billed`` and ``outstanding_dues``, in months, for the row's ``billing_month``."""
+    """Add ``months_billed`` and ``outstanding_dues``, in months, for each ``billing_month``."""
     return calendar.withColumns(
         {
             "months_billed": billing.months_billed("billing_month"),
@@ -71,7 +71,7 @@ def delinquency_status(assessed: DataFrame, run_date: date, policy: BillingPolic
 
 
 def first_missed_month(assessed: DataFrame, run_date: date) -> DataFrame:
-    """Add ``first_missed_month`` and ``days_overdue``; null for owners and those who are current."""
+    """Add ``first_missed_month`` and ``days_overdue``; null if owned or nothing is due."""
     today, month = date_literal(run_date), F.col("first_unpaid_month")
     missed = F.when(~F.col("is_owned") & (month <= today), month)
     return assessed.withColumns(

@@ -1,11 +1,14 @@
-"""Grace light and overdue notices: what happens to a customer who has not paid."""
+"""Grace light and overdue notices: what happens to a customer who has not paid.
 
-from pyspark.sql import Column, DataFrame
+Owners get neither.
+"""
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leaselight.functions.billing import first_chargeable_day
 from leaselight.functions.dates import month_of
-from leaselight.operators.standings import Rule, fire
+from leaselight.operators.rules import Rule, RuleSet
 from leaselight.policy import BillingPolicy
 
 PAYMENT_GRACE = "PAYMENT_GRACE"
@@ -13,82 +16,74 @@ MONTHLY_GRACE = "MONTHLY_GRACE"
 ROLLED_DAYS = "ROLLED_DAYS"
 
 
-def is_grace() -> Column:
-    return F.col("kind").isin(PAYMENT_GRACE, MONTHLY_GRACE, ROLLED_DAYS)
+def _unless_owned(kind: str, on: Column, provided: Column) -> Rule:
+    return Rule(kind, on, ~F.col("is_owned") & provided)
 
 
 def _graced_months(policy: BillingPolicy) -> list[Column]:
     """The months in which a lease owes something, but too little to be excluded."""
-    return [F.add_months("first_unpaid_month", n) for n in range(policy.exclusion_dues - 1)]
+    later = range(1, policy.exclusion_dues - 1)
+    return [F.col("first_unpaid_month"), *(F.add_months("first_unpaid_month", n) for n in later)]
 
 
 def _last_grace_day(month: Column, policy: BillingPolicy) -> Column:
     return F.date_add(month, policy.grace_days - 1)
 
 
-def payment_grace_rules(policy: BillingPolicy) -> list[Rule]:
+def _light_until(last_day: Column) -> dict[str, Column]:
+    """A grace lights its month from the day after it is granted, or after the free period."""
+    return {
+        "billing_month": month_of(last_day),
+        "light_start_date": F.greatest(F.date_add("trigger_date", 1), first_chargeable_day()),
+        "light_end_date": last_day,
+    }
+
+
+def payment_grace(policy: BillingPolicy) -> RuleSet:
     """On the eve of an unpaid month, light for its first days, unless those are free anyway."""
-    return [
-        Rule(
+    rules = [
+        _unless_owned(
             PAYMENT_GRACE,
             on=F.date_sub(month, 1),
             provided=F.col("free_days_end") < _last_grace_day(month, policy),
         )
         for month in _graced_months(policy)
     ]
+    return RuleSet(rules, _light_until(F.date_add("trigger_date", policy.grace_days)))
 
 
-def monthly_grace_rules(policy: BillingPolicy) -> list[Rule]:
+def monthly_grace(policy: BillingPolicy) -> RuleSet:
     """When the first days run out, light to month end. Any payment in the month forfeits it."""
-    last_paid_on = F.col("last_paid_on")
-    return [
-        Rule(
+    rules = [
+        _unless_owned(
             MONTHLY_GRACE,
             on=_last_grace_day(month, policy),
-            provided=last_paid_on.isNull() | (last_paid_on < month),
+            provided=F.col("is_opening") | (F.col("payment_date") < month),
         )
         for month in _graced_months(policy)
     ]
+    return RuleSet(rules, _light_until(F.last_day("trigger_date")))
 
 
-def rolled_days_rules(policy: BillingPolicy) -> list[Rule]:
+def rolled_days(policy: BillingPolicy) -> RuleSet:
     """Light for the unbilled stub between the free period and the first billed month."""
-    return [
-        Rule(
-            ROLLED_DAYS,
-            on=_last_grace_day(month_of("free_days_end"), policy),
-            provided=first_chargeable_day() < F.col("first_month"),
-        )
-    ]
-
-
-def grace_rules(policy: BillingPolicy) -> list[Rule]:
-    return [*payment_grace_rules(policy), *monthly_grace_rules(policy), *rolled_days_rules(policy)]
+    rule = _unless_owned(
+        ROLLED_DAYS,
+        on=_last_grace_day(month_of("free_days_end"), policy),
+        provided=first_chargeable_day() < F.col("first_month"),
+    )
+    return RuleSet([rule], _light_until(F.last_day("trigger_date")))
 
 
-def notice_rules(policy: BillingPolicy) -> list[Rule]:
-    """The overdue ladder. A notice that would fall in the free period is dropped, not delayed."""
-    days = {n.message_type: F.date_add("first_unpaid_month", n.day - 1) for n in policy.notices}
-    return [Rule(kind, on=day, provided=day > F.col("free_days_end")) for kind, day in days.items()]
+def graces(policy: BillingPolicy) -> list[RuleSet]:
+    return [payment_grace(policy), monthly_grace(policy), rolled_days(policy)]
 
 
-def grace_events(
-    standings: DataFrame, policy: BillingPolicy, rules: list[Rule] | None = None
-) -> DataFrame:
-    """The graces and notices that fire in the standings, or only those of the given rules.
+def overdue_notices(policy: BillingPolicy) -> RuleSet:
+    """The overdue ladder, counted from the ``billing_month`` that was missed first.
 
-    ``billing_month`` is the month that a grace lights, or the first missed month of a notice.
-    Notices have no light dates. Owners get nothing.
+    A notice that would fall in the free period is dropped, not delayed.
     """
-    if rules is None:
-        rules = [*grace_rules(policy), *notice_rules(policy)]
-    next_day = F.date_add("trigger_date", 1)
-    month = month_of(next_day)
-    light_end = F.when(F.col("kind") == PAYMENT_GRACE, _last_grace_day(month, policy))
-    return fire(standings.where("NOT is_owned"), rules).withColumns(
-        {
-            "billing_month": F.when(is_grace(), month).otherwise(F.col("first_unpaid_month")),
-            "light_start_date": F.when(is_grace(), F.greatest(next_day, first_chargeable_day())),
-            "light_end_date": light_end.when(is_grace(), F.last_day(next_day)),
-        }
-    )
+    days = {n.message_type: F.date_add("first_unpaid_month", n.day - 1) for n in policy.notices}
+    rules = [_unless_owned(kind, day, day > F.col("free_days_end")) for kind, day in days.items()]
+    return RuleSet(rules, {"billing_month": F.col("first_unpaid_month")})

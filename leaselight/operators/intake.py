@@ -57,7 +57,7 @@ def unknown_accounts(payments: DataFrame, customers: DataFrame) -> DataFrame:
     their long memos and crowded accounts, out of any shuffle by customer.
     """
     quoted = payments.where("customer_id IS NOT NULL").select("customer_id").distinct()
-    unknown = quoted.join(customers.hint("merge"), "customer_id", "left_anti")
+    unknown = quoted.join(customers, "customer_id", "left_anti")
     return sized_for_join(unknown.withColumn("is_unknown", F.lit(True)))
 
 
@@ -105,7 +105,9 @@ def counted_payments(
     if as_of is not None:
         rows = rows.where(during("paid_at", None, as_of))
     cents = to_cents("amount").alias("cents")
-    return rows.select("payment_id", "customer_id", "paid_at", cents, *extra_columns).distinct()
+    narrow = rows.select("payment_id", "customer_id", "paid_at", cents, *extra_columns)
+    # A stream remembers every key that it has seen, so there the key is the id alone.
+    return narrow.dropDuplicates(["payment_id"]) if narrow.isStreaming else narrow.distinct()
 
 
 def receipts(payments: DataFrame, as_of: datetime | None = None) -> DataFrame:

@@ -4,11 +4,13 @@ Summing by hour before anything is ordered by customer is what makes crowded acc
 account has at most 8,784 ledger rows a year, whether it sends a hundred payments or a billion.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leaselight.functions.columns import so_far
-from leaselight.functions.dates import clock_hour
+from leaselight.functions.dates import clock_hour, time_literal
 
 
 def account_history() -> WindowSpec:
@@ -17,7 +19,11 @@ def account_history() -> WindowSpec:
 
 
 def hourly_payments(payments: DataFrame) -> DataFrame:
-    """Counted payments summed by customer and ``payment_hour``. Works on streams too."""
+    """Counted payments summed by customer and ``payment_hour``. Works on streams too.
+
+    ``receipt_cents`` and ``first_receipt_at`` are about the payments that brought money in.
+    """
+    is_receipt = F.col("cents") > 0
     return (
         payments.withColumn("payment_hour", clock_hour("paid_at"))
         .groupBy("customer_id", "payment_hour")
@@ -25,6 +31,8 @@ def hourly_payments(payments: DataFrame) -> DataFrame:
             F.sum("cents").alias("hour_cents"),
             F.count("*").alias("payment_count"),
             F.max("paid_at").alias("last_paid_at"),
+            F.sum(F.when(is_receipt, F.col("cents"))).alias("receipt_cents"),
+            F.min(F.when(is_receipt, F.col("paid_at"))).alias("first_receipt_at"),
         )
     )
 
@@ -44,6 +52,16 @@ def cumulative_payments(hourly: DataFrame) -> DataFrame:
     )
 
 
+def since(payments: DataFrame, start: datetime) -> DataFrame:
+    """The ledger of counted payments from ``start`` on, without ``peak_cents``.
+
+    All older payments still count, but as one sum per account, so only recent hours are ordered.
+    """
+    brought_forward = F.greatest("paid_at", time_literal(start - timedelta(hours=1)))
+    hours = cumulative_payments(hourly_payments(payments.withColumn("paid_at", brought_forward)))
+    return hours.where(F.col("payment_hour") >= time_literal(start)).drop("peak_cents")
+
+
 def paid_to_date(ledger: DataFrame) -> DataFrame:
     """One row per payer: ``paid_cents``, the highest running total, and the final ``net_cents``."""
     return ledger.groupBy("customer_id").agg(

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from leaselight.functions import billing
 from leaselight.functions.columns import not_below_zero
 from leaselight.functions.dates import day_of, month_of
-from leaselight.operators.terms import with_lease
+from leaselight.operators.rules import Rule, RuleSet
 from leaselight.policy import BillingPolicy
 
+PAYMENT = "PAYMENT"
+UNLOCK = "UNLOCK"
+
 # Why light starts when it does, as reported in ``start_rule``.
 PAID_OFF, IN_ARREARS, WITHIN_GRACE, AFTER_GRACE, IN_FREE_PERIOD, IN_ADVANCE = range(1, 7)
 
@@ -24,13 +27,13 @@ WINDOW_COLUMNS = {
 }
 
 
-def payment_coverage(ledger: DataFrame, leases: DataFrame) -> DataFrame:
-    """Ledger rows of leases, with the months covered before and after the hour.
+def payment_coverage(lease_hours: DataFrame) -> DataFrame:
+    """To ledger rows that carry their lease, add the months covered before and after the hour.
 
     Coverage is judged on the running total, so part payments add up to whole months.
     ``is_unlocked`` says that the total at that hour has reached the unlock price.
     """
-    return with_lease(ledger, leases).withColumns(
+    return lease_hours.withColumns(
         {
             "months_covered_before": billing.months_covered("total_before_cents"),
             "months_covered_after": billing.months_covered("total_cents"),
@@ -93,21 +96,24 @@ def light_window(started: DataFrame) -> DataFrame:
 
 
 def reactivation_gate(windows: DataFrame) -> DataFrame:
-    """Add ``activates``. A payment that leaves arrears buys only past days, and restores nothing."""
+    """Add ``activates``. A payment that leaves arrears buys only past days, so restores nothing."""
     return windows.withColumn("activates", F.col("is_unlocked") | (F.col("days_of_light") > 0))
 
 
-def light_windows(ledger: DataFrame, leases: DataFrame, policy: BillingPolicy) -> DataFrame:
-    """One row per lease and payment hour, with the light that it bought."""
-    return reactivation_gate(light_window(light_start(payment_coverage(ledger, leases), policy)))
+def light_windows(lease_hours: DataFrame, policy: BillingPolicy) -> DataFrame:
+    """All the steps above: the light that each of a lease's payment hours bought."""
+    return reactivation_gate(light_window(light_start(payment_coverage(lease_hours), policy)))
 
 
-def payment_activations(windows: DataFrame) -> DataFrame:
-    """The windows that switch a unit on, as events of kind ``PAYMENT`` or ``UNLOCK``."""
-    return windows.where("activates").withColumns(
-        {
-            "kind": F.when(F.col("is_unlocked"), "UNLOCK").otherwise("PAYMENT"),
-            "trigger_date": F.col("payment_date"),
+def activations() -> RuleSet:
+    """The ``light_windows`` that switch a unit on. They fire in their own hour, not at 00:00."""
+    day = F.col("payment_date")
+    return RuleSet(
+        [Rule(PAYMENT, day, F.col("days_of_light") > 0), Rule(UNLOCK, day, F.col("is_unlocked"))],
+        details={
             "trigger_time": F.col("payment_hour"),
-        }
+            "light_start_date": F.col("light_start_date"),
+            "light_end_date": F.col("light_end_date"),
+        },
+        fires=F.lit(True),
     )

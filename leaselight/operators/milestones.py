@@ -1,33 +1,40 @@
 """Lifecycle messages, sent a fixed number of days after registration to those who earned them."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leaselight.functions.billing import months_owed
 from leaselight.functions.columns import look_up
-from leaselight.operators.standings import Rule, fire
+from leaselight.operators.rules import Rule, RuleSet, in_standing
 from leaselight.policy import BillingPolicy, Milestone
 
 
-def _is_earned(milestone: Milestone) -> Column:
-    earned = F.lit(True)
+def _passes(milestone: Milestone) -> Column:
+    passes = F.lit(True)
     if milestone.needs_no_dues:
-        earned &= months_owed("trigger_date") == 0
+        passes &= months_owed("trigger_date") == 0
     if milestone.needs_percent_paid is not None:
-        earned &= F.col("paid_cents") * 100 >= F.col("unlock_cents") * milestone.needs_percent_paid
-    return earned
+        passes &= F.col("paid_cents") * 100 >= F.col("unlock_cents") * milestone.needs_percent_paid
+    return passes
+
+
+def is_earned(policy: BillingPolicy) -> Column:
+    """Whether a milestone event passes its test on its day."""
+    return look_up("kind", {step.message_type: _passes(step) for step in policy.milestones})
 
 
-def milestone_schedule(standings: DataFrame, policy: BillingPolicy) -> DataFrame:
-    """Every milestone that falls in the standings, and whether it ``is_earned`` on its day."""
-    rules = [
-        Rule(step.message_type, F.date_add("registration_date", step.day), F.lit(True))
-        for step in policy.milestones
-    ]
-    tests = {step.message_type: _is_earned(step) for step in policy.milestones}
-    return fire(standings, rules).withColumn("is_earned", look_up("kind", tests))
+def all_milestones(policy: BillingPolicy) -> RuleSet:
+    """Every milestone on its day, earned or not."""
+    return RuleSet(
+        [
+            Rule(step.message_type, F.date_add("registration_date", step.day), F.lit(True))
+            for step in policy.milestones
+        ]
+    )
 
 
-def milestone_events(standings: DataFrame, policy: BillingPolicy) -> DataFrame:
+def earned_milestones(policy: BillingPolicy) -> RuleSet:
     """The milestones that are sent. One that is not earned on its day is never sent later."""
-    return milestone_schedule(standings, policy).where("is_earned")
+    return replace(all_milestones(policy), fires=in_standing() & is_earned(policy))

@@ -6,25 +6,85 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselight.functions.columns import ColumnOrName, earlier, so_far
-from leaselight.sinks.workspace import checkpointed
+from leaselight.sinks.workspace import checkpointed, staged
 
-# The most 8-byte keys that are sent to every executor.
-BROADCAST_KEYS = 5_000_000
+# The largest lookup that is sent to every executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A group counts as crowded above this many rows. Only the largest so many are handled apart; any
-# other then holds at most 1/10,000 of all rows and is an ordinary share of one task.
-CROWDED_ROWS = 100_000
-CROWDED_GROUPS = 10_000
+# A key counts as crowded above this many rows.
+CROWDED_ROWS = 10_000
 
+# The list of crowded keys is broadcast, so it holds only the largest so many. Any other key then
+# has at most 1/10,000 of all rows and takes the ordinary path, which gives the same result.
+CROWDED_KEYS = 10_000
 
-def sized_for_join(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """A set of keys, computed once, counted and marked with the join that suits its size.
+# The most pieces that one crowded key is split into.
+MOST_SLICES = 100_000
 
-    Up to ``limit`` they are broadcast, so the large side is matched as it is scanned and never
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """What flat rows take in a broadcast: a word per column, two per row, and their text."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_size = " + ".join([str(8 * (len(rows.columns) + 2)), *texts])
+    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+
+
+def sized_for_join(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A lookup, computed once, measured and marked with the join that suits its size.
+
+    Up to ``limit`` it is broadcast, so the large side is matched as it is scanned and never
     shuffled. Beyond it both sides are shuffled and adaptive execution splits any skew.
     """
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if keys.count() <= limit else keys.hint("merge")
+    lookup = checkpointed(lookup)
+    return F.broadcast(lookup) if _size_in_bytes(lookup) <= limit else lookup.hint("merge")
+
+
+def balanced_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    limit: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """An inner join for rows whose first key is known to be skewed.
+
+    The lookup is broadcast if it measures no more than ``limit``, and joined with salt otherwise.
+    """
+    lookup = checkpointed(lookup)
+    if _size_in_bytes(lookup) <= limit:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return salted_join(rows, lookup, keys, spread_by)
+
+
+def _crowded(rows: DataFrame, key: str, crowded_rows: int, *totals: Column) -> DataFrame:
+    """The crowded keys with their ``size``, counted in two stages."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"), *totals)
+    largest_first = sizes.where(F.col("size") > crowded_rows).orderBy(F.desc("size"), key)
+    return largest_first.limit(CROWDED_KEYS)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    crowded_rows: int = CROWDED_ROWS,
+) -> DataFrame:
+    """An inner join in which the rows of a crowded first key are spread over many tasks.
+
+    Such a key's rows are dealt into slices by ``spread_by`` and its lookup rows are repeated for
+    each slice. All other keys have a single slice, so the lookup as a whole hardly grows.
+    """
+    key, slices = keys[0], F.coalesce("slices", F.lit(1))
+    wanted = F.least(F.ceil(F.col("size") / crowded_rows), F.lit(MOST_SLICES)).cast("int")
+    crowded = F.broadcast(_crowded(rows, key, crowded_rows).select(key, wanted.alias("slices")))
+
+    def sliced(side: DataFrame, slice_id: Column) -> DataFrame:
+        return side.join(crowded, key, "left").withColumn("slice_id", slice_id).drop("slices")
+
+    dealt = sliced(rows, F.pmod(F.hash(spread_by), slices))
+    repeated = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(repeated.hint("merge"), [*keys, "slice_id"]).drop("slice_id")
 
 
 def with_group_totals(
@@ -36,25 +96,18 @@ def with_group_totals(
 ) -> DataFrame:
     """Put aggregates of each ``key`` group on all its rows, as a window would, but without skew.
 
-    Crowded groups are aggregated in two stages and their results, a bounded number, broadcast.
-    Their rows are then scattered by ``spread_by``, so only ordinary groups meet in one task.
-    The key must not be null.
+    Crowded groups are aggregated in two stages and their results broadcast. Their rows are then
+    scattered by ``spread_by``, so only ordinary groups meet in one task. The key must not be null.
     """
-    crowded = (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("size"), *(total.alias(name) for name, total in totals.items()))
-        .where(F.col("size") > crowded_rows)
-        .orderBy(F.desc("size"), key)
-        .limit(CROWDED_GROUPS)
-        .select(key, F.struct(*totals).alias("crowd"))
-    )
     crowd = F.col("crowd")
+    together = F.struct(*(total.alias(name) for name, total in totals.items())).alias("crowd")
+    crowded = F.broadcast(_crowded(rows, key, crowded_rows, together).drop("size"))
     group = Window.partitionBy(key, F.when(crowd.isNotNull(), F.col(spread_by)))
     values = {
         name: F.when(crowd.isNull(), total.over(group)).otherwise(crowd[name])
         for name, total in totals.items()
     }
-    return rows.join(F.broadcast(crowded), key, "left").withColumns(values).drop("crowd")
+    return rows.join(crowded, key, "left").withColumns(values).drop("crowd")
 
 
 def with_running_sums(
@@ -64,14 +117,15 @@ def with_running_sums(
 
     The rows are cut into even ranges of key and order, so a crowded key spans many of them. Each
     range is summed on its own and then lifted by what its key carried in from earlier ranges.
-    The checkpoint pins the sampled range bounds, so that both steps see the same ranges.
+    Staging the rows pins the sampled range bounds, so that both steps see the same ranges.
     """
-    ranged = checkpointed(
+    ranged = staged(
         rows.repartitionByRange(key, *order).withColumn("range_id", F.spark_partition_id())
     )
     earlier_ranges = earlier(Window.partitionBy(key).orderBy("range_id"))
     carry = F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in sums))
-    carried = (
+    # Only a range's first key can have come from an earlier one: at most one row per range.
+    carried = F.broadcast(
         ranged.groupBy(key, "range_id")
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .withColumn("carry", F.when(F.count("*").over(earlier_ranges) > 0, carry))
@@ -79,9 +133,10 @@ def with_running_sums(
         .select(key, "range_id", "carry")
     )
     within_range = so_far(Window.partitionBy(key, "range_id").orderBy(*order))
-    running = {
-        name: F.sum(value).over(within_range) + F.coalesce(F.col("carry")[name], F.lit(0))
-        for name, value in sums.items()
-    }
-    lifted = ranged.join(carried.hint("merge"), [key, "range_id"], "left")
-    return lifted.withColumns(running).drop("range_id", "carry")
+    running = {name: F.sum(value).over(within_range) for name, value in sums.items()}
+    lifted = {name: F.expr(f"{name} + coalesce(carry.{name}, 0)") for name in sums}
+    # One task per range again: hashing could put several ranges of a crowded key in the same one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = ranged.repartitionById(tasks, "range_id")
+    summed = in_ranges.withColumns(running).join(carried, [key, "range_id"], "left")
+    return summed.withColumns(lifted).drop("range_id", "carry")

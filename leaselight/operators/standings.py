@@ -1,91 +1,78 @@
 """A lease's history as the daily runs saw it.
 
 A run at 00:00 judges a lease on what it had paid by then, and that changes only on the day after a
-payment. The history is therefore a short series of *standings*, each valid for a range of run
-dates. Within one standing every rule has a date that can be worked out directly, and the rule
-fires if that date lies in the range. Replaying five years of daily runs thus costs one pass over
-the ledger, and a single day's run is the same code with a one-day range.
+payment. The history is therefore a short series of *standings*: an opening one with nothing paid,
+and one after each payment hour. Each is valid for a range of run dates, so replaying five years of
+daily runs takes one pass over the ledger instead of a row per lease and day.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselight.functions import billing
-from leaselight.functions.columns import so_far
-from leaselight.functions.dates import date_literal, day_of, each_month, midnight, month_of
+from leaselight.functions.dates import FOREVER, date_literal, month_of
+from leaselight.operators.calendar import with_months
 from leaselight.operators.dues import assess, outstanding_dues
 from leaselight.operators.ledger import account_history
 from leaselight.operators.terms import with_lease
 from leaselight.policy import BillingPolicy
 
 
-@dataclass(frozen=True)
-class Rule:
-    """An event of some ``kind`` that happens ``on`` a date, ``provided`` a condition holds then."""
-
-    kind: str
-    on: Column
-    provided: Column
-
-
-def _day_closes(ledger: DataFrame) -> DataFrame:
-    """The last ledger row of each day on which a customer paid."""
-    history, paid_on = account_history(), day_of("payment_hour")
-    return ledger.select(
-        "customer_id",
-        "peak_cents",
-        paid_on.alias("paid_on"),
-        day_of(F.first("payment_hour").over(so_far(history))).alias("first_paid_on"),
-        day_of(F.lead("payment_hour").over(history)).alias("next_paid_on"),
-    ).where("next_paid_on IS NULL OR next_paid_on > paid_on")
-
-
-def standings(leases: DataFrame, ledger: DataFrame, first_run: date, last_run: date) -> DataFrame:
-    """One assessed row per lease and stretch of run dates with the same payments behind it.
+def standings(leases: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each lease's standings, assessed, with the columns of the ledger row that began them.
 
     The ranges ``valid_from`` to ``valid_through`` of a lease cover every run date from its
-    registration on exactly once. ``last_paid_on`` is the latest earlier day with a payment.
+    registration on exactly once. A standing that no run saw, because another payment followed on
+    the same day, has an empty range. On the one that ``is_opening`` the ledger columns are null.
     """
-    closes = with_lease(_day_closes(ledger), leases, keep_all_leases=True)
-    # A payment day starts a standing; the first one also ends the opening standing, with 0 paid.
-    starts = F.expr(
-        """CASE WHEN paid_on IS NULL THEN array(true)
-                WHEN paid_on = first_paid_on THEN array(true, false)
-                ELSE array(false) END"""
+    history = account_history()
+    hours = ledger.withColumns(
+        {
+            "hour_number": F.row_number().over(history),
+            "next_hour": F.lead("payment_hour").over(history),
+        }
     )
-    is_opening = F.col("is_opening")
-    last_paid_on = F.when(~is_opening, F.col("paid_on"))
-    ends_on = F.when(is_opening, F.col("paid_on")).otherwise(F.col("next_paid_on"))
-    ranges = closes.withColumn("is_opening", F.explode(starts)).select(
-        *leases.columns,
-        F.when(is_opening, 0).otherwise(F.col("peak_cents")).alias("paid_cents"),
-        last_paid_on.alias("last_paid_on"),
-        F.greatest(F.date_add(last_paid_on, 1), "registration_date", date_literal(first_run)).alias(
-            "valid_from"
-        ),
-        F.least(ends_on, date_literal(last_run)).alias("valid_through"),
+    # The first payment hour also brings the opening standing, which it ends.
+    is_opening = """explode(CASE WHEN hour_number IS NULL THEN array(true)
+                                 WHEN hour_number = 1 THEN array(true, false)
+                                 ELSE array(false) END) AS is_opening"""
+    ledger_columns = [name for name in ledger.columns if name != "customer_id"]
+    return assess(
+        with_lease(hours, leases, keep_all_leases=True)
+        .selectExpr("*", is_opening)
+        .selectExpr(
+            *leases.columns,
+            *(f"if(is_opening, NULL, {name}) AS {name}" for name in ledger_columns),
+            "is_opening",
+            "if(is_opening, 0, peak_cents) AS paid_cents",
+            "if(is_opening, NULL, date(payment_hour)) AS payment_date",
+            "date(if(is_opening, payment_hour, next_hour)) AS valid_through",
+        )
+        .withColumns(
+            {
+                "valid_from": F.greatest(F.date_add("payment_date", 1), "registration_date"),
+                "valid_through": F.coalesce("valid_through", date_literal(FOREVER)),
+            }
+        )
     )
-    return assess(ranges.where("valid_from <= valid_through"))
 
 
-def fire(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One event per standing and rule that fires in it: ``kind``, ``trigger_date`` and time."""
-    dates = F.array(*(F.when(rule.provided, rule.on) for rule in rules))
-    kinds = F.lit([rule.kind for rule in rules])
-    return (
-        rows.select("*", F.posexplode(dates).alias("rule_index", "trigger_date"))
-        .where("trigger_date BETWEEN valid_from AND valid_through")
-        .withColumns({"kind": F.get(kinds, "rule_index"), "trigger_time": midnight("trigger_date")})
+def seen_by_runs(rows: DataFrame, first_run: date, last_run: date) -> DataFrame:
+    """The standings that began or held in a range of dates, with their validity cut to it."""
+    first, last = date_literal(first_run), date_literal(last_run)
+    has_begun = F.col("is_opening") | (F.col("payment_date") <= last)
+    return rows.where(has_begun & (F.col("valid_through") >= first)).withColumns(
+        {
+            "valid_from": F.greatest("valid_from", first),
+            "valid_through": F.least("valid_through", last),
+        }
     )
 
 
 def month_closes(rows: DataFrame, policy: BillingPolicy) -> DataFrame:
     """One row per lease and billed month, with its dues and tier at 00:00 on the next 1st."""
     first = F.greatest(month_of(F.date_sub("valid_from", 1)), "first_month")
-    last = F.add_months(month_of("valid_through"), -1)
-    closes = outstanding_dues(rows.withColumn("billing_month", each_month(first, last)))
+    closes = outstanding_dues(with_months(rows, first, F.add_months("valid_through", -1)))
     return closes.withColumn("tier", billing.tier("outstanding_dues", policy))

@@ -2,30 +2,39 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselight.functions.columns import earlier, so_far
 from leaselight.functions.dates import FOREVER, date_literal
+from leaselight.operators import grace, light
+from leaselight.operators.rules import Rule, RuleSet, fire
+from leaselight.policy import BillingPolicy
 
 
-def periods(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Rows as periods of a customer, with both ends included."""
-    return rows.select("customer_id", first_day.alias("first_day"), last_day.alias("last_day"))
+def _free_light() -> RuleSet:
+    registered = F.col("registration_date")
+    return RuleSet(
+        [Rule("FREE_PERIOD", registered, F.col("is_opening"))],
+        details={"light_start_date": registered, "light_end_date": F.col("free_days_end")},
+        fires=F.lit(True),
+    )
 
 
-def lit_periods(leases: DataFrame, activations: DataFrame, graces: DataFrame) -> DataFrame:
+def lit_periods(standings: DataFrame, policy: BillingPolicy, *also: RuleSet) -> DataFrame:
     """The free period, paid windows and graces as ``first_day`` to ``last_day``; they may overlap.
 
     Paying off lights a unit from that day on, for ever. Nothing lights it before registration.
+    Further rules can add periods of their own.
     """
-    registered, start = F.col("registration_date"), F.col("light_start_date")
-    paid_from = F.when(F.col("is_unlocked"), F.col("payment_date")).otherwise(start)
-    paid_through = F.coalesce("light_end_date", date_literal(FOREVER))
-    return (
-        periods(leases, registered, F.col("free_days_end"))
-        .unionByName(periods(activations, F.greatest(paid_from, registered), paid_through))
-        .unionByName(periods(graces, start, F.col("light_end_date")))
+    rule_sets = [_free_light(), light.activations(), *grace.graces(policy), *also]
+    paid_off_on = F.when(F.col("kind") == light.UNLOCK, F.col("trigger_date"))
+    first_day = F.greatest(F.coalesce(paid_off_on, "light_start_date"), "registration_date")
+    return fire(light.light_windows(standings, policy), rule_sets).select(
+        "customer_id",
+        "product_code",
+        first_day.alias("first_day"),
+        F.coalesce("light_end_date", date_literal(FOREVER)).alias("last_day"),
     )
 
 
@@ -42,7 +51,7 @@ def spells(rows: DataFrame) -> DataFrame:
     return (
         _with_reach(rows)
         .withColumn("spell_number", F.count_if("follows_gap").over(so_far(in_order)))
-        .groupBy("customer_id", "spell_number")
+        .groupBy("customer_id", "product_code", "spell_number")
         .agg(
             F.min("first_day").alias("spell_start"),
             F.nullif(F.max("last_day"), date_literal(FOREVER)).alias("spell_end"),
@@ -52,8 +61,15 @@ def spells(rows: DataFrame) -> DataFrame:
 
 def gaps(rows: DataFrame) -> DataFrame:
     """The runs of days between a customer's periods that none of them contains."""
-    after_gap = _with_reach(rows).where("follows_gap")
-    return periods(after_gap, F.date_add("reach", 1), F.date_sub("first_day", 1))
+    return (
+        _with_reach(rows)
+        .where("follows_gap")
+        .select(
+            "customer_id",
+            F.date_add("reach", 1).alias("first_day"),
+            F.date_sub("first_day", 1).alias("last_day"),
+        )
+    )
 
 
 def device_states(lit_spells: DataFrame, day: date) -> DataFrame:

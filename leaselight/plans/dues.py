@@ -68,7 +68,7 @@ def delinquency_status(
     as_of: datetime = RUN_TIME,
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Every lease's tier by months owed, whether it is shut out of grace, and since when it owes."""
+    """Every lease's tier, whether it is shut out of grace, and since when it has owed."""
     book = LeaseBook.read(spark, source, as_of, policy)
     return dues.first_missed_month(book.positions, book.run_date).select(
         "customer_id",

@@ -1,6 +1,5 @@
 """Every grace and overdue notice so far, each judged on what was paid when its run started."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,13 @@ from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_TIME
 from leaselight.functions.dates import date_literal, during, first_of_month, month_of, start_of
 from leaselight.operators import dues, grace
-from leaselight.operators.standings import Rule
+from leaselight.operators.rules import RuleSet
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source
 
 
-def _grants(book: LeaseBook, rules: Callable[[BillingPolicy], list[Rule]]) -> DataFrame:
-    return grace.grace_events(book.standings(), book.policy, rules(book.policy)).select(
+def _grants(book: LeaseBook, rules: RuleSet) -> DataFrame:
+    return book.replay(rules).select(
         "customer_id",
         F.col("billing_month").alias("grace_month"),
         "trigger_date",
@@ -33,7 +32,7 @@ def payment_grace(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Light through the 5th, granted on a month's eve to those who owe only that month."""
-    return _grants(LeaseBook.read(spark, source, as_of, policy), grace.payment_grace_rules)
+    return _grants(LeaseBook.read(spark, source, as_of, policy), grace.payment_grace(policy))
 
 
 def monthly_grace(
@@ -43,7 +42,7 @@ def monthly_grace(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Light to month end, granted on the 5th to those who owe one month and paid nothing in it."""
-    return _grants(LeaseBook.read(spark, source, as_of, policy), grace.monthly_grace_rules)
+    return _grants(LeaseBook.read(spark, source, as_of, policy), grace.monthly_grace(policy))
 
 
 def rolled_days(
@@ -53,7 +52,7 @@ def rolled_days(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Light for the few unbilled days between a free period and the end of its month."""
-    return _grants(LeaseBook.read(spark, source, as_of, policy), grace.rolled_days_rules)
+    return _grants(LeaseBook.read(spark, source, as_of, policy), grace.rolled_days(policy))
 
 
 def overdue_notices(
@@ -63,8 +62,8 @@ def overdue_notices(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """The overdue SMS ladder. Paying off the oldest month restarts it from the next one."""
-    standings = LeaseBook.read(spark, source, as_of, policy).standings()
-    return grace.grace_events(standings, policy, grace.notice_rules(policy)).select(
+    book = LeaseBook.read(spark, source, as_of, policy)
+    return book.replay(grace.overdue_notices(policy)).select(
         "customer_id",
         "trigger_date",
         F.col("first_unpaid_month").alias("first_missed_month"),

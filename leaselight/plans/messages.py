@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_TIME
-from leaselight.functions.dates import FOREVER, date_literal
+from leaselight.functions.dates import date_literal
 from leaselight.operators import bills, milestones
+from leaselight.operators.rules import fire
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source
 
@@ -22,8 +23,8 @@ def invoices(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """The register of invoices: one on each 25th on which the next month was not yet paid."""
-    standings = LeaseBook.read(spark, source, as_of, policy).standings()
-    sent = bills.bill_events(standings, policy, (bills.INVOICE,))
+    book = LeaseBook.read(spark, source, as_of, policy)
+    sent = book.replay(bills.bills(policy, (bills.INVOICE,)))
     return sent.selectExpr(*_BILL_COLUMNS, "period_end")
 
 
@@ -34,8 +35,8 @@ def bill_reminders(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """The reminders of the 28th and the 1st, each sent only if the month was still unpaid."""
-    standings = LeaseBook.read(spark, source, as_of, policy).standings()
-    sent = bills.bill_events(standings, policy, (bills.BILL_REMINDER, bills.DUE_REMINDER))
+    book = LeaseBook.read(spark, source, as_of, policy)
+    sent = book.replay(bills.bills(policy, (bills.BILL_REMINDER, bills.DUE_REMINDER)))
     return sent.selectExpr(*_BILL_COLUMNS)
 
 
@@ -49,9 +50,9 @@ def milestone_schedule(
     book = LeaseBook.read(spark, source, as_of, policy)
     status = (
         F.when(F.col("trigger_date") > date_literal(book.run_date), "UPCOMING")
-        .when(F.col("is_earned"), "SENT")
+        .when(milestones.is_earned(policy), "SENT")
         .otherwise("SKIPPED")
     )
-    return milestones.milestone_schedule(book.standings(last_run=FOREVER), policy).select(
+    return fire(book.standings, [milestones.all_milestones(policy)]).select(
         "customer_id", F.col("kind").alias("message_type"), "trigger_date", status.alias("status")
     )

@@ -66,7 +66,7 @@ def payment_coverage(
 ) -> DataFrame:
     """The months covered before and after each payment hour, and the credit left over."""
     book = LeaseBook.read(spark, source, as_of, policy)
-    return light.parked_credit(light.payment_coverage(book.ledger, book.leases)).select(
+    return light.parked_credit(book.light_windows()).select(
         "customer_id",
         "payment_hour",
         to_money("total_cents").alias("cumulative_paid"),
@@ -156,7 +156,7 @@ def light_windows(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """The dates of light that every payment hour bought, and whether they switch the unit on."""
-    return LeaseBook.read(spark, source, as_of, policy).light_windows.select(
+    return LeaseBook.read(spark, source, as_of, policy).light_windows().select(
         "customer_id",
         "payment_hour",
         "start_rule",
@@ -174,8 +174,8 @@ def light_start(
     as_of: datetime = RUN_TIME,
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Why each payment hour's light starts when it does: the month paid in, and the one paid for."""
-    return LeaseBook.read(spark, source, as_of, policy).light_windows.select(
+    """Why each hour's light starts when it does: the month paid in, and the one paid for."""
+    return LeaseBook.read(spark, source, as_of, policy).light_windows().select(
         "customer_id",
         "payment_hour",
         month_of("payment_date").alias("payment_month"),
@@ -192,7 +192,8 @@ def light_window(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Just the dates and length of each payment hour's light, as the device API is told them."""
-    return light_windows(spark, source, as_of, policy).drop("start_rule", "is_unlocked", "activates")
+    windows = light_windows(spark, source, as_of, policy)
+    return windows.drop("start_rule", "is_unlocked", "activates")
 
 
 def reactivation_gate(
@@ -202,7 +203,7 @@ def reactivation_gate(
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """For each payment against arrears: did it restore the unit, and if not, what was missing?"""
-    windows = LeaseBook.read(spark, source, as_of, policy).light_windows
+    windows = LeaseBook.read(spark, source, as_of, policy).light_windows()
     against_arrears = (F.col("hour_cents") > 0) & (
         month_of("payment_date") > F.col("covering_month")
     )

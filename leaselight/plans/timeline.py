@@ -10,7 +10,7 @@ from leaselight.defaults import RUN_TIME
 from leaselight.functions.columns import each_of, so_far
 from leaselight.functions.dates import date_literal
 from leaselight.operators import timeline
-from leaselight.operators.terms import with_lease
+from leaselight.operators.rules import Rule, RuleSet
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source
 
@@ -24,7 +24,7 @@ def light_timeline(
     """Each unit's unbroken spells of light, from free days, payments and graces together."""
     book = LeaseBook.read(spark, source, as_of, policy)
     length = F.datediff("spell_end", "spell_start") + 1
-    return timeline.spells(book.lit_periods).select(
+    return book.spells.select(
         "customer_id", "spell_start", "spell_end", length.alias("lit_days")
     )
 
@@ -43,7 +43,7 @@ def daily_lit_devices(
     book = LeaseBook.read(spark, source, as_of, policy)
     today = date_literal(book.run_date)
     # A lease's first spell, number 0, starts on the day of its registration.
-    edges = with_lease(timeline.spells(book.lit_periods), book.leases).selectExpr(
+    edges = book.spells.selectExpr(
         "product_code",
         "spell_number",
         "stack(2, spell_start, true, date_add(spell_end, 1), false) AS (day, goes_on)",
@@ -93,17 +93,16 @@ def paid_but_dark(
     """
     book = LeaseBook.read(spark, source, as_of, policy)
     today = date_literal(book.run_date)
-    # Without an instalment no month is ever the first unpaid one, so the whole standing is taken
-    # and such units, which no payment lights, are left out of the audit.
-    owing = timeline.periods(
-        book.standings(), F.greatest("valid_from", "first_unpaid_month"), F.col("valid_through")
+    # A lease without an instalment has no first unpaid month, so all its days are excused.
+    owing = RuleSet(
+        [Rule("OWING", F.greatest("valid_from", "first_unpaid_month"), F.lit(True))],
+        {"light_start_date": F.col("trigger_date"), "light_end_date": F.col("valid_through")},
     )
-    accounted_for = (
-        book.lit_periods.unionByName(owing)
-        .unionByName(timeline.periods(book.leases, today, today))
-        .where((F.col("first_day") <= F.col("last_day")) & (F.col("first_day") <= today))
+    not_over = RuleSet(
+        [Rule("TODAY", today, F.lit(True))], {"light_start_date": today, "light_end_date": today}
     )
-    return timeline.gaps(accounted_for).selectExpr(
+    accounted_for = timeline.lit_periods(book.standings_so_far, policy, owing, not_over)
+    return timeline.gaps(accounted_for.where(F.col("first_day") <= today)).selectExpr(
         "customer_id",
         "first_day AS dark_from",
         "last_day AS dark_to",

@@ -14,17 +14,10 @@ from leaselight.functions.columns import (
     so_far,
     sums_of,
 )
-from leaselight.functions.dates import (
-    date_literal,
-    day_of,
-    each_month,
-    first_of_month,
-    month_of,
-    months_apart,
-)
+from leaselight.functions.dates import date_literal, day_of, first_of_month, month_of, months_apart
 from leaselight.functions.money import to_money
 from leaselight.functions.text import channel_name
-from leaselight.operators.calendar import instalments, monthly_totals
+from leaselight.operators.calendar import instalments, monthly_totals, with_months
 from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source
@@ -94,11 +87,8 @@ def cohort_collection_curves(
         "emi_cents",
         "unlock_cents",
     ).count()
-    grid = (
-        schedules.groupBy("cohort_month")
-        .agg(F.sum("count").alias("leases"))
-        .withColumn("billing_month", each_month(F.col("cohort_month"), date_literal(last_month)))
-    )
+    cohorts = schedules.groupBy("cohort_month").agg(F.sum("count").alias("leases"))
+    grid = with_months(cohorts, F.col("cohort_month"), date_literal(last_month))
     charges = instalments(schedules, through=last_month).selectExpr(
         "cohort_month", "billing_month", "charge_cents * count AS charged"
     )
@@ -164,11 +154,10 @@ def rolling_active_payers(
 def payment_size_percentiles(
     spark: SparkSession, source: Source, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """The spread of payment sizes per product and month, and how many fell short of an instalment."""
+    """The spread of payment sizes per product and month, and how many were part payments."""
     book = LeaseBook.read(spark, source, as_of)
     return (
-        book.lease_payments("product_code", "emi_cents")
-        .where("cents > 0")
+        book.lease_receipts("product_code", "emi_cents")
         .groupBy("product_code", month_of("paid_at").alias("payment_month"))
         .agg(
             F.count("*").alias("payments"),

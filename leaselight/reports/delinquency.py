@@ -27,7 +27,7 @@ def roll_rates(
     as_of: datetime = RUN_TIME,
     policy: BillingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Month by month, how many leases moved from each tier to each other, and what share that is."""
+    """Month by month, how many leases moved from each tier to each other, and their share."""
     closes = LeaseBook.read(spark, source, as_of, policy).month_closes
     moves = (
         closes.withColumn("from_tier", F.lag("tier").over(lease_months()))

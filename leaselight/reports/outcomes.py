@@ -11,6 +11,7 @@ from leaselight.functions.columns import so_far
 from leaselight.functions.dates import day_of, midnight, month_of, seconds_between
 from leaselight.functions.money import to_money
 from leaselight.operators import grace
+from leaselight.operators.rules import Rule, RuleSet
 from leaselight.operators.settlement import settled_bills
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source
@@ -24,8 +25,7 @@ def grace_outcomes(
 ) -> DataFrame:
     """The light that each month's graces gave away, and how often the month was then paid for."""
     book = LeaseBook.read(spark, source, as_of, policy)
-    rules = [*grace.payment_grace_rules(policy), *grace.monthly_grace_rules(policy)]
-    grants = grace.grace_events(book.standings(), policy, rules)
+    grants = book.replay(grace.payment_grace(policy), grace.monthly_grace(policy))
     bills = settled_bills(book.leases, book.ledger, book.run_date).select(
         "customer_id", "billing_month", day_of("settled_hour").alias("settled_on")
     )
@@ -57,23 +57,24 @@ def notice_response(
     """How many of each month's overdue notices were answered with money, how much and how soon.
 
     A payment answers only its customer's latest notice, and only within ``response_days``.
-    Notices and daily payment totals share one time line per customer, so none are paired off.
+    Notices and payment hours share one time line per customer, so none are paired off.
     """
     book = LeaseBook.read(spark, source, as_of, policy)
-    notices = grace.grace_events(book.standings(), policy, grace.notice_rules(policy)).selectExpr(
-        "customer_id", "trigger_date AS day", "trigger_date AS sent_on", "kind AS message_type"
-    )
-    pay_days = (
-        book.receipts()
-        .groupBy("customer_id", day_of("paid_at").alias("day"))
-        .agg(F.sum("cents").alias("cents"), F.min("paid_at").alias("paid_at"))
+    money_in = Rule("RECEIPT", on=F.col("payment_date"), provided=F.col("receipt_cents") > 0)
+    events = book.replay(grace.overdue_notices(policy), RuleSet([money_in], fires=F.lit(True)))
+    time_line = events.selectExpr(
+        "customer_id",
+        "trigger_date AS day",
+        "if(kind = 'RECEIPT', NULL, trigger_date) AS sent_on",
+        "if(kind = 'RECEIPT', NULL, kind) AS message_type",
+        "if(kind = 'RECEIPT', receipt_cents, NULL) AS cents",
+        "if(kind = 'RECEIPT', first_receipt_at, NULL) AS paid_at",
     )
     # A notice has no payment time, which puts it before the payments of its day.
     history = so_far(Window.partitionBy("customer_id").orderBy("day", "paid_at"))
     latest = {name: F.last(name, True).over(history) for name in ("sent_on", "message_type")}
     answers = (
-        notices.unionByName(pay_days, allowMissingColumns=True)
-        .withColumns(latest)
+        time_line.withColumns(latest)
         .where(F.datediff("day", "sent_on") < response_days)
         .groupBy("customer_id", "sent_on", "message_type")
         .agg(F.sum("cents").alias("cents"), F.min("paid_at").alias("paid_at"))

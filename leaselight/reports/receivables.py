@@ -9,9 +9,9 @@ from leaselight.book import LeaseBook
 from leaselight.defaults import BOOKS_OPEN, RUN_TIME
 from leaselight.functions import billing
 from leaselight.functions.columns import not_below_zero, so_far, sums_of
-from leaselight.functions.dates import date_literal, day_of, each_month, first_of_month, midnight
+from leaselight.functions.dates import date_literal, day_of, first_of_month, midnight
 from leaselight.functions.money import to_money
-from leaselight.operators.calendar import instalments, monthly_totals
+from leaselight.operators.calendar import instalments, monthly_totals, with_months
 from leaselight.operators.settlement import settled_bills
 from leaselight.operators.skew import with_running_sums
 from leaselight.operators.terms import with_lease
@@ -43,17 +43,21 @@ def account_statements(
             F.col("charge_cents").alias("cents"),
         )
     )
-    payments = book.lease_payments().selectExpr(
+    payments = book.counted_payments().selectExpr(
         "customer_id", "paid_at AS entry_time", "-cents AS cents", "payment_id"
     )
-    # A charge has no payment id, which puts it before any payment made at the same instant.
+    # Nulls sort first. A charge, having no payment id, precedes a payment at the same instant. A
+    # lease's heading, having no time, precedes all its entries and marks them without a join.
+    headings = book.leases.select("customer_id")
+    entries = charges.unionByName(payments, allowMissingColumns=True)
+    is_entry = F.isnotnull("entry_time").cast("int")
     lines = with_running_sums(
-        charges.unionByName(payments, allowMissingColumns=True),
+        entries.unionByName(headings, allowMissingColumns=True),
         key="customer_id",
         order=["entry_time", "payment_id"],
-        sums={"line_number": F.lit(1), "balance_cents": F.col("cents")},
+        sums={"headings": 1 - is_entry, "line_number": is_entry, "balance_cents": F.col("cents")},
     )
-    return lines.select(
+    return lines.where("headings > 0 AND entry_time IS NOT NULL").select(
         "customer_id",
         "line_number",
         "entry_time",
@@ -149,8 +153,8 @@ def receivables_rollforward(
     book = LeaseBook.read(spark, source, as_of, policy)
     last_month = first_of_month(book.run_date, -1)
     flows = ("charges", "receipts", "refunds", "movement", "arrears_change")
-    every_month = each_month(date_literal(first_month), date_literal(last_month))
-    grid = book.leases.select("product_code").distinct().withColumn("billing_month", every_month)
+    products = book.leases.select("product_code").distinct()
+    grid = with_months(products, date_literal(first_month), date_literal(last_month))
     months = (
         _monthly_movements(book, last_month)
         .select("product_code", "billing_month", *flows)

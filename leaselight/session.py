@@ -1,9 +1,12 @@
-"""A Spark session set up for the billing jobs."""
+"""Setting up a Spark session for the billing jobs, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings, nor on the session's time zone.
@@ -29,3 +32,13 @@ def build_session(
         .config(map={**TUNING, **(settings or {})})
         .getOrCreate()
     )
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, and return their results.
+
+    A small job then fills the gaps of a large one instead of leaving the cluster idle.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -41,4 +41,6 @@ class Table:
         """A writer that makes few, even files: rebalancing also splits a crowded partition."""
         partitions = [self.partition_by] if self.partition_by else []
         laid_out = rows.selectExpr(*self.columns, *extra_columns).hint("rebalance", *partitions)
-        return laid_out.write.format(self.file_format).partitionBy(*partitions)
+        # JSON files spell out their nulls; the other formats ignore the option.
+        writer = laid_out.write.format(self.file_format).option("ignoreNullFields", "false")
+        return writer.partitionBy(*partitions)

@@ -107,12 +107,16 @@ class UpsertTable(VersionedTable):
     def read_with_deleted(self) -> DataFrame:
         """The newest row of every key ever written, with its ``is_deleted`` flag."""
         folders = [version.folder for version in self._live_versions()]
-        rows = self._load(folders, is_deleted="boolean", version="int")
-        if len(folders) > 1:
-            identity = dict.fromkeys(filter(None, (*self.key, self.partition_by)))
-            newest_first = Window.partitionBy(*identity).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.drop("version", "age")
+        base = self._load(folders[:1], is_deleted="boolean")
+        if len(folders) < 2:
+            return base
+        identity = list(dict.fromkeys(filter(None, (*self.key, self.partition_by))))
+        changes = self._load(folders[1:], is_deleted="boolean", version="int")
+        newest_first = Window.partitionBy(*identity).orderBy(F.desc("version"))
+        newest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        # While the changed keys are under Spark's broadcast threshold, the base is not shuffled.
+        unchanged = base.join(changes, identity, "left_anti")
+        return unchanged.select(*base.columns).union(newest.select(*base.columns))
 
     def read(self) -> DataFrame:
         return self.read_with_deleted().where("NOT is_deleted").drop("is_deleted")

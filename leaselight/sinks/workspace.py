@@ -37,3 +37,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in shared storage, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: for large results that are read more than once."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

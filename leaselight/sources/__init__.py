@@ -5,8 +5,17 @@ from leaselight.sources.tables import (
     Source,
     catalog_source,
     read_table,
+    read_tables,
     require_unique,
     stream_table,
 )
 
-__all__ = ["InputError", "Source", "catalog_source", "read_table", "require_unique", "stream_table"]
+__all__ = [
+    "InputError",
+    "Source",
+    "catalog_source",
+    "read_table",
+    "read_tables",
+    "require_unique",
+    "stream_table",
+]

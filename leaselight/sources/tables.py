@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaselight.session import together
 from leaselight.sources.schemas import SCHEMAS, ddl
 
 # A folder that holds ``<table>.parquet`` files or directories, or the tables themselves by name.
@@ -41,6 +43,11 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return rows.selectExpr(*SCHEMAS[table])
 
 
+def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
+    """Several input tables, whose files are listed and checked side by side."""
+    return together(spark, *(partial(read_table, spark, source, table) for table in tables))
+
+
 def stream_table(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

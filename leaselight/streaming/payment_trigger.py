@@ -9,12 +9,14 @@ from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_TIME
 from leaselight.functions.dates import during
 from leaselight.jobs.intake import quarantine_customers, quarantine_payments
-from leaselight.jobs.outputs import Outputs, together
+from leaselight.jobs.outputs import Outputs
 from leaselight.operators import ledger, light
 from leaselight.operators.skew import sized_for_join
+from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
+from leaselight.session import together
 from leaselight.sinks.versioned import UpsertTable
-from leaselight.sources import Source, read_table, stream_table
+from leaselight.sources import Source, read_tables, stream_table
 from leaselight.streaming.journals import journal_entries, payment_journal
 from leaselight.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
@@ -25,8 +27,8 @@ def revised_windows(book: LeaseBook, history: DataFrame, fresh: DataFrame) -> Da
     payments = history.where(during("paid_at", None, book.as_of))
     hours = ledger.hourly_payments(payments.join(payers, "customer_id", "left_semi"))
     leases = book.leases.join(payers, "customer_id")
-    windows = light.light_windows(ledger.cumulative_payments(hours), leases, book.policy)
-    return windows.where("last_paid_at >= revise_from")
+    lease_hours = with_lease(ledger.cumulative_payments(hours), leases)
+    return light.light_windows(lease_hours, book.policy).where("last_paid_at >= revise_from")
 
 
 def stream_payment_trigger(
@@ -53,7 +55,7 @@ def stream_payment_trigger(
 
     def process(batch: DataFrame, label: str) -> None:
         # The static tables are read for each batch, so a long-running stream sees new customers.
-        static = (read_table(spark, source, name) for name in ("customers", "products"))
+        static = read_tables(spark, source, "customers", "products")
         book = LeaseBook(*static, batch, as_of, policy)
 
         def revise() -> None:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from leaselight.sinks.versioned import UpsertTable
+from leaselight.sinks.workspace import checkpointed
 
 # State that must outlive any lateness belongs on disk, and only its changes are checkpointed.
 _STATE_SETTINGS = {
@@ -19,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -46,16 +49,19 @@ def each_batch(rows: DataFrame, process: Callable[[DataFrame, str], None]) -> Da
 def upserting(
     aggregates: DataFrame,
     table: UpsertTable,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
-    """Merge the groups that each batch has changed into a table, after ``finish``ing them."""
+    """Merge the groups that each batch has changed into a table, after ``finish``ing them.
+
+    Spark's state advances only for the partitions of a batch that are read to their end. A merge
+    that is skipped as a replay reads none, and a join may pass over some, so in both cases the
+    batch is first computed on its own.
+    """
 
     def merge(changed: DataFrame, label: str) -> None:
-        if table.has(label):
-            # The table has this batch already, but the state advances only if it is consumed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.merge(finish(changed), label)
+        if finish or table.has(label):
+            changed = checkpointed(changed)
+        table.merge(finish(changed) if finish else changed, label)
 
     return each_batch(aggregates, merge).outputMode("update")
 
@@ -78,10 +84,10 @@ def run_streams(spark: SparkSession, folder: str, pace: Pace, **writers: DataStr
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     running = []
     try:
-        with _state_on_disk(spark):
+        with _STARTING, _state_on_disk(spark):
             for name, writer in writers.items():
-                checkpointed = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-                running.append(checkpointed.trigger(**trigger).start())
+                progress = f"{folder}/checkpoints/{name}"
+                running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:

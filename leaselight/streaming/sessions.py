@@ -80,8 +80,9 @@ def stream_payment_sessions(
         stored = sessions.read().join(payers, "customer_id", "left_semi")
         sessions.merge(session_changes(stored, fresh, gap_minutes), label)
 
-    payments = stream_table(spark, source, "payments", pace.files_per_batch).where("amount > 0")
-    run_streams(spark, folder, pace, payment_sessions=each_batch(journal_entries(payments), process))
+    payments = stream_table(spark, source, "payments", pace.files_per_batch)
+    receipts = journal_entries(payments.where("amount > 0"))
+    run_streams(spark, folder, pace, payment_sessions=each_batch(receipts, process))
     return sessions.read().select(
         *key,
         "last_paid_at",
