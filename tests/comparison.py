@@ -1,11 +1,12 @@
 """Comparing a Spark result with the same relation stated in plain SQL."""
 
-import math
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
 from leaselight.plain_sql import statement
@@ -22,32 +23,24 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
-
-
-def _exact_part(row: tuple) -> tuple:
-    return tuple(float if isinstance(value, float) else value for value in row)
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Only floating-point values get a tolerance."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    ours, theirs = _rows(actual), _rows(expected)
-    found, wanted = Counter(map(_exact_part, ours)), Counter(map(_exact_part, theirs))
-    extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, (
-        f"{len(extra)} extra, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
-    )
-    by_exact_part = {_exact_part(row): row for row in theirs}
-    for row in ours:
-        for value, other in zip(row, by_exact_part[_exact_part(row)]):
-            if isinstance(value, float):
-                assert math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12), row
-
-
-def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> int:
-    """Check a result against the ``.sql`` file of that name, and return its number of rows."""
-    actual = result.toArrow()
-    assert_same_table(actual, run_sql(folder, statement(name)))
-    return actual.num_rows
+    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in actual.column_names if name not in inexact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if not all(actual[name].equals(expected[name]) for name, _ in order):
+        found, wanted = (
+            Counter(tuple(row.values()) for row in table.drop_columns(inexact).to_pylist())
+            for table in (actual, expected)
+        )
+        extra, missing = list(found - wanted), list(wanted - found)
+        pytest.fail(f"{len(extra)} extra rows: {extra[:3]}; {len(missing)} missing: {missing[:3]}")
+    for name in inexact:
+        assert actual[name].is_null().equals(expected[name].is_null())
+        assert_allclose(actual[name].drop_null(), expected[name].drop_null(), rtol=1e-9)
+
+
+def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
+    """Check a result against the ``.sql`` file of that name."""
+    assert_same_table(result.toArrow(), run_sql(folder, statement(name)))
