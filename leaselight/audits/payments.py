@@ -119,7 +119,8 @@ def refund_exposure(
     """Leases credited with more than they have paid, because dues ignore later refunds."""
     book = LeaseBook.read(spark, source, as_of, policy)
     paid, net = F.col("paid_cents"), F.col("net_cents")
-    return book.positions.where(net < paid).select(
+    refunded = book.only(book.payments.where("amount < 0").select("customer_id").distinct())
+    return refunded.positions.where(net < paid).select(
         "customer_id",
         to_money(paid).alias("paid_to_date"),
         to_money(net).alias("net_paid"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,8 @@ from leaselight.book import LeaseBook
 from leaselight.defaults import BILLING_RUN_DATES
 from leaselight.functions.dates import midnight, on_any_of, on_days, start_of, time_literal
 from leaselight.jobs.events import ALL_JOBS, PAYMENT_TRIGGER, job_events
-from leaselight.jobs.intake import set_aside_rejects
+from leaselight.jobs.intake import quarantine_new_rejects
 from leaselight.jobs.outputs import Outputs
-from leaselight.operators.dispatch import is_instruction
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.session import together
 from leaselight.sinks.workspace import checkpointed
@@ -33,19 +33,18 @@ def _run_jobs(book: LeaseBook, pending: list[tuple[date, str]], outputs: Outputs
     jobs = dict.fromkeys(job_name for _, job_name in pending)
     in_range = job_events(book.standings, jobs, min(days) - _ONE_DAY, max(days), book.policy)
     events = checkpointed(in_range.select("*", _run_date()).where(on_any_of("run_date", days)))
-    tally = events.groupBy("run_date", "job_name").agg(
-        F.count_if(is_instruction()), F.count_if(~is_instruction())
-    )
-    counts = {(day, job_name): sizes for day, job_name, *sizes in tally.collect()}
-    for day, job_name in pending:
-        instructions, messages = counts.get((day, job_name), (0, 0))
-        own = events.where(on_days("run_date", day, day) & (F.col("job_name") == job_name))
-        run_time = time_literal(start_of(day))
-        if instructions:
-            outputs.send_instructions(own, run_time, day - _ONE_DAY, day)
-        if messages:
-            outputs.send_messages(own, run_time, day, day)
-        outputs.run_log.record(job_name, start_of(day), instructions + messages)
+    tally = events.groupBy("run_date", "job_name").count().collect()
+    counts = {(day, job_name): count for day, job_name, count in tally}
+
+    def finish(job_name: str) -> None:
+        for day in (day for day, name in pending if name == job_name):
+            count = counts.get((day, job_name), 0)
+            if count:
+                own = events.where(on_days("run_date", day, day))
+                outputs.send(own, [job_name], time_literal(start_of(day)), day - _ONE_DAY, day)
+            outputs.run_log.record(job_name, start_of(day), count)
+
+    together(outputs.spark, *(partial(finish, job_name) for job_name in jobs))
 
 
 def _read_back(outputs: Outputs, run_dates: Sequence[date]) -> DataFrame:
@@ -82,7 +81,7 @@ def daily_billing_run(
         for job_name in ALL_JOBS
         if not outputs.run_log.is_finished(job_name, start_of(day))
     ]
-    steps = [lambda: set_aside_rejects(book, outputs)]
+    steps = [lambda: quarantine_new_rejects(book, outputs, "daily_billing_run")]
     if pending:
         steps.append(lambda: _run_jobs(book, pending, outputs))
     together(spark, *steps)

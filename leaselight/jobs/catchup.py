@@ -71,7 +71,7 @@ def payment_trigger_catchup(
         .withColumn("still_current", light_end.isNull() | (light_end >= date_literal(as_of.date())))
     )
     current = events.where("still_current")
-    outputs.send_instructions(current, time_literal(as_of), since.date(), as_of.date())
+    outputs.send(current, [PAYMENT_TRIGGER], time_literal(as_of), since.date(), as_of.date())
     _record_recovery(missed, as_of, outputs)
     return events.selectExpr(
         "customer_id",
@@ -106,7 +106,7 @@ def daily_jobs_catchup(
         .withColumn("scheduled_for", F.col("trigger_time"))
         .join(missed, list(_RUN_KEY), "left_semi")
     )
-    outputs.send(events, time_literal(as_of), first_day, today)
+    outputs.send(events, DAILY_JOBS, time_literal(as_of), first_day, today)
     _record_recovery(missed, as_of, outputs)
     days_behind = F.datediff(date_literal(today), "trigger_date").alias("days_behind")
     return events.select("job_name", "customer_id", "trigger_date", "kind", days_behind)

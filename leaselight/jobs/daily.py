@@ -11,7 +11,7 @@ from leaselight.defaults import BILL_RUN_DATES, GRACE_RUN_DATES, RUN_DATE
 from leaselight.functions.columns import look_up
 from leaselight.functions.dates import on_any_of, start_of
 from leaselight.jobs.events import BILL_STATEMENT, GRACE_TRIGGER, LIFECYCLE_COMMS, job_events
-from leaselight.jobs.intake import set_aside_rejects
+from leaselight.jobs.intake import quarantine_new_rejects
 from leaselight.jobs.outputs import Outputs
 from leaselight.operators.dispatch import messages
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
@@ -29,15 +29,16 @@ def _run(
 ) -> DataFrame:
     """Screen the input, decide the job's events for all run dates in one pass, and send them."""
     first, last = min(run_dates), max(run_dates)
-    send = outputs.send if job_name == GRACE_TRIGGER else outputs.send_messages
 
     def decide_and_send() -> DataFrame:
         in_range = job_events(focus(book).standings, [job_name], first, last, book.policy)
         events = checkpointed(in_range.where(on_any_of("trigger_date", run_dates)))
-        send(events, F.col("trigger_time"), first, last)
+        outputs.send(events, [job_name], F.col("trigger_time"), first, last)
         return events
 
-    events, _ = together(outputs.spark, decide_and_send, lambda: set_aside_rejects(book, outputs))
+    events, _ = together(
+        outputs.spark, decide_and_send, lambda: quarantine_new_rejects(book, outputs, job_name)
+    )
     return events
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leaselight.book import LeaseBook
 from leaselight.defaults import CYCLE_START, RUN_DATE
 from leaselight.functions.dates import on_days, start_of
-from leaselight.jobs.events import DAILY_JOBS, GRACE_TRIGGER, PAYMENT_TRIGGER, job_events
+from leaselight.jobs.events import DEVICE_JOBS, MESSAGE_JOBS, job_events
 from leaselight.operators import dispatch
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.session import together
@@ -52,8 +52,7 @@ def device_payloads(
         partition_by="trigger_date",
         file_format="json",
     )
-    jobs = [PAYMENT_TRIGGER, GRACE_TRIGGER]
-    events = job_events(book.standings, jobs, first_day, last_day, policy)
+    events = job_events(book.standings, DEVICE_JOBS, first_day, last_day, policy)
     instructions = checkpointed(dispatch.device_instructions(events).select(*table.columns))
     in_cycle = on_days("trigger_date", first_day, last_day)
     table.append_new(instructions, in_cycle)
@@ -94,7 +93,7 @@ def message_outbox(
     undeliverable = AppendOnlyTable(
         spark, f"{folder}/undeliverable_messages", _WORDED_COLUMNS, dispatch.MESSAGE_KEY
     )
-    events = job_events(book.standings, DAILY_JOBS, first_day, last_day, policy)
+    events = job_events(book.standings, MESSAGE_JOBS, first_day, last_day, policy)
     messages = dispatch.messages(events)
     worded = checkpointed(dispatch.word_messages(messages, templates).select(*_WORDED_COLUMNS))
     is_deliverable = F.isnotnull("recipient") & F.isnotnull("message_text")

@@ -30,6 +30,10 @@ ALL_JOBS = tuple(JOB_RULES)
 # The jobs that run at 00:00.
 DAILY_JOBS = (GRACE_TRIGGER, BILL_STATEMENT, LIFECYCLE_COMMS)
 
+# The jobs that instruct devices, and those that write to customers.
+DEVICE_JOBS = (PAYMENT_TRIGGER, GRACE_TRIGGER)
+MESSAGE_JOBS = DAILY_JOBS
+
 
 def payment_events(windows: DataFrame) -> DataFrame:
     """The payment trigger's events, straight from light windows."""

@@ -1,18 +1,22 @@
 """The payment trigger: a customer pays, and the unit is on within the hour."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import OVERLAPPING_RUNS, RUN_TIME
-from leaselight.functions.dates import during, start_of_hour, time_literal
-from leaselight.jobs.events import payment_events
-from leaselight.jobs.intake import set_aside_rejects
+from leaselight.functions.columns import first_match
+from leaselight.functions.dates import clock_hour, during, start_of_hour, time_literal
+from leaselight.jobs.events import PAYMENT_TRIGGER, payment_events
+from leaselight.jobs.intake import quarantine_new_rejects
 from leaselight.jobs.outputs import Outputs
-from leaselight.operators.light import WINDOW_COLUMNS
+from leaselight.operators import ledger
+from leaselight.operators.intake import registered_by
+from leaselight.operators.light import WINDOW_COLUMNS, light_windows
+from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.session import together
 from leaselight.sinks.workspace import checkpointed
@@ -27,7 +31,7 @@ def _lookback_start(as_of: datetime, lookback_hours: int) -> datetime:
 
 def _send(windows: DataFrame, since: datetime, as_of: datetime, outputs: Outputs) -> None:
     events = payment_events(windows)
-    outputs.send_instructions(events, time_literal(as_of), since.date(), as_of.date())
+    outputs.send(events, [PAYMENT_TRIGGER], time_literal(as_of), since.date(), as_of.date())
 
 
 def payment_trigger(
@@ -58,10 +62,28 @@ def payment_trigger(
         _send(windows, since, as_of, outputs)
         return windows.select(*WINDOW_COLUMNS)
 
-    windows, _ = together(spark, trigger, lambda: set_aside_rejects(book, outputs))
+    windows, _ = together(
+        spark, trigger, lambda: quarantine_new_rejects(book, outputs, PAYMENT_TRIGGER)
+    )
     return windows
 
 
+def _sums_by_run(book: LeaseBook, runs: Sequence[datetime], since: datetime) -> DataFrame:
+    """Payments summed by hour and by the ``first_run`` that knows them; older ones as one sum.
+
+    This is all that the runs need, so the whole history is read once rather than by each of them.
+    """
+    known_at = F.greatest("paid_at", "received_at")
+    first_run = first_match((known_at < run, run) for run in map(time_literal, sorted(set(runs))))
+    payments = book.counted_payments("received_at").withColumn("first_run", first_run)
+    return (
+        ledger.brought_forward(payments, since)
+        .withColumn("paid_at", clock_hour("paid_at"))
+        .groupBy("customer_id", "paid_at", "first_run")
+        .agg(F.sum("cents").alias("cents"))
+    )
+
+
 def write_outbox(
     spark: SparkSession,
     source: Source,
@@ -75,13 +97,15 @@ def write_outbox(
     Each run knows only the payments that had landed by its time. A window that an earlier run has
     sent is skipped, but one that a late payment has changed since goes out with its new dates.
     """
-    tables = LeaseBook.read(spark, source, max(run_times), policy)
+    runs = [start_of_hour(run_time) for run_time in run_times]
+    book = LeaseBook.read(spark, source, max(runs), policy)
     outputs = Outputs(spark, output_dir)
-    for as_of in map(start_of_hour, run_times):
+    sums = checkpointed(_sums_by_run(book, runs, _lookback_start(min(runs), lookback_hours)))
+    for as_of in runs:
         since = _lookback_start(as_of, lookback_hours)
-        landed = tables.payments.where(during("received_at", None, as_of))
-        windows = replace(tables, payments=landed, as_of=as_of).light_windows(since)
-        _send(windows, since, as_of, outputs)
+        hours = ledger.since(sums.where(F.col("first_run") <= time_literal(as_of)), since)
+        leases = registered_by(book.leases, as_of.date())
+        _send(light_windows(with_lease(hours, leases), policy), since, as_of, outputs)
     return outputs.device_outbox.read().selectExpr(
         "customer_id",
         "trigger_time AS payment_hour",

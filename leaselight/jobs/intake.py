@@ -17,45 +17,47 @@ from leaselight.sinks.versioned import SnapshotTable
 from leaselight.sources import Source, read_tables, require_unique
 from leaselight.sources.schemas import SCHEMAS, columns_of
 
-SCREENING = "screening"
-
 # The ledger keeps what billing needs. Receipts, phones and memos stay in the source table.
 _LEDGER_COLUMNS = columns_of(
     "payments", "payment_id", "customer_id", "paid_at", "amount", "received_at"
 )
 
 
-def quarantine_customers(book: LeaseBook, outputs: Outputs) -> None:
-    """Keep each rejected customer once, with the reason."""
-    screened = intake.screen_customers(book.customers, book.products, book.run_date)
-    outputs.rejected_customers.append_new(intake.rejected(screened))
+def _quarantine(screened: DataFrame, table: AppendOnlyTable, job_name: str) -> None:
+    """Keep each row that a job rejects once, with all its source columns and the reason."""
+    table.section("job_name", job_name).append_new(intake.rejected(screened).distinct())
+
+
+def quarantine_rejects(book: LeaseBook, outputs: Outputs, job_name: str) -> None:
+    """Set aside all the book's unusable customers and payments."""
 
+    def screen_customers() -> None:
+        screened = intake.screen_customers(book.customers, book.products, book.run_date)
+        _quarantine(screened, outputs.rejected_customers, job_name)
 
-def quarantine_payments(book: LeaseBook, outputs: Outputs) -> None:
-    """Keep each rejected payment once, with all its source columns and the reason."""
-    unknown = intake.unknown_accounts(book.payments, book.customers)
-    screened = intake.screen_payments(book.payments, unknown, book.as_of)
-    outputs.rejected_payments.append_new(intake.rejected(screened).distinct())
+    def screen_payments() -> None:
+        unknown = intake.unknown_accounts(book.payments, book.customers)
+        screened = intake.screen_payments(book.payments, unknown, book.as_of)
+        _quarantine(screened, outputs.rejected_payments, job_name)
 
+    together(outputs.spark, screen_customers, screen_payments)
 
-def set_aside_rejects(book: LeaseBook, outputs: Outputs) -> None:
-    """Quarantine the book's unusable rows; every billing job does this beside its own work.
 
-    The first run screens all payments. Later runs screen only those that have landed since, which
-    for the hourly job is a sliver of the table.
+def quarantine_new_rejects(book: LeaseBook, outputs: Outputs, job_name: str) -> None:
+    """Set aside unusable rows, as every billing job does beside its own work.
+
+    A job's first run screens all payments. Later runs screen only those that have landed since,
+    which for the hourly job is a sliver of the table.
     """
-    screened_at = outputs.run_log.last_finished(SCREENING)
+    step = f"{job_name}_screening"
+    screened_at = outputs.run_log.last_finished(step)
     if screened_at is not None:
         if screened_at >= book.as_of:
             return
         has_landed_since = F.col("received_at") >= time_literal(screened_at)
         book = replace(book, payments=book.payments.where(has_landed_since))
-    together(
-        outputs.spark,
-        lambda: quarantine_payments(book, outputs),
-        lambda: quarantine_customers(book, outputs),
-    )
-    outputs.run_log.record(SCREENING, book.as_of)
+    quarantine_rejects(book, outputs, job_name)
+    outputs.run_log.record(step, book.as_of)
 
 
 def customer_intake(
@@ -83,7 +85,7 @@ def customer_intake(
     together(
         spark,
         lambda: table.replace(intake.accepted(screened), run_date.isoformat()),
-        lambda: outputs.rejected_customers.append_new(intake.rejected(screened)),
+        lambda: _quarantine(screened, outputs.rejected_customers, "customer_intake"),
     )
     return screened.select(
         "customer_id", "registration_date", "product_code", "monthly_emi", "unlock_price", "status"
@@ -111,10 +113,10 @@ def payment_intake(
     distinct = payments.groupBy(*_LEDGER_COLUMNS).agg(F.count("*").alias("copies"))
     screened = intake.screen_payments(distinct, unknown, as_of)
     accepted = intake.accepted(screened).withColumn("payment_month", month_of("paid_at"))
-    rejected = intake.rejected(intake.screen_payments(payments, unknown, as_of)).distinct()
+    whole_rows = intake.screen_payments(payments, unknown, as_of)
     together(
         spark,
         lambda: ledger.append_new(accepted),
-        lambda: outputs.rejected_payments.append_new(rejected),
+        lambda: _quarantine(whole_rows, outputs.rejected_payments, "payment_intake"),
     )
     return screened.select("payment_id", "customer_id", "paid_at", "amount", "copies", "status")

@@ -1,12 +1,14 @@
 """The tables that the jobs share under one output folder."""
 
-from __future__ import annotations
-
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaselight.functions.dates import on_days
+from leaselight.jobs.events import DEVICE_JOBS, MESSAGE_JOBS
 from leaselight.operators import dispatch
 from leaselight.session import together
 from leaselight.sinks.append_only import AppendOnlyTable
@@ -15,11 +17,15 @@ from leaselight.sinks.workspace import output_folder
 from leaselight.sources.schemas import SCHEMAS
 
 _ORIGIN = {"job_name": "string", "written_by": "timestamp_ntz"}
-_REASON = {"reason": "string"}
+_REJECTION = {"job_name": "string", "reason": "string"}
 
 
 class Outputs:
-    """The two outboxes, the two quarantine tables and the run log."""
+    """The two outboxes, the two quarantine tables and the run log.
+
+    Each table has a folder per job, so different jobs can append to it at the same time. Within
+    that, outboxes are partitioned by trigger date and quarantines by reason.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
@@ -42,34 +48,41 @@ class Outputs:
         self.rejected_customers = AppendOnlyTable(
             spark,
             f"{self.folder}/rejected_customers",
-            SCHEMAS["customers"] | _REASON,
+            SCHEMAS["customers"] | _REJECTION,
             key=("customer_id", "reason"),
+            partition_by="reason",
         )
         self.rejected_payments = AppendOnlyTable(
             spark,
             f"{self.folder}/rejected_payments",
-            SCHEMAS["payments"] | _REASON,
+            SCHEMAS["payments"] | _REJECTION,
             key=("payment_id",),
+            partition_by="reason",
         )
 
-    def send_instructions(
-        self, events: DataFrame, run_time: Column, first_day: date, last_day: date
+    def send(
+        self,
+        events: DataFrame,
+        jobs: Iterable[str],
+        run_time: Column,
+        first_day: date,
+        last_day: date,
     ) -> None:
-        """Append the instructions among the events, whose trigger dates lie in the given range."""
-        rows = dispatch.device_instructions(events).withColumn("written_by", run_time)
-        self.device_outbox.append_new(rows, on_days("trigger_date", first_day, last_day))
-
-    def send_messages(
-        self, events: DataFrame, run_time: Column, first_day: date, last_day: date
-    ) -> None:
-        """Append the messages among the events, whose trigger dates lie in the given range."""
-        rows = dispatch.messages(events).withColumn("written_by", run_time)
-        self.message_outbox.append_new(rows, on_days("trigger_date", first_day, last_day))
-
-    def send(self, events: DataFrame, run_time: Column, first_day: date, last_day: date) -> None:
-        """Append each event to the outbox that it belongs in."""
-        together(
-            self.spark,
-            lambda: self.send_instructions(events, run_time, first_day, last_day),
-            lambda: self.send_messages(events, run_time, first_day, last_day),
+        """Append the jobs' events, all dated within the range, to the outboxes they belong in."""
+        stamped = events.withColumn("written_by", run_time)
+        in_range = on_days("trigger_date", first_day, last_day)
+        routes = (
+            (self.device_outbox, DEVICE_JOBS, dispatch.device_instructions),
+            (self.message_outbox, MESSAGE_JOBS, dispatch.messages),
         )
+        appends = [
+            partial(
+                outbox.section("job_name", job_name).append_new,
+                shaped(stamped.where(F.col("job_name") == job_name)),
+                in_range,
+            )
+            for job_name in jobs
+            for outbox, senders, shaped in routes
+            if job_name in senders
+        ]
+        together(self.spark, *appends)

@@ -97,21 +97,17 @@ def hourly_ledger_merge(
     return table.read()
 
 
-def state_changes(stored: DataFrame, states: DataFrame) -> DataFrame:
-    """The device states that differ from the stored rows, with the ``state_change`` since then."""
-    fields = [name for name in _STATE_COLUMNS if name != "customer_id"]
-    before = stored.select("customer_id", F.struct(*fields).alias("before"))
+def with_state_change(states: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``state_change``, which compares each device's state with its stored one."""
+    before = stored.selectExpr("customer_id", "is_on AS was_on")
     change = (
-        F.when(F.isnull("before"), "NEW")
-        .when(F.col("is_on") == F.col("before.is_on"), "UNCHANGED")
+        F.when(F.isnull("was_on"), "NEW")
+        .when(F.col("is_on") == F.col("was_on"), "UNCHANGED")
         .when(F.col("is_on"), "SWITCHED_ON")
         .otherwise("SWITCHED_OFF")
     )
-    return (
-        states.join(before.hint("merge"), "customer_id", "left")
-        .withColumn("state_change", change)
-        .where(~F.struct(*fields).eqNullSafe(F.col("before")))
-    )
+    compared = states.join(before.hint("merge"), "customer_id", "left")
+    return compared.withColumn("state_change", change)
 
 
 def device_state_upsert(
@@ -132,8 +128,9 @@ def device_state_upsert(
     pending = [end for _, end in _unmerged_periods(table, [start_of(day) for day in run_dates])]
     spells = checkpointed(book.spells) if len(pending) > 1 else book.spells
     for run_time in pending:
-        states = timeline.device_states(spells, run_time.date())
-        table.merge(state_changes(table.read(), states), time_label(run_time))
+        stored = table.read()
+        states = with_state_change(timeline.device_states(spells, run_time.date()), stored)
+        table.revise(stored, states, time_label(run_time))
     return table.read()
 
 

@@ -76,13 +76,22 @@ def _histories(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
+def _with_basics(histories: DataFrame) -> DataFrame:
+    """The figures that several features build on, worked out once."""
+    billed = histories.withColumn("billed", billing.months_billed(F.add_months("cutoff", -1)))
+    return billed.selectExpr(
+        "*",
+        f"coalesce(months_covered - billed, {MOST_INSTALMENTS}) AS ahead",
+        "datediff(cutoff, coalesce(last_paid_on, first_month)) AS silent_days",
+        "greatest(billed, 1) AS tenure",
+    )
+
+
 def _features() -> dict[str, Column]:
     """Bounded measures, in instalments and months so that they carry over between products."""
-    billed = billing.months_billed(F.add_months("cutoff", -1))
-    ahead = F.coalesce(F.col("months_covered") - billed, F.lit(MOST_INSTALMENTS))
-    silent_days = F.datediff("cutoff", F.coalesce("last_paid_on", "first_month"))
-    paid = F.col("paid_cents")
-    tenure = F.greatest(billed, F.lit(1))
+    billed, ahead, silent_days, tenure, paid = map(
+        F.col, ("billed", "ahead", "silent_days", "tenure", "paid_cents")
+    )
     return {
         "balance": clamp(_instalments(paid - billing.price_of_months(billed)), -6, 6),
         **{f"ahead_{n}": ahead >= n for n in (1, 2)},
@@ -113,7 +122,7 @@ def _examples(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
     if any(cutoff.day != 1 for cutoff in cutoffs):
         raise ValueError("A cutoff must be the 1st of a month")
     outcomes_known_at = start_of(first_of_month(max(cutoffs), HORIZON_MONTHS))
-    histories = _histories(replace(book, as_of=outcomes_known_at), cutoffs)
+    histories = _with_basics(_histories(replace(book, as_of=outcomes_known_at), cutoffs))
 
     def is_bad(months_on: int, paid: Column) -> Column:
         last_closed = F.add_months("cutoff", months_on - 1)

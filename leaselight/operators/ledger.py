@@ -52,13 +52,18 @@ def cumulative_payments(hourly: DataFrame) -> DataFrame:
     )
 
 
+def brought_forward(payments: DataFrame, start: datetime) -> DataFrame:
+    """Move all payments made before ``start`` into the hour just before it."""
+    last_old_hour = time_literal(start - timedelta(hours=1))
+    return payments.withColumn("paid_at", F.greatest("paid_at", last_old_hour))
+
+
 def since(payments: DataFrame, start: datetime) -> DataFrame:
     """The ledger of counted payments from ``start`` on, without ``peak_cents``.
 
     All older payments still count, but as one sum per account, so only recent hours are ordered.
     """
-    brought_forward = F.greatest("paid_at", time_literal(start - timedelta(hours=1)))
-    hours = cumulative_payments(hourly_payments(payments.withColumn("paid_at", brought_forward)))
+    hours = cumulative_payments(hourly_payments(brought_forward(payments, start)))
     return hours.where(F.col("payment_hour") >= time_literal(start)).drop("peak_cents")
 
 

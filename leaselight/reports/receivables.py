@@ -87,9 +87,8 @@ def bill_settlement(
     )
 
 
-def _unpaid_due_by(day: date) -> Column:
-    """What is left of the charges due by a day, when payments settle the oldest first."""
-    cutoff = date_literal(day)
+def _unpaid_due_by(cutoff: Column) -> Column:
+    """What is left of the charges due by a day, oldest settled first; 0 if the day is null."""
     due = F.when(F.col("first_billed_day") <= cutoff, billing.months_billed(cutoff)).otherwise(0)
     return not_below_zero(billing.charged_through(due) - not_below_zero("paid_cents"))
 
@@ -102,15 +101,12 @@ def arrears_ageing(
 ) -> DataFrame:
     """Unpaid money and the leases that owe it, by product, service area and days since due."""
     book = LeaseBook.read(spark, source, as_of, policy)
-    at_least_as_old = [
-        _unpaid_due_by(book.run_date - timedelta(days=age)) for age in AGE_BANDS.values()
-    ]
-    bands = [
-        F.struct(F.lit(band).alias("age_band"), (owed - older).alias("cents"))
-        for band, owed, older in zip(AGE_BANDS, at_least_as_old, [*at_least_as_old[1:], 0])
-    ]
+    bands = F.posexplode(F.lit(list(AGE_BANDS))).alias("band", "age_band")
+    cutoffs = F.array(*(date_literal(book.run_date - timedelta(age)) for age in AGE_BANDS.values()))
+    this_old, older = (_unpaid_due_by(F.get(cutoffs, F.col("band") + step)) for step in (0, 1))
     return (
-        book.positions.select("product_code", "service_area", F.inline(F.array(*bands)))
+        book.positions.select("*", bands)
+        .withColumn("cents", this_old - older)
         .where("cents > 0")
         .groupBy("product_code", "service_area", "age_band")
         .agg(F.count("*").alias("leases"), to_money(F.sum("cents")).alias("unpaid"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -18,6 +18,11 @@ class AppendOnlyTable(Table):
     def read(self) -> DataFrame:
         return self._load([self.path] if files.exists(self.spark, self.path) else [])
 
+    def section(self, column: str, value: str) -> AppendOnlyTable:
+        """The rows with one value of a column, as a table that can have a writer of its own."""
+        others = {name: kind for name, kind in self.columns.items() if name != column}
+        return replace(self, path=f"{self.path}/{column}={value}", columns=others)
+
     def append_new(self, rows: DataFrame, within: Column | None = None) -> None:
         """Append the rows whose key the table does not hold yet.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselight.sinks import files
@@ -47,6 +47,11 @@ class VersionedTable(Table):
     def has(self, label: str) -> bool:
         return label in self.labels()
 
+    def _periods(self, version: Version) -> dict[date, str]:
+        """The folders of a version that is partitioned by date."""
+        folders = files.matching(self.spark, f"{version.folder}/{self.partition_by}=*")
+        return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
+
     def _publish(self, rows: DataFrame, label: str, *extra_columns: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"Label {label!r} may hold only letters, digits, '-' and '_'")
@@ -73,8 +78,7 @@ class MonthlyTable(VersionedTable):
     def read(self) -> DataFrame:
         folders, replaced = [], []
         for version in reversed(self.versions()):
-            for folder in files.matching(self.spark, f"{version.folder}/{self.partition_by}=*"):
-                month = date.fromisoformat(folder.rpartition("=")[2])
+            for month, folder in self._periods(version).items():
                 if not any(first <= month <= last for first, last in replaced):
                     folders.append(folder)
             replaced.append([date.fromisoformat(end) for end in version.label.split("_")[-2:]])
@@ -134,6 +138,22 @@ class UpsertTable(VersionedTable):
         if len(self._live_versions()) > self.COMPACT_AFTER:
             self.compact()
 
+    def revise(self, stored: DataFrame, wanted: DataFrame, label: str) -> None:
+        """Turn some ``stored`` rows into the ``wanted`` ones, writing only what differs."""
+        if not self.versions():
+            self.merge(wanted, label)
+            return
+        values = F.struct(*(name for name in self.columns if name not in self.key))
+        old = stored.select(*self.key, values.alias("old"))
+        changes = (
+            wanted.select(*self.key, values.alias("new"))
+            .join(old, list(self.key), "full")
+            .where("new IS DISTINCT FROM old")
+            .withColumn("values", F.coalesce("new", "old"))
+            .selectExpr(*self.key, "values.*", "new IS NULL AS is_deleted")
+        )
+        self.merge(changes, label)
+
     def compact(self) -> None:
         """Fold all versions into one. Earlier folders are not read again."""
         self._publish(self.read_with_deleted(), _COMPACTED, "is_deleted")
@@ -142,25 +162,28 @@ class UpsertTable(VersionedTable):
 class Journal(VersionedTable):
     """Every record of a stream, once. Each version holds what one batch brought for the first time.
 
-    Copies of a record fall in the same partition, so a batch is compared only with the partitions
-    that it touches, however late a copy arrives.
+    Partitions are calendar periods. Copies of a record fall in the same one, so a batch is compared
+    only with the periods that it touches, however late a copy arrives.
     """
 
     def read(self) -> DataFrame:
         return self._load([version.folder for version in self.versions()])
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that ``rows`` fall in. Partitions are calendar periods."""
-        touched = rows.select(self.partition_by).distinct().collect()
-        return F.col(self.partition_by).isin([period for (period,) in touched])
-
     def admit(self, batch: DataFrame, label: str) -> DataFrame:
         """Record and return the batch's new records. A replay returns the same ones."""
         recorded = self.labels()
         if label not in recorded:
             fresh = batch.select(*self.columns).dropDuplicates(list(self.key))
             if recorded:
-                known = self.read().where(self.partitions_of(batch))
+                periods = [row[0] for row in batch.select(self.partition_by).distinct().collect()]
+                known = self.read().where(F.col(self.partition_by).isin(periods))
                 fresh = fresh.join(known, list(self.key), "left_anti")
             self._publish(fresh, label)
-        return self._load([v.folder for v in self.versions() if v.label == label])
+        return self._load([self._version(label).folder])
+
+    def periods_in(self, label: str) -> list[date]:
+        """The periods that an admitted batch brought new records for."""
+        return list(self._periods(self._version(label)))
+
+    def _version(self, label: str) -> Version:
+        return next(version for version in self.versions() if version.label == label)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaselight.defaults import LOGS_START, RUN_TIME
 from leaselight.functions.columns import so_far, sums_of
-from leaselight.functions.dates import clock_hour, during, minutes, month_of
+from leaselight.functions.dates import clock_hour, during, month_of
 from leaselight.functions.money import MONEY
 from leaselight.operators.calls import PAYLOAD_KEY, PROMISED_MINUTES, is_accepted
 from leaselight.operators.skew import sized_for_join
@@ -84,21 +84,20 @@ def with_timely_calls(records: DataFrame) -> DataFrame:
     return payments.join(in_force.hint("merge"), [*PAYLOAD_KEY, "instant"])
 
 
-def alert_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Alerts that are new or have more failed calls, and deletions of those since confirmed."""
-    judged = with_timely_calls(records).select(
-        F.col("record_id").alias("payment_id"),
-        "customer_id",
-        F.col("instant").alias("paid_at"),
-        "amount",
-        F.col("timely").alias("failed_calls"),
-        (F.col("instant") + minutes(PROMISED_MINUTES)).alias("overdue_at"),
-        "payment_month",
-        (F.col("confirming") > 0).alias("is_deleted"),
-    )
-    raised = stored.selectExpr("payment_id", "failed_calls AS raised_with")
-    return judged.join(raised.hint("merge"), "payment_id", "left").where(
-        "if(is_deleted, raised_with IS NOT NULL, raised_with IS DISTINCT FROM failed_calls)"
+def unconfirmed(records: DataFrame) -> DataFrame:
+    """An alert for each payment among the records that no timely call has confirmed."""
+    return (
+        with_timely_calls(records)
+        .where("confirming = 0")
+        .selectExpr(
+            "record_id AS payment_id",
+            "customer_id",
+            "instant AS paid_at",
+            "amount",
+            "timely AS failed_calls",
+            f"instant + INTERVAL {PROMISED_MINUTES} MINUTES AS overdue_at",
+            "payment_month",
+        )
     )
 
 
@@ -134,10 +133,12 @@ def stream_unconfirmed_payments(
 
     def process(batch: DataFrame, label: str) -> None:
         fresh = journal.admit(batch, label)
-        months = journal.partitions_of(fresh)
+        months = F.col("payment_month").isin(journal.periods_in(label))
         hours = sized_for_join(fresh.select(*PAYLOAD_KEY).distinct())
         touched = journal.read().where(months).join(hours, list(PAYLOAD_KEY), "left_semi")
-        alerts.merge(alert_changes(alerts.read().where(months), touched), label)
+        raised = alerts.read().where(months).withColumn("payment_hour", clock_hour("paid_at"))
+        stored = raised.join(hours, list(PAYLOAD_KEY), "left_semi")
+        alerts.revise(stored, unconfirmed(touched), label)
 
     payments = stream_table(spark, source, "payments", pace.files_per_batch)
     calls = stream_table(spark, source, "device_calls", pace.files_per_batch)

@@ -15,12 +15,10 @@ from leaselight.operators.intake import counted_payments, is_complete
 from leaselight.operators.ledger import hourly_payments
 from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
-from leaselight.sinks.append_only import AppendOnlyTable
 from leaselight.sinks.versioned import UpsertTable
 from leaselight.sinks.workspace import output_folder
 from leaselight.sources import Source, stream_table
-from leaselight.sources.schemas import SCHEMAS
-from leaselight.streaming.runner import CATCH_UP, Pace, each_batch, run_streams, upserting
+from leaselight.streaming.runner import CATCH_UP, Pace, run_streams, upserting
 
 _HOURLY_COLUMNS = {
     "customer_id": "bigint",
@@ -64,18 +62,16 @@ def stream_hourly_payments(
     folder = output_folder(spark, output_dir)
     key = ("customer_id", "payment_hour")
     hours = UpsertTable(spark, f"{folder}/hourly_payments", _HOURLY_COLUMNS, key)
-    late = AppendOnlyTable(spark, f"{folder}/late_payments", SCHEMAS["payments"], ("payment_id",))
     payments = stream_table(spark, source, "payments", pace.files_per_batch).where(is_complete())
     is_late = F.col("received_at") > F.col("paid_at") + minutes(lateness_minutes)
     hourly = hourly_payments(counted_payments(payments.where(~is_late)))
+    late = payments.where(is_late).dropDuplicates(["payment_id"])
     run_streams(
         spark,
         folder,
         pace,
         hourly_payments=upserting(hourly.withColumn("hour_amount", to_money("hour_cents")), hours),
-        late_payments=each_batch(
-            payments.where(is_late), lambda batch, _: late.append_new(batch.distinct())
-        ),
+        late_payments=late.writeStream.format("parquet").option("path", f"{folder}/late_payments"),
     )
     return hours.read()
 

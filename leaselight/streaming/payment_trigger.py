@@ -2,15 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_TIME
+from leaselight.functions.columns import so_far
 from leaselight.functions.dates import during
-from leaselight.jobs.intake import quarantine_customers, quarantine_payments
+from leaselight.jobs.intake import quarantine_rejects
 from leaselight.jobs.outputs import Outputs
-from leaselight.operators import ledger, light
+from leaselight.operators import light
+from leaselight.operators.ledger import hourly_payments
 from leaselight.operators.skew import sized_for_join
 from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
@@ -20,15 +22,34 @@ from leaselight.sources import Source, read_tables, stream_table
 from leaselight.streaming.journals import journal_entries, payment_journal
 from leaselight.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
+_TOTAL_COLUMNS = {"customer_id": "bigint", "net_cents": "bigint"}
 
-def revised_windows(book: LeaseBook, history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The light windows that fresh payments affect: each payer's, from their earliest one on."""
-    payers = sized_for_join(fresh.groupBy("customer_id").agg(F.min("paid_at").alias("revise_from")))
-    payments = history.where(during("paid_at", None, book.as_of))
-    hours = ledger.hourly_payments(payments.join(payers, "customer_id", "left_semi"))
-    leases = book.leases.join(payers, "customer_id")
-    lease_hours = with_lease(ledger.cumulative_payments(hours), leases)
-    return light.light_windows(lease_hours, book.policy).where("last_paid_at >= revise_from")
+
+def updated_payers(totals: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each customer with fresh payments: the new ``net_cents``, and the time to ``revise_from``."""
+    return (
+        fresh.groupBy("customer_id")
+        .agg(F.sum("cents").alias("cents"), F.min("paid_at").alias("revise_from"))
+        .join(totals, "customer_id", "left")
+        .selectExpr("customer_id", "cents + coalesce(net_cents, 0) AS net_cents", "revise_from")
+    )
+
+
+def revised_windows(book: LeaseBook, payers: DataFrame, recent: DataFrame) -> DataFrame:
+    """The payers' light windows from their ``revise_from`` on, given all payments since then.
+
+    Running totals are worked out backward from today's, so older history is not needed.
+    """
+    hours = hourly_payments(recent.join(payers, "customer_id", "left_semi"))
+    backward = so_far(Window.partitionBy("customer_id").orderBy(F.desc("payment_hour")))
+    ledger = (
+        hours.withColumn("paid_since", F.sum("hour_cents").over(backward))
+        .join(payers, "customer_id")
+        .where("last_paid_at >= revise_from")
+        .withColumn("total_before_cents", F.expr("net_cents - paid_since"))
+        .withColumn("total_cents", F.expr("total_before_cents + hour_cents"))
+    )
+    return light.light_windows(with_lease(ledger, book.leases), book.policy)
 
 
 def stream_payment_trigger(
@@ -42,33 +63,40 @@ def stream_payment_trigger(
     """Keep the table ``light_windows`` current as payments arrive, and return it.
 
     Each batch adds its new payments to the durable ``trigger_ledger`` and recomputes only the
-    customers who made them. A late payment revises its own hour and every later one, so the table
-    always equals a batch run over the same payments. Unusable rows are quarantined.
+    customers who made them, reading the ledger only as many months back as those payments go. A
+    late payment revises its own hour and every later one, so the table always equals a batch run
+    over the same payments. Unusable rows are quarantined.
 
     Payments made from ``as_of`` on get no window; a stream that is to run for good takes
     ``datetime.max``.
     """
     outputs = Outputs(spark, output_dir)
-    journal = payment_journal(spark, f"{outputs.folder}/trigger_ledger")
-    key = ("customer_id", "payment_hour")
-    windows = UpsertTable(spark, f"{outputs.folder}/light_windows", light.WINDOW_COLUMNS, key)
+    folder, key = outputs.folder, ("customer_id", "payment_hour")
+    journal = payment_journal(spark, f"{folder}/trigger_ledger")
+    totals = UpsertTable(spark, f"{folder}/trigger_totals", _TOTAL_COLUMNS, ("customer_id",))
+    windows = UpsertTable(spark, f"{folder}/light_windows", light.WINDOW_COLUMNS, key)
+    counts = during("paid_at", None, as_of)
+
+    def revise(book: LeaseBook, label: str) -> None:
+        fresh = journal.admit(journal_entries(book.payments), label).where(counts)
+        months = journal.periods_in(label)
+        if not months or totals.has(label):
+            return
+        payers = sized_for_join(updated_payers(totals.read(), fresh))
+        recent = journal.read().where(counts & (F.col("payment_month") >= min(months)))
+        windows.merge(revised_windows(book, payers, recent), label)
+        # The totals go last, so that a replayed batch starts from the same ones.
+        totals.merge(payers, label)
 
     def process(batch: DataFrame, label: str) -> None:
         # The static tables are read for each batch, so a long-running stream sees new customers.
-        static = read_tables(spark, source, "customers", "products")
-        book = LeaseBook(*static, batch, as_of, policy)
-
-        def revise() -> None:
-            fresh = journal.admit(journal_entries(batch), label)
-            windows.merge(revised_windows(book, journal.read(), fresh), label)
-
+        book = LeaseBook(*read_tables(spark, source, "customers", "products"), batch, as_of, policy)
         together(
             spark,
-            revise,
-            lambda: quarantine_payments(book, outputs),
-            lambda: quarantine_customers(book, outputs),
+            lambda: revise(book, label),
+            lambda: quarantine_rejects(book, outputs, "stream_payment_trigger"),
         )
 
     payments = stream_table(spark, source, "payments", pace.files_per_batch)
-    run_streams(spark, outputs.folder, pace, light_windows=each_batch(payments, process))
+    run_streams(spark, folder, pace, light_windows=each_batch(payments, process))
     return windows.read()

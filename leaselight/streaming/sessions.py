@@ -1,60 +1,56 @@
 """Sittings: a customer's part payments made back to back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaselight.functions.columns import earlier, so_far
-from leaselight.functions.dates import clock_hour, minutes
+from leaselight.functions.columns import earlier, so_far, sums_of
+from leaselight.functions.dates import clock_hour, first_of_month, minutes, month_of, start_of
 from leaselight.functions.money import to_money
-from leaselight.operators.skew import sized_for_join
 from leaselight.sinks.versioned import UpsertTable
 from leaselight.sinks.workspace import output_folder
 from leaselight.sources import Source, stream_table
 from leaselight.streaming.journals import journal_entries, payment_journal
 from leaselight.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
+_SESSION_KEY = ("customer_id", "first_paid_at", "last_paid_at")
 _SESSION_COLUMNS = {
     "customer_id": "bigint",
     "first_paid_at": "timestamp_ntz",
     "last_paid_at": "timestamp_ntz",
     "payment_count": "bigint",
     "cents": "bigint",
+    "end_month": "date",
 }
 
 
-def session_changes(stored: DataFrame, fresh: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions that fresh payments start or extend, and deletions of those they absorb.
+def _combined(pieces: GroupedData) -> DataFrame:
+    return pieces.agg(
+        F.min("first_paid_at").alias("first_paid_at"),
+        F.max("last_paid_at").alias("last_paid_at"),
+        *sums_of("payment_count", "cents"),
+    ).select(*_SESSION_KEY, "payment_count", "cents", month_of("last_paid_at").alias("end_month"))
+
+
+def extended_sessions(stored: DataFrame, fresh: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that stored ones and fresh payments make together.
 
     Payments in one slot of the gap's length always share a session, so they are summed by slot
-    first. However much an account pays, only a few pieces a day are then ordered in one task.
+    first. However much an account pays, only a few dozen pieces a day are then ordered in one task.
     """
-    slots = (
-        fresh.groupBy("customer_id", F.window("paid_at", f"{gap_minutes} minutes"))
-        .agg(
-            F.min("paid_at").alias("first_paid_at"),
-            F.max("paid_at").alias("last_paid_at"),
-            F.count("*").alias("payment_count"),
-            F.sum("cents").alias("cents"),
-        )
-        .selectExpr(*_SESSION_COLUMNS, "true AS is_fresh")
+    singles = fresh.selectExpr(
+        "*", "paid_at AS first_paid_at", "paid_at AS last_paid_at", "1 AS payment_count"
     )
-    pieces = slots.union(stored.selectExpr(*_SESSION_COLUMNS, "false"))
-    in_order = Window.partitionBy("customer_id").orderBy("first_paid_at", "is_fresh")
+    slots = _combined(singles.groupBy("customer_id", F.window("paid_at", f"{gap_minutes} minutes")))
+    in_order = Window.partitionBy("customer_id").orderBy("first_paid_at")
     reach = F.max("last_paid_at").over(earlier(in_order)) + minutes(gap_minutes)
-    numbered = pieces.withColumn(
-        "opens", F.coalesce(F.col("first_paid_at") > reach, F.lit(True))
-    ).withColumn("session", F.count_if("opens").over(so_far(in_order)))
-    session = Window.partitionBy("customer_id", "session")
-    merged = numbered.withColumns(
-        {
-            "last_paid_at": F.max("last_paid_at").over(session),
-            "payment_count": F.sum("payment_count").over(session),
-            "cents": F.sum("cents").over(session),
-            "has_changed": F.bool_or("is_fresh").over(session),
-            "is_deleted": ~F.col("opens"),
-        }
+    return _combined(
+        slots.unionByName(stored)
+        .withColumn("follows_gap", F.col("first_paid_at") > reach)
+        .withColumn("session", F.count_if("follows_gap").over(so_far(in_order)))
+        .groupBy("customer_id", "session")
     )
-    return merged.where("has_changed AND (opens OR NOT is_fresh)")
 
 
 def stream_payment_sessions(
@@ -68,24 +64,27 @@ def stream_payment_sessions(
 
     A payment continues a session if it follows the last within ``gap_minutes``; a late one can
     join two sessions. ``crosses_hour`` flags those that set off the hourly trigger more than once.
+    Sessions are filed by the month in which they end, so a batch reads only those within its reach.
     """
     folder = output_folder(spark, output_dir)
     journal = payment_journal(spark, f"{folder}/session_ledger")
-    key = ("customer_id", "first_paid_at")
-    sessions = UpsertTable(spark, f"{folder}/payment_sessions", _SESSION_COLUMNS, key)
+    sessions = UpsertTable(
+        spark, f"{folder}/payment_sessions", _SESSION_COLUMNS, _SESSION_KEY, "end_month"
+    )
 
     def process(batch: DataFrame, label: str) -> None:
         fresh = journal.admit(batch, label)
-        payers = sized_for_join(fresh.select("customer_id").distinct())
-        stored = sessions.read().join(payers, "customer_id", "left_semi")
-        sessions.merge(session_changes(stored, fresh, gap_minutes), label)
+        if months := journal.periods_in(label):
+            reach = first_of_month(start_of(min(months)) - timedelta(minutes=gap_minutes))
+            recent = sessions.read().where(F.col("end_month") >= reach)
+            stored = recent.join(fresh.select("customer_id").distinct(), "customer_id", "left_semi")
+            sessions.revise(stored, extended_sessions(stored, fresh, gap_minutes), label)
 
     payments = stream_table(spark, source, "payments", pace.files_per_batch)
     receipts = journal_entries(payments.where("amount > 0"))
     run_streams(spark, folder, pace, payment_sessions=each_batch(receipts, process))
     return sessions.read().select(
-        *key,
-        "last_paid_at",
+        *_SESSION_KEY,
         "payment_count",
         to_money("cents").alias("amount"),
         (F.col("first_paid_at") < clock_hour("last_paid_at")).alias("crosses_hour"),

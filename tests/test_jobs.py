@@ -86,7 +86,7 @@ def test_the_payment_trigger_sends_one_instruction_per_hour_and_quarantines(spar
 
     sent = rows(outputs.device_outbox.read(), "customer_id", "activation_reason", "days_of_light")
     assert sent == [(1, "PAYMENT", 26)]
-    assert (out / "device_outbox/trigger_date=2026-05-04").is_dir()
+    assert (out / "device_outbox/job_name=payment_trigger/trigger_date=2026-05-04").is_dir()
     assert rows(outputs.rejected_customers.read(), "customer_id", "reason") == [
         (4, "NO_REGISTRATION_DATE"),
         (5, "UNKNOWN_PRODUCT"),
