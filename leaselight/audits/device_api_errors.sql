@@ -1,7 +1,8 @@
 -- Failed calls by day, error and firmware.
 -- uses: distinct_calls
 WITH bodies AS (
-    SELECT *, if(json_valid(response) AND regexp_matches(response, '^\s*\{'), response, NULL) AS body
+    SELECT *,
+           if(json_valid(response) AND regexp_matches(response, '^\s*\{'), response, NULL) AS body
     FROM distinct_calls
     WHERE NOT accepted
 )

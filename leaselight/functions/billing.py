@@ -14,6 +14,9 @@ from leaselight.policy import BillingPolicy
 # A total that is short by no more than 0.0000001 of an instalment still covers the month.
 TOLERANCE_PARTS = 10_000_000
 
+# Months that can be added to a date of our time without passing the year 9999.
+CALENDAR_MONTHS = 90_000
+
 TIERS = ("CURRENT", "DUE", "FINAL_NOTICE", "RECOVERY", "OWNED")
 EXCLUDED_TIERS = ("FINAL_NOTICE", "RECOVERY")
 
@@ -27,12 +30,22 @@ def months_covered(paid_cents: ColumnOrName) -> Column:
     """Months that a cumulative amount pays for: the first charge, then whole instalments.
 
     The count is not capped at the length of the lease. It is null once a product without an
-    instalment has met its first charge, as such a lease is covered indefinitely.
+    instalment has met its first charge, as such a lease is covered indefinitely, and likewise for
+    an amount so absurd that the count overflows.
     """
     beyond_first = as_column(paid_cents) - F.col("first_charge_cents")
     tolerance = whole_quotient(F.col("emi_cents"), F.lit(TOLERANCE_PARTS))
     further = _whole_instalments(beyond_first + tolerance)
-    return F.when(beyond_first < 0, 0).otherwise(further + 1).cast("int")
+    return F.when(beyond_first < 0, 0).otherwise(further + 1).try_cast("int")
+
+
+def month_after(covered: str) -> Column:
+    """The first month that a count of covered months leaves unpaid.
+
+    It is null beyond the end of the calendar, so that one mistyped amount cannot stop a run.
+    """
+    count = F.col(covered)
+    return F.when(count <= CALENDAR_MONTHS, F.add_months("first_month", count))
 
 
 def months_billed(month: ColumnOrName) -> Column:

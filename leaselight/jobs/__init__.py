@@ -7,6 +7,7 @@ Without an ``output_dir`` a job makes a trial run, whose tables last only as lon
 
 from leaselight.jobs.billing_run import daily_billing_run
 from leaselight.jobs.catchup import daily_jobs_catchup, payment_trigger_catchup
+from leaselight.jobs.closing import close_books
 from leaselight.jobs.daily import bill_statement, grace_trigger, lifecycle_comms
 from leaselight.jobs.delivery import device_payloads, message_outbox
 from leaselight.jobs.history import dues_history, outbox_backfill
@@ -17,6 +18,7 @@ from leaselight.jobs.upkeep import activation_retry_queue, device_state_upsert,
 __all__ = [
     "activation_retry_queue",
     "bill_statement",
+    "close_books",
     "customer_intake",
     "daily_billing_run",
     "daily_jobs_catchup",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leaselight.book import LeaseBook
 from leaselight.defaults import BILLING_RUN_DATES
 from leaselight.functions.dates import midnight, on_any_of, on_days, start_of, time_literal
+from leaselight.jobs.closing import from_last_close
 from leaselight.jobs.events import ALL_JOBS, PAYMENT_TRIGGER, job_events
 from leaselight.jobs.intake import quarantine_new_rejects
 from leaselight.jobs.outputs import Outputs
@@ -31,7 +32,9 @@ def _run_jobs(book: LeaseBook, pending: list[tuple[date, str]], outputs: Outputs
     """Decide the events of all pending jobs in one pass, then send and log them job by job."""
     days = [day for day, _ in pending]
     jobs = dict.fromkeys(job_name for _, job_name in pending)
-    in_range = job_events(book.standings, jobs, min(days) - _ONE_DAY, max(days), book.policy)
+    first_day = min(days) - _ONE_DAY
+    standings = from_last_close(book, outputs, start_of(first_day)).standings
+    in_range = job_events(standings, jobs, first_day, max(days), book.policy)
     events = checkpointed(in_range.select("*", _run_date()).where(on_any_of("run_date", days)))
     tally = events.groupBy("run_date", "job_name").count().collect()
     counts = {(day, job_name): count for day, job_name, count in tally}

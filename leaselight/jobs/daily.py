@@ -10,6 +10,7 @@ from leaselight.book import LeaseBook
 from leaselight.defaults import BILL_RUN_DATES, GRACE_RUN_DATES, RUN_DATE
 from leaselight.functions.columns import look_up
 from leaselight.functions.dates import on_any_of, start_of
+from leaselight.jobs.closing import from_last_close
 from leaselight.jobs.events import BILL_STATEMENT, GRACE_TRIGGER, LIFECYCLE_COMMS, job_events
 from leaselight.jobs.intake import quarantine_new_rejects
 from leaselight.jobs.outputs import Outputs
@@ -31,7 +32,8 @@ def _run(
     first, last = min(run_dates), max(run_dates)
 
     def decide_and_send() -> DataFrame:
-        in_range = job_events(focus(book).standings, [job_name], first, last, book.policy)
+        standings = focus(from_last_close(book, outputs, start_of(first))).standings
+        in_range = job_events(standings, [job_name], first, last, book.policy)
         events = checkpointed(in_range.where(on_any_of("trigger_date", run_dates)))
         outputs.send(events, [job_name], F.col("trigger_time"), first, last)
         return events

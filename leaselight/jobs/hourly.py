@@ -10,6 +10,7 @@ from leaselight.book import LeaseBook
 from leaselight.defaults import OVERLAPPING_RUNS, RUN_TIME
 from leaselight.functions.columns import first_match
 from leaselight.functions.dates import clock_hour, during, start_of_hour, time_literal
+from leaselight.jobs.closing import from_last_close
 from leaselight.jobs.events import PAYMENT_TRIGGER, payment_events
 from leaselight.jobs.intake import quarantine_new_rejects
 from leaselight.jobs.outputs import Outputs
@@ -58,7 +59,8 @@ def payment_trigger(
 
     def trigger() -> DataFrame:
         payers = book.payments.where(during("paid_at", since, as_of)).select("customer_id")
-        windows = checkpointed(book.only(payers.distinct()).light_windows(since))
+        histories = from_last_close(book, outputs, since).only(payers.distinct())
+        windows = checkpointed(histories.light_windows(since))
         _send(windows, since, as_of, outputs)
         return windows.select(*WINDOW_COLUMNS)
 
@@ -92,7 +94,7 @@ def write_outbox(
     policy: BillingPolicy = STANDARD_POLICY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Sweep a long lookback into the device outbox, run after run, and return the outbox.
+    """Sweep a long lookback into the device outbox, run after run, and return its payment rows.
 
     Each run knows only the payments that had landed by its time. A window that an earlier run has
     sent is skipped, but one that a late payment has changed since goes out with its new dates.
@@ -106,7 +108,8 @@ def write_outbox(
         hours = ledger.since(sums.where(F.col("first_run") <= time_literal(as_of)), since)
         leases = registered_by(book.leases, as_of.date())
         _send(light_windows(with_lease(hours, leases), policy), since, as_of, outputs)
-    return outputs.device_outbox.read().selectExpr(
+    sent = outputs.device_outbox.section("job_name", PAYMENT_TRIGGER).read()
+    return sent.selectExpr(
         "customer_id",
         "trigger_time AS payment_hour",
         "written_by",

@@ -6,4 +6,6 @@ SELECT *,
             WHEN customer_id NOT IN (SELECT customer_id FROM customers) THEN 'UNKNOWN_CUSTOMER'
             WHEN paid_at >= TIMESTAMP '2026-05-05' THEN 'AFTER_RUN'
             ELSE 'ACCEPTED' END AS status
-FROM (SELECT payment_id, customer_id, paid_at, amount, count(*) AS copies FROM payments GROUP BY ALL)
+FROM (
+    SELECT payment_id, customer_id, paid_at, amount, count(*) AS copies FROM payments GROUP BY ALL
+)

@@ -5,12 +5,11 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.functions import billing
-from leaselight.functions.columns import clamp
 from leaselight.functions.dates import (
     date_literal,
     day_of,
@@ -21,6 +20,7 @@ from leaselight.functions.dates import (
 )
 from leaselight.operators.dues import assess
 from leaselight.operators.terms import with_lease
+from leaselight.sinks.workspace import checkpointed
 
 HORIZON_MONTHS = 3
 
@@ -31,130 +31,110 @@ MOST_INSTALMENTS = 6
 TRAINING_QUARTERS = 4
 
 _LOOKBACKS = (1, 2, 3, 6, 12)
-_TERMS = ("first_month", "first_charge_cents", "emi_cents", "unlock_cents")
 
-
-def _instalments(cents: Column) -> Column:
-    return F.coalesce(F.try_divide(cents, "emi_cents"), F.lit(0.0))
+# Sums over a lease's payment months. ``age`` is 1 for the month before the cutoff. Only the two
+# ``later`` sums see months from the cutoff on, and no feature uses them.
+_HISTORY = {
+    "paid_cents": "max(top_cents) FILTER (WHERE age > 0)",
+    "payments": "sum(payments) FILTER (WHERE age > 0)",
+    "active_months": "count_if(age > 0 AND cents > 0)",
+    "midmonth_share": "avg(paid_midmonth) FILTER (WHERE age > 0)",
+    **{f"cents_{n}": f"sum(cents) FILTER (WHERE age BETWEEN 1 AND {n})" for n in _LOOKBACKS},
+    **{f"active_{n}": f"count_if(age BETWEEN 1 AND {n} AND cents > 0)" for n in _LOOKBACKS},
+    "later_cents": f"sum(cents) FILTER (WHERE age <= 0 AND age > -{HORIZON_MONTHS})",
+    "later_paid_cents": f"max(top_cents) FILTER (WHERE age > -{HORIZON_MONTHS})",
+}
+
+# Each feature with the range that it is held within. They are in instalments and months, so that
+# what is learned on one product carries over to the others.
+_FEATURES = {
+    "balance": ("(paid_cents - billed_cents) / instalment", -6, 6),
+    "left_to_pay": ("(unlock_cents - paid_cents) / instalment", 0, HORIZON_MONTHS),
+    "collected": ("paid_cents / instalment / tenure", 0, 1.2),
+    "regularity": ("active_months / tenure", 0, 1),
+    "piecemeal": ("try_divide(payments, active_months)", 1, 4),
+    "midmonth": ("midmonth_share", 0, 1),
+    "silence": ("log1p(silent_days)", 0, 6.5),
+    "seniority": ("log1p(billed)", 0, 5),
+    "not_yet_billed": ("billed = 0", 0, 1),
+    "never_paid": ("last_paid_on IS NULL", 0, 1),
+    "owner": ("is_owned", 0, 1),
+    **{f"ahead_{n}": (f"months_covered - billed >= {n}", 0, 1) for n in (1, 2)},
+    **{f"behind_{n}": (f"billed - months_covered >= {n}", 0, 1) for n in (1, 2, 4)},
+    **{f"silent_{days}": (f"silent_days > {days}", 0, 1) for days in (35, 65, 125)},
+    **{f"pace_{n}": (f"cents_{n} / instalment / least(tenure, {n})", 0, 2) for n in _LOOKBACKS},
+    **{f"activity_{n}": (f"active_{n} / least(tenure, {n})", 0, 1) for n in _LOOKBACKS},
+}
+
+
+def training_cutoffs(cutoff: date) -> list[date]:
+    """The starts of the quarters to learn from, all of which have ended by the cutoff."""
+    return [first_of_month(cutoff, -HORIZON_MONTHS * n) for n in range(1, TRAINING_QUARTERS + 1)]
 
 
 def _histories(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
-    """One row per lease and cutoff, summing up the months before it and the quarter after it."""
+    """One row per cutoff and lease registered before it, with the ``_HISTORY`` sums."""
+    last_paid_on = day_of(F.max("payment_hour"))
     months = book.ledger.groupBy("customer_id", month_of("payment_hour").alias("month")).agg(
         F.sum("hour_cents").alias("cents"),
         F.sum("payment_count").alias("payments"),
         F.max("total_cents").alias("top_cents"),
-        day_of(F.max("payment_hour")).alias("last_paid_on"),
+        last_paid_on.alias("last_paid_on"),
+        F.dayofmonth(last_paid_on)
+        .between(book.policy.grace_days + 1, book.policy.invoice_day - 1)
+        .cast("int")
+        .alias("paid_midmonth"),
     )
-    age = F.col("months_back")
-
-    def past(column: Column, months_back: int | None = None) -> Column:
-        return F.when(age >= 1 if months_back is None else age.between(1, months_back), column)
-
-    cents, top, pay_day = F.col("cents"), F.col("top_cents"), F.dayofmonth("last_paid_on")
-    is_active = (cents > 0).cast("int")
-    sums = {
-        "paid_cents": F.max(past(top)),
-        "payments": F.sum(past(F.col("payments"))),
-        "active_months": F.sum(past(is_active)),
-        "midmonth_share": F.avg(past(pay_day.between(6, 24).cast("int"))),
-        **{f"cents_{n}": F.sum(past(cents, n)) for n in _LOOKBACKS},
-        **{f"active_{n}": F.sum(past(is_active, n)) for n in _LOOKBACKS},
-        "later_cents": F.sum(F.when(age.between(1 - HORIZON_MONTHS, 0), cents)),
-        "later_paid_cents": F.max(F.when(age > -HORIZON_MONTHS, top)),
-    }
-    return assess(
+    terms = ("first_month", "first_charge_cents", "emi_cents", "unlock_cents")
+    return (
         with_lease(months, book.leases, keep_all_leases=True)
         .withColumn("cutoff", F.explode(F.array(*map(date_literal, cutoffs))))
         .where("registration_date < cutoff")
-        .withColumn("months_back", months_apart("month", "cutoff"))
-        .groupBy("customer_id", "cutoff", "registration_date", *_TERMS)
+        .withColumn("age", months_apart("month", "cutoff"))
+        .groupBy("customer_id", "cutoff", *terms)
         .agg(
-            F.max(past(F.col("last_paid_on"))).alias("last_paid_on"),
-            *(F.coalesce(value, F.lit(0)).alias(name) for name, value in sums.items()),
+            F.expr("max(last_paid_on) FILTER (WHERE age > 0) AS last_paid_on"),
+            *(F.expr(f"coalesce({total}, 0) AS {name}") for name, total in _HISTORY.items()),
         )
     )
 
 
-def _with_basics(histories: DataFrame) -> DataFrame:
-    """The figures that several features build on, worked out once."""
-    billed = histories.withColumn("billed", billing.months_billed(F.add_months("cutoff", -1)))
-    return billed.selectExpr(
-        "*",
-        f"coalesce(months_covered - billed, {MOST_INSTALMENTS}) AS ahead",
-        "datediff(cutoff, coalesce(last_paid_on, first_month)) AS silent_days",
-        "greatest(billed, 1) AS tenure",
-    )
-
+def examples(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
+    """For each ``cutoff`` and lease: the ``features`` known then, and the next quarter's outcomes.
 
-def _features() -> dict[str, Column]:
-    """Bounded measures, in instalments and months so that they carry over between products."""
-    billed, ahead, silent_days, tenure, paid = map(
-        F.col, ("billed", "ahead", "silent_days", "tenure", "paid_cents")
-    )
-    return {
-        "balance": clamp(_instalments(paid - billing.price_of_months(billed)), -6, 6),
-        **{f"ahead_{n}": ahead >= n for n in (1, 2)},
-        **{f"behind_{n}": ahead <= -n for n in (1, 2, 4)},
-        **{f"silent_{days}": silent_days > days for days in (35, 65, 125)},
-        "silence": F.log1p(clamp(silent_days, 0, 720)),
-        "tenure": F.log1p(billed),
-        "not_yet_billed": billed == 0,
-        "never_paid": F.isnull("last_paid_on"),
-        "is_owned": F.col("is_owned"),
-        "left_to_pay": clamp(_instalments(F.col("unlock_cents") - paid), 0, HORIZON_MONTHS),
-        "collected": clamp(_instalments(paid) / tenure, 0, 1.2),
-        "regularity": clamp(F.col("active_months") / tenure, 0, 1),
-        "piecemeal": clamp(F.try_divide("payments", "active_months"), 1, 4),
-        "midmonth": F.col("midmonth_share"),
-        **{
-            f"pace_{n}": clamp(_instalments(F.col(f"cents_{n}")) / F.least(tenure, F.lit(n)), 0, 2)
-            for n in _LOOKBACKS
-        },
-        **{
-            f"activity_{n}": clamp(F.col(f"active_{n}") / F.least(tenure, F.lit(n)), 0, 1)
-            for n in _LOOKBACKS
-        },
-    }
-
-
-def _examples(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
+    The outcomes are ``actual_instalments`` paid, and whether the lease ``went_bad`` by owing
+    enough to be excluded. All cutoffs come from one pass over the ledger.
+    """
     if any(cutoff.day != 1 for cutoff in cutoffs):
         raise ValueError("A cutoff must be the 1st of a month")
-    outcomes_known_at = start_of(first_of_month(max(cutoffs), HORIZON_MONTHS))
-    histories = _with_basics(_histories(replace(book, as_of=outcomes_known_at), cutoffs))
-
-    def is_bad(months_on: int, paid: Column) -> Column:
-        last_closed = F.add_months("cutoff", months_on - 1)
-        dues = billing.months_owed(last_closed, billing.months_covered(paid))
-        return (dues >= book.policy.exclusion_dues) & (paid < F.col("unlock_cents"))
-
-    in_good_standing = F.expr("first_month < cutoff AND NOT is_owned") & ~is_bad(
-        0, F.col("paid_cents")
-    )
-    features = _features()
-    described = histories.select(
-        "customer_id",
-        "emi_cents",
-        in_good_standing.alias("in_good_standing"),
-        is_bad(HORIZON_MONTHS, F.col("later_paid_cents")).alias("went_bad"),
-        clamp(_instalments(F.col("later_cents")), 0, MOST_INSTALMENTS).alias("actual_instalments"),
-        *(value.cast("double").alias(name) for name, value in features.items()),
+    book = replace(book, as_of=start_of(first_of_month(max(cutoffs), HORIZON_MONTHS)))
+    limit = book.policy.exclusion_dues
+    described = (
+        assess(_histories(book, cutoffs))
+        .withColumn("billed", billing.months_billed(F.add_months("cutoff", -1)))
+        .withColumn("billed_cents", billing.price_of_months("billed"))
+        .withColumn("later_covered", billing.months_covered("later_paid_cents"))
+        .selectExpr(
+            "*",
+            "nullif(emi_cents, 0) AS instalment",
+            "greatest(billed, 1) AS tenure",
+            "datediff(cutoff, coalesce(last_paid_on, first_month)) AS silent_days",
+            "greatest(billed - months_covered, 0) AS dues",
+            f"greatest(billed + {HORIZON_MONTHS} - later_covered, 0) AS later_dues",
+        )
+        .selectExpr(
+            "customer_id",
+            "cutoff",
+            "emi_cents",
+            f"billed > 0 AND NOT is_owned AND dues < {limit} AS in_good_standing",
+            f"later_dues >= {limit} AND later_paid_cents < unlock_cents AS went_bad",
+            _within("actual_instalments", "later_cents / instalment", 0, MOST_INSTALMENTS),
+            *(_within(name, *feature) for name, feature in _FEATURES.items()),
+        )
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(described).drop(*features)
-
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    return checkpointed(assembler.transform(described).drop(*_FEATURES))
 
-def training_examples(book: LeaseBook, cutoff: date) -> DataFrame:
-    """Examples from quarters that ended by the cutoff. No later payment is even read."""
-    starts = [first_of_month(cutoff, -HORIZON_MONTHS * n) for n in range(1, TRAINING_QUARTERS + 1)]
-    return _examples(book, starts)
 
-
-def scoring_examples(book: LeaseBook, cutoff: date) -> DataFrame:
-    """Every lease registered before the cutoff, with ``features`` as of then.
-
-    ``went_bad`` and ``actual_instalments`` are the outcomes of the quarter that the cutoff starts,
-    for testing a prediction afterwards.
-    """
-    return _examples(book, [cutoff])
+def _within(name: str, formula: str, low: float, high: float) -> str:
+    return f"least(greatest(double({formula}), {low}), {high}) AS {name}"

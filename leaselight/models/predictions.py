@@ -6,11 +6,8 @@ training takes a handful of passes however many leases there are.
 
 from datetime import date
 
-from pyspark.ml.regression import (
-    GeneralizedLinearRegression,
-    GeneralizedLinearRegressionModel,
-    LinearRegression,
-)
+from pyspark.ml import Estimator, Model
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,29 +18,28 @@ from leaselight.functions.dates import start_of
 from leaselight.models import features
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.model_store import ModelStore
-from leaselight.sinks.workspace import checkpointed, output_folder
+from leaselight.sinks.workspace import output_folder
 from leaselight.sources import Source
 
 # A light ridge penalty, which keeps overlapping features from cancelling each other out.
 _PENALTY = 0.005
 
 
-def _spread(examples: DataFrame) -> tuple[float | None, float | None]:
-    """The lowest and highest label. Unless they differ there is nothing to learn."""
-    return tuple(examples.agg(F.min("label"), F.max("label")).first())
+def _fit(learner: Estimator, examples: DataFrame, outcome: str, cutoff: date) -> Model | None:
+    """Learn an outcome from the quarters before the cutoff; ``None`` if it never varied."""
+    history = examples.where(F.col("cutoff") < cutoff).select(
+        "features", F.col(outcome).cast("double").alias("label")
+    )
+    lowest, highest = history.agg(F.min("label"), F.max("label")).first()
+    return None if lowest == highest else learner.fit(history)
 
 
-def train_risk_model(book: LeaseBook, cutoff: date) -> GeneralizedLinearRegressionModel | None:
-    """A logistic model of exclusion; ``None`` if history does not show both outcomes."""
-    examples = checkpointed(
-        features.training_examples(book, cutoff)
-        .where("in_good_standing")
-        .selectExpr("features", "double(went_bad) AS label")
-    )
-    lowest, highest = _spread(examples)
-    if lowest == highest:
-        return None
-    return GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3).fit(examples)
+def _predict(model: Model | None, examples: DataFrame, cutoff: date, default: float) -> DataFrame:
+    """The examples of the cutoff with a ``prediction``, which is ``default`` without a model."""
+    current = examples.where(F.col("cutoff") == cutoff)
+    if model is None:
+        return current.withColumn("prediction", F.lit(float(default)))
+    return model.transform(current).withColumn("prediction", F.round("prediction", 6))
 
 
 def exclusion_risk_scores(
@@ -63,13 +59,17 @@ def exclusion_risk_scores(
     book = LeaseBook.read(spark, source, start_of(cutoff), policy)
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/exclusion_risk_model")
     saved = None if retrain else store.newest(trained_by=cutoff)
+    cutoffs = [cutoff] if saved else [cutoff, *features.training_cutoffs(cutoff)]
+    examples = features.examples(book, cutoffs).where("in_good_standing")
     if saved:
         model = GeneralizedLinearRegressionModel.load(saved)
-    elif model := train_risk_model(book, cutoff):
-        store.save(model, cutoff)
-    leases = features.scoring_examples(book, cutoff).where("in_good_standing")
-    scored = model.transform(leases) if model else leases.withColumn("prediction", F.lit(0.5))
-    return scored.select("customer_id", "went_bad", F.round("prediction", 6).alias("risk_score"))
+    else:
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-2)
+        model = _fit(logistic, examples, "went_bad", cutoff)
+        if model is not None:
+            store.save(model, cutoff)
+    scored = _predict(model, examples, cutoff, default=0.5)
+    return scored.selectExpr("customer_id", "went_bad", "prediction AS risk_score")
 
 
 def collections_forecast(
@@ -83,19 +83,11 @@ def collections_forecast(
     With no history to learn from, every lease is expected to pay on schedule.
     """
     book = LeaseBook.read(spark, source, start_of(cutoff), policy)
-    examples = checkpointed(
-        features.training_examples(book, cutoff)
-        .where("emi_cents > 0")
-        .selectExpr("features", "actual_instalments AS label")
-    )
-    leases = features.scoring_examples(book, cutoff).where("emi_cents > 0")
-    lowest, highest = _spread(examples)
-    if lowest == highest:
-        scored = leases.withColumn("prediction", F.lit(float(features.HORIZON_MONTHS)))
-    else:
-        model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples)
-        scored = model.transform(leases)
-    forecast = clamp(F.round("prediction", 6), 0, features.MOST_INSTALMENTS)
-    return scored.select(
+    cutoffs = [cutoff, *features.training_cutoffs(cutoff)]
+    examples = features.examples(book, cutoffs).where("emi_cents > 0")
+    linear = GeneralizedLinearRegression(family="gaussian", regParam=_PENALTY)
+    model = _fit(linear, examples, "actual_instalments", cutoff)
+    forecast = clamp(F.col("prediction"), 0, features.MOST_INSTALMENTS)
+    return _predict(model, examples, cutoff, default=features.HORIZON_MONTHS).select(
         "customer_id", "actual_instalments", forecast.alias("forecast_instalments")
     )

@@ -23,9 +23,7 @@ def assess(leases: DataFrame) -> DataFrame:
             "months_covered": billing.months_covered("paid_cents"),
         }
     )
-    return covered.withColumn(
-        "first_unpaid_month", F.add_months("first_month", F.col("months_covered"))
-    )
+    return covered.withColumn("first_unpaid_month", billing.month_after("months_covered"))
 
 
 def positions(leases: DataFrame, paid: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def covering_month(coverage: DataFrame) -> DataFrame:
     return coverage.withColumns(
         {
             "payment_date": day_of("payment_hour"),
-            "covering_month": F.add_months("first_month", F.col("months_covered_before")),
+            "covering_month": billing.month_after("months_covered_before"),
         }
     )
 
@@ -89,7 +89,7 @@ def light_start(coverage: DataFrame, policy: BillingPolicy) -> DataFrame:
 def light_window(started: DataFrame) -> DataFrame:
     """Add ``light_end_date`` and ``days_of_light``. Both are null for a unit that is paid off."""
     is_leased = ~F.col("is_unlocked")
-    end = F.date_sub(F.add_months("first_month", F.col("months_covered_after")), 1)
+    end = F.date_sub(billing.month_after("months_covered_after"), 1)
     days = not_below_zero(F.datediff("light_end_date", "light_start_date") + 1)
     ended = started.withColumn("light_end_date", F.when(is_leased, end))
     return ended.withColumn("days_of_light", F.when(is_leased, days))

@@ -2,7 +2,8 @@
 -- uses: dues_history
 WITH marked AS (
     SELECT *, outstanding_dues >= 2 AND tier <> 'OWNED' AS is_bad,
-           count_if(NOT is_bad) OVER (PARTITION BY customer_id ORDER BY billing_month) AS good_before
+           count_if(NOT is_bad) OVER (PARTITION BY customer_id ORDER BY billing_month)
+               AS good_before
     FROM dues_history
 )
 SELECT customer_id, min(billing_month) AS first_month, max(billing_month) AS last_month,

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaselight.functions.dates import on_any_of, on_days
 from leaselight.sinks import files
 from leaselight.sinks.table import Table
 
@@ -22,6 +23,10 @@ _LABEL = r"[\w-]+"
 _COMPLETE = re.compile(rf"(.*/version=(\d+)/write=({_LABEL})\.\w+)/_SUCCESS")
 _COMPACTED = "compacted"
 
+# Versions that pile up before they are folded into one. This bounds the folders in a read, and
+# spreads the cost of rewriting the table over that many small writes.
+COMPACT_AFTER = 500
+
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -47,6 +52,12 @@ class VersionedTable(Table):
     def has(self, label: str) -> bool:
         return label in self.labels()
 
+    def _live_folders(self) -> list[str]:
+        """The folders of the last compacted version and all later ones."""
+        versions = self.versions()
+        base = max((v.number for v in versions if v.label == _COMPACTED), default=0)
+        return [version.folder for version in versions if version.number >= base]
+
     def _periods(self, version: Version) -> dict[date, str]:
         """The folders of a version that is partitioned by date."""
         folders = files.matching(self.spark, f"{version.folder}/{self.partition_by}=*")
@@ -86,7 +97,7 @@ class MonthlyTable(VersionedTable):
 
     def replace_months(self, rows: DataFrame, first: date, last: date, build: str) -> None:
         """Make ``rows`` the content of the months from ``first`` through ``last``."""
-        in_range = F.col(self.partition_by).between(first.isoformat(), last.isoformat())
+        in_range = on_days(self.partition_by, first, last)
         self._publish(rows.where(in_range), f"{build}_{first}_{last}")
 
     def has_months(self, first: date, last: date, build: str) -> bool:
@@ -100,17 +111,9 @@ class UpsertTable(VersionedTable):
     semi-joins on the key or partition column are applied before the versions are reconciled.
     """
 
-    # Versions that may pile up before they are folded into one, which bounds the cost of a read.
-    COMPACT_AFTER = 24
-
-    def _live_versions(self) -> list[Version]:
-        versions = self.versions()
-        base = max((v.number for v in versions if v.label == _COMPACTED), default=0)
-        return [version for version in versions if version.number >= base]
-
     def read_with_deleted(self) -> DataFrame:
         """The newest row of every key ever written, with its ``is_deleted`` flag."""
-        folders = [version.folder for version in self._live_versions()]
+        folders = self._live_folders()
         base = self._load(folders[:1], is_deleted="boolean")
         if len(folders) < 2:
             return base
@@ -135,8 +138,8 @@ class UpsertTable(VersionedTable):
         if "is_deleted" not in changes.columns:
             changes = changes.withColumn("is_deleted", F.lit(False))
         self._publish(changes, label, "is_deleted")
-        if len(self._live_versions()) > self.COMPACT_AFTER:
-            self.compact()
+        if len(self._live_folders()) > COMPACT_AFTER:
+            self._publish(self.read_with_deleted(), _COMPACTED, "is_deleted")
 
     def revise(self, stored: DataFrame, wanted: DataFrame, label: str) -> None:
         """Turn some ``stored`` rows into the ``wanted`` ones, writing only what differs."""
@@ -154,10 +157,6 @@ class UpsertTable(VersionedTable):
         )
         self.merge(changes, label)
 
-    def compact(self) -> None:
-        """Fold all versions into one. Earlier folders are not read again."""
-        self._publish(self.read_with_deleted(), _COMPACTED, "is_deleted")
-
 
 class Journal(VersionedTable):
     """Every record of a stream, once. Each version holds what one batch brought for the first time.
@@ -167,7 +166,7 @@ class Journal(VersionedTable):
     """
 
     def read(self) -> DataFrame:
-        return self._load([version.folder for version in self.versions()])
+        return self._load(self._live_folders())
 
     def admit(self, batch: DataFrame, label: str) -> DataFrame:
         """Record and return the batch's new records. A replay returns the same ones."""
@@ -176,9 +175,11 @@ class Journal(VersionedTable):
             fresh = batch.select(*self.columns).dropDuplicates(list(self.key))
             if recorded:
                 periods = [row[0] for row in batch.select(self.partition_by).distinct().collect()]
-                known = self.read().where(F.col(self.partition_by).isin(periods))
+                known = self.read().where(on_any_of(self.partition_by, periods))
                 fresh = fresh.join(known, list(self.key), "left_anti")
             self._publish(fresh, label)
+            if len(self._live_folders()) > COMPACT_AFTER:
+                self._publish(self.read(), _COMPACTED)
         return self._load([self._version(label).folder])
 
     def periods_in(self, label: str) -> list[date]:

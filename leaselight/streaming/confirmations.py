@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaselight.defaults import LOGS_START, RUN_TIME
 from leaselight.functions.columns import so_far, sums_of
-from leaselight.functions.dates import clock_hour, during, month_of
+from leaselight.functions.dates import clock_hour, during, month_of, on_any_of
 from leaselight.functions.money import MONEY
 from leaselight.operators.calls import PAYLOAD_KEY, PROMISED_MINUTES, is_accepted
 from leaselight.operators.skew import sized_for_join
@@ -133,7 +133,7 @@ def stream_unconfirmed_payments(
 
     def process(batch: DataFrame, label: str) -> None:
         fresh = journal.admit(batch, label)
-        months = F.col("payment_month").isin(journal.periods_in(label))
+        months = on_any_of("payment_month", journal.periods_in(label))
         hours = sized_for_join(fresh.select(*PAYLOAD_KEY).distinct())
         touched = journal.read().where(months).join(hours, list(PAYLOAD_KEY), "left_semi")
         raised = alerts.read().where(months).withColumn("payment_hour", clock_hour("paid_at"))

@@ -1,6 +1,6 @@
 """The payment trigger without the wait for the next hourly run."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_TIME
 from leaselight.functions.columns import so_far
-from leaselight.functions.dates import during
+from leaselight.functions.dates import during, on_days
 from leaselight.jobs.intake import quarantine_rejects
 from leaselight.jobs.outputs import Outputs
 from leaselight.operators import light
@@ -83,7 +83,7 @@ def stream_payment_trigger(
         if not months or totals.has(label):
             return
         payers = sized_for_join(updated_payers(totals.read(), fresh))
-        recent = journal.read().where(counts & (F.col("payment_month") >= min(months)))
+        recent = journal.read().where(counts & on_days("payment_month", min(months), date.max))
         windows.merge(revised_windows(book, payers, recent), label)
         # The totals go last, so that a replayed batch starts from the same ones.
         totals.merge(payers, label)

@@ -1,12 +1,10 @@
 """Sittings: a customer's part payments made back to back."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaselight.functions.columns import earlier, so_far, sums_of
-from leaselight.functions.dates import clock_hour, first_of_month, minutes, month_of, start_of
+from leaselight.functions.dates import clock_hour, minutes, month_of, start_of, time_literal
 from leaselight.functions.money import to_money
 from leaselight.sinks.versioned import UpsertTable
 from leaselight.sinks.workspace import output_folder
@@ -75,7 +73,7 @@ def stream_payment_sessions(
     def process(batch: DataFrame, label: str) -> None:
         fresh = journal.admit(batch, label)
         if months := journal.periods_in(label):
-            reach = first_of_month(start_of(min(months)) - timedelta(minutes=gap_minutes))
+            reach = month_of(time_literal(start_of(min(months))) - minutes(gap_minutes))
             recent = sessions.read().where(F.col("end_month") >= reach)
             stored = recent.join(fresh.select("customer_id").distinct(), "customer_id", "left_semi")
             sessions.revise(stored, extended_sessions(stored, fresh, gap_minutes), label)

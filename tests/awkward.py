@@ -140,6 +140,8 @@ def _payments(random: Random, customers: list[Record]) -> list[Record]:
                 }
                 record = {k: None if random.random() < 0.02 else v for k, v in record.items()}
                 records.append(record | {"received_at": paid_at + random.choice(_DELAYS)})
+    # Placeholder times that some collectors use for "unknown".
+    records[10]["paid_at"], records[20]["paid_at"] = datetime.min, datetime(1969, 12, 31, 23, 59)
     random.shuffle(records)
     return [record | {"payment_id": number} for number, record in enumerate(records)]
 

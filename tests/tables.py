@@ -86,8 +86,10 @@ def add_file(folder: Path, table: str, records: list[Record]) -> None:
     directory = folder / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].items()])
-    file = directory / f"part-{len(list(directory.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    name = f"part-{len(list(directory.iterdir())):03d}.parquet"
+    # Spark passes over names with a leading dot, so a polling stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(records, schema), directory / f".{name}")
+    (directory / f".{name}").rename(directory / name)
 
 
 def write_tables(folder: Path, **tables: list[Record]) -> Path:

@@ -296,3 +296,31 @@ def test_rebuilding_months_replaces_only_their_rows(spark, village, out):
 
     after = rows(jobs.outbox_backfill(spark, village, policy=BillingPolicy(free_days=90), **may))
     assert {month for month, *_ in set(before) ^ set(after)} == {day("05-01")}
+
+
+@pytest.mark.parametrize(
+    ("job", "closed_on"),
+    [
+        (jobs.payment_trigger, "05-01"),
+        (jobs.grace_trigger, "04-02"),
+        (jobs.lifecycle_comms, "05-03"),
+        (jobs.daily_billing_run, "04-20"),
+        (jobs.bill_statement, "04-01"),
+        (jobs.bill_statement, "05-01"),
+    ],
+)
+def test_closing_the_books_changes_no_result(spark, awkward, out, job, closed_on):
+    jobs.close_books(spark, awkward, at(closed_on), open_months=0, output_dir=out)
+
+    assert_matches_sql(job(spark, awkward, output_dir=out), job.__name__, awkward)
+
+
+def test_a_job_takes_closed_months_from_the_close_alone(spark, tmp_path, out):
+    lease = [customer(1, "2025-12-01")]
+    old = [payment(1, "2025-12-20", "17400"), payment(1, "01-10", "-4350")]
+    with_history = write_tables(tmp_path / "full", customers=lease, payments=old)
+    archived = write_tables(tmp_path / "archived", customers=lease)
+    jobs.close_books(spark, with_history, output_dir=out)
+
+    bills = jobs.bill_statement(spark, archived, [day("04-25")], output_dir=out)
+    assert rows(bills, "amount_due") == [(4350,)]

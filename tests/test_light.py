@@ -76,6 +76,20 @@ def test_splitting_or_repeating_a_payment_within_its_hour_changes_nothing(spark,
     assert first == second
 
 
+@pytest.mark.parametrize("amount", ["254700000000", "9000000000000000"])
+def test_an_absurd_amount_and_its_refund_do_not_stop_a_run(spark, tmp_path, amount):
+    source = write_tables(
+        tmp_path,
+        customers=[customer(1, "03-01")],
+        products=[product("HOME", "100.00", "9000.00")],
+        payments=[payment(1, "03-10", amount), payment(1, "03-11", f"-{amount}")],
+    )
+
+    windows = plans.light_windows(spark, source).orderBy("payment_hour").collect()
+    assert [window.activates for window in windows] == [True, False]
+    assert rows(plans.light_timeline(spark, source)) == [(1, day("03-01"), None, None)]
+
+
 def test_recent_windows_equal_those_of_the_full_history(spark, awkward):
     book = LeaseBook.read(spark, awkward, at("05-05"))
     full = book.light_windows().where("payment_hour >= TIMESTAMP_NTZ '2026-02-04 10:00:00'")

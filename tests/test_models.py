@@ -115,7 +115,7 @@ def test_a_saved_model_scores_later_cutoffs_but_never_earlier_ones(
 ):
     trained = rows(models.exclusion_risk_scores(spark, awkward, output_dir=tmp_path))
     retrained_for = []
-    monkeypatch.setattr(predictions, "train_risk_model", lambda _, day: retrained_for.append(day))
+    monkeypatch.setattr(predictions, "_fit", lambda *fit: retrained_for.append(fit[-1]))
 
     assert rows(models.exclusion_risk_scores(spark, awkward, output_dir=tmp_path)) == trained
     models.exclusion_risk_scores(spark, awkward, day("01-01"), output_dir=tmp_path)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from leaselight.sinks import versioned
 from leaselight.sinks.append_only import AppendOnlyTable
 from leaselight.sinks.run_log import RunLog
 from leaselight.sinks.versioned import Journal, MonthlyTable, SnapshotTable, UpsertTable
@@ -104,7 +105,7 @@ def test_files_without_a_success_marker_are_not_read(table, records, tmp_path):
 
 
 def test_compaction_keeps_rows_deletions_and_labels(table, records, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
     state = table(UpsertTable)
     state.merge(records(a=1, b=2), "first")
     state.merge(records(b=2).withColumn("is_deleted", F.lit(True)), "second")
@@ -131,7 +132,9 @@ def test_a_snapshot_replaces_the_whole_table(table, records):
     assert values(snapshot.read()) == "c"
 
 
-def test_a_journal_admits_each_record_once_and_replays_a_batch_alike(table, records):
+@pytest.mark.parametrize("compact_after", [1, 500])
+def test_a_journal_admits_each_record_once(table, records, monkeypatch, compact_after):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", compact_after)
     journal = table(Journal)
     second = records(b=2, c=3).union(records(c=3))
 

@@ -1,5 +1,9 @@
 """A stream's result is the batch result, however its input arrives and wherever it is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+
 import pytest
 
 from leaselight import streaming
@@ -102,3 +106,27 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
 
     assert spark.conf.getAll == settings
     assert not spark.streams.active
+
+
+def test_a_polling_stream_picks_up_new_files_and_new_customers(spark, tmp_path):
+    source = write_tables(tmp_path / "in")
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"checkpoints/account_balances/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    live = {"as_of": datetime.max, "output_dir": tmp_path, "pace": Pace(poll_every="1 second")}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_account_balances, spark, source, **live)
+        try:
+            wait_for_batch(0)
+            add_file(source, "customers", [customer(1, "2030-03-01")])
+            add_file(source, "payments", [payment(1, "2030-03-20", "4350")])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert rows(running.result(), "paid_through") == [(day("2030-04-30"),)]
