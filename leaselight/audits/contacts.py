@@ -10,22 +10,42 @@ from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source, read_table
 
 
-def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the accounts that a chain of shared phones or emails connects.
+def _anchors(customers: DataFrame) -> DataFrame:
+    """Per account that shares a detail: the lowest account on its phone and on its email.
 
-    ``is_repeat`` marks an account registered after another of its group: possibly an excluded
-    customer who came back for new free days. Each account is linked only to the lowest account
-    with the same detail, so a number on a million accounts makes a million links, not all pairs.
+    They are given as ``anchor`` and a no lower ``other_anchor``. Pointing at one account per detail
+    means that a number on a million accounts makes a million rows, not all pairs.
     """
-    customers = read_table(spark, source, "customers")
     details = F.explode(F.array(phone_key("phone_number"), email_key("email")))
     contacts = customers.select("customer_id", details.alias("contact")).dropna(subset="contact")
-    links = (
-        with_group_totals(contacts, "contact", {"neighbour": F.min("customer_id")}, "customer_id")
-        .where("neighbour < customer_id")
-        .selectExpr("customer_id AS node", "neighbour")
+    totals = {"lowest": F.min("customer_id"), "sharers": F.count("*")}
+    return (
+        with_group_totals(contacts, "contact", totals, spread_by="customer_id")
+        .where("sharers > 1")
+        .groupBy("customer_id")
+        .agg(F.min("lowest").alias("anchor"), F.max("lowest").alias("other_anchor"))
     )
-    roots = lowest_connected(links).withColumnRenamed("node", "customer_id")
+
+
+def _groups(anchors: DataFrame) -> DataFrame:
+    """The ``root`` of each anchored account. Only the links between anchors are iterated on."""
+    bridges = anchors.where("anchor < other_anchor")
+    roots = lowest_connected(bridges.selectExpr("other_anchor AS node", "anchor AS neighbour"))
+    both = anchors.selectExpr("customer_id", "anchor", "anchor AS root").unionByName(
+        roots.withColumnRenamed("node", "anchor"), allowMissingColumns=True
+    )
+    rooted = with_group_totals(both, "anchor", {"root": F.min("root")}, spread_by="customer_id")
+    return rooted.where("customer_id IS NOT NULL")
+
+
+def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the accounts that a chain of shared phones or emails connects, however long.
+
+    ``is_repeat`` marks an account registered after another of its group: possibly an excluded
+    customer who came back for new free days.
+    """
+    customers = read_table(spark, source, "customers")
+    roots = _groups(checkpointed(_anchors(customers)))
     members = customers.join(roots.hint("merge"), "customer_id", "left").selectExpr(
         "customer_id", "registration_date", "coalesce(root, customer_id) AS group_id"
     )
@@ -49,8 +69,10 @@ def frequent_payer_phones(spark: SparkSession, source: Source, one_in: int = 100
         .where("payer_phone IS NOT NULL")
         .select("payment_id", "payer_phone", "customer_id")
         .distinct()
+        .groupBy("payer_phone", "customer_id")
+        .count()
         .groupBy(digits("payer_phone").alias("phone"))
-        .agg(F.count("*").alias("payments"), F.countDistinct("customer_id").alias("accounts"))
+        .agg(F.sum("count").alias("payments"), F.countDistinct("customer_id").alias("accounts"))
     ).where(F.length("phone") >= MIN_PHONE_DIGITS)
     total = senders.select(F.sum("payments")).scalar()
     return senders.where(F.col("payments") * one_in >= total)

@@ -174,9 +174,7 @@ class Journal(VersionedTable):
         if label not in recorded:
             fresh = batch.select(*self.columns).dropDuplicates(list(self.key))
             if recorded:
-                periods = [row[0] for row in batch.select(self.partition_by).distinct().collect()]
-                known = self.read().where(on_any_of(self.partition_by, periods))
-                fresh = fresh.join(known, list(self.key), "left_anti")
+                fresh = fresh.join(self._repeats_in(batch), list(self.key), "left_anti")
             self._publish(fresh, label)
             if len(self._live_folders()) > COMPACT_AFTER:
                 self._publish(self.read(), _COMPACTED)
@@ -186,5 +184,11 @@ class Journal(VersionedTable):
         """The periods that an admitted batch brought new records for."""
         return list(self._periods(self._version(label)))
 
+    def _repeats_in(self, batch: DataFrame) -> DataFrame:
+        """The records that a batch repeats. A small batch filters them as they are scanned."""
+        periods = [row[0] for row in batch.select(self.partition_by).distinct().collect()]
+        nearby = self.read().where(on_any_of(self.partition_by, periods))
+        return nearby.join(batch.select(*self.key).distinct(), list(self.key), "left_semi")
+
     def _version(self, label: str) -> Version:
         return next(version for version in self.versions() if version.label == label)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaselight.book import LeaseBook
+from leaselight.book import LeaseBook, read_leases
 from leaselight.defaults import RUN_TIME
 from leaselight.functions.columns import so_far
 from leaselight.functions.dates import during, on_days
@@ -16,7 +16,6 @@ from leaselight.operators.ledger import hourly_payments
 from leaselight.operators.skew import sized_for_join
 from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
-from leaselight.session import together
 from leaselight.sinks.versioned import UpsertTable
 from leaselight.sources import Source, read_tables, stream_table
 from leaselight.streaming.journals import journal_entries, payment_journal
@@ -35,21 +34,20 @@ def updated_payers(totals: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def revised_windows(book: LeaseBook, payers: DataFrame, recent: DataFrame) -> DataFrame:
-    """The payers' light windows from their ``revise_from`` on, given all payments since then.
+def revised_hours(payers: DataFrame, recent: DataFrame) -> DataFrame:
+    """The payers' ledger rows from their ``revise_from`` on, given all payments since then.
 
     Running totals are worked out backward from today's, so older history is not needed.
     """
     hours = hourly_payments(recent.join(payers, "customer_id", "left_semi"))
     backward = so_far(Window.partitionBy("customer_id").orderBy(F.desc("payment_hour")))
-    ledger = (
+    return (
         hours.withColumn("paid_since", F.sum("hour_cents").over(backward))
         .join(payers, "customer_id")
         .where("last_paid_at >= revise_from")
         .withColumn("total_before_cents", F.expr("net_cents - paid_since"))
         .withColumn("total_cents", F.expr("total_before_cents + hour_cents"))
     )
-    return light.light_windows(with_lease(ledger, book.leases), book.policy)
 
 
 def stream_payment_trigger(
@@ -67,8 +65,8 @@ def stream_payment_trigger(
     late payment revises its own hour and every later one, so the table always equals a batch run
     over the same payments. Unusable rows are quarantined.
 
-    Payments made from ``as_of`` on get no window; a stream that is to run for good takes
-    ``datetime.max``.
+    Customers and prices are read anew for each batch. Payments made from ``as_of`` on get no
+    window; a stream that is to run for good takes ``datetime.max``.
     """
     outputs = Outputs(spark, output_dir)
     folder, key = outputs.folder, ("customer_id", "payment_hour")
@@ -77,26 +75,29 @@ def stream_payment_trigger(
     windows = UpsertTable(spark, f"{folder}/light_windows", light.WINDOW_COLUMNS, key)
     counts = during("paid_at", None, as_of)
 
-    def revise(book: LeaseBook, label: str) -> None:
-        fresh = journal.admit(journal_entries(book.payments), label).where(counts)
+    def revise(batch: DataFrame, label: str) -> None:
+        fresh = journal.admit(batch, label).where(counts)
         months = journal.periods_in(label)
         if not months or totals.has(label):
             return
         payers = sized_for_join(updated_payers(totals.read(), fresh))
         recent = journal.read().where(counts & on_days("payment_month", min(months), date.max))
-        windows.merge(revised_windows(book, payers, recent), label)
+        leases = read_leases(spark, source, as_of.date(), policy)
+        lease_hours = with_lease(revised_hours(payers, recent), leases)
+        windows.merge(light.light_windows(lease_hours, policy), label)
         # The totals go last, so that a replayed batch starts from the same ones.
         totals.merge(payers, label)
 
-    def process(batch: DataFrame, label: str) -> None:
-        # The static tables are read for each batch, so a long-running stream sees new customers.
+    def screen(batch: DataFrame, _: str) -> None:
         book = LeaseBook(*read_tables(spark, source, "customers", "products"), batch, as_of, policy)
-        together(
-            spark,
-            lambda: revise(book, label),
-            lambda: quarantine_rejects(book, outputs, "stream_payment_trigger"),
-        )
+        quarantine_rejects(book, outputs, "stream_payment_trigger")
 
     payments = stream_table(spark, source, "payments", pace.files_per_batch)
-    run_streams(spark, folder, pace, light_windows=each_batch(payments, process))
+    run_streams(
+        spark,
+        folder,
+        pace,
+        light_windows=each_batch(journal_entries(payments), revise),
+        trigger_rejects=each_batch(payments, screen),
+    )
     return windows.read()
