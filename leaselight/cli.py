@@ -18,6 +18,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+import leaselight
 from leaselight import audits, jobs, models, plans, reports, streaming
 from leaselight.policy import BillingPolicy
 from leaselight.session import build_session
@@ -88,7 +89,7 @@ def _add_command(parser: argparse.ArgumentParser, command: Callable[..., DataFra
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="leaselight", description=__doc__)
+    parser = argparse.ArgumentParser(prog="leaselight", description=leaselight.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +95,6 @@ def outbox_backfill(
     as_of: datetime = RUN_TIME,
     first_month: date = date.min,
     last_month: date | None = None,
-    build_id: str | None = None,
     months_per_step: int = 24,
     policy: BillingPolicy = STANDARD_POLICY,
     output_dir: str | None = None,
@@ -103,8 +102,8 @@ def outbox_backfill(
     """Rebuild the history of all instructions and messages, for audit or after a rule change.
 
     The given months of ``outbox_history``, by default all, are replaced; the live outboxes are not
-    touched. Months are committed a few at a time, and a run with the ``build_id`` of a stopped one
-    goes on with those that are missing.
+    touched. Months are committed ``months_per_step`` at a time. A stopped run that is started again
+    with the same arguments goes on with those that it had not reached.
 
     Returns control totals per month and kind, counted from the table as written.
     """
@@ -116,10 +115,11 @@ def outbox_backfill(
         key=("customer_id", "kind", "trigger_time"),
         partition_by="trigger_month",
     )
-    build = build_id or uuid4().hex[:12]
+    build = sha256(repr((as_of, first_month, last_month, policy)).encode()).hexdigest()[:12]
     months = first_of_month(first_month), first_of_month(last_month or book.run_date)
-    for first, last in _steps(*months, months_per_step):
-        if not table.has_months(first, last, build):
-            table.replace_months(_events_of_months(book, first, last), first, last, build)
+    done = {step: table.times_replaced(*step, build) for step in _steps(*months, months_per_step)}
+    # After a finished build all steps have been done equally often, and all are done again.
+    for step in (step for step, times in done.items() if times == min(done.values())):
+        table.replace_months(_events_of_months(book, *step), *step, build)
     totals = F.count("*").alias("row_count"), F.countDistinct("customer_id").alias("customer_count")
     return table.read().groupBy("trigger_month", "kind").agg(*totals)

@@ -140,7 +140,8 @@ def queue_changes(stored: DataFrame, calls: DataFrame) -> DataFrame:
     An accepted call deletes the entry. ``stored`` includes deleted entries, which is what keeps a
     failure after an acceptance from bringing one back.
     """
-    known = stored.selectExpr(
+    called = sized_for_join(calls.select(*PAYLOAD_KEY).distinct())
+    known = stored.join(called, list(PAYLOAD_KEY), "left_semi").selectExpr(
         *PAYLOAD_KEY,
         "attempts AS earlier_attempts",
         "first_called_at AS queued_at",

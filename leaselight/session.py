@@ -15,6 +15,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ledger rows are narrow and fan out into many events, so a small shuffle is still much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # The jobs share most of their stages; the default cache of 100 classes recompiles them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -100,8 +100,8 @@ class MonthlyTable(VersionedTable):
         in_range = on_days(self.partition_by, first, last)
         self._publish(rows.where(in_range), f"{build}_{first}_{last}")
 
-    def has_months(self, first: date, last: date, build: str) -> bool:
-        return self.has(f"{build}_{first}_{last}")
+    def times_replaced(self, first: date, last: date, build: str) -> int:
+        return self.labels().count(f"{build}_{first}_{last}")
 
 
 class UpsertTable(VersionedTable):

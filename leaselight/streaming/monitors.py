@@ -13,7 +13,7 @@ from leaselight.operators.calls import is_accepted
 from leaselight.operators.dues import assess
 from leaselight.operators.intake import counted_payments, is_complete
 from leaselight.operators.ledger import hourly_payments
-from leaselight.operators.terms import with_lease
+from leaselight.operators.skew import sized_for_join
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.versioned import UpsertTable
 from leaselight.sinks.workspace import output_folder
@@ -106,7 +106,7 @@ def stream_account_balances(
         # The leases are read for each batch, so a long-running stream sees new customers.
         leases = read_leases(spark, source, as_of.date(), policy)
         has_end = ~F.col("is_owned") & (F.col("months_covered") > 0)
-        return assess(with_lease(changed, leases)).withColumns(
+        return assess(leases.join(sized_for_join(changed), "customer_id")).withColumns(
             {
                 "net_paid": to_money("paid_cents"),
                 "is_unlocked": F.col("is_owned"),

@@ -26,10 +26,11 @@ _TOTAL_COLUMNS = {"customer_id": "bigint", "net_cents": "bigint"}
 
 def updated_payers(totals: DataFrame, fresh: DataFrame) -> DataFrame:
     """Each customer with fresh payments: the new ``net_cents``, and the time to ``revise_from``."""
+    theirs = totals.join(fresh.select("customer_id").distinct(), "customer_id", "left_semi")
     return (
         fresh.groupBy("customer_id")
         .agg(F.sum("cents").alias("cents"), F.min("paid_at").alias("revise_from"))
-        .join(totals, "customer_id", "left")
+        .join(theirs, "customer_id", "left")
         .selectExpr("customer_id", "cents + coalesce(net_cents, 0) AS net_cents", "revise_from")
     )
 
@@ -62,11 +63,12 @@ def stream_payment_trigger(
 
     Each batch adds its new payments to the durable ``trigger_ledger`` and recomputes only the
     customers who made them, reading the ledger only as many months back as those payments go. A
-    late payment revises its own hour and every later one, so the table always equals a batch run
-    over the same payments. Unusable rows are quarantined.
+    late payment revises its own hour and every later one, so the table equals a batch run over
+    the same input. Unusable rows are quarantined.
 
-    Customers and prices are read anew for each batch. Payments made from ``as_of`` on get no
-    window; a stream that is to run for good takes ``datetime.max``.
+    Customers and prices are read anew for each batch. A payment that lands before its customer is
+    known counts toward later hours, but gets no window of its own. Neither do payments made from
+    ``as_of`` on; a stream that is to run for good takes ``datetime.max``.
     """
     outputs = Outputs(spark, output_dir)
     folder, key = outputs.folder, ("customer_id", "payment_hour")
@@ -83,7 +85,8 @@ def stream_payment_trigger(
         payers = sized_for_join(updated_payers(totals.read(), fresh))
         recent = journal.read().where(counts & on_days("payment_month", min(months), date.max))
         leases = read_leases(spark, source, as_of.date(), policy)
-        lease_hours = with_lease(revised_hours(payers, recent), leases)
+        their_leases = leases.join(payers, "customer_id", "left_semi")
+        lease_hours = with_lease(revised_hours(payers, recent), their_leases)
         windows.merge(light.light_windows(lease_hours, policy), label)
         # The totals go last, so that a replayed batch starts from the same ones.
         totals.merge(payers, label)

@@ -281,8 +281,8 @@ def test_rerunning_a_month_of_dues_replaces_only_that_month(spark, tmp_path, out
 
 def test_a_stopped_backfill_goes_on_with_the_missing_months(spark, awkward, out):
     with stopped_at(MonthlyTable, "replace_months", call=3):
-        jobs.outbox_backfill(spark, awkward, build_id="audit", output_dir=out)
-    totals = jobs.outbox_backfill(spark, awkward, build_id="audit", output_dir=out)
+        jobs.outbox_backfill(spark, awkward, output_dir=out)
+    totals = jobs.outbox_backfill(spark, awkward, output_dir=out)
 
     assert_matches_sql(totals, "outbox_backfill", awkward)
     assert [table.name for table in out.iterdir()] == ["outbox_history"]
@@ -293,6 +293,8 @@ def test_rebuilding_months_replaces_only_their_rows(spark, village, out):
     before = rows(jobs.outbox_backfill(spark, village, first_month=day("01-01"), output_dir=out))
     may = {"first_month": day("05-01"), "output_dir": out}
     assert rows(jobs.outbox_backfill(spark, village, **may)) == before
+    add_file(village, "payments", [payment(2, "05-02", "4350")])
+    assert (day("05-01"), "PAYMENT", 2, 2) in rows(jobs.outbox_backfill(spark, village, **may))
 
     after = rows(jobs.outbox_backfill(spark, village, policy=BillingPolicy(free_days=90), **may))
     assert {month for month, *_ in set(before) ^ set(after)} == {day("05-01")}

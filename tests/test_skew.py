@@ -1,5 +1,6 @@
 """The helpers for crowded keys give the plain result, without a task that takes the whole crowd."""
 
+from contextlib import contextmanager
 from random import Random
 
 import pytest
@@ -13,13 +14,24 @@ from tests.comparison import assert_same_table
 from tests.tables import customer, rows, write_tables
 
 
+@contextmanager
+def adaptive_settings(spark, settings: dict[str, str]):
+    previous = {name: spark.conf.get(f"spark.sql.adaptive.{name}") for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.adaptive.{name}", value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(f"spark.sql.adaptive.{name}", value)
+
+
 @pytest.fixture
 def crowd(spark):
     """60,000 rows, of which key 0 has half. Small shuffles keep all their tasks meanwhile."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = "if(id % 2 = 0, 0, id % 999) AS key"
-    yield spark.range(60_000).selectExpr("id", key, "hash(id) AS x")
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with adaptive_settings(spark, {"coalescePartitions.enabled": "false"}):
+        yield spark.range(60_000, numPartitions=8).selectExpr("id", key, "hash(id) AS x")
 
 
 def assert_equal_and_balanced(actual, expected):
@@ -46,6 +58,19 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, crowd, capsys, limit
     assert joined.count() == crowd.join(lookup, "key").count()
 
 
+def test_a_join_with_an_oversized_lookup_is_split_by_adaptive_execution(spark, crowd):
+    keys = crowd.select("key").distinct()
+    scaled_down = {
+        "skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "skewJoin.skewedPartitionFactor": "2",
+        "advisoryPartitionSizeInBytes": "10KB",
+    }
+
+    with adaptive_settings(spark, scaled_down):
+        joined = crowd.join(skew.sized_for_join(keys, limit=0), "key", "left_semi")
+        assert_equal_and_balanced(joined, crowd)
+
+
 def test_group_totals_spread_the_crowd(crowd):
     totals = {"size": F.count("*"), "lowest": F.min("x")}
     plain = {name: total.over(Window.partitionBy("key")) for name, total in totals.items()}
