@@ -1,7 +1,7 @@
 """Tables that are kept current by merging in what has changed since the last run."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,50 +134,35 @@ def device_state_upsert(
     return table.read()
 
 
-def queue_changes(stored: DataFrame, calls: DataFrame) -> DataFrame:
-    """Queue entries for the payloads that later calls were about.
-
-    An accepted call deletes the entry. ``stored`` includes deleted entries, which is what keeps a
-    failure after an acceptance from bringing one back.
-    """
-    called = sized_for_join(calls.select(*PAYLOAD_KEY).distinct())
-    known = stored.join(called, list(PAYLOAD_KEY), "left_semi").selectExpr(
-        *PAYLOAD_KEY,
-        "attempts AS earlier_attempts",
-        "first_called_at AS queued_at",
-        "is_deleted AS was_accepted",
-    )
-    return (
-        payload_attempts(calls)
-        .join(known.hint("merge"), list(PAYLOAD_KEY), "left")
-        .where("was_accepted IS NOT TRUE")
-        .selectExpr(
-            *PAYLOAD_KEY,
-            "attempts + coalesce(earlier_attempts, 0) AS attempts",
-            "least(queued_at, first_called_at) AS first_called_at",
-            "last_called_at",
-            "last_status",
-            "acceptances > 0 AS is_deleted",
-        )
-    )
+def still_refused(calls: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Queue entries for those of some payloads that no call in the log got accepted."""
+    keys = sized_for_join(payloads.distinct())
+    attempts = payload_attempts(calls.join(keys, list(PAYLOAD_KEY), "left_semi"))
+    return attempts.where("acceptances = 0")
 
 
 def activation_retry_queue(
     spark: SparkSession,
     source: Source,
     run_times: Sequence[datetime] = RETRY_UPDATES,
+    overlap_hours: int = 48,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep ``retry_queue``, the payloads that the device API has refused and never accepted.
 
-    Each run merges the calls made since the one before. Returns the queue.
+    Each run takes the payloads that are queued or were called since the run before, and judges
+    them on all their calls: new failures are inserted, retried ones updated and accepted ones
+    deleted. Runs overlap by ``overlap_hours``, because some calls are logged late.
     """
-    calls = read_table(spark, source, "device_calls")
+    log = read_table(spark, source, "device_calls")
     path = f"{output_folder(spark, output_dir)}/retry_queue"
     table = UpsertTable(spark, path, _QUEUE_COLUMNS, key=PAYLOAD_KEY)
     for start, end in _unmerged_periods(table, run_times):
-        new_calls = calls.where(during("called_at", start, end))
-        table.merge(queue_changes(table.read_with_deleted(), new_calls), time_label(end))
+        queue, calls = table.read(), log.where(during("called_at", None, end))
+        since = start and start - timedelta(hours=overlap_hours)
+        called = log.where(during("called_at", since, end)).select(*PAYLOAD_KEY)
+        wanted = still_refused(calls, called.union(queue.select(*PAYLOAD_KEY)))
+        table.revise(queue, wanted, time_label(end))
     return table.read()
 
 

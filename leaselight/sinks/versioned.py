@@ -111,22 +111,18 @@ class UpsertTable(VersionedTable):
     semi-joins on the key or partition column are applied before the versions are reconciled.
     """
 
-    def read_with_deleted(self) -> DataFrame:
-        """The newest row of every key ever written, with its ``is_deleted`` flag."""
-        folders = self._live_folders()
-        base = self._load(folders[:1], is_deleted="boolean")
-        if len(folders) < 2:
-            return base
-        identity = list(dict.fromkeys(filter(None, (*self.key, self.partition_by))))
-        changes = self._load(folders[1:], is_deleted="boolean", version="int")
-        newest_first = Window.partitionBy(*identity).orderBy(F.desc("version"))
-        newest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        # While the changed keys are under Spark's broadcast threshold, the base is not shuffled.
-        unchanged = base.join(changes, identity, "left_anti")
-        return unchanged.select(*base.columns).union(newest.select(*base.columns))
-
     def read(self) -> DataFrame:
-        return self.read_with_deleted().where("NOT is_deleted").drop("is_deleted")
+        folders = self._live_folders()
+        rows = self._load(folders[:1], is_deleted="boolean")
+        if len(folders) > 1:
+            identity = list(dict.fromkeys(filter(None, (*self.key, self.partition_by))))
+            changes = self._load(folders[1:], is_deleted="boolean", version="int")
+            newest_first = Window.partitionBy(*identity).orderBy(F.desc("version"))
+            newest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+            # While the changes are under Spark's broadcast threshold, the rest is not shuffled.
+            unchanged = rows.join(changes, identity, "left_anti")
+            rows = unchanged.unionByName(newest.drop("version", "age"))
+        return rows.where("NOT is_deleted").selectExpr(*self.columns)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Insert or update one row per key, or delete it where ``is_deleted`` is true.
@@ -139,7 +135,8 @@ class UpsertTable(VersionedTable):
             changes = changes.withColumn("is_deleted", F.lit(False))
         self._publish(changes, label, "is_deleted")
         if len(self._live_folders()) > COMPACT_AFTER:
-            self._publish(self.read_with_deleted(), _COMPACTED, "is_deleted")
+            current = self.read().withColumn("is_deleted", F.lit(False))
+            self._publish(current, _COMPACTED, "is_deleted")
 
     def revise(self, stored: DataFrame, wanted: DataFrame, label: str) -> None:
         """Turn some ``stored`` rows into the ``wanted`` ones, writing only what differs."""

@@ -67,11 +67,15 @@ def upserting(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a stream copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition has a store of its own, and one machine is slow to open the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -84,7 +88,7 @@ def run_streams(spark: SparkSession, folder: str, pace: Pace, **writers: DataStr
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     running = []
     try:
-        with _STARTING, _state_on_disk(spark):
+        with _STARTING, _state_settings(spark):
             for name, writer in writers.items():
                 progress = f"{folder}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=progress))

@@ -266,6 +266,16 @@ def test_a_failure_after_an_acceptance_does_not_requeue(spark, tmp_path):
     assert jobs.activation_retry_queue(spark, source, updates).isEmpty()
 
 
+def test_calls_that_are_logged_late_still_reach_the_queue(spark, tmp_path, out):
+    source = write_tables(tmp_path, device_calls=[call(1, "03-01", "03-01 01:00", 503)])
+    assert jobs.activation_retry_queue(spark, source, [at("04-02")], output_dir=out).count() == 1
+    late = [call(1, "03-01", "03-01 01:05", 200), call(2, "04-01", "04-01 01:00", 503)]
+    add_file(source, "device_calls", late)
+
+    queue = jobs.activation_retry_queue(spark, source, [at("04-03")], output_dir=out)
+    assert rows(queue, "customer_id") == [(2,)]
+
+
 def test_rerunning_a_month_of_dues_replaces_only_that_month(spark, tmp_path, out):
     source = write_tables(
         tmp_path, customers=[customer(1, "2025-12-01")], products=[product("HOME", "100", "900")]

@@ -104,7 +104,7 @@ def test_files_without_a_success_marker_are_not_read(table, records, tmp_path):
     assert values(state.read()) == "a"
 
 
-def test_compaction_keeps_rows_deletions_and_labels(table, records, monkeypatch):
+def test_compaction_keeps_the_current_rows_and_the_labels(table, records, monkeypatch):
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
     state = table(UpsertTable)
     state.merge(records(a=1, b=2), "first")
@@ -112,7 +112,7 @@ def test_compaction_keeps_rows_deletions_and_labels(table, records, monkeypatch)
     state.merge(records(c=3), "third")
 
     assert all("compacted" in file for file in state.read().inputFiles())
-    assert (values(state.read()), values(state.read_with_deleted())) == ("ac", "abc")
+    assert values(state.read()) == "ac"
     assert state.labels() == ["first", "second", "third"]
 
 
