@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from leaselight.functions.columns import ColumnOrName, earlier, so_far
 from leaselight.sinks.workspace import checkpointed, staged
@@ -22,38 +23,64 @@ CROWDED_KEYS = 10_000
 MOST_SLICES = 100_000
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """What flat rows take in a broadcast: a word per column, two per row, and their text."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([str(8 * (len(rows.columns) + 2)), *texts])
-    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+def _field_bytes(value: str, kind: DataType) -> str:
+    """SQL for what a value takes in a broadcast row: a word, plus any text or nested values."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_field_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        item = _field_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8)"
+    if isinstance(kind, MapType):
+        keys = _field_bytes(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_field_bytes(f'map_values({value})', ArrayType(kind.valueType))}"
+    return "8"
 
 
-def sized_for_join(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def _fits_broadcast(rows: DataFrame, limit: int | None) -> bool:
+    row_size = " + ".join(["16", *(_field_bytes(f"`{f.name}`", f.dataType) for f in rows.schema)])
+    size = rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return size <= (BROADCAST_BYTES if limit is None else limit)
+
+
+def sized_for_join(lookup: DataFrame, limit: int | None = None) -> DataFrame:
     """A lookup, computed once, measured and marked with the join that suits its size.
 
     Up to ``limit`` it is broadcast, so the large side is matched as it is scanned and never
-    shuffled. Beyond it both sides are shuffled and adaptive execution splits any skew.
+    shuffled. Beyond it both sides are shuffled, so use ``balanced_join`` if a key can be crowded.
     """
     lookup = checkpointed(lookup)
-    return F.broadcast(lookup) if _size_in_bytes(lookup) <= limit else lookup.hint("merge")
+    return F.broadcast(lookup) if _fits_broadcast(lookup, limit) else lookup.hint("merge")
+
+
+class Lookup:
+    """A table that is computed and measured once, to be joined to rows with a skewed first key.
+
+    It is broadcast if it measures no more than ``limit``, and joined with salt otherwise.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], limit: int | None = None):
+        self.table = checkpointed(table)
+        self.keys = list(keys)
+        self.is_small = _fits_broadcast(self.table, limit)
+
+    def joined_to(self, rows: DataFrame, spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, spread_by, CROWDED_ROWS, how)
 
 
 def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
-    limit: int = BROADCAST_BYTES,
+    spread_by: ColumnOrName,
+    limit: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join for rows whose first key is known to be skewed.
-
-    The lookup is broadcast if it measures no more than ``limit``, and joined with salt otherwise.
-    """
-    lookup = checkpointed(lookup)
-    if _size_in_bytes(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), list(keys))
-    return salted_join(rows, lookup, keys, spread_by)
+    """An inner, left, semi or anti join for rows whose first key is known to be skewed."""
+    return Lookup(lookup, keys, limit).joined_to(rows, spread_by, how)
 
 
 def _crowded(rows: DataFrame, key: str, crowded_rows: int, *totals: Column) -> DataFrame:
@@ -67,13 +94,15 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: ColumnOrName,
     crowded_rows: int = CROWDED_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join in which the rows of a crowded first key are spread over many tasks.
+    """An inner, left, semi or anti join that spreads a crowded first key over many tasks.
 
     Such a key's rows are dealt into slices by ``spread_by`` and its lookup rows are repeated for
-    each slice. All other keys have a single slice, so the lookup as a whole hardly grows.
+    each slice. All other keys have a single slice, so the lookup as a whole hardly grows. Rows
+    without a key match nothing, so they are scattered freely.
     """
     key, slices = keys[0], F.coalesce("slices", F.lit(1))
     wanted = F.least(F.ceil(F.col("size") / crowded_rows), F.lit(MOST_SLICES)).cast("int")
@@ -82,9 +111,10 @@ def salted_join(
     def sliced(side: DataFrame, slice_id: Column) -> DataFrame:
         return side.join(crowded, key, "left").withColumn("slice_id", slice_id).drop("slices")
 
-    dealt = sliced(rows, F.pmod(F.hash(spread_by), slices))
+    lot = F.hash(spread_by)
+    dealt = sliced(rows, F.when(F.isnull(key), lot).otherwise(F.pmod(lot, slices)))
     repeated = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated.hint("merge"), [*keys, "slice_id"]).drop("slice_id")
+    return dealt.join(repeated.hint("merge"), [*keys, "slice_id"], how).drop("slice_id")
 
 
 def with_group_totals(

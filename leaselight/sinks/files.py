@@ -1,5 +1,7 @@
 """Folder bookkeeping through Hadoop's file API, so that any storage Spark can reach will do."""
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,14 +22,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file. Fails if the path is taken."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which appears whole or not at all. Fails if the path is taken."""
     storage, location = _locate(spark, path)
-    stream = storage.create(location, False)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
+    if storage.exists(location):
+        raise FileExistsError(path)
+    stream = storage.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    if not storage.rename(draft, location):
+        raise OSError(f"Could not create {path}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
