@@ -35,3 +35,8 @@ def unpacked(packed: DataFrame, changes: dict[str, Column] | None = None) -> Dat
     columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name.lower(): value.alias(name) for name, value in (changes or {}).items()}
     return packed.select(*columns.values())
+
+
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that cannot replace one of the caller's."""
+    return "_" * (1 + max(map(len, rows.columns)))

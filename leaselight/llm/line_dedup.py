@@ -129,9 +129,13 @@ def _kept_text(text: Column, keep: Column) -> Column:
 
 
 def apply_bitmaps(
-    documents: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    bitmaps: DataFrame,
+    with_counts: bool = True,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """The documents with only their kept lines, and with ``n_lines`` before and ``n_dropped``.
+    """The documents with only their kept lines, and the counts ``n_lines`` and ``n_dropped``.
 
     Every row stays, even if it loses all lines; its text is then empty. A null or empty text counts
     as one empty line and is left as it is. Rows with the same id and text count as one document
@@ -144,9 +148,8 @@ def apply_bitmaps(
     zeros = F.aggregate(
         F.map_values(keep), F.lit(0), lambda total, word: total + F.bit_count(F.bitwise_not(word))
     )
-    changes = {
-        text_column: _kept_text(text, keep),
-        "n_lines": F.size(_lines(text)).cast("long"),
-        "n_dropped": F.coalesce(zeros, F.lit(0)).cast("long"),
-    }
+    changes = {text_column: _kept_text(text, keep)}
+    if with_counts:
+        changes["n_lines"] = F.size(_lines(text)).cast("long")
+        changes["n_dropped"] = F.coalesce(zeros, F.lit(0)).cast("long")
     return unpacked(looked_up(documents, key, Lookup(bitmaps, ["document"])), changes)

@@ -6,12 +6,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaselight.llm import embedding_dedup, simhash_dedup
+from leaselight.llm.decontamination import with_benchmark_matches
+from leaselight.llm.language_id import fit_language_model, with_languages
+from leaselight.llm.licence_scan import with_licences
 from leaselight.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from leaselight.llm.mixing import SourceMix, weights_in_turn
 from leaselight.llm.secret_scan import NOVEL, PATTERNS, with_secrets
 from leaselight.llm.token_counts import with_token_counts
 from leaselight.llm.url_filter import Rule, with_url_verdicts
 
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+BOILERPLATE_DOCUMENTS = 10
+FOLDS = 5
 URL_RULES = (
     "allow org/",
     "block example.org/es/",
@@ -27,6 +35,32 @@ def read_corpus_table(spark: SparkSession, folder: str | Path, table: str) -> Da
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def licences(spark: SparkSession, folder: str | Path) -> DataFrame:
+    """The best supported licence of each document, or nulls, and all that it states."""
+    best = F.get("licences", 0)
+    return with_licences(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id", *(best[name].alias(name) for name in ("licence", "terms", "dice")), "licences"
+    )
+
+
+def embedding_groups(spark: SparkSession, folder: str | Path) -> DataFrame:
+    """Each vector's links and group, among those of its label with a cosine of 0.98 or more."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return embedding_dedup.embedding_groups(embeddings, min_cosine=0.98)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str | Path) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    documents, benchmark = (read_corpus_table(spark, folder, t) for t in ("documents", "benchmark"))
+    return with_benchmark_matches(documents, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        "matches",
+    )
+
+
 def training_mix(documents: DataFrame) -> SourceMix:
     """Half as much again as the corpus, by weights 5, 2 and 1 in turn, and no text over twice."""
     return SourceMix(documents, weights_in_turn(5, 2, 1), budgets=[1.5], max_repeats=2)
@@ -37,14 +71,33 @@ def source_mix(spark: SparkSession, folder: str | Path) -> DataFrame:
     return training_mix(read_corpus_table(spark, folder, "documents")).takings()
 
 
+def simhash_groups(spark: SparkSession, folder: str | Path) -> DataFrame:
+    """Each document's fingerprint and group of near copies."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return simhash_dedup.simhash_groups(documents, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
 def repeated_lines(spark: SparkSession, folder: str | Path) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    cleaned = apply_bitmaps(documents, keep_bitmaps(documents, min_documents=10))
+    cleaned = apply_bitmaps(documents, keep_bitmaps(documents, BOILERPLATE_DOCUMENTS))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
+def languages(spark: SparkSession, folder: str | Path) -> DataFrame:
+    """Each document's language and spans, by a model that never saw the ``held_out`` fifth."""
+    documents = read_corpus_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    return with_languages(documents, fit_language_model(documents.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        "language.spans",
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str | Path) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     pages = read_corpus_table(spark, folder, "pages").select("page_id", "url")
