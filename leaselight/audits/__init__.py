@@ -11,6 +11,7 @@ from leaselight.audits.feeds import (
     ingestion_lag_percentiles,
     late_payment_restatement,
 )
+from leaselight.audits.messages import message_reconciliation, switch_off_warnings
 from leaselight.audits.payments import (
     double_posted_receipts,
     refund_exposure,
@@ -27,6 +28,8 @@ __all__ = [
     "ingestion_lag_percentiles",
     "late_payment_restatement",
     "linked_accounts",
+    "message_reconciliation",
     "refund_exposure",
+    "switch_off_warnings",
     "unallocated_payment_matching",
 ]

@@ -14,8 +14,10 @@ from leaselight.functions.money import MONEY, to_money
 from leaselight.functions.text import channel_name
 from leaselight.operators.intake import is_complete
 from leaselight.operators.ledger import account_history
+from leaselight.operators.skew import sized_for_join
 from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
+from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source, read_table
 
 
@@ -26,12 +28,13 @@ def accounts_feed_reconciliation(
 
     A complete payment that landed in the period should be posted once, to its customer and with
     its amount. ``issue`` names the first way in which it is not, or is ``NO_SOURCE`` for a posting
-    whose payment does not exist.
+    whose payment does not exist. Payments outside the period are read only as ids, and only to
+    look up the postings that are left over.
     """
-    is_expected = is_complete() & during("received_at", since, as_of)
-    payments = (
-        read_table(spark, source, "payments")
-        .select("payment_id", "customer_id", "amount", is_expected.alias("is_expected"))
+    payments = read_table(spark, source, "payments")
+    expected = (
+        payments.where(is_complete() & during("received_at", since, as_of))
+        .select("payment_id", "customer_id", "amount")
         .dropDuplicates(["payment_id"])
     )
     postings = (
@@ -45,21 +48,23 @@ def accounts_feed_reconciliation(
         )
     )
     issue = F.expr(
-        """CASE WHEN is_expected IS NULL THEN 'NO_SOURCE'
-                WHEN NOT is_expected THEN NULL
+        """CASE WHEN customer_id IS NULL THEN 'NO_SOURCE'
                 WHEN postings IS NULL THEN 'NOT_POSTED'
                 WHEN postings > 1 THEN 'POSTED_TWICE'
                 WHEN posted_customer IS DISTINCT FROM customer_id THEN 'WRONG_CUSTOMER'
                 WHEN posted_amount IS DISTINCT FROM amount THEN 'WRONG_AMOUNT' END"""
     )
-    compared = payments.join(postings, "payment_id", "full").select(
+    compared = expected.join(postings, "payment_id", "full").select(
         "payment_id",
         issue.alias("issue"),
         F.col("amount").alias("source_amount"),
         F.coalesce("postings", F.lit(0)).alias("postings"),
         F.coalesce("posted_amount", F.lit(0)).cast(MONEY).alias("posted_amount"),
     )
-    return compared.where("issue IS NOT NULL")
+    issues = checkpointed(compared.where("issue IS NOT NULL"))
+    left_over = sized_for_join(issues.where("issue = 'NO_SOURCE'").select("payment_id"))
+    explained = payments.select("payment_id").join(left_over, "payment_id", "left_semi")
+    return issues.join(explained, "payment_id", "left_anti")
 
 
 def ingestion_lag_percentiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,6 +73,7 @@ def ingestion_lag_percentiles(spark: SparkSession, source: Source) -> DataFrame:
         read_table(spark, source, "payments")
         .where("paid_at IS NOT NULL")
         .select("payment_id", "paid_at", "received_at", "channel")
+        .repartition("payment_id")
         .distinct()
     )
     posted = (

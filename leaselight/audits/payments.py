@@ -73,7 +73,8 @@ def unallocated_payment_matching(spark: SparkSession, source: Source) -> DataFra
     """
     payments, customers = read_tables(spark, source, "payments", "customers")
     strays = (
-        payments.join(unknown_accounts(payments, customers), "customer_id", "left")
+        unknown_accounts(payments, customers)
+        .joined_to(payments, "payment_id", "left")
         .where("customer_id IS NULL OR is_unknown")
         .select("payment_id", "amount", "account_ref", "payer_phone")
         .distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaselight.operators import dues, intake, ledger, light, standings, terms, timeline
 from leaselight.operators.rules import RuleSet, fire
-from leaselight.operators.skew import balanced_join, sized_for_join
+from leaselight.operators.skew import Lookup, balanced_join
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source, read_tables
 
@@ -54,11 +54,11 @@ class LeaseBook:
 
     def only(self, customers: DataFrame) -> LeaseBook:
         """The book of some customers, each with their whole payment history."""
-        keys = sized_for_join(customers.select("customer_id"))
+        keys = Lookup(customers.select("customer_id"), ["customer_id"])
         return replace(
             self,
-            customers=self.customers.join(keys, "customer_id", "left_semi"),
-            payments=self.payments.join(keys, "customer_id", "left_semi"),
+            customers=keys.joined_to(self.customers, "customer_id", "left_semi"),
+            payments=keys.joined_to(self.payments, "payment_id", "left_semi"),
         )
 
     @cached_property

@@ -14,6 +14,10 @@ BOOKS_OPEN = date(2021, 1, 1)
 # When the scheduler log, the device API log and the accounts feed begin.
 LOGS_START = datetime(2026, 3, 1)
 
+# When the gateways' message log begins, and the first day with 30 days of that log behind it.
+MESSAGE_LOG_START = date(2025, 11, 1)
+WARNINGS_AUDIT_START = date(2025, 12, 1)
+
 # The day after the previous cycle's monthly grace.
 CYCLE_START = date(2026, 4, 6)
 
@@ -23,6 +27,7 @@ GRACE_RUN_DATES = tuple(RUN_DATE - timedelta(days=back) for back in reversed(ran
 BILLING_RUN_DATES = (date(2026, 5, 1), RUN_DATE)
 STATE_DATES = (date(2026, 4, 20), RUN_DATE)
 OVERLAPPING_RUNS = (datetime(2026, 4, 20), RUN_TIME, RUN_TIME)
+ARRIVAL_RUNS = (datetime(2026, 4, 20), RUN_TIME - timedelta(hours=1), RUN_TIME)
 RETRY_UPDATES = (datetime(2026, 4, 5, 12), RUN_TIME)
 
 # The last load of the hourly ledger takes whatever else has landed.

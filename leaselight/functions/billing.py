@@ -14,38 +14,47 @@ from leaselight.policy import BillingPolicy
 # A total that is short by no more than 0.0000001 of an instalment still covers the month.
 TOLERANCE_PARTS = 10_000_000
 
-# Months that can be added to a date of our time without passing the year 9999.
-CALENDAR_MONTHS = 90_000
+# A count of months stops here, far beyond any date, so that it stays a 32-bit integer.
+MOST_MONTHS = 2_000_000_000
 
 TIERS = ("CURRENT", "DUE", "FINAL_NOTICE", "RECOVERY", "OWNED")
 EXCLUDED_TIERS = ("FINAL_NOTICE", "RECOVERY")
 
 
+def _if_billed(value: Column) -> Column:
+    return F.when(F.col("emi_cents") != 0, value)
+
+
 def _whole_instalments(cents: Column) -> Column:
     """Full monthly instalments in an amount; null for a product that has no instalment."""
-    return whole_quotient(cents, F.when(F.col("emi_cents") != 0, F.col("emi_cents")))
+    return whole_quotient(cents, _if_billed(F.col("emi_cents")))
 
 
 def months_covered(paid_cents: ColumnOrName) -> Column:
     """Months that a cumulative amount pays for: the first charge, then whole instalments.
 
     The count is not capped at the length of the lease. It is null once a product without an
-    instalment has met its first charge, as such a lease is covered indefinitely, and likewise for
-    an amount so absurd that the count overflows.
+    instalment has met its first charge, as such a lease is covered indefinitely.
     """
     beyond_first = as_column(paid_cents) - F.col("first_charge_cents")
     tolerance = whole_quotient(F.col("emi_cents"), F.lit(TOLERANCE_PARTS))
-    further = _whole_instalments(beyond_first + tolerance)
-    return F.when(beyond_first < 0, 0).otherwise(further + 1).try_cast("int")
+    count = F.least(_whole_instalments(beyond_first + tolerance) + 1, F.lit(MOST_MONTHS))
+    return F.when(beyond_first < 0, 0).when(beyond_first >= 0, _if_billed(count)).cast("int")
 
 
-def month_after(covered: str) -> Column:
+def month_after(covered: ColumnOrName) -> Column:
     """The first month that a count of covered months leaves unpaid.
 
-    It is null beyond the end of the calendar, so that one mistyped amount cannot stop a run.
+    It is null where no such date exists, which is after the year 9999.
     """
-    count = F.col(covered)
-    return F.when(count <= CALENDAR_MONTHS, F.add_months("first_month", count))
+    count = as_column(covered)
+    months_left = F.expr("(9999 - year(first_month)) * 12 + 12 - month(first_month)")
+    return F.when(count <= months_left, F.add_months("first_month", count))
+
+
+def last_day_covered(covered: ColumnOrName) -> Column:
+    """The day before ``month_after``; null where no such date exists."""
+    return F.last_day(month_after(as_column(covered) - 1))
 
 
 def months_billed(month: ColumnOrName) -> Column:

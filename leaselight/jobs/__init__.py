@@ -5,11 +5,12 @@ wrote. Any of them can be repeated, or restarted after a stop, without losing or
 Without an ``output_dir`` a job makes a trial run, whose tables last only as long as the session.
 """
 
+from leaselight.jobs.arrivals import arrival_trigger
 from leaselight.jobs.billing_run import daily_billing_run
 from leaselight.jobs.catchup import daily_jobs_catchup, payment_trigger_catchup
 from leaselight.jobs.closing import close_books
 from leaselight.jobs.daily import bill_statement, grace_trigger, lifecycle_comms
-from leaselight.jobs.delivery import device_payloads, message_outbox
+from leaselight.jobs.delivery import device_payloads, invoice_emails, message_outbox
 from leaselight.jobs.history import dues_history, outbox_backfill
 from leaselight.jobs.hourly import payment_trigger, write_outbox
 from leaselight.jobs.intake import customer_intake, payment_intake
@@ -17,6 +18,7 @@ from leaselight.jobs.upkeep import activation_retry_queue, device_state_upsert,
 
 __all__ = [
     "activation_retry_queue",
+    "arrival_trigger",
     "bill_statement",
     "close_books",
     "customer_intake",
@@ -27,6 +29,7 @@ __all__ = [
     "dues_history",
     "grace_trigger",
     "hourly_ledger_merge",
+    "invoice_emails",
     "lifecycle_comms",
     "message_outbox",
     "outbox_backfill",

@@ -57,7 +57,7 @@ def _read_back(outputs: Outputs, run_dates: Sequence[date]) -> DataFrame:
     messages = outputs.message_outbox.read().where(recent)
     both = instructions.select(*common, F.col("activation_reason").alias("kind"), "trigger_time")
     both = both.union(messages.select(*common, "message_type", midnight("trigger_date")))
-    return both.where(on_any_of("run_date", run_dates))
+    return both.where(on_any_of("run_date", run_dates) & F.col("job_name").isin(*ALL_JOBS))
 
 
 def daily_billing_run(

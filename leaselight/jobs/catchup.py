@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leaselight.book import LeaseBook
 from leaselight.defaults import LOGS_START, RUN_TIME
 from leaselight.functions.dates import date_literal, minutes, start_of, start_of_hour, time_literal
+from leaselight.jobs.closing import from_last_close
 from leaselight.jobs.events import DAILY_JOBS, PAYMENT_TRIGGER, job_events, payment_events
 from leaselight.jobs.outputs import Outputs
 from leaselight.operators.schedule import missed_runs
@@ -65,7 +66,7 @@ def payment_trigger_catchup(
     missed = _missed(job_runs, [PAYMENT_TRIGGER], since + _HOUR, as_of, _HOUR)
     light_end = F.col("light_end_date")
     events = checkpointed(
-        payment_events(book.light_windows(since))
+        payment_events(from_last_close(book, outputs, since).light_windows(since))
         .withColumn("scheduled_for", F.col("trigger_time") + minutes(60))
         .join(missed, list(_RUN_KEY))
         .withColumn("still_current", light_end.isNull() | (light_end >= date_literal(as_of.date())))
@@ -101,8 +102,9 @@ def daily_jobs_catchup(
     outputs = Outputs(spark, output_dir)
     first_day, today = since.date(), as_of.date()
     missed = _missed(job_runs, DAILY_JOBS, start_of(first_day), as_of, _DAY)
+    standings = from_last_close(book, outputs, start_of(first_day)).standings
     events = checkpointed(
-        job_events(book.standings, DAILY_JOBS, first_day, today, policy)
+        job_events(standings, DAILY_JOBS, first_day, today, policy)
         .withColumn("scheduled_for", F.col("trigger_time"))
         .join(missed, list(_RUN_KEY), "left_semi")
     )

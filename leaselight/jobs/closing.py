@@ -3,10 +3,14 @@
 All that later runs need of an account's past is its net total, its highest total and when it last
 paid. A close stores these. Jobs on the same output folder then start from it by themselves, and
 give the same results from one row per account plus the payments since.
+
+A close also records the files that it read. A job that finds a closed month's payment in any other
+file sums that account again and stores the result as a new close, so no later run has to.
 """
 
 from dataclasses import replace
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +21,11 @@ from leaselight.functions.dates import during, first_of_month, start_of
 from leaselight.functions.money import MONEY, to_money
 from leaselight.jobs.outputs import Outputs
 from leaselight.operators import ledger
-from leaselight.operators.intake import counted_payments
-from leaselight.operators.skew import sized_for_join
+from leaselight.operators.intake import counted_payments, is_complete
+from leaselight.operators.skew import Lookup
+from leaselight.sinks.file_log import InputFile, input_files
 from leaselight.sinks.run_log import labelled_time, time_label
-from leaselight.sinks.versioned import SnapshotTable
+from leaselight.sinks.versioned import SnapshotTable, Version
 from leaselight.sources import Source, read_table
 
 _BALANCE_COLUMNS = {
@@ -28,6 +33,7 @@ _BALANCE_COLUMNS = {
     "net_paid": MONEY,
     "peak_paid": MONEY,
     "last_paid_at": "timestamp_ntz",
+    "last_received_at": "timestamp_ntz",
 }
 
 
@@ -36,6 +42,28 @@ def _balances(outputs: Outputs) -> SnapshotTable:
     return SnapshotTable(outputs.spark, path, _BALANCE_COLUMNS, key=("customer_id",))
 
 
+def _summed(payments: DataFrame, closed_at: datetime) -> DataFrame:
+    last_received = F.max("received_at").alias("received_at")
+    counted = counted_payments(payments, closed_at, "received_at")
+    hours = ledger.cumulative_payments(ledger.hourly_payments(counted, last_received))
+    return hours.groupBy("customer_id").agg(
+        to_money(F.sum("hour_cents")).alias("net_paid"),
+        to_money(F.max("total_cents")).alias("peak_paid"),
+        F.max("last_paid_at").alias("last_paid_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
+def _store(
+    balances: DataFrame, closed_at: datetime, read: frozenset[InputFile] | None, outputs: Outputs
+) -> Version:
+    """Each version has its own list of files, so jobs that store one at once cannot mix them up."""
+    table, label = _balances(outputs), f"{time_label(closed_at)}_{uuid4().hex}"
+    outputs.file_log(f"close_{label}").record(read)
+    table.replace(balances, label)
+    return next(version for version in table.versions() if version.label == label)
+
+
 def close_books(
     spark: SparkSession,
     source: Source,
@@ -45,20 +73,30 @@ def close_books(
 ) -> DataFrame:
     """Sum up each account's old payments in ``closing_balances``, and return that table.
 
-    The run's month and the ``open_months`` before it stay open, as payments for them may still
-    land. Only payments that had landed by ``as_of``, which must not lie in the future, are summed.
+    The run's month and the ``open_months`` before it stay open, as payments for them still land
+    often. Later runs gain from a close only if they read the payments straight from files.
     """
     closed_at = start_of(first_of_month(as_of, -open_months))
-    landed = read_table(spark, source, "payments").where(during("received_at", None, as_of))
-    hours = ledger.cumulative_payments(ledger.hourly_payments(counted_payments(landed, closed_at)))
-    balances = hours.groupBy("customer_id").agg(
-        to_money(F.sum("hour_cents")).alias("net_paid"),
-        to_money(F.max("total_cents")).alias("peak_paid"),
-        F.max("last_paid_at").alias("last_paid_at"),
-    )
-    table = _balances(Outputs(spark, output_dir))
-    table.replace(balances, f"{time_label(closed_at)}_{time_label(as_of)}")
-    return table.read()
+    payments, outputs = read_table(spark, source, "payments"), Outputs(spark, output_dir)
+    version = _store(_summed(payments, closed_at), closed_at, input_files(payments), outputs)
+    return _balances(outputs).read_version(version)
+
+
+def _with_stragglers(
+    payments: DataFrame, close: Version, closed_at: datetime, outputs: Outputs
+) -> Version | None:
+    """A close that covers all of ``payments``; ``None`` if there is no telling what is new."""
+    read = outputs.file_log(f"close_{close.label}")
+    (arrived,) = read.arrivals(payments)
+    if arrived.files is None:
+        return None
+    stragglers = arrived.rows.where(is_complete() & during("paid_at", None, closed_at))
+    if stragglers.isEmpty():
+        return close
+    reopened = Lookup(stragglers.select("customer_id").distinct(), ["customer_id"])
+    others = reopened.joined_to(_balances(outputs).read_version(close), "customer_id", "left_anti")
+    theirs = _summed(reopened.joined_to(payments, "payment_id", "left_semi"), closed_at)
+    return _store(others.unionByName(theirs), closed_at, read.recorded() | arrived.files, outputs)
 
 
 def _as_payments(balances: DataFrame) -> DataFrame:
@@ -72,27 +110,22 @@ def _as_payments(balances: DataFrame) -> DataFrame:
     )
 
 
-def from_last_close(book: LeaseBook, outputs: Outputs, since: datetime) -> LeaseBook:
+def from_last_close(
+    book: LeaseBook, outputs: Outputs, since: datetime, landed_by: datetime | None = None
+) -> LeaseBook:
     """A book that gives the same events from ``since`` on, with closed months summed up.
 
-    An account for which a closed month's payment has landed since the close is reopened, and
-    keeps its full history. Without a close that ended by ``since``, the book is unchanged.
+    The book is unchanged without a close that ended by ``since``, or if the close holds money that
+    had not landed before ``landed_by``.
     """
     table = _balances(outputs)
-    labels = table.labels()
-    if not labels:
+    closes = [(labelled_time(version.label.split("_")[0]), version) for version in table.versions()]
+    closed_at, close = max((entry for entry in closes if entry[0] <= since), default=(None, None))
+    if close is None or not (close := _with_stragglers(book.payments, close, closed_at, outputs)):
         return book
-    closed_at, summed_at = map(labelled_time, labels[-1].split("_"))
-    if closed_at > since:
+    balances = table.read_version(close)
+    if landed_by and not balances.where(~during("last_received_at", None, landed_by)).isEmpty():
         return book
-    is_closed = during("paid_at", None, closed_at)
-    closed = book.payments.where(is_closed)
-    stragglers = closed.where(~during("received_at", None, summed_at))
-    reopened = sized_for_join(stragglers.select("customer_id").distinct())
-    stand_ins = _as_payments(table.read().join(reopened, "customer_id", "left_anti"))
-    payments = (
-        book.payments.where(~is_closed)
-        .unionByName(closed.join(reopened, "customer_id", "left_semi"))
-        .unionByName(stand_ins, allowMissingColumns=True)
-    )
+    still_open = book.payments.where(~during("paid_at", None, closed_at))
+    payments = still_open.unionByName(_as_payments(balances), allowMissingColumns=True)
     return replace(book, payments=payments)

@@ -1,4 +1,4 @@
-"""One billing cycle's instructions and messages, finished for the systems that deliver them."""
+"""Instructions, messages and invoices, finished for the systems that deliver them."""
 
 from datetime import date
 
@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import CYCLE_START, RUN_DATE
-from leaselight.functions.dates import on_days, start_of
+from leaselight.functions.dates import first_of_month, month_of, on_days, start_of
+from leaselight.functions.money import MONEY
+from leaselight.jobs.closing import from_last_close
 from leaselight.jobs.events import DEVICE_JOBS, MESSAGE_JOBS, job_events
-from leaselight.operators import dispatch
+from leaselight.jobs.outputs import Outputs
+from leaselight.operators import bills, dispatch
+from leaselight.operators.rules import MESSAGE_DETAILS, fire
+from leaselight.operators.standings import seen_by_runs
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.session import together
 from leaselight.sinks.append_only import AppendOnlyTable
-from leaselight.sinks.workspace import checkpointed, output_folder
+from leaselight.sinks.json_lines import JsonLines
+from leaselight.sinks.workspace import checkpointed, staged
 from leaselight.sources import Source, read_table
+from leaselight.sources.schemas import ddl
 
 _WORDED_COLUMNS = {
     "customer_id": "bigint",
@@ -25,6 +32,21 @@ _WORDED_COLUMNS = {
     "message_text": "string",
 }
 
+_EMAIL_COLUMNS = {
+    "customer_id": "bigint",
+    "trigger_date": "date",
+    "recipient": "string",
+    "amount_due": MONEY,
+    "period_start": "date",
+    "period_end": "date",
+    "payment_link": "string",
+    "body": "string",
+    "status": "string",
+}
+
+# What every invoice email says after the wording of its template.
+_INVOICE_FOOTER = "\n\nAmount due: %s\nBilling period: %s to %s\nPay here: %s"
+
 
 class PayloadMismatch(RuntimeError):
     """The payload files do not read back to what was decided."""
@@ -40,26 +62,37 @@ def device_payloads(
 ) -> DataFrame:
     """Write a cycle's payment and grace activations as JSON lines for the device API.
 
-    ``device_payloads`` gets one folder per trigger date. The files are then read back, and the job
-    fails unless they hold every instruction unchanged. Returns the instructions with their bodies.
+    ``device_payloads`` gets one folder per trigger date, and a line holds nothing but the body.
+    What a rerun needs to recognise them is kept in ``payload_register``. The files are then read
+    back, and the job fails unless they hold every instruction unchanged. Returns the instructions
+    with their bodies.
     """
     book = LeaseBook.read(spark, source, start_of(last_day), policy)
-    table = AppendOnlyTable(
+    outputs = Outputs(spark, output_dir)
+    register = AppendOnlyTable(
         spark,
-        f"{output_folder(spark, output_dir)}/device_payloads",
-        dispatch.INSTRUCTION_COLUMNS,
+        f"{outputs.folder}/payload_register",
+        dispatch.INSTRUCTION_COLUMNS | {"payload": "string", "trigger_month": "date"},
         key=("dedup_key",),
-        partition_by="trigger_date",
-        file_format="json",
+        partition_by="trigger_month",
     )
-    events = job_events(book.standings, DEVICE_JOBS, first_day, last_day, policy)
-    instructions = checkpointed(dispatch.device_instructions(events).select(*table.columns))
+    lines = JsonLines.at(spark, f"{outputs.folder}/device_payloads", by_date="trigger_date")
+    standings = from_last_close(book, outputs, start_of(first_day)).standings
+    events = job_events(standings, DEVICE_JOBS, first_day, last_day, policy)
+    bodies = dispatch.device_payloads(dispatch.device_instructions(events))
+    dated = bodies.withColumn("trigger_month", month_of("trigger_date"))
+    instructions = checkpointed(dated.select(*register.columns))
     in_cycle = on_days("trigger_date", first_day, last_day)
-    table.append_new(instructions, in_cycle)
-    lost = instructions.exceptAll(table.read().where(in_cycle)).count()
-    if lost:
-        raise PayloadMismatch(f"{lost} payload(s) in {table.path} do not read back as decided")
-    return dispatch.device_payloads(instructions).select(
+    in_months = on_days("trigger_month", first_of_month(first_day), last_day)
+    register.append_new(instructions, in_months)
+    lines.complete(register.read().where(in_months & in_cycle), in_cycle)
+
+    members = {name: register.columns[name] for name in dispatch.PAYLOAD_FIELDS}
+    decided = instructions.select("trigger_date", F.struct(*members))
+    found = lines.read().where(in_cycle).select("trigger_date", F.from_json("payload", ddl(members)))
+    if lost := decided.exceptAll(found).count():
+        raise PayloadMismatch(f"{lost} payload(s) in {lines.path} do not read back as decided")
+    return instructions.select(
         "customer_id",
         "trigger_time",
         "activation_reason",
@@ -82,20 +115,17 @@ def message_outbox(
     """Word a cycle's notices, bills and milestones for the SMS and email gateways.
 
     Messages with a recipient and a text go to ``gateway_outbox``, the others to
-    ``undeliverable_messages`` for follow-up by hand. All are returned.
+    ``undeliverable_messages`` for follow-up by hand. In both tables a bill keeps its amount, its
+    period from ``due_date`` to ``period_end`` and any payment link. All messages are returned.
     """
     book = LeaseBook.read(spark, source, start_of(last_day), policy)
-    templates = read_table(spark, source, "templates")
-    folder = output_folder(spark, output_dir)
-    outbox = AppendOnlyTable(
-        spark, f"{folder}/gateway_outbox", _WORDED_COLUMNS, dispatch.MESSAGE_KEY, "trigger_date"
-    )
-    undeliverable = AppendOnlyTable(
-        spark, f"{folder}/undeliverable_messages", _WORDED_COLUMNS, dispatch.MESSAGE_KEY
-    )
-    events = job_events(book.standings, MESSAGE_JOBS, first_day, last_day, policy)
-    messages = dispatch.messages(events)
-    worded = checkpointed(dispatch.word_messages(messages, templates).select(*_WORDED_COLUMNS))
+    templates, outputs = read_table(spark, source, "templates"), Outputs(spark, output_dir)
+    columns, key = _WORDED_COLUMNS | MESSAGE_DETAILS, dispatch.MESSAGE_KEY
+    outbox = AppendOnlyTable(spark, f"{outputs.folder}/gateway_outbox", columns, key, "trigger_date")
+    undeliverable = AppendOnlyTable(spark, f"{outputs.folder}/undeliverable_messages", columns, key)
+    standings = from_last_close(book, outputs, start_of(first_day)).standings
+    messages = dispatch.messages(job_events(standings, MESSAGE_JOBS, first_day, last_day, policy))
+    worded = checkpointed(dispatch.word_messages(messages, templates).select(*columns))
     is_deliverable = F.isnotnull("recipient") & F.isnotnull("message_text")
     in_cycle = on_days("trigger_date", first_day, last_day)
     together(
@@ -103,4 +133,55 @@ def message_outbox(
         lambda: outbox.append_new(worded.where(is_deliverable), in_cycle),
         lambda: undeliverable.append_new(worded.where(~is_deliverable), in_cycle),
     )
-    return worded
+    return worded.select(*_WORDED_COLUMNS)
+
+
+def _as_emails(invoices: DataFrame, templates: DataFrame) -> DataFrame:
+    particulars = ("amount_due", "due_date", "period_end", "payment_link")
+    footer = F.format_string(_INVOICE_FOOTER, *(F.col(name).cast("string") for name in particulars))
+    status = (
+        F.when(F.isnull("recipient"), "NO_RECIPIENT")
+        .when(F.isnull("message_text"), "NO_TEMPLATE")
+        .otherwise("READY")
+    )
+    return (
+        dispatch.word_messages(dispatch.messages(invoices), templates)
+        .withColumns({"body": F.concat("message_text", footer), "status": status})
+        .withColumnRenamed("due_date", "period_start")
+        .select(*_EMAIL_COLUMNS)
+    )
+
+
+def invoice_emails(
+    spark: SparkSession,
+    source: Source,
+    first_day: date = date.min,
+    last_day: date = RUN_DATE,
+    policy: BillingPolicy = STANDARD_POLICY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Hand the invoices of a range of run dates, by default all, to the email gateway.
+
+    Each body is the invoice's template followed by the amount due, the billing period and the
+    payment link. Emails that are ``READY`` go to ``email_gateway_outbox``, the others to
+    ``undeliverable_emails``. Returns what both tables hold for the range.
+    """
+    book = LeaseBook.read(spark, source, start_of(last_day), policy)
+    templates, outputs = read_table(spark, source, "templates"), Outputs(spark, output_dir)
+    key = ("customer_id", "trigger_date")
+    outbox, undeliverable = (
+        AppendOnlyTable(spark, f"{outputs.folder}/{name}", _EMAIL_COLUMNS, key, "trigger_date")
+        for name in ("email_gateway_outbox", "undeliverable_emails")
+    )
+    standings = from_last_close(book, outputs, start_of(first_day)).standings
+    rules = [bills.bills(policy, (bills.INVOICE,))]
+    emails = staged(_as_emails(fire(seen_by_runs(standings, first_day, last_day), rules), templates))
+    in_range = on_days("trigger_date", first_day, last_day)
+    together(
+        spark,
+        lambda: outbox.append_new(emails.where("status = 'READY'"), in_range),
+        lambda: undeliverable.append_new(emails.where("status != 'READY'"), in_range),
+    )
+    sent = outbox.read().where(in_range)
+    # An email that a later run could send, once its address was added, is no longer undeliverable.
+    return sent.unionByName(undeliverable.read().where(in_range).join(sent, [*key], "left_anti"))

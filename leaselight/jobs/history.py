@@ -1,6 +1,5 @@
 """Month-partitioned history tables, of which any range of months can be rebuilt."""
 
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 from hashlib import sha256
 
@@ -9,13 +8,13 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import BOOKS_OPEN, RUN_TIME
-from leaselight.functions.dates import during, first_of_month, month_of, start_of
+from leaselight.functions.dates import first_of_month, month_of, start_of
 from leaselight.functions.money import MONEY, to_money
 from leaselight.jobs.events import ALL_JOBS, job_events
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.run_log import time_label
 from leaselight.sinks.versioned import MonthlyTable
-from leaselight.sinks.workspace import output_folder
+from leaselight.sinks.workspace import output_folder, staged
 from leaselight.sources import Source
 
 _DUES_COLUMNS = {
@@ -80,12 +79,9 @@ def _steps(first: date, last: date, months_per_step: int) -> list[tuple[date, da
     return steps
 
 
-def _events_of_months(book: LeaseBook, first: date, last: date) -> DataFrame:
-    """All events of a range of months. Later payments cannot affect them and are not read."""
-    end = first_of_month(last, 1)
-    then = replace(book, payments=book.payments.where(during("paid_at", None, start_of(end))))
-    last_day = min(end - timedelta(days=1), book.run_date)
-    events = job_events(then.standings, ALL_JOBS, first, last_day, book.policy)
+def _events_of_months(book: LeaseBook, standings: DataFrame, first: date, last: date) -> DataFrame:
+    last_day = min(first_of_month(last, 1) - timedelta(days=1), book.run_date)
+    events = job_events(standings, ALL_JOBS, first, last_day, book.policy)
     return events.withColumn("trigger_month", month_of("trigger_date"))
 
 
@@ -102,8 +98,8 @@ def outbox_backfill(
     """Rebuild the history of all instructions and messages, for audit or after a rule change.
 
     The given months of ``outbox_history``, by default all, are replaced; the live outboxes are not
-    touched. Months are committed ``months_per_step`` at a time. A stopped run that is started again
-    with the same arguments goes on with those that it had not reached.
+    touched. Months are committed ``months_per_step`` at a time, all cut from one ledger. A stopped
+    run that is started again with the same arguments goes on with those that it had not reached.
 
     Returns control totals per month and kind, counted from the table as written.
     """
@@ -119,7 +115,13 @@ def outbox_backfill(
     months = first_of_month(first_month), first_of_month(last_month or book.run_date)
     done = {step: table.times_replaced(*step, build) for step in _steps(*months, months_per_step)}
     # After a finished build all steps have been done equally often, and all are done again.
-    for step in (step for step, times in done.items() if times == min(done.values())):
-        table.replace_months(_events_of_months(book, *step), *step, build)
+    pending = [step for step, times in done.items() if times == min(done.values())]
+    # The history holds no names or addresses, so they need not be staged with every standing.
+    texts = [name for name, kind in book.standings.dtypes if kind == "string"]
+    standings = book.standings.withColumns(dict.fromkeys(texts, F.lit(None).cast("string")))
+    if len(pending) > 1:
+        standings = staged(standings)
+    for step in pending:
+        table.replace_months(_events_of_months(book, standings, *step), *step, build)
     totals = F.count("*").alias("row_count"), F.countDistinct("customer_id").alias("customer_count")
     return table.read().groupBy("trigger_month", "kind").agg(*totals)

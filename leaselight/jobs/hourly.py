@@ -102,7 +102,9 @@ def write_outbox(
     runs = [start_of_hour(run_time) for run_time in run_times]
     book = LeaseBook.read(spark, source, max(runs), policy)
     outputs = Outputs(spark, output_dir)
-    sums = checkpointed(_sums_by_run(book, runs, _lookback_start(min(runs), lookback_hours)))
+    earliest = _lookback_start(min(runs), lookback_hours)
+    book = from_last_close(book, outputs, earliest, landed_by=min(runs))
+    sums = checkpointed(_sums_by_run(book, runs, earliest))
     for as_of in runs:
         since = _lookback_start(as_of, lookback_hours)
         hours = ledger.since(sums.where(F.col("first_run") <= time_literal(as_of)), since)

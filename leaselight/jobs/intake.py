@@ -1,6 +1,5 @@
 """Loading customers and payments, and setting aside the rows that cannot be billed from."""
 
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_DATE, RUN_TIME
-from leaselight.functions.dates import month_of, time_literal
+from leaselight.functions.dates import month_of
 from leaselight.jobs.outputs import Outputs
 from leaselight.operators import intake
 from leaselight.session import together
@@ -28,36 +27,39 @@ def _quarantine(screened: DataFrame, table: AppendOnlyTable, job_name: str) -> N
     table.section("job_name", job_name).append_new(intake.rejected(screened).distinct())
 
 
-def quarantine_rejects(book: LeaseBook, outputs: Outputs, job_name: str) -> None:
-    """Set aside all the book's unusable customers and payments."""
-
-    def screen_customers() -> None:
-        screened = intake.screen_customers(book.customers, book.products, book.run_date)
-        _quarantine(screened, outputs.rejected_customers, job_name)
+def quarantine_customers(
+    customers: DataFrame, products: DataFrame, run_date: date, outputs: Outputs, job_name: str
+) -> None:
+    screened = intake.screen_customers(customers, products, run_date)
+    _quarantine(screened, outputs.rejected_customers, job_name)
 
-    def screen_payments() -> None:
-        unknown = intake.unknown_accounts(book.payments, book.customers)
-        screened = intake.screen_payments(book.payments, unknown, book.as_of)
-        _quarantine(screened, outputs.rejected_payments, job_name)
 
-    together(outputs.spark, screen_customers, screen_payments)
+def quarantine_payments(
+    payments: DataFrame, customers: DataFrame, as_of: datetime, outputs: Outputs, job_name: str
+) -> None:
+    screened = intake.screen_payments(payments, intake.unknown_accounts(payments, customers), as_of)
+    _quarantine(screened, outputs.rejected_payments, job_name)
 
 
 def quarantine_new_rejects(book: LeaseBook, outputs: Outputs, job_name: str) -> None:
     """Set aside unusable rows, as every billing job does beside its own work.
 
-    A job's first run screens all payments. Later runs screen only those that have landed since,
-    which for the hourly job is a sliver of the table.
+    A job screens each file of payments once, whatever times its rows carry, which for the hourly
+    job is a sliver of the table. Customers are screened whenever they or the prices have changed.
     """
-    step = f"{job_name}_screening"
-    screened_at = outputs.run_log.last_finished(step)
-    if screened_at is not None:
-        if screened_at >= book.as_of:
-            return
-        has_landed_since = F.col("received_at") >= time_literal(screened_at)
-        book = replace(book, payments=book.payments.where(has_landed_since))
-    quarantine_rejects(book, outputs, job_name)
-    outputs.run_log.record(step, book.as_of)
+    screened = outputs.file_log(f"{job_name}_screening")
+
+    def screen_customers() -> None:
+        if any(arrivals := screened.arrivals(book.customers, book.products)):
+            quarantine_customers(book.customers, book.products, book.run_date, outputs, job_name)
+            screened.record(*(arrived.files for arrived in arrivals))
+
+    def screen_payments() -> None:
+        for arrived in filter(None, screened.arrivals(book.payments)):
+            quarantine_payments(arrived.rows, book.customers, book.as_of, outputs, job_name)
+            screened.record(arrived.files)
+
+    together(outputs.spark, screen_customers, screen_payments)
 
 
 def customer_intake(

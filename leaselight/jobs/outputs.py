@@ -12,6 +12,7 @@ from leaselight.jobs.events import DEVICE_JOBS, MESSAGE_JOBS
 from leaselight.operators import dispatch
 from leaselight.session import together
 from leaselight.sinks.append_only import AppendOnlyTable
+from leaselight.sinks.file_log import FileLog
 from leaselight.sinks.run_log import RunLog
 from leaselight.sinks.workspace import output_folder
 from leaselight.sources.schemas import SCHEMAS
@@ -60,6 +61,10 @@ class Outputs:
             partition_by="reason",
         )
 
+    def file_log(self, step: str) -> FileLog:
+        """The input files that a step has dealt with."""
+        return FileLog(self.spark, f"{self.folder}/file_log/{step}")
+
     def send(
         self,
         events: DataFrame,

@@ -1,7 +1,7 @@
 """Tables that are kept current by merging in what has changed since the last run."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.defaults import LOAD_ENDS, RETRY_UPDATES, STATE_DATES
-from leaselight.functions.columns import sums_of
-from leaselight.functions.dates import clock_hour, during, start_of
-from leaselight.functions.money import MONEY, to_cents, to_money
-from leaselight.operators import ledger, timeline
+from leaselight.functions.dates import during, start_of
+from leaselight.functions.money import MONEY, to_money
+from leaselight.jobs.accounts import AccountLedger, Revision, bucket_count
+from leaselight.jobs.outputs import Outputs
+from leaselight.operators import timeline
 from leaselight.operators.calls import PAYLOAD_KEY, payload_attempts
-from leaselight.operators.intake import counted_payments, is_complete
-from leaselight.operators.skew import sized_for_join
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.run_log import labelled_time, time_label
 from leaselight.sinks.versioned import UpsertTable
@@ -29,6 +28,7 @@ _LEDGER_COLUMNS = {
     "payment_count": "bigint",
     "cumulative_paid": MONEY,
     "last_load": "int",
+    "payment_month": "date",
 }
 
 _STATE_COLUMNS = {
@@ -49,52 +49,46 @@ _QUEUE_COLUMNS = {
 }
 
 
-def ledger_changes(stored: DataFrame | None, load: DataFrame) -> DataFrame:
-    """The ledger rows that a load alters: each payer's hours from the earliest one it touches."""
-    fields = ("customer_id", "payment_hour", "hour_cents", "payment_count")
-    hours = ledger.hourly_payments(counted_payments(load)).select(*fields)
-    if stored is not None:
-        payers = sized_for_join(
-            load.where(is_complete())
-            .select("customer_id", clock_hour("paid_at").alias("hour"))
-            .groupBy("customer_id")
-            .agg(F.min("hour").alias("revise_from"))
-        )
-        # A payer's earlier hours matter only as a sum, so they fold into one row without an hour.
-        kept_hour = F.expr("if(payment_hour >= revise_from, payment_hour, NULL)")
-        history = stored.join(payers, "customer_id").select(
-            "customer_id", kept_hour, to_cents("hour_amount"), "payment_count"
-        )
-        hours = hours.union(history).groupBy(*fields[:2]).agg(*sums_of(*fields[2:]))
-    return (
-        ledger.cumulative_payments(hours)
-        .where("payment_hour IS NOT NULL")
-        .withColumn("hour_amount", to_money("hour_cents"))
-        .withColumn("cumulative_paid", to_money("total_cents"))
-    )
-
-
 def hourly_ledger_merge(
     spark: SparkSession,
     source: Source,
     load_ends: Sequence[datetime] = LOAD_ENDS,
     output_dir: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge loads of payments into the table ``hourly_ledger``, and return it.
 
-    A load is what landed from the end of the last merged load until its own end. A late payment
-    revises its own hour and the running totals of all its customer's later hours; ``last_load``
-    numbers the latest load to touch a row. Loads that are already merged are skipped.
+    A load is every payment that landed before its end and has not been merged yet, however late it
+    became visible. A late payment revises its own hour and the running totals of all its customer's
+    later hours; ``last_load`` numbers the latest load to touch a row.
+
+    Files that are wholly merged are not opened again, and the table itself is never read: revised
+    hours come from ``merged_payments``, whose ``buckets`` the first run fixes.
     """
-    payments = read_table(spark, source, "payments")
-    path = f"{output_folder(spark, output_dir)}/hourly_ledger"
-    table = UpsertTable(spark, path, _LEDGER_COLUMNS, key=("customer_id", "payment_hour"))
-    for start, end in _unmerged_periods(table, load_ends):
-        load = payments.where(during("received_at", start, end))
-        changes = ledger_changes(table.read() if start else None, load)
-        load_number = len(table.labels()) + 1
-        table.merge(changes.withColumn("last_load", F.lit(load_number)), time_label(end))
-    return table.read()
+    payments, outputs = read_table(spark, source, "payments"), Outputs(spark, output_dir)
+    folder, key = f"{outputs.folder}/merged_payments", ("customer_id", "payment_hour")
+    merged = AccountLedger(spark, folder, bucket_count(folder, payments, buckets))
+    path = f"{outputs.folder}/hourly_ledger"
+    table = UpsertTable(spark, path, _LEDGER_COLUMNS, key, partition_by="payment_month")
+
+    def merge(revision: Revision, label: str) -> None:
+        values = {
+            "hour_amount": to_money("hour_cents"),
+            "cumulative_paid": to_money("total_cents"),
+            "last_load": F.lit(int(label.partition("-")[2])),
+        }
+        table.merge(revision.hours().withColumns(values), label)
+
+    merged.resume(merge)
+    merged_files = outputs.file_log("hourly_ledger_merge")
+    (arrived,) = merged_files.arrivals(payments)
+    for start, end in pairwise([None, *sorted(set(load_ends))]):
+        load, earlier = arrived.rows.where(during("received_at", start, end)), merged.journal.labels()
+        is_repeat = any(label.startswith(time_label(end)) for label in earlier)
+        if not (is_repeat and merged.holds_all(load)):
+            merged.admit(load, f"{time_label(end)}-{len(earlier) + 1}", merge)
+    merged_files.record(arrived.files_without(~during("received_at", None, max(load_ends))))
+    return table.read().drop("payment_month")
 
 
 def with_state_change(states: DataFrame, stored: DataFrame) -> DataFrame:
@@ -125,7 +119,7 @@ def device_state_upsert(
     book = LeaseBook.read(spark, source, start_of(max(run_dates)), policy)
     path = f"{output_folder(spark, output_dir)}/device_state"
     table = UpsertTable(spark, path, _STATE_COLUMNS, key=("customer_id",))
-    pending = [end for _, end in _unmerged_periods(table, [start_of(day) for day in run_dates])]
+    pending = _not_reached(table, [start_of(day) for day in run_dates])
     spells = checkpointed(book.spells) if len(pending) > 1 else book.spells
     for run_time in pending:
         stored = table.read()
@@ -134,42 +128,29 @@ def device_state_upsert(
     return table.read()
 
 
-def still_refused(calls: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Queue entries for those of some payloads that no call in the log got accepted."""
-    keys = sized_for_join(payloads.distinct())
-    attempts = payload_attempts(calls.join(keys, list(PAYLOAD_KEY), "left_semi"))
-    return attempts.where("acceptances = 0")
-
-
 def activation_retry_queue(
     spark: SparkSession,
     source: Source,
     run_times: Sequence[datetime] = RETRY_UPDATES,
-    overlap_hours: int = 48,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep ``retry_queue``, the payloads that the device API has refused and never accepted.
 
-    Each run takes the payloads that are queued or were called since the run before, and judges
-    them on all their calls: new failures are inserted, retried ones updated and accepted ones
-    deleted. Runs overlap by ``overlap_hours``, because some calls are logged late.
+    A call may be logged at any time after it was made, so each run judges every payload on all its
+    calls. Only differences are written: new failures are inserted, retried ones updated and
+    accepted ones deleted.
     """
     log = read_table(spark, source, "device_calls")
     path = f"{output_folder(spark, output_dir)}/retry_queue"
     table = UpsertTable(spark, path, _QUEUE_COLUMNS, key=PAYLOAD_KEY)
-    for start, end in _unmerged_periods(table, run_times):
-        queue, calls = table.read(), log.where(during("called_at", None, end))
-        since = start and start - timedelta(hours=overlap_hours)
-        called = log.where(during("called_at", since, end)).select(*PAYLOAD_KEY)
-        wanted = still_refused(calls, called.union(queue.select(*PAYLOAD_KEY)))
-        table.revise(queue, wanted, time_label(end))
+    for run_time in _not_reached(table, run_times):
+        attempts = payload_attempts(log.where(during("called_at", None, run_time)))
+        table.revise(table.read(), attempts.where("acceptances = 0"), time_label(run_time))
     return table.read()
 
 
-def _unmerged_periods(
-    table: UpsertTable, ends: Sequence[datetime]
-) -> list[tuple[datetime | None, datetime]]:
-    """The periods that take a table, whose merges are labelled by time, up to each of ``ends``."""
-    reached = max(map(labelled_time, table.labels()), default=None)
-    ahead = sorted({end.replace(microsecond=0) for end in ends})
-    return list(pairwise([reached, *(end for end in ahead if reached is None or end > reached)]))
+def _not_reached(table: UpsertTable, times: Sequence[datetime]) -> list[datetime]:
+    """Those of some times that lie beyond a table whose merges are labelled by time, in order."""
+    reached = max(map(labelled_time, table.labels()), default=datetime.min)
+    whole_seconds = {moment.replace(microsecond=0) for moment in times}
+    return sorted(moment for moment in whole_seconds if moment > reached)

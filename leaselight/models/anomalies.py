@@ -1,4 +1,7 @@
-"""Payments that deserve a second look before they are trusted."""
+"""Payments that deserve a second look before they are trusted.
+
+A payment is judged only on what was paid before it, as a reviewer would have to at the time.
+"""
 
 from datetime import datetime
 
@@ -8,54 +11,79 @@ from pyspark.sql import functions as F
 from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_TIME
 from leaselight.functions.columns import not_below_zero, sums_of
+from leaselight.functions.dates import clock_hour, day_of, during, start_of_hour
 from leaselight.functions.money import to_money
 from leaselight.functions.text import channel_name
-from leaselight.operators.skew import balanced_join, sized_for_join, with_running_sums
+from leaselight.operators.skew import sized_for_join, with_running_sums
 from leaselight.operators.terms import with_lease
-from leaselight.sinks.workspace import checkpointed
+from leaselight.sinks.workspace import staged
 from leaselight.sources import Source
 
 # How many payments' worth of weight its peers get in an account's own profile.
 PEER_WEIGHT = 4
 
-# The least spread of log amounts. Without it, a cent's difference would stand out on an account
-# that has always paid the same.
-MIN_SPREAD = 0.15
+# A payment's size is the natural logarithm of its amount, in whole hundredths. Sums of sizes are
+# then exact, and do not depend on the order of addition.
+SIZE_UNITS = 100
+
+# The least spread of sizes. Without it, a cent's difference would stand out on an account that has
+# always paid the same.
+MIN_SPREAD = 15
 
 # Amounts have heavy tails, so they are scored against Student's t with these degrees of freedom.
 TAIL_DEGREES = 4
 
+SCORES = ("account_score", "peer_score", "channel_score")
+
+_MOMENTS = ("n", "sum", "squares")
+_HOUR_KEY = ["customer_id", "payment_hour", "channel"]
+
+
+def _before(name: str, group: list[str], time: str) -> Column:
+    """A column's sum over the group's rows of all earlier times."""
+    through_now = Window.partitionBy(*group).orderBy(time)
+    now = through_now.rangeBetween(Window.currentRow, Window.currentRow)
+    return F.sum(name).over(through_now) - F.sum(name).over(now)
+
 
 def _profiles(payments: DataFrame, leases: DataFrame) -> DataFrame:
-    """Per lease and channel: the count ``n`` of sizes, and their moments for account and peers.
+    """Per lease, hour and channel: the moments of the account's and its peers' earlier sizes.
 
-    Peers are all payments for the same product by the same channel.
+    Peers are the payments of earlier days for the same product by the same channel. They start out
+    as one imagined payment of about an instalment.
     """
-    by_channel = payments.groupBy("customer_id", "channel").agg(
+    hours = payments.groupBy(*_HOUR_KEY).agg(
         F.count("size").alias("n"),
-        F.sum("size").alias("sum"),
-        F.sum(F.col("size") ** 2).alias("squares"),
-        F.sum("cents").alias("net_cents"),
+        *sums_of("cents"),
+        F.expr("coalesce(sum(size), 0) AS sum"),
+        F.expr("coalesce(sum(size * size), 0) AS squares"),
     )
-    account = Window.partitionBy("customer_id")
-    totals = [F.sum(name).over(account).alias(f"account_{name}") for name in by_channel.columns[2:]]
-    accounts = checkpointed(
-        with_lease(by_channel, leases)
-        .select(*by_channel.columns, "product_code", "unlock_cents", *totals)
+    history = Window.partitionBy("customer_id").orderBy("payment_hour")
+    own = {f"account_{name}": _before(name, ["customer_id"], "payment_hour") for name in _MOMENTS}
+    paid_off_at = F.min(F.expr("if(total_cents >= unlock_cents, payment_hour, NULL)")).over(history)
+    accounts = staged(
+        with_lease(hours, leases.select("customer_id", "product_code", "emi_cents", "unlock_cents"))
+        .withColumns(own | {"total_cents": F.sum("cents").over(history)})
+        .withColumn("decides_unlock", paid_off_at.eqNullSafe(F.col("payment_hour")))
+        .withColumn("channel_n", _before("n", ["customer_id", "channel"], "payment_hour"))
+        .withColumn("day", day_of("payment_hour"))
         .where("n > 0")
     )
+    peer_key = ["product_code", "channel"]
+    usual = F.log(F.expr("if(emi_cents > 0, emi_cents, unlock_cents)")) * SIZE_UNITS
+    n, total, squares = (_before(name, peer_key, "day") for name in _MOMENTS)
     peers = (
-        accounts.groupBy("product_code", "channel")
-        .agg(*sums_of("n", "sum", "squares"))
-        .selectExpr(
-            "product_code",
-            "channel",
-            "sum / n AS peer_mean",
-            "squares / n AS peer_square",
-            "n / sum(n) OVER (PARTITION BY product_code) AS peer_share",
+        accounts.groupBy(*peer_key, "day", "emi_cents", "unlock_cents")
+        .agg(*(F.sum(name).cast("decimal(28,0)").alias(name) for name in _MOMENTS))
+        .select(
+            *peer_key,
+            "day",
+            ((total + usual) / (n + 1)).alias("peer_mean"),
+            ((squares + usual**2 + SIZE_UNITS**2) / (n + 1)).alias("peer_square"),
+            ((n + 1.0) / (_before("n", ["product_code"], "day") + 1)).alias("peer_share"),
         )
     )
-    return accounts.join(sized_for_join(peers), ["product_code", "channel"])
+    return accounts.drop("cents").join(sized_for_join(peers), [*peer_key, "day"])
 
 
 def _surprise(mean: Column, mean_square: Column) -> Column:
@@ -64,52 +92,57 @@ def _surprise(mean: Column, mean_square: Column) -> Column:
     return (TAIL_DEGREES + 1) / 2 * F.log1p((F.col("size") - mean) ** 2 / variance / TAIL_DEGREES)
 
 
-def _scores() -> dict[str, Column]:
-    def from_others(account_total: str, own: Column | int, peer_value: str) -> Column:
-        # The payment is left out of the profile that judges it, so it cannot hide itself.
-        weighted = F.col(account_total) - own + PEER_WEIGHT * F.col(peer_value)
-        return weighted / (F.col("account_n") - 1 + PEER_WEIGHT)
+def scored_receipts(book: LeaseBook, since: datetime | None, *extra_columns: str) -> DataFrame:
+    """Each lease's incoming payments from ``since`` on, with their profiles and ``SCORES``."""
+
+    def blended(account_total: str, peer_value: str) -> Column:
+        weighted = F.col(account_total) + PEER_WEIGHT * F.col(peer_value)
+        return weighted / (F.col("account_n") + PEER_WEIGHT)
 
-    size = F.col("size")
-    scores = {
-        "account_score": _surprise(
-            from_others("account_sum", size, "peer_mean"),
-            from_others("account_squares", size**2, "peer_square"),
-        ),
-        "peer_score": _surprise(F.col("peer_mean"), F.col("peer_square")),
-        "channel_score": -F.log(from_others("n", 1, "peer_share")),
-    }
-    return {name: F.rint(score * 1e4) / 1e4 for name, score in scores.items()}
+    # The size is null for zeros and refunds.
+    payments = book.counted_payments("channel", *extra_columns).withColumns(
+        {
+            "channel": channel_name("channel"),
+            "size": F.rint(F.log("cents") * SIZE_UNITS).cast("bigint"),
+            "payment_hour": clock_hour("paid_at"),
+        }
+    )
+    profiles = _profiles(payments, book.leases)
+    in_period = profiles.where(during("payment_hour", since and start_of_hour(since), book.as_of))
+    scores = (
+        _surprise(blended("account_sum", "peer_mean"), blended("account_squares", "peer_square")),
+        _surprise(F.col("peer_mean"), F.col("peer_square")),
+        F.log(1 / blended("channel_n", "peer_share")),
+    )
+    return (
+        payments.where((F.col("cents") > 0) & during("paid_at", since, book.as_of))
+        .join(in_period.hint("merge"), _HOUR_KEY)
+        .withColumns({name: F.rint(score * 1e4) / 1e4 for name, score in zip(SCORES, scores)})
+    )
 
 
 def payment_anomaly_scores(
-    spark: SparkSession, source: Source, as_of: datetime = RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = RUN_TIME,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Rank every lease's incoming payments by how unusual they are; rank 1 is reviewed first.
 
     ``anomaly_score`` adds three surprises: the amount for this account, the amount for this product
     and channel, and the channel for this account. A short history borrows from its peers.
-    ``decides_unlock`` marks a payment without which a paid-off unit would still be locked.
+    ``decides_unlock`` marks the payments of the hour whose running total first reached the unlock
+    price, even if they were refunded later. Only payments from ``since`` on are ranked, if given.
     """
-    book = LeaseBook.read(spark, source, as_of)
-    # Size is the logarithm of the amount, which is null for zeros and refunds.
-    payments = book.counted_payments("channel").withColumns(
-        {"channel": channel_name("channel"), "size": F.log("cents")}
-    )
-    profiles = _profiles(payments, book.leases)
-    profiled = balanced_join(
-        payments.where("cents > 0"), profiles, ["customer_id", "channel"], "payment_id"
-    )
-    scores = _scores()
-    scored = profiled.select(
+    scored = scored_receipts(LeaseBook.read(spark, source, as_of), since).select(
         "payment_id",
         "customer_id",
         "paid_at",
         to_money("cents").alias("amount"),
         "channel",
-        F.expr("account_net_cents - unlock_cents BETWEEN 0 AND cents - 1").alias("decides_unlock"),
-        *(score.alias(name) for name, score in scores.items()),
+        "decides_unlock",
+        *SCORES,
     )
-    totalled = scored.withColumns({"anomaly_score": sum(map(F.col, scores)), "queue": F.lit(0)})
+    totalled = scored.withColumns({"anomaly_score": sum(map(F.col, SCORES)), "queue": F.lit(0)})
     order = [F.desc("anomaly_score"), "payment_id"]
     return with_running_sums(totalled, "queue", order, {"anomaly_rank": F.lit(1)}).drop("queue")

@@ -1,6 +1,5 @@
 """What was known about each lease at a month's start, and what the next quarter brought."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
 from leaselight.functions import billing
+from leaselight.functions.columns import each_of
 from leaselight.functions.dates import (
     date_literal,
     day_of,
@@ -27,9 +27,6 @@ HORIZON_MONTHS = 3
 # A quarter's payments count up to this many instalments, so that pay-offs do not dominate.
 MOST_INSTALMENTS = 6
 
-# Training looks back on this many consecutive quarters, the last of which ends at the cutoff.
-TRAINING_QUARTERS = 4
-
 _LOOKBACKS = (1, 2, 3, 6, 12)
 
 # Sums over a lease's payment months. ``age`` is 1 for the month before the cutoff. Only the two
@@ -67,13 +64,10 @@ _FEATURES = {
 }
 
 
-def training_cutoffs(cutoff: date) -> list[date]:
-    """The starts of the quarters to learn from, all of which have ended by the cutoff."""
-    return [first_of_month(cutoff, -HORIZON_MONTHS * n) for n in range(1, TRAINING_QUARTERS + 1)]
-
-
-def _histories(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
-    """One row per cutoff and lease registered before it, with the ``_HISTORY`` sums."""
+def _histories(book: LeaseBook, cutoff: date, quarters: int | None) -> DataFrame:
+    """One row per lease and quarter's start after its registration, with the ``_HISTORY`` sums."""
+    last = date_literal(cutoff)
+    lived = F.floor((months_apart("registration_date", last) - 1) / HORIZON_MONTHS).cast("int")
     last_paid_on = day_of(F.max("payment_hour"))
     months = book.ledger.groupBy("customer_id", month_of("payment_hour").alias("month")).agg(
         F.sum("hour_cents").alias("cents"),
@@ -88,8 +82,8 @@ def _histories(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
     terms = ("first_month", "first_charge_cents", "emi_cents", "unlock_cents")
     return (
         with_lease(months, book.leases, keep_all_leases=True)
-        .withColumn("cutoff", F.explode(F.array(*map(date_literal, cutoffs))))
-        .where("registration_date < cutoff")
+        .withColumn("back", each_of(F.lit(0), F.least(lived, F.lit(quarters))))
+        .withColumn("cutoff", F.add_months(last, -HORIZON_MONTHS * F.col("back")))
         .withColumn("age", months_apart("month", "cutoff"))
         .groupBy("customer_id", "cutoff", *terms)
         .agg(
@@ -99,18 +93,19 @@ def _histories(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
-def examples(book: LeaseBook, cutoffs: Sequence[date]) -> DataFrame:
+def examples(book: LeaseBook, cutoff: date, quarters: int | None = None) -> DataFrame:
     """For each ``cutoff`` and lease: the ``features`` known then, and the next quarter's outcomes.
 
     The outcomes are ``actual_instalments`` paid, and whether the lease ``went_bad`` by owing
-    enough to be excluded. All cutoffs come from one pass over the ledger.
+    enough to be excluded. The cutoffs are the given one and the starts of so many ``quarters``
+    before it, by default all, and come from one pass over the ledger.
     """
-    if any(cutoff.day != 1 for cutoff in cutoffs):
+    if cutoff.day != 1:
         raise ValueError("A cutoff must be the 1st of a month")
-    book = replace(book, as_of=start_of(first_of_month(max(cutoffs), HORIZON_MONTHS)))
+    book = replace(book, as_of=start_of(first_of_month(cutoff, HORIZON_MONTHS)))
     limit = book.policy.exclusion_dues
     described = (
-        assess(_histories(book, cutoffs))
+        assess(_histories(book, cutoff, quarters))
         .withColumn("billed", billing.months_billed(F.add_months("cutoff", -1)))
         .withColumn("billed_cents", billing.price_of_months("billed"))
         .withColumn("later_covered", billing.months_covered("later_paid_cents"))

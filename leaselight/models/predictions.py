@@ -49,18 +49,19 @@ def exclusion_risk_scores(
     retrain: bool = False,
     policy: BillingPolicy = STANDARD_POLICY,
     output_dir: str | None = None,
+    training_quarters: int | None = None,
 ) -> DataFrame:
     """For each lease in good standing at the cutoff, its chance of exclusion three months on.
 
     The model is saved under ``exclusion_risk_model``. A later run scores with the newest model
-    trained no later than its own cutoff, unless told to ``retrain``. With no history to learn
-    from, every lease scores 0.5.
+    trained no later than its own cutoff, unless told to ``retrain``. It learns from the last
+    ``training_quarters`` that ended by the cutoff, by default all. With none, every lease scores 0.5.
     """
     book = LeaseBook.read(spark, source, start_of(cutoff), policy)
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/exclusion_risk_model")
     saved = None if retrain else store.newest(trained_by=cutoff)
-    cutoffs = [cutoff] if saved else [cutoff, *features.training_cutoffs(cutoff)]
-    examples = features.examples(book, cutoffs).where("in_good_standing")
+    quarters = 0 if saved else training_quarters
+    examples = features.examples(book, cutoff, quarters).where("in_good_standing")
     if saved:
         model = GeneralizedLinearRegressionModel.load(saved)
     else:
@@ -80,11 +81,11 @@ def collections_forecast(
 ) -> DataFrame:
     """How many instalments each lease will pay in the quarter from the cutoff, from 0 to 6.
 
-    With no history to learn from, every lease is expected to pay on schedule.
+    It learns from all quarters that ended by the cutoff. With none, every lease is expected to pay
+    on schedule.
     """
     book = LeaseBook.read(spark, source, start_of(cutoff), policy)
-    cutoffs = [cutoff, *features.training_cutoffs(cutoff)]
-    examples = features.examples(book, cutoffs).where("emi_cents > 0")
+    examples = features.examples(book, cutoff).where("emi_cents > 0")
     linear = GeneralizedLinearRegression(family="gaussian", regParam=_PENALTY)
     model = _fit(linear, examples, "actual_instalments", cutoff)
     forecast = clamp(F.col("prediction"), 0, features.MOST_INSTALMENTS)

@@ -1,34 +1,37 @@
 """Which messages bring in money, judged by the customers who should have had them but did not."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
-from leaselight.defaults import LOGS_START, RUN_TIME
+from leaselight.defaults import LOGS_START, MESSAGE_LOG_START, RUN_TIME
 from leaselight.functions.billing import months_owed
-from leaselight.functions.columns import clamp, each_of
-from leaselight.functions.dates import day_of, during
+from leaselight.functions.columns import each_of
+from leaselight.functions.dates import day_of, during, on_days, start_of
 from leaselight.functions.money import to_money
 from leaselight.jobs.events import BILL_STATEMENT, GRACE_TRIGGER
-from leaselight.models.features import MOST_INSTALMENTS
 from leaselight.operators.bills import BILL_KINDS, bills
-from leaselight.operators.dispatch import recipient
+from leaselight.operators.deliveries import message_attempts
+from leaselight.operators.dispatch import MESSAGE_KEY, recipient
 from leaselight.operators.grace import overdue_notices
 from leaselight.operators.intake import receipts
 from leaselight.operators.rules import fire
 from leaselight.operators.schedule import run_outcomes
 from leaselight.operators.standings import seen_by_runs
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
+from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source, read_table
 
-COMPARISONS = ("MISSED_RUN", "NO_CONTACT")
-
-# A verdict needs this many messages on each side, and a 95% interval that excludes zero.
+# A verdict needs this many messages on each side, and a 95% interval that excludes zero. Where the
+# two sides are different dates, it also needs this many dates on each.
 MIN_MESSAGES = 30
+MIN_DATES = 3
 Z_95 = 1.96
 
+_SUBJECT = ["message_type", "customer_group"]
+
 
 def _due_messages(standings: DataFrame, policy: BillingPolicy) -> DataFrame:
     """The bills and notices that the rules called for, whether or not they went out."""
@@ -60,16 +63,98 @@ def _paid_after(payments: DataFrame, response_days: int) -> DataFrame:
     return spread.groupBy("customer_id", "trigger_date").agg(F.sum("cents").alias("cents"))
 
 
-def _contrasts(arms: DataFrame) -> DataFrame:
-    """The ``sent`` arm beside each ``withheld`` one that exists for the message and group."""
-    figures = F.struct("messages", "mean", "variance", "emi_cents")
-    cells = arms.groupBy("message_type", "customer_group").agg(
-        F.map_from_entries(F.collect_list(F.struct("arm", figures))).alias("arms")
+def _responses(book: LeaseBook, first_day: date, response_days: int) -> DataFrame:
+    """The messages due whose ``response_days`` are over, with the ``cents`` paid in those days."""
+    last_observable = book.run_date - timedelta(days=response_days)
+    due = _due_messages(seen_by_runs(book.standings, first_day, last_observable), book.policy)
+    recent = book.payments.where(during("paid_at", start_of(first_day), book.as_of))
+    paid = _paid_after(receipts(recent), response_days)
+    return due.join(paid.hint("merge"), ["customer_id", "trigger_date"], "left").fillna(0, "cents")
+
+
+def _cells(responses: DataFrame, arm: Column, outcome: Column) -> DataFrame:
+    """The outcome's mean and variance by message, group, date and ``arm``: a few rows a day."""
+    return checkpointed(
+        responses.groupBy(*_SUBJECT, "trigger_date", arm.alias("arm")).agg(
+            F.count("*").alias("n"),
+            F.avg(outcome).alias("mean"),
+            F.var_samp(outcome).alias("variance"),
+            F.avg("cents").alias("cents"),
+        )
     )
+
+
+def _side_by_side(figures: DataFrame, keys: list[str], withheld_arm: str) -> DataFrame:
+    def side(arm: str, name: str) -> DataFrame:
+        return figures.where(F.col("arm") == arm).select(*keys, F.struct("*").alias(name))
+
+    return side("SENT", "s").join(side(withheld_arm, "w"), keys)
+
+
+def _within_dates(cells: DataFrame, withheld_arm: str) -> DataFrame:
+    """The two arms compared date by date, each date weighing as much as it withheld."""
+
+    def weighted(value: str) -> str:
+        return f"sum(w.n * ({value})) / sum(w.n)"
+
+    # A small arm in which nobody happened to pay is not taken to be free of noise.
+    noise = "s.variance / s.n + greatest(s.variance, w.variance) / w.n"
     return (
-        cells.withColumn("comparison", F.explode(F.lit(list(COMPARISONS))))
-        .selectExpr("*", "arms['SENT'] AS sent", "arms[comparison] AS withheld")
-        .where("sent IS NOT NULL AND withheld IS NOT NULL")
+        _side_by_side(cells, [*_SUBJECT, "trigger_date"], withheld_arm)
+        .groupBy(*_SUBJECT)
+        .agg(
+            F.expr("sum(s.n) AS sent"),
+            F.expr("sum(w.n) AS withheld"),
+            F.expr(f"{weighted('s.mean - w.mean')} AS effect"),
+            F.expr(f"{weighted('s.cents - w.cents')} AS cents"),
+            F.expr(
+                f"sqrt(sum(w.n * w.n * coalesce({noise}, pow(s.mean - w.mean, 2)))) / sum(w.n) AS error"
+            ),
+        )
+        .withColumn("critical", F.lit(Z_95))
+    )
+
+
+def _between_dates(cells: DataFrame, withheld_arm: str) -> DataFrame:
+    """Two arms of different dates. A date is one observation, as its customers share its events."""
+    arms = cells.groupBy(*_SUBJECT, "arm").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("count(*) AS dates"),
+        F.expr("avg(mean) AS mean"),
+        F.expr("avg(cents) AS cents"),
+        F.expr("greatest(var_samp(mean), avg(variance / n)) AS variance"),
+    )
+    # The first terms of the expansion of Student's t around the normal quantile.
+    z, freedom = Z_95, F.expr("s.dates + w.dates - 2")
+    critical = z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
+    return _side_by_side(arms, _SUBJECT, withheld_arm).select(
+        *_SUBJECT,
+        F.expr("s.n AS sent"),
+        F.expr("w.n AS withheld"),
+        F.expr("s.mean - w.mean AS effect"),
+        F.expr("s.cents - w.cents AS cents"),
+        F.expr("sqrt(s.variance / s.dates + greatest(s.variance, w.variance) / w.dates) AS error"),
+        F.when(F.least("s.dates", "w.dates") >= MIN_DATES, critical).alias("critical"),
+    )
+
+
+def _verdicts(contrasts: DataFrame, effect_name: str, *labels: Column) -> DataFrame:
+    effect, margin = F.col("effect"), F.col("critical") * F.col("error")
+    verdict = (
+        F.when((F.least("sent", "withheld") < MIN_MESSAGES) | margin.isNull(), "TOO_FEW")
+        .when(effect > margin, "RAISES_PAYMENT")
+        .when(effect < -margin, "LOWERS_PAYMENT")
+        .otherwise("NO_CLEAR_EFFECT")
+    )
+    return contrasts.withColumn("effect", F.round(effect, 6)).select(
+        *_SUBJECT,
+        *labels,
+        "sent",
+        "withheld",
+        effect.alias(effect_name),
+        F.round("error", 6).alias("standard_error"),
+        to_money("cents").alias("extra_amount"),
+        verdict.alias("verdict"),
     )
 
 
@@ -88,57 +173,49 @@ def reminder_effect(
     reported as its own ``comparison``:
 
     * ``MISSED_RUN``: the scheduler log shows that the job did not run. The customers are alike,
-      but the date differs, and the standard error does not cover what else that date brought.
+      but the date differs, so the error is that between dates, and a verdict needs several.
     * ``NO_CONTACT``: the job ran, but the customer has no phone or email. The date is the same,
       but such customers may pay differently anyway.
 
-    An effect that both show can be trusted most. Payments are measured in instalments;
-    ``extra_amount`` converts the effect to money per message sent.
+    An effect that both show can be trusted most; ``message_uplift`` measures it by experiment.
+    All money counts, in instalments and as ``extra_amount`` per message.
     """
     book = LeaseBook.read(spark, source, as_of, policy)
-    last_observable = book.run_date - timedelta(days=response_days)
-    due = _due_messages(seen_by_runs(book.standings, since.date(), last_observable), policy)
-    recent = book.payments.where(during("paid_at", since, as_of))
-    paid = _paid_after(receipts(recent), response_days)
     runs = run_outcomes(read_table(spark, source, "job_runs"))
+    responses = _responses(book, since.date(), response_days)
     arm = F.expr(
         """CASE WHEN succeeded AND is_reachable THEN 'SENT'
                 WHEN succeeded THEN 'NO_CONTACT'
                 WHEN is_reachable THEN 'MISSED_RUN'
                 ELSE 'NEITHER' END"""
     )
-    instalments = clamp(F.col("cents") / F.col("emi_cents"), 0, MOST_INSTALMENTS)
-    arms = (
-        due.join(runs, ["job_name", "scheduled_for"], "left")
-        .join(paid.hint("merge"), ["customer_id", "trigger_date"], "left")
-        .groupBy("message_type", "customer_group", arm.alias("arm"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.avg(instalments).alias("mean"),
-            F.var_samp(instalments).alias("variance"),
-            F.avg("emi_cents").alias("emi_cents"),
-        )
-    )
-    effect = F.expr("sent.mean - withheld.mean")
-    # A small arm in which nobody happened to pay is not taken to be free of noise.
-    error = F.expr(
-        """sqrt(sent.variance / sent.messages
-                + greatest(sent.variance, withheld.variance) / withheld.messages)"""
-    )
-    verdict = (
-        F.when(F.least("sent.messages", "withheld.messages") < MIN_MESSAGES, "TOO_FEW")
-        .when(effect > Z_95 * error, "RAISES_PAYMENT")
-        .when(effect < -Z_95 * error, "LOWERS_PAYMENT")
-        .otherwise("NO_CLEAR_EFFECT")
-    )
-    return _contrasts(arms).select(
-        "message_type",
-        "customer_group",
-        "comparison",
-        F.col("sent.messages").alias("sent"),
-        F.col("withheld.messages").alias("withheld"),
-        F.round(effect, 6).alias("extra_instalments"),
-        F.round(error, 6).alias("standard_error"),
-        to_money(effect * F.col("sent.emi_cents")).alias("extra_amount"),
-        verdict.alias("verdict"),
+    with_runs = responses.join(runs, ["job_name", "scheduled_for"], "left")
+    cells = _cells(with_runs, arm, F.col("cents") / F.col("emi_cents"))
+    missed_run, no_contact = (
+        _verdicts(compare(cells, name), "extra_instalments", F.lit(name).alias("comparison"))
+        for name, compare in (("MISSED_RUN", _between_dates), ("NO_CONTACT", _within_dates))
     )
+    return missed_run.union(no_contact)
+
+
+def message_uplift(
+    spark: SparkSession,
+    source: Source,
+    first_day: date = MESSAGE_LOG_START,
+    as_of: datetime = RUN_TIME,
+    response_days: int = 7,
+    policy: BillingPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """By how much each bill and notice raises the share who pay within ``response_days``, by group.
+
+    The gateways withhold some messages by lot. These are compared with all others of the same type
+    and date, delivered or not, since delivery is no matter of chance. ``extra_payers`` is the gain
+    in the share who pay, and ``extra_amount`` that in money per message.
+    """
+    book = LeaseBook.read(spark, source, as_of, policy)
+    log = read_table(spark, source, "message_log")
+    lots = message_attempts(log.where(on_days("trigger_date", first_day, book.run_date)))
+    responses = _responses(book, first_day, response_days).join(lots.hint("merge"), [*MESSAGE_KEY])
+    arm = F.expr("if(is_withheld, 'WITHHELD', 'SENT')")
+    cells = _cells(responses, arm, F.expr("double(cents > 0)"))
+    return _verdicts(_within_dates(cells, "WITHHELD"), "extra_payers")

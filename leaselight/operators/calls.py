@@ -8,8 +8,8 @@ PAYLOAD_KEY = ("customer_id", "payment_hour")
 # Customers are promised light within this many minutes of paying.
 PROMISED_MINUTES = 60
 
-# The parts of a response that are used. Leaves stay variants so that their JSON type can be told.
-RESPONSE_SCHEMA = "struct<error: struct<code: variant>, unit: struct<firmware: variant>>"
+# Spark's parser is lenient about these by default.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_accepted() -> Column:
@@ -39,9 +39,10 @@ def payload_attempts(calls: DataFrame) -> DataFrame:
     )
 
 
-def _string_or_unknown(leaf: str) -> Column:
-    is_string = F.schema_of_variant(leaf) == "STRING"
-    return F.when(is_string, F.col(leaf).cast("string")).otherwise("UNKNOWN")
+def _string_at(member: str, leaf: str) -> Column:
+    """The string at a path of ``body``. The leaf is read as a variant, which keeps its JSON type."""
+    value = F.from_json("body", f"{member} struct<{leaf}: variant>")[member][leaf]
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise("UNKNOWN")
 
 
 def parse_responses(calls: DataFrame) -> DataFrame:
@@ -49,19 +50,19 @@ def parse_responses(calls: DataFrame) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. The body is therefore parsed inside a
     list that ends with the body's own hash, which is the second element only if nothing trails.
+    Member names may repeat, and the last one counts.
     """
-    seal = F.xxhash64("response")
-    in_list = F.concat(F.lit("["), "response", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("parsed", "$[1]", "bigint") == seal
+    seal = F.xxhash64("response").cast("string")
+    in_list = F.concat(F.lit("["), "response", F.lit(","), seal, F.lit("]"))
+    elements = F.from_json(in_list, "array<string>", _STRICT_JSON)
+    is_one_object = F.col("response").rlike(r"^\s*\{") & (F.get(elements, 1) == seal)
     error_code = (
         F.when(F.isnull("response"), "NO_RESPONSE")
         .when(F.isnull("body"), "UNREADABLE")
-        .otherwise(_string_or_unknown("body.error.code"))
+        .otherwise(_string_at("error", "code"))
     )
     return (
-        calls.withColumn("parsed", F.try_parse_json(in_list))
-        .withColumn("body", F.when(is_whole, F.try_variant_get("parsed", "$[0]", RESPONSE_SCHEMA)))
-        .withColumn("error_code", error_code)
-        .withColumn("firmware", _string_or_unknown("body.unit.firmware"))
-        .drop("parsed", "body")
+        calls.withColumn("body", F.when(is_one_object, F.col("response")))
+        .withColumns({"error_code": error_code, "firmware": _string_at("unit", "firmware")})
+        .drop("body")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaselight.functions.dates import date_literal, during, time_literal
 from leaselight.functions.money import to_cents
-from leaselight.operators.skew import sized_for_join
+from leaselight.operators.skew import Lookup
 
 ACCEPTED = "ACCEPTED"
 
@@ -50,7 +50,7 @@ def billable_customers(customers: DataFrame, products: DataFrame, run_date: date
     return registered_by(customers, run_date).join(products, "product_code")
 
 
-def unknown_accounts(payments: DataFrame, customers: DataFrame) -> DataFrame:
+def unknown_accounts(payments: DataFrame, customers: DataFrame) -> Lookup:
     """The customer ids that payments quote but no customer has, ready to be joined to payments.
 
     Only distinct ids are compared with the customers. That keeps the payments themselves, with
@@ -58,10 +58,10 @@ def unknown_accounts(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """
     quoted = payments.where("customer_id IS NOT NULL").select("customer_id").distinct()
     unknown = quoted.join(customers, "customer_id", "left_anti")
-    return sized_for_join(unknown.withColumn("is_unknown", F.lit(True)))
+    return Lookup(unknown.withColumn("is_unknown", F.lit(True)), ["customer_id"])
 
 
-def screen_payments(payments: DataFrame, unknown: DataFrame, as_of: datetime) -> DataFrame:
+def screen_payments(payments: DataFrame, unknown: Lookup, as_of: datetime) -> DataFrame:
     """Every payment row with a ``status``, given the ``unknown_accounts``.
 
     Zeros, refunds, late arrivals and payments before registration are all accepted.
@@ -74,7 +74,7 @@ def screen_payments(payments: DataFrame, unknown: DataFrame, as_of: datetime) ->
         .when(F.col("paid_at") >= time_literal(as_of), "AFTER_RUN")
         .otherwise(ACCEPTED)
     )
-    flagged = payments.join(unknown, "customer_id", "left")
+    flagged = unknown.joined_to(payments, "payment_id", "left")
     return flagged.withColumn("status", status).drop("is_unknown")
 
 
@@ -105,9 +105,7 @@ def counted_payments(
     if as_of is not None:
         rows = rows.where(during("paid_at", None, as_of))
     cents = to_cents("amount").alias("cents")
-    narrow = rows.select("payment_id", "customer_id", "paid_at", cents, *extra_columns)
-    # A stream remembers every key that it has seen, so there the key is the id alone.
-    return narrow.dropDuplicates(["payment_id"]) if narrow.isStreaming else narrow.distinct()
+    return rows.select("payment_id", "customer_id", "paid_at", cents, *extra_columns).distinct()
 
 
 def receipts(payments: DataFrame, as_of: datetime | None = None) -> DataFrame:

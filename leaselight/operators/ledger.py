@@ -6,7 +6,7 @@ account has at most 8,784 ledger rows a year, whether it sends a hundred payment
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leaselight.functions.columns import so_far
@@ -18,8 +18,8 @@ def account_history() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("payment_hour")
 
 
-def hourly_payments(payments: DataFrame) -> DataFrame:
-    """Counted payments summed by customer and ``payment_hour``. Works on streams too.
+def hourly_payments(payments: DataFrame, *extra_totals: Column) -> DataFrame:
+    """Counted payments summed by customer and ``payment_hour``.
 
     ``receipt_cents`` and ``first_receipt_at`` are about the payments that brought money in.
     """
@@ -33,6 +33,7 @@ def hourly_payments(payments: DataFrame) -> DataFrame:
             F.max("paid_at").alias("last_paid_at"),
             F.sum(F.when(is_receipt, F.col("cents"))).alias("receipt_cents"),
             F.min(F.when(is_receipt, F.col("paid_at"))).alias("first_receipt_at"),
+            *extra_totals,
         )
     )
 

@@ -87,17 +87,22 @@ def light_start(coverage: DataFrame, policy: BillingPolicy) -> DataFrame:
 
 
 def light_window(started: DataFrame) -> DataFrame:
-    """Add ``light_end_date`` and ``days_of_light``. Both are null for a unit that is paid off."""
+    """Add ``light_end_date`` and ``days_of_light``.
+
+    Both are null where the light has no end: for a unit that is paid off, and for one that is paid
+    for beyond the last date there is.
+    """
     is_leased = ~F.col("is_unlocked")
-    end = F.date_sub(billing.month_after("months_covered_after"), 1)
+    end = billing.last_day_covered("months_covered_after")
+    is_endless = F.expr("light_end_date IS NULL AND months_covered_after IS NOT NULL")
     days = not_below_zero(F.datediff("light_end_date", "light_start_date") + 1)
     ended = started.withColumn("light_end_date", F.when(is_leased, end))
-    return ended.withColumn("days_of_light", F.when(is_leased, days))
+    return ended.withColumn("days_of_light", F.when(is_leased & ~is_endless, days))
 
 
 def reactivation_gate(windows: DataFrame) -> DataFrame:
     """Add ``activates``. A payment that leaves arrears buys only past days, so restores nothing."""
-    return windows.withColumn("activates", F.col("is_unlocked") | (F.col("days_of_light") > 0))
+    return windows.withColumn("activates", F.expr("days_of_light IS DISTINCT FROM 0"))
 
 
 def light_windows(lease_hours: DataFrame, policy: BillingPolicy) -> DataFrame:
@@ -107,9 +112,9 @@ def light_windows(lease_hours: DataFrame, policy: BillingPolicy) -> DataFrame:
 
 def activations() -> RuleSet:
     """The ``light_windows`` that switch a unit on. They fire in their own hour, not at 00:00."""
-    day = F.col("payment_date")
+    day, is_unlocked = F.col("payment_date"), F.col("is_unlocked")
     return RuleSet(
-        [Rule(PAYMENT, day, F.col("days_of_light") > 0), Rule(UNLOCK, day, F.col("is_unlocked"))],
+        [Rule(PAYMENT, day, F.col("activates") & ~is_unlocked), Rule(UNLOCK, day, is_unlocked)],
         details={
             "trigger_time": F.col("payment_hour"),
             "light_start_date": F.col("light_start_date"),

@@ -37,6 +37,9 @@ class AppendOnlyTable(Table):
         if files.exists(self.spark, self.path):
             written = self.read() if within is None else self.read().where(within)
             rows = rows.join(written.select(*self.key), list(self.key), "left_anti")
+        self._append(rows)
+
+    def _append(self, rows: DataFrame) -> None:
         # Under the default attempt number, the commit would also publish task files that a killed
         # application left in the temporary folder, and so repeat their rows.
         attempt = secrets.randbelow(2**31 - 1) + 1

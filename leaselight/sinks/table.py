@@ -19,6 +19,7 @@ class Table:
         key: Columns that identify a row. They are never null.
         partition_by: A column whose value is the same for all rows of one key.
         file_format: Any file format that Spark can write and read.
+        bucket_by: A second partition column, which divides the keys into buckets.
     """
 
     spark: SparkSession
@@ -27,6 +28,11 @@ class Table:
     key: tuple[str, ...]
     partition_by: str | None = None
     file_format: str = "parquet"
+    bucket_by: str | None = None
+
+    @property
+    def _partitioning(self) -> list[str]:
+        return [name for name in (self.partition_by, self.bucket_by) if name]
 
     def _load(self, folders: list[str], **extra_columns: str) -> DataFrame:
         """The rows in some of the table's folders; no rows if there are no folders."""
@@ -39,8 +45,6 @@ class Table:
 
     def _writer(self, rows: DataFrame, *extra_columns: str) -> DataFrameWriter:
         """A writer that makes few, even files: rebalancing also splits a crowded partition."""
-        partitions = [self.partition_by] if self.partition_by else []
-        laid_out = rows.selectExpr(*self.columns, *extra_columns).hint("rebalance", *partitions)
-        # JSON files spell out their nulls; the other formats ignore the option.
-        writer = laid_out.write.format(self.file_format).option("ignoreNullFields", "false")
-        return writer.partitionBy(*partitions)
+        columns = rows.selectExpr(*self.columns, *extra_columns)
+        laid_out = columns.hint("rebalance", *self._partitioning)
+        return laid_out.write.format(self.file_format).partitionBy(*self._partitioning)

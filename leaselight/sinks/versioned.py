@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaselight.functions.dates import on_any_of, on_days
+from leaselight.functions.dates import on_days
 from leaselight.sinks import files
 from leaselight.sinks.table import Table
 
@@ -79,6 +79,9 @@ class SnapshotTable(VersionedTable):
     def read(self) -> DataFrame:
         return self._load([version.folder for version in self.versions()[-1:]])
 
+    def read_version(self, version: Version) -> DataFrame:
+        return self._load([version.folder])
+
     def replace(self, rows: DataFrame, label: str) -> None:
         self._publish(rows, label)
 
@@ -115,7 +118,7 @@ class UpsertTable(VersionedTable):
         folders = self._live_folders()
         rows = self._load(folders[:1], is_deleted="boolean")
         if len(folders) > 1:
-            identity = list(dict.fromkeys(filter(None, (*self.key, self.partition_by))))
+            identity = list(dict.fromkeys((*self.key, *self._partitioning)))
             changes = self._load(folders[1:], is_deleted="boolean", version="int")
             newest_first = Window.partitionBy(*identity).orderBy(F.desc("version"))
             newest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
@@ -165,27 +168,43 @@ class Journal(VersionedTable):
     def read(self) -> DataFrame:
         return self._load(self._live_folders())
 
-    def admit(self, batch: DataFrame, label: str) -> DataFrame:
-        """Record and return the batch's new records. A replay returns the same ones."""
-        recorded = self.labels()
-        if label not in recorded:
-            fresh = batch.select(*self.columns).dropDuplicates(list(self.key))
-            if recorded:
-                fresh = fresh.join(self._repeats_in(batch), list(self.key), "left_anti")
-            self._publish(fresh, label)
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The batch's records that the journal lacks. A small batch filters it as it is scanned."""
+        fresh = batch.select(*self.columns).dropDuplicates(list(self.key))
+        if not self.versions():
+            return fresh
+        place = f"concat_ws('/', {', '.join(self._partitioning)})"
+        touched = ", ".join(f"'{row[0]}'" for row in batch.selectExpr(place).distinct().collect())
+        nearby = self.read().where(f"{place} IN ({touched or 'NULL'})")
+        repeats = nearby.join(batch.select(*self.key).distinct(), list(self.key), "left_semi")
+        return fresh.join(repeats, list(self.key), "left_anti")
+
+    def append(self, records: DataFrame, label: str) -> None:
+        """Record what is known to be new. A label that was recorded before is ignored."""
+        if not self.has(label):
+            self._publish(records, label)
             if len(self._live_folders()) > COMPACT_AFTER:
                 self._publish(self.read(), _COMPACTED)
+
+    def admit(self, batch: DataFrame, label: str) -> DataFrame:
+        """Record and return the batch's new records. A replay returns the same ones."""
+        if not self.has(label):
+            self.append(self.unseen(batch), label)
+        return self.admitted(label)
+
+    def admitted(self, label: str) -> DataFrame:
         return self._load([self._version(label).folder])
 
     def periods_in(self, label: str) -> list[date]:
         """The periods that an admitted batch brought new records for."""
         return list(self._periods(self._version(label)))
 
-    def _repeats_in(self, batch: DataFrame) -> DataFrame:
-        """The records that a batch repeats. A small batch filters them as they are scanned."""
-        periods = [row[0] for row in batch.select(self.partition_by).distinct().collect()]
-        nearby = self.read().where(on_any_of(self.partition_by, periods))
-        return nearby.join(batch.select(*self.key).distinct(), list(self.key), "left_semi")
+    def partitions_in(self, label: str) -> list[list[str]]:
+        """Likewise each period and bucket, as written in the folder names, oldest first."""
+        folder = self._version(label).folder
+        pattern = "/".join(f"{name}=*" for name in self._partitioning)
+        found = files.matching(self.spark, f"{folder}/{pattern}")
+        return sorted(re.findall("=([^/]+)", path.removeprefix(folder)) for path in found)
 
     def _version(self, label: str) -> Version:
         return next(version for version in self.versions() if version.label == label)

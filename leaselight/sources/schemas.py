@@ -62,6 +62,20 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "finished_at": "timestamp_ntz",
         "run_status": "string",
     },
+    "message_log": {
+        "attempt_id": "bigint",
+        "customer_id": "bigint",
+        "message_type": "string",
+        "trigger_date": "date",
+        "attempted_at": "timestamp_ntz",
+        "delivery_status": "string",
+    },
+    "payment_reviews": {
+        "review_id": "bigint",
+        "payment_id": "bigint",
+        "reviewed_at": "timestamp_ntz",
+        "outcome": "string",
+    },
 }
 
 

@@ -4,8 +4,9 @@ Each function processes what has arrived since it last ran on the same ``output_
 the resulting table. With ``Pace(poll_every=...)`` it keeps running instead.
 
 None of them uses a watermark. A poll can repeat a row weeks later and a bank can report a payment
-forty days late, and a watermark would count the first twice or drop the second. The results
-therefore do not depend on the order of arrival or on where the batches are cut.
+forty days late, and a watermark would count the first twice or drop the second. Each keeps a
+journal of files by month instead, and no state store. The results therefore do not depend on the
+order of arrival or on where the batches are cut.
 """
 
 from leaselight.streaming.confirmations import stream_unconfirmed_payments
@@ -14,7 +15,7 @@ from leaselight.streaming.monitors import (
     stream_api_failure_rate,
     stream_hourly_payments,
 )
-from leaselight.streaming.payment_trigger import stream_payment_trigger
+from leaselight.streaming.payment_trigger import stream_device_outbox, stream_payment_trigger
 from leaselight.streaming.runner import Pace
 from leaselight.streaming.sessions import stream_payment_sessions
 
@@ -22,6 +23,7 @@ __all__ = [
     "Pace",
     "stream_account_balances",
     "stream_api_failure_rate",
+    "stream_device_outbox",
     "stream_hourly_payments",
     "stream_payment_sessions",
     "stream_payment_trigger",

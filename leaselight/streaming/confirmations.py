@@ -1,8 +1,9 @@
 """Alerts for payments that the device API did not confirm in time."""
 
 from datetime import datetime
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaselight.defaults import LOGS_START, RUN_TIME
@@ -11,10 +12,11 @@ from leaselight.functions.dates import clock_hour, during, month_of, on_any_of
 from leaselight.functions.money import MONEY
 from leaselight.operators.calls import PAYLOAD_KEY, PROMISED_MINUTES, is_accepted
 from leaselight.operators.skew import sized_for_join
+from leaselight.sinks.append_only import AppendOnlyTable
 from leaselight.sinks.versioned import Journal, UpsertTable
-from leaselight.sinks.workspace import output_folder
+from leaselight.sinks.workspace import checkpointed, output_folder
 from leaselight.sources import Source, stream_table
-from leaselight.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
+from leaselight.streaming.runner import CATCH_UP, Pace, run_stream
 
 # Payments and calls share one journal, so that a batch of both is recorded in one step.
 _RECORD_COLUMNS = {
@@ -38,6 +40,8 @@ _ALERT_COLUMNS = {
     "payment_month": "date",
 }
 
+_CORRECTION_COLUMNS = {"payment_id": "bigint", "timely": "bigint", "confirming": "bigint"}
+
 
 def _records(payments: DataFrame, calls: DataFrame) -> DataFrame:
     paid = payments.where("customer_id IS NOT NULL AND amount > 0").select(
@@ -84,21 +88,55 @@ def with_timely_calls(records: DataFrame) -> DataFrame:
     return payments.join(in_force.hint("merge"), [*PAYLOAD_KEY, "instant"])
 
 
-def unconfirmed(records: DataFrame) -> DataFrame:
-    """An alert for each payment among the records that no timely call has confirmed."""
-    return (
-        with_timely_calls(records)
-        .where("confirming = 0")
-        .selectExpr(
-            "record_id AS payment_id",
-            "customer_id",
-            "instant AS paid_at",
-            "amount",
-            "timely AS failed_calls",
-            f"instant + INTERVAL {PROMISED_MINUTES} MINUTES AS overdue_at",
-            "payment_month",
+class Alerts:
+    """Payments that await a confirmation, the alerts raised for them, and later corrections."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        key = ("payment_id",)
+        self.pending = UpsertTable(spark, f"{folder}/pending_payments", _ALERT_COLUMNS, key)
+        self.raised = AppendOnlyTable(
+            spark, f"{folder}/unconfirmed_payments", _ALERT_COLUMNS, key, "payment_month"
+        )
+        self.corrections = UpsertTable(
+            spark, f"{folder}/alert_corrections", _CORRECTION_COLUMNS, key
+        )
+
+    def judge(self, records: DataFrame, months: Column, label: str) -> None:
+        """Take in all records of some customer-hours, which lie in the given months."""
+        alerted = self.raised.read().where(months).selectExpr("payment_id", "failed_calls AS told")
+        judged = checkpointed(
+            with_timely_calls(records)
+            .selectExpr(
+                "*",
+                "record_id AS payment_id",
+                "instant AS paid_at",
+                "timely AS failed_calls",
+                f"instant + INTERVAL {PROMISED_MINUTES} MINUTES AS overdue_at",
+            )
+            .join(alerted, "payment_id", "left")
+        )
+        self.corrections.merge(judged.where("timely != told"), label)
+        stored = self.pending.read().join(judged, "payment_id", "left_semi")
+        self.pending.revise(stored, judged.where("told IS NULL AND confirming = 0"), label)
+
+    def raise_overdue(self, now: datetime) -> None:
+        """Turn the pending payments whose deadline lies before ``now`` into alerts."""
+        due = checkpointed(self.pending.read().where(during("overdue_at", None, now)))
+        if months := [row[0] for row in due.select("payment_month").distinct().collect()]:
+            self.raised.append_new(due, on_any_of("payment_month", months))
+            self.pending.merge(due.withColumn("is_deleted", F.lit(True)), f"raised-{uuid4().hex}")
+
+    def unconfirmed(self) -> DataFrame:
+        """The alerts as corrected, and the payments whose deadline has not come yet."""
+        raised = self.raised.read()
+        return (
+            raised.join(self.corrections.read(), "payment_id", "left")
+            .where("coalesce(confirming, 0) = 0")
+            .withColumn("failed_calls", F.coalesce("timely", "failed_calls"))
+            .select(*_ALERT_COLUMNS)
+            .unionByName(self.pending.read().join(raised, "payment_id", "left_anti"))
+            .drop("overdue_at", "payment_month")
         )
-    )
 
 
 def stream_unconfirmed_payments(
@@ -109,11 +147,16 @@ def stream_unconfirmed_payments(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep ``unconfirmed_payments``: one alert per payment with no accepted call within the hour.
+    """Raise one alert for each payment that has no accepted call within the hour.
+
+    A payment waits in ``pending_payments`` until the streams have passed its deadline, and is then
+    written once to ``unconfirmed_payments``. While catching up, both streams must have passed it, or
+    the input must have ended and the deadline lie before ``as_of``. While polling either will do, so
+    that a silent device API cannot hold back its own alerts.
 
-    An alert is written once, and is due for attention from its ``overdue_at`` on. Either side may
-    be logged arbitrarily late, so a timely acceptance that turns up afterwards withdraws it. Each
-    batch looks only at the customer-hours that it touches.
+    A call may be logged arbitrarily late. What it changes about an alert goes to
+    ``alert_corrections``, and the payments returned are those unconfirmed after all corrections.
+    Each batch looks only at the customer-hours that it touches.
     """
     folder = output_folder(spark, output_dir)
     journal = Journal(
@@ -123,25 +166,24 @@ def stream_unconfirmed_payments(
         key=("is_payment", "record_id"),
         partition_by="payment_month",
     )
-    alerts = UpsertTable(
-        spark,
-        f"{folder}/unconfirmed_payments",
-        _ALERT_COLUMNS,
-        key=("payment_id",),
-        partition_by="payment_month",
-    )
+    alerts = Alerts(spark, folder)
+    # How far payments and calls have come. Forgetting it in a stop only delays alerts.
+    reached = {True: datetime.min, False: datetime.min}
 
     def process(batch: DataFrame, label: str) -> None:
         fresh = journal.admit(batch, label)
         months = on_any_of("payment_month", journal.periods_in(label))
         hours = sized_for_join(fresh.select(*PAYLOAD_KEY).distinct())
         touched = journal.read().where(months).join(hours, list(PAYLOAD_KEY), "left_semi")
-        raised = alerts.read().where(months).withColumn("payment_hour", clock_hour("paid_at"))
-        stored = raised.join(hours, list(PAYLOAD_KEY), "left_semi")
-        alerts.revise(stored, unconfirmed(touched), label)
+        alerts.judge(touched, months, label)
+        for is_payment, latest in fresh.groupBy("is_payment").agg(F.max("instant")).collect():
+            reached[is_payment] = max(reached[is_payment], latest)
+        alerts.raise_overdue(max(reached.values()) if pace.poll_every else min(reached.values()))
 
     payments = stream_table(spark, source, "payments", pace.files_per_batch)
     calls = stream_table(spark, source, "device_calls", pace.files_per_batch)
     records = _records(payments.where(during("paid_at", since, as_of)), calls)
-    run_streams(spark, folder, pace, unconfirmed_payments=each_batch(records, process))
-    return alerts.read().drop("overdue_at", "payment_month")
+    run_stream(records, process, folder, "stream_unconfirmed_payments", pace)
+    if not pace.poll_every:
+        alerts.raise_overdue(max(as_of, *reached.values()))
+    return alerts.unconfirmed()

@@ -1,24 +1,31 @@
-"""Live aggregates, kept in Spark's state store and merged into tables as they change."""
+"""Live aggregates. Each batch's new records are summed and added to the groups that they touch."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselight.book import read_leases
 from leaselight.defaults import RUN_TIME
-from leaselight.functions.dates import minutes
+from leaselight.functions.billing import last_day_covered
+from leaselight.functions.columns import sums_of
+from leaselight.functions.dates import minutes, month_of, on_any_of
 from leaselight.functions.money import MONEY, to_money
+from leaselight.jobs.accounts import Revision, journal_entries, payment_journal
+from leaselight.jobs.outputs import Outputs
 from leaselight.operators.calls import is_accepted
 from leaselight.operators.dues import assess
-from leaselight.operators.intake import counted_payments, is_complete
+from leaselight.operators.intake import is_complete
 from leaselight.operators.ledger import hourly_payments
-from leaselight.operators.skew import sized_for_join
+from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
-from leaselight.sinks.versioned import UpsertTable
+from leaselight.session import together
+from leaselight.sinks.append_only import AppendOnlyTable
+from leaselight.sinks.versioned import Journal, UpsertTable
 from leaselight.sinks.workspace import output_folder
 from leaselight.sources import Source, stream_table
-from leaselight.streaming.runner import CATCH_UP, Pace, run_streams, upserting
+from leaselight.sources.schemas import SCHEMAS, columns_of
+from leaselight.streaming.leases import LeaseStream
+from leaselight.streaming.runner import CATCH_UP, Pace, run_stream
 
 _HOURLY_COLUMNS = {
     "customer_id": "bigint",
@@ -26,6 +33,7 @@ _HOURLY_COLUMNS = {
     "hour_amount": MONEY,
     "payment_count": "bigint",
     "last_paid_at": "timestamp_ntz",
+    "payment_month": "date",
 }
 
 _BALANCE_COLUMNS = {
@@ -46,6 +54,14 @@ _FAILURE_COLUMNS = {
     "is_outage": "boolean",
 }
 
+_CALL_COLUMNS = columns_of("device_calls", "call_id", "called_at", "http_status")
+
+
+def _added_to(stored: DataFrame, fresh: DataFrame, key: list[str], *totals: Column) -> DataFrame:
+    """The groups of ``fresh``, totalled together with their ``stored`` rows."""
+    touched = stored.join(fresh.select(*key), key, "left_semi")
+    return fresh.unionByName(touched, allowMissingColumns=True).groupBy(*key).agg(*totals)
+
 
 def stream_hourly_payments(
     spark: SparkSession,
@@ -60,20 +76,37 @@ def stream_hourly_payments(
     ``late_payments`` instead. Lateness is read off the row, not off the stream's progress.
     """
     folder = output_folder(spark, output_dir)
-    key = ("customer_id", "payment_hour")
-    hours = UpsertTable(spark, f"{folder}/hourly_payments", _HOURLY_COLUMNS, key)
-    payments = stream_table(spark, source, "payments", pace.files_per_batch).where(is_complete())
+    key, month = ("customer_id", "payment_hour"), "payment_month"
+    journal = payment_journal(spark, f"{folder}/hourly_payments_ledger")
+    hours = UpsertTable(spark, f"{folder}/hourly_payments", _HOURLY_COLUMNS, key, month)
+    late_columns = SCHEMAS["payments"] | {month: "date"}
+    late = AppendOnlyTable(spark, f"{folder}/late_payments", late_columns, ("payment_id",), month)
     is_late = F.col("received_at") > F.col("paid_at") + minutes(lateness_minutes)
-    hourly = hourly_payments(counted_payments(payments.where(~is_late)))
-    late = payments.where(is_late).dropDuplicates(["payment_id"])
-    run_streams(
-        spark,
-        folder,
-        pace,
-        hourly_payments=upserting(hourly.withColumn("hour_amount", to_money("hour_cents")), hours),
-        late_payments=late.writeStream.format("parquet").option("path", f"{folder}/late_payments"),
-    )
-    return hours.read()
+
+    def count(batch: DataFrame, label: str) -> None:
+        fresh = hourly_payments(journal.admit(journal_entries(batch.where(~is_late)), label))
+        derived = {"hour_amount": to_money("hour_cents"), month: month_of("payment_hour")}
+        totals = _added_to(
+            hours.read().where(on_any_of(month, journal.periods_in(label))),
+            fresh.withColumns(derived),
+            [*key, month],
+            F.sum("hour_amount").cast(MONEY).alias("hour_amount"),
+            F.sum("payment_count").alias("payment_count"),
+            F.max("last_paid_at").alias("last_paid_at"),
+        )
+        hours.merge(totals, label)
+
+    def set_aside(batch: DataFrame) -> None:
+        rows = batch.where(is_late).withColumn(month, month_of("paid_at"))
+        months = [row[0] for row in rows.select(month).distinct().collect()]
+        late.append_new(rows.distinct(), on_any_of(month, months))
+
+    def process(batch: DataFrame, label: str) -> None:
+        together(spark, lambda: count(batch, label), lambda: set_aside(batch))
+
+    payments = stream_table(spark, source, "payments", pace.files_per_batch).where(is_complete())
+    run_stream(payments, process, folder, "stream_hourly_payments", pace)
+    return hours.read().drop(month)
 
 
 def stream_account_balances(
@@ -83,38 +116,30 @@ def stream_account_balances(
     policy: BillingPolicy = STANDARD_POLICY,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep each lease's net total and paid-through date live in the table ``account_balances``.
 
     This takes the place of the accounts feed, which lags by hours. Payments made from ``as_of`` on
-    are passed over; a stream that is to run for good takes ``datetime.max``.
+    are passed over; a stream that is to run for good takes ``datetime.max``. The first run fixes
+    the ledger's ``buckets``, by default to suit the source.
     """
-    folder = output_folder(spark, output_dir)
-    table = UpsertTable(spark, f"{folder}/account_balances", _BALANCE_COLUMNS, ("customer_id",))
-    payments = stream_table(spark, source, "payments", pace.files_per_batch)
-    totals = (
-        counted_payments(payments, as_of)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("payment_count"),
-            F.sum("cents").alias("paid_cents"),
-            F.max("paid_at").alias("last_paid_at"),
-        )
-    )
+    outputs = Outputs(spark, output_dir)
+    path = f"{outputs.folder}/account_balances"
+    table = UpsertTable(spark, path, _BALANCE_COLUMNS, ("customer_id",))
 
-    def as_balances(changed: DataFrame) -> DataFrame:
-        # The leases are read for each batch, so a long-running stream sees new customers.
-        leases = read_leases(spark, source, as_of.date(), policy)
+    def revise(revision: Revision, leases: DataFrame, label: str) -> None:
+        totals = revision.payers.table.withColumnRenamed("net_cents", "paid_cents")
         has_end = ~F.col("is_owned") & (F.col("months_covered") > 0)
-        return assess(leases.join(sized_for_join(changed), "customer_id")).withColumns(
-            {
-                "net_paid": to_money("paid_cents"),
-                "is_unlocked": F.col("is_owned"),
-                "paid_through": F.when(has_end, F.date_sub("first_unpaid_month", 1)),
-            }
-        )
-
-    run_streams(spark, folder, pace, account_balances=upserting(totals, table, as_balances))
+        balances = {
+            "net_paid": to_money("paid_cents"),
+            "is_unlocked": F.col("is_owned"),
+            "paid_through": F.when(has_end, last_day_covered("months_covered")),
+        }
+        table.merge(assess(with_lease(totals, leases)).withColumns(balances), label)
+
+    stream = LeaseStream("stream_account_balances", source, as_of, policy, outputs, buckets, revise)
+    stream.run(pace)
     return table.read()
 
 
@@ -127,19 +152,21 @@ def stream_api_failure_rate(
     """
     folder = output_folder(spark, output_dir)
     table = UpsertTable(spark, f"{folder}/api_failure_rate", _FAILURE_COLUMNS, ("window_start",))
-    rates = (
-        stream_table(spark, source, "device_calls", pace.files_per_batch)
-        .select("call_id", "called_at", "http_status")
-        .dropDuplicates(["call_id"])
-        .groupBy(F.window("called_at", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("calls"), F.count_if(~is_accepted()).alias("failed"))
-        .selectExpr(
-            "window.start AS window_start",
-            "calls",
-            "failed",
-            "failed / calls AS failure_rate",
-            "failed * 2 > calls AS is_outage",
+    call_columns = _CALL_COLUMNS | {"call_month": "date"}
+    journal = Journal(spark, f"{folder}/call_ledger", call_columns, ("call_id",), "call_month")
+
+    def process(batch: DataFrame, label: str) -> None:
+        fresh = (
+            journal.admit(batch, label)
+            .groupBy(F.window("called_at", "60 minutes", "15 minutes").start.alias("window_start"))
+            .agg(F.count("*").alias("calls"), F.count_if(~is_accepted()).alias("failed"))
         )
+        totals = _added_to(table.read(), fresh, ["window_start"], *sums_of("calls", "failed"))
+        derived = "failed / calls AS failure_rate", "failed * 2 > calls AS is_outage"
+        table.merge(totals.selectExpr("*", *derived), label)
+
+    calls = stream_table(spark, source, "device_calls", pace.files_per_batch).select(
+        *_CALL_COLUMNS, month_of("called_at").alias("call_month")
     )
-    run_streams(spark, folder, pace, api_failure_rate=upserting(rates, table))
+    run_stream(calls, process, folder, "stream_api_failure_rate", pace)
     return table.read()

@@ -1,106 +1,132 @@
 """The payment trigger without the wait for the next hourly run."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leaselight.book import LeaseBook, read_leases
 from leaselight.defaults import RUN_TIME
-from leaselight.functions.columns import so_far
-from leaselight.functions.dates import during, on_days
-from leaselight.jobs.intake import quarantine_rejects
+from leaselight.jobs.accounts import BUCKET_COLUMN, Revision
 from leaselight.jobs.outputs import Outputs
-from leaselight.operators import light
-from leaselight.operators.ledger import hourly_payments
-from leaselight.operators.skew import sized_for_join
+from leaselight.operators import dispatch, light
 from leaselight.operators.terms import with_lease
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
-from leaselight.sinks.versioned import UpsertTable
-from leaselight.sources import Source, read_tables, stream_table
-from leaselight.streaming.journals import journal_entries, payment_journal
-from leaselight.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
-
-_TOTAL_COLUMNS = {"customer_id": "bigint", "net_cents": "bigint"}
-
-
-def updated_payers(totals: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Each customer with fresh payments: the new ``net_cents``, and the time to ``revise_from``."""
-    theirs = totals.join(fresh.select("customer_id").distinct(), "customer_id", "left_semi")
-    return (
-        fresh.groupBy("customer_id")
-        .agg(F.sum("cents").alias("cents"), F.min("paid_at").alias("revise_from"))
-        .join(theirs, "customer_id", "left")
-        .selectExpr("customer_id", "cents + coalesce(net_cents, 0) AS net_cents", "revise_from")
-    )
+from leaselight.sinks.json_lines import JsonLines
+from leaselight.sinks.versioned import Journal, UpsertTable
+from leaselight.sources import Source
+from leaselight.streaming.leases import LeaseStream
+from leaselight.streaming.runner import CATCH_UP, Pace
+
+WITHDRAWAL = "WITHDRAWAL"
+
+_HOUR_KEY = ("customer_id", "payment_hour")
+_RECORD_COLUMNS = {
+    "customer_id": "bigint",
+    "payment_hour": "timestamp_ntz",
+    "revision": "int",
+    "activation_reason": "string",
+    "account_number": "string",
+    "light_start_date": "date",
+    "light_end_date": "date",
+    "days_of_light": "int",
+    "payload": "string",
+}
+
 
+def stream_payment_trigger(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = RUN_TIME,
+    policy: BillingPolicy = STANDARD_POLICY,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Keep the table ``light_windows`` current as payments arrive, and return it.
 
-def revised_hours(payers: DataFrame, recent: DataFrame) -> DataFrame:
-    """The payers' ledger rows from their ``revise_from`` on, given all payments since then.
+    Each batch adds its new payments to a durable ledger and recomputes only the customers who made
+    them. A late payment revises its own hour and every later one, so the table equals a batch run
+    over the same input. Unusable rows are quarantined. ``stream_device_outbox`` takes the same
+    windows on to the devices.
 
-    Running totals are worked out backward from today's, so older history is not needed.
+    Payments made from ``as_of`` on are passed over; a stream that is to run for good takes
+    ``datetime.max``. The first run fixes the ledger's ``buckets``, by default to suit the source.
     """
-    hours = hourly_payments(recent.join(payers, "customer_id", "left_semi"))
-    backward = so_far(Window.partitionBy("customer_id").orderBy(F.desc("payment_hour")))
-    return (
-        hours.withColumn("paid_since", F.sum("hour_cents").over(backward))
-        .join(payers, "customer_id")
-        .where("last_paid_at >= revise_from")
-        .withColumn("total_before_cents", F.expr("net_cents - paid_since"))
-        .withColumn("total_cents", F.expr("total_before_cents + hour_cents"))
+    outputs = Outputs(spark, output_dir)
+    windows = UpsertTable(spark, f"{outputs.folder}/light_windows", light.WINDOW_COLUMNS, _HOUR_KEY)
+
+    def revise(revision: Revision, leases: DataFrame, label: str) -> None:
+        windows.merge(light.light_windows(with_lease(revision.hours(), leases), policy), label)
+
+    LeaseStream("stream_payment_trigger", source, as_of, policy, outputs, buckets, revise).run(pace)
+    return windows.read()
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy(*_HOUR_KEY).orderBy(F.desc("revision"))
+    return records.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+
+
+def next_records(windows: DataFrame, written: DataFrame) -> DataFrame:
+    """The records that bring those ``written`` into line with some recomputed light windows."""
+    body = F.struct(*dispatch.PAYLOAD_FIELDS)
+    reason = F.when(F.col("is_unlocked"), light.UNLOCK).otherwise(light.PAYMENT)
+    wanted = windows.withColumn("activation_reason", reason).select(
+        *_HOUR_KEY, "payment_month", "bucket", F.when(F.col("activates"), body).alias("wanted")
+    )
+    in_force = F.when(F.col("activation_reason") != WITHDRAWAL, body).alias("in_force")
+    withdrawal = F.col("in_force").withField("activation_reason", F.lit(WITHDRAWAL))
+    return dispatch.device_payloads(
+        wanted.join(_latest(written).select(*_HOUR_KEY, "revision", in_force), [*_HOUR_KEY], "left")
+        .where("wanted IS DISTINCT FROM in_force")
+        .withColumn("revision", F.coalesce("revision", F.lit(0)) + 1)
+        .withColumn("body", F.coalesce("wanted", withdrawal.withField("days_of_light", F.lit(0))))
+        .select(*_HOUR_KEY, "revision", "body.*", "payment_month", "bucket")
     )
 
 
-def stream_payment_trigger(
+def stream_device_outbox(
     spark: SparkSession,
     source: Source,
     as_of: datetime = RUN_TIME,
     policy: BillingPolicy = STANDARD_POLICY,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep the table ``light_windows`` current as payments arrive, and return it.
+    """Carry payments through to the device API as they arrive, and return the activations in force.
 
-    Each batch adds its new payments to the durable ``trigger_ledger`` and recomputes only the
-    customers who made them, reading the ledger only as many months back as those payments go. A
-    late payment revises its own hour and every later one, so the table equals a batch run over
-    the same input. Unusable rows are quarantined.
+    Each batch appends to ``streamed_device_outbox`` a record for every payment hour whose activation
+    is new or has changed, numbered by ``revision``. An hour that no longer activates gets a
+    ``WITHDRAWAL`` of 0 days, which repeats the dates that it takes back. The records' JSON bodies go
+    to ``streamed_device_payloads``, in folders whose ``sequence`` is the order to send them in.
 
-    Customers and prices are read anew for each batch. A payment that lands before its customer is
-    known counts toward later hours, but gets no window of its own. Neither do payments made from
-    ``as_of`` on; a stream that is to run for good takes ``datetime.max``.
+    The other arguments are those of ``stream_payment_trigger``.
     """
     outputs = Outputs(spark, output_dir)
-    folder, key = outputs.folder, ("customer_id", "payment_hour")
-    journal = payment_journal(spark, f"{folder}/trigger_ledger")
-    totals = UpsertTable(spark, f"{folder}/trigger_totals", _TOTAL_COLUMNS, ("customer_id",))
-    windows = UpsertTable(spark, f"{folder}/light_windows", light.WINDOW_COLUMNS, key)
-    counts = during("paid_at", None, as_of)
-
-    def revise(batch: DataFrame, label: str) -> None:
-        fresh = journal.admit(batch, label).where(counts)
-        months = journal.periods_in(label)
-        if not months or totals.has(label):
-            return
-        payers = sized_for_join(updated_payers(totals.read(), fresh))
-        recent = journal.read().where(counts & on_days("payment_month", min(months), date.max))
-        leases = read_leases(spark, source, as_of.date(), policy)
-        their_leases = leases.join(payers, "customer_id", "left_semi")
-        lease_hours = with_lease(revised_hours(payers, recent), their_leases)
-        windows.merge(light.light_windows(lease_hours, policy), label)
-        # The totals go last, so that a replayed batch starts from the same ones.
-        totals.merge(payers, label)
-
-    def screen(batch: DataFrame, _: str) -> None:
-        book = LeaseBook(*read_tables(spark, source, "customers", "products"), batch, as_of, policy)
-        quarantine_rejects(book, outputs, "stream_payment_trigger")
-
-    payments = stream_table(spark, source, "payments", pace.files_per_batch)
-    run_streams(
+    outbox = Journal(
         spark,
-        folder,
-        pace,
-        light_windows=each_batch(journal_entries(payments), revise),
-        trigger_rejects=each_batch(payments, screen),
+        f"{outputs.folder}/streamed_device_outbox",
+        _RECORD_COLUMNS | {"payment_month": "date"} | BUCKET_COLUMN,
+        key=(*_HOUR_KEY, "revision"),
+        partition_by="payment_month",
+        bucket_by="bucket",
     )
-    return windows.read()
+
+    def deliver_last() -> None:
+        """Each write is delivered before the next is made, so only the last can be incomplete."""
+        if labels := outbox.labels():
+            path = f"{outputs.folder}/streamed_device_payloads/sequence={len(labels)}"
+            JsonLines.at(spark, path).complete(outbox.admitted(labels[-1]))
+
+    def append(revision: Revision, leases: DataFrame, label: str) -> None:
+        windows = light.light_windows(with_lease(revision.hours(), leases), policy)
+        written = revision.theirs(outbox.read().where(revision.partitions), "payment_hour")
+        outbox.append(next_records(windows, written), label)
+        deliver_last()
+
+    stream = LeaseStream("stream_device_outbox", source, as_of, policy, outputs, buckets, append)
+    deliver_last()
+    stream.run(pace)
+    in_force = _latest(outbox.read()).where(F.col("activation_reason") != WITHDRAWAL)
+    return in_force.select(*_RECORD_COLUMNS)

@@ -1,27 +1,12 @@
-"""Starting streams so that they resume where they stopped."""
+"""Running a stream so that it resumes where it stopped."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-
-from leaselight.sinks.versioned import UpsertTable
-from leaselight.sinks.workspace import checkpointed
-
-# State that must outlive any lateness belongs on disk, and only its changes are checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = Lock()
+from pyspark.sql import DataFrame
 
 
 @dataclass(frozen=True)
@@ -41,59 +26,35 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def each_batch(rows: DataFrame, process: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Hand every batch to ``process`` with a label that is the same when the batch is replayed."""
-    return rows.writeStream.foreachBatch(lambda batch, number: process(batch, f"batch-{number}"))
-
+def run_stream(
+    rows: DataFrame,
+    process: Callable[[DataFrame, str], None],
+    folder: str,
+    name: str,
+    pace: Pace,
+    between_polls: Callable[[], None] = lambda: None,
+) -> None:
+    """Hand every batch to ``process`` with a label that is the same when the batch is replayed.
 
-def upserting(
-    aggregates: DataFrame,
-    table: UpsertTable,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataStreamWriter:
-    """Merge the groups that each batch has changed into a table, after ``finish``ing them.
-
-    Spark's state advances only for the partitions of a batch that are read to their end. A merge
-    that is skipped as a replay reads none, and a join may pass over some, so in both cases the
-    batch is first computed on its own.
+    Progress is kept under ``folder``. While the stream polls, ``between_polls`` is called once an
+    interval, whether or not rows have come, and never during a batch.
     """
+    busy = Lock()
 
-    def merge(changed: DataFrame, label: str) -> None:
-        if finish or table.has(label):
-            changed = checkpointed(changed)
-        table.merge(finish(changed) if finish else changed, label)
-
-    return each_batch(aggregates, merge).outputMode("update")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a stream copies them as it starts."""
-    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
-        # Each partition has a store of its own, and one machine is slow to open the default 200.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
+    def each_batch(batch: DataFrame, number: int) -> None:
+        with busy:
+            process(batch, f"batch-{number}")
 
-def run_streams(spark: SparkSession, folder: str, pace: Pace, **writers: DataStreamWriter) -> None:
-    """Run the named streams, checkpointed under ``folder``, until all end or one fails."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    running = []
+    writer = rows.writeStream.foreachBatch(each_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{folder}/checkpoints/{name}")
     try:
-        with _STARTING, _state_settings(spark):
-            for name, writer in writers.items():
-                progress = f"{folder}/checkpoints/{name}"
-                running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        if pace.poll_every:
+            interval = f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL '{pace.poll_every}')"
+            seconds = max(rows.sparkSession.sql(interval).first()[0], 1)
+            while not query.awaitTermination(seconds):
+                with busy:
+                    between_polls()
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from leaselight.functions.columns import earlier, so_far, sums_of
 from leaselight.functions.dates import clock_hour, minutes, month_of, start_of, time_literal
 from leaselight.functions.money import to_money
+from leaselight.jobs.accounts import journal_entries, payment_journal
 from leaselight.sinks.versioned import UpsertTable
 from leaselight.sinks.workspace import output_folder
 from leaselight.sources import Source, stream_table
-from leaselight.streaming.journals import journal_entries, payment_journal
-from leaselight.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
+from leaselight.streaming.runner import CATCH_UP, Pace, run_stream
 
 _SESSION_KEY = ("customer_id", "first_paid_at", "last_paid_at")
 _SESSION_COLUMNS = {
@@ -80,7 +80,7 @@ def stream_payment_sessions(
 
     payments = stream_table(spark, source, "payments", pace.files_per_batch)
     receipts = journal_entries(payments.where("amount > 0"))
-    run_streams(spark, folder, pace, payment_sessions=each_batch(receipts, process))
+    run_stream(receipts, process, folder, "stream_payment_sessions", pace)
     return sessions.read().select(
         *_SESSION_KEY,
         "payment_count",

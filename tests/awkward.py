@@ -60,6 +60,7 @@ RESPONSES = [
     '{"error": {"code": ""}, "unit": null}',
     '{"Error": {"code": "CASE"}, "unit": {"firmware": {"major": "1"}}}',
     '{"error": {"code": "\\u00e9 \\"x\\""}, "extra": [1, {"code": "NO"}]}',
+    '{"error": {"code": "TWICE"}, "x": 1, "x": {"y": 1, "y": 2}}',
 ]
 
 _END = datetime(2026, 5, 20)
@@ -198,6 +199,42 @@ def _job_runs(random: Random) -> list[Record]:
     ]
 
 
+def _message_log(random: Random, customers: list[Record]) -> list[Record]:
+    """Attempts on the days that messages fall on, so that some of them are due and some not."""
+    days = {"INVOICE": 25, "invoice": 25, "BILL_REMINDER": 28, "DUE_REMINDER": 1}
+    days |= {"FIRST_WARNING": 3, "RESTRICTION_WARNING": 5, "OVERDUE_ALERT": 5, "FINAL_NOTICE": 1}
+    statuses = ["DELIVERED", "DELIVERED", "delivered", "FAILED", "WITHHELD", "NO_RECIPIENT", None]
+    records = []
+    for _ in range(25 * len(customers)):
+        customer_id, kind = random.randrange(len(customers) + 3), random.choice(list(days))
+        month = first_of_month(date(2025, 10, 1), random.randrange(8))
+        raised = month.replace(day=days[kind])
+        for _ in range(random.choice([1, 1, 2, 3])):
+            records.append(
+                {
+                    "attempt_id": len(records),
+                    "customer_id": customer_id,
+                    "message_type": kind,
+                    "trigger_date": raised,
+                    "attempted_at": start_of(raised) + random.choice(_DELAYS),
+                    "delivery_status": random.choice(statuses),
+                }
+            )
+    return records
+
+
+def _reviews(random: Random, payments: list[Record]) -> list[Record]:
+    return [
+        {
+            "review_id": number,
+            "payment_id": random.choice([paid["payment_id"]] * 9 + [-1]),
+            "reviewed_at": paid["received_at"] + random.choice(_DELAYS),
+            "outcome": random.choice(["GENUINE"] * 5 + ["MISTAKE", "FRAUD", None]),
+        }
+        for number, paid in enumerate(random.choices(payments, k=len(payments) // 2))
+    ]
+
+
 def _with_copies(random: Random, records: list[Record]) -> list[Record]:
     repeated = records + random.choices(records, k=len(records) // 8)
     random.shuffle(repeated)
@@ -222,4 +259,6 @@ def awkward_tables(seed: int, size: int = 240) -> dict[str, list[Record]]:
         "device_calls": _with_copies(random, _calls(random, recent)),
         "account_postings": _postings(random, recent),
         "job_runs": _job_runs(random),
+        "message_log": _with_copies(random, _message_log(random, customers)),
+        "payment_reviews": _reviews(random, payments),
     }

@@ -7,15 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaselight import BillingPolicy, jobs
+from leaselight.defaults import ARRIVAL_RUNS
 from leaselight.jobs.delivery import PayloadMismatch
 from leaselight.jobs.outputs import Outputs
 from leaselight.sinks.append_only import AppendOnlyTable
 from leaselight.sinks.run_log import RunLog
 from leaselight.sinks.versioned import MonthlyTable, UpsertTable
+from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import read_table
 from leaselight.sources.schemas import SCHEMAS
+from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
+from tests.plans import scans, written_frames
 from tests.tables import add_file, at, call, customer, day, payment, product, rows, write_tables
 
 
@@ -51,8 +55,8 @@ def written_rows(spark, folder) -> dict[str, Counter]:
     return {
         table.name: Counter(spark.read.load(str(table), file_format).collect())
         for table in folder.iterdir()
-        for file_format in ("json", "parquet")
-        if any(table.rglob(f"*.{file_format}"))
+        for file_format, suffix in (("json", "json"), ("text", "txt"), ("parquet", "parquet"))
+        if any(table.rglob(f"*.{suffix}"))
     }
 
 
@@ -68,6 +72,8 @@ def written_rows(spark, folder) -> dict[str, Counter]:
         jobs.payment_intake,
         jobs.payment_trigger_catchup,
         jobs.daily_jobs_catchup,
+        jobs.arrival_trigger,
+        jobs.invoice_emails,
     ],
 )
 def test_a_job_stopped_and_run_again_writes_what_one_run_does(spark, village, tmp_path, job):
@@ -98,9 +104,10 @@ def test_the_payment_trigger_sends_one_instruction_per_hour_and_quarantines(spar
     ]
 
 
-def test_a_later_run_quarantines_what_has_landed_since(spark, village, out):
+@pytest.mark.parametrize("stamped", ["05-05 00:30", "05-04 23:59", "01-01"])
+def test_a_later_run_quarantines_what_has_landed_since(spark, village, out, stamped):
     jobs.payment_trigger(spark, village, at("05-05 00:00"), output_dir=out)
-    add_file(village, "payments", [payment(1, "05-05 00:30", "1", paid_at=None)])
+    add_file(village, "payments", [payment(1, stamped, "1", paid_at=None)])
     jobs.payment_trigger(spark, village, at("05-05 01:00"), output_dir=out)
 
     reasons = rows(Outputs(spark, out).rejected_payments.read(), "reason")
@@ -175,7 +182,7 @@ def test_payloads_are_json_lines_in_a_folder_per_day(spark, tmp_path, out):
     )
     (returned,) = jobs.device_payloads(spark, source, output_dir=out).collect()
 
-    (file,) = (out / "device_payloads/trigger_date=2026-04-20").glob("*.json")
+    (file,) = (out / "device_payloads/trigger_date=2026-04-20").glob("part-*")
     body = {
         "account_number": "AC-000000000001",
         "activation_reason": "UNLOCK",
@@ -184,7 +191,18 @@ def test_payloads_are_json_lines_in_a_folder_per_day(spark, tmp_path, out):
         "days_of_light": None,
     }
     assert json.loads(returned.payload) == body
-    assert json.loads(file.read_text()).items() >= body.items()
+    assert file.read_text() == f"{returned.payload}\n"
+
+
+def test_equal_payloads_of_different_instructions_are_each_written_once(spark, tmp_path, out):
+    paid = [payment(1, "04-20 08:00", "261000"), payment(1, "04-20 09:00", "1")]
+    source = write_tables(tmp_path, customers=[customer(1, "03-31")], payments=paid)
+    jobs.device_payloads(spark, source, output_dir=out)
+
+    returned = rows(jobs.device_payloads(spark, source, output_dir=out), "payload")
+
+    assert rows(spark.read.text(str(out / "device_payloads")), "value") == returned
+    assert len(returned) == 2 and returned[0] == returned[1]
 
 
 def test_payload_files_that_differ_from_the_decision_fail_the_job(spark, village, out):
@@ -204,6 +222,11 @@ def test_messages_without_recipient_or_text_are_kept_apart(spark, village, out):
         ("owner1@example.invalid", "4350.00 by 2026-05-01"),
         ("owner2@example.invalid", "4350.00 by 2026-05-01"),
     ]
+    assert rows(deliverable, "due_date", "period_end", "payment_link")[0] == (
+        day("05-01"),
+        day("05-31"),
+        "https://pay.example.invalid/a/AC-000000000001",
+    )
     undeliverable = spark.read.parquet(str(out / "undeliverable_messages"))
     apart = rows(undeliverable, "recipient", "message_text")
     assert {(None, "Welcome, Owner 3"), ("+000000000002", None)} <= set(apart)
@@ -269,11 +292,69 @@ def test_a_failure_after_an_acceptance_does_not_requeue(spark, tmp_path):
 def test_calls_that_are_logged_late_still_reach_the_queue(spark, tmp_path, out):
     source = write_tables(tmp_path, device_calls=[call(1, "03-01", "03-01 01:00", 503)])
     assert jobs.activation_retry_queue(spark, source, [at("04-02")], output_dir=out).count() == 1
-    late = [call(1, "03-01", "03-01 01:05", 200), call(2, "04-01", "04-01 01:00", 503)]
+    late = [call(1, "03-01", "03-01 01:05", 200), call(2, "03-02", "03-02 01:00", 503)]
     add_file(source, "device_calls", late)
 
     queue = jobs.activation_retry_queue(spark, source, [at("04-03")], output_dir=out)
     assert rows(queue, "customer_id") == [(2,)]
+    assert rows(queue) == rows(jobs.activation_retry_queue(spark, source, [at("04-03")]))
+
+
+@pytest.mark.parametrize("next_load", [{}, {"load_ends": [at("07-01")]}])
+def test_the_hourly_ledger_takes_up_whatever_lands_after_a_run(spark, tmp_path, out, next_load):
+    merged = payment(1, "04-10", "10")
+    source = write_tables(tmp_path / "in [1] 100%", payments=[merged])
+    tables = {"payments": spark.read.parquet(f"{tmp_path}/in*/payments.parquet")}
+    jobs.hourly_ledger_merge(spark, tables, output_dir=out)
+    add_file(source, "payments", [merged, payment(1, "06-10", "5"), payment(1, "02-10", "1")])
+    tables = {"payments": spark.read.parquet(f"{tmp_path}/in*/payments.parquet")}
+
+    ledger = jobs.hourly_ledger_merge(spark, tables, output_dir=out, **next_load)
+
+    expected = [(at("02-10"), 1, 1), (at("04-10"), 1, 11), (at("06-10"), 1, 16)]
+    assert rows(ledger, "payment_hour", "payment_count", "cumulative_paid") == expected
+    with written_frames() as frames:
+        jobs.hourly_ledger_merge(spark, tables, output_dir=out, **next_load)
+    assert frames == []
+
+
+def test_a_file_is_merged_bit_by_bit_as_its_loads_end(spark, tmp_path, out):
+    source = write_tables(tmp_path, payments=[payment(1, "03-10", "1"), payment(1, "04-10", "2")])
+    assert jobs.hourly_ledger_merge(spark, source, [at("04-01")], out).count() == 1
+
+    ledger = jobs.hourly_ledger_merge(spark, source, [at("05-01")], out)
+    assert rows(ledger, "cumulative_paid", "last_load") == [(1, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("landed", ["05-05 00:20", "03-31 00:21"])
+def test_a_payment_35_days_late_yields_one_instruction_on_the_next_run(spark, tmp_path, out, landed):
+    leases = [customer(1, "03-31"), customer(2, "03-31")]
+    source = write_tables(tmp_path, customers=leases, payments=[payment(2, "04-10", "4350")])
+    jobs.arrival_trigger(spark, source, [at("05-05")], output_dir=out)
+    add_file(source, "payments", [payment(1, "03-31 00:20", "4350", received_at=at(landed))])
+
+    for run_time in ("05-05 01:00", "05-05 02:00"):
+        jobs.arrival_trigger(spark, source, [at(run_time)], output_dir=out)
+
+    sent = Outputs(spark, out).device_outbox.read()
+    assert rows(sent, "customer_id", "written_by", "light_end_date") == [
+        (1, at("05-05 01:00"), day("05-31")),
+        (2, at("05-05"), day("05-31")),
+    ]
+
+
+def test_arrival_runs_made_one_by_one_give_the_same_outbox(spark, tmp_path, out):
+    tables = awkward_tables(seed=5, size=60)
+    tables["payments"] = [paid for paid in tables["payments"] if paid["received_at"] > at("03-15")]
+    tables["customers"].append(customer(900, "04-25"))
+    tables["payments"].append(payment(900, "04-01", "9000", payment_id=-1))
+    source = write_tables(tmp_path / "in", **tables)
+
+    for run_time in ARRIVAL_RUNS:
+        outbox = jobs.arrival_trigger(spark, source, [run_time], output_dir=out)
+
+    assert_matches_sql(outbox, "arrival_trigger", source)
+    assert rows(outbox.where("customer_id = 900"), "arrival_hour") == [(at("04-25"),)]
 
 
 def test_rerunning_a_month_of_dues_replaces_only_that_month(spark, tmp_path, out):
@@ -299,6 +380,14 @@ def test_a_stopped_backfill_goes_on_with_the_missing_months(spark, awkward, out)
     assert len(list(out.glob("outbox_history/version=*"))) == 3
 
 
+def test_a_backfill_of_many_steps_reads_the_payments_once(spark, village):
+    with written_frames() as frames:
+        jobs.outbox_backfill(spark, village, first_month=day("03-01"), months_per_step=1)
+
+    assert len(frames) == 4
+    assert len(scans(frames, "payments.parquet")) == 1
+
+
 def test_rebuilding_months_replaces_only_their_rows(spark, village, out):
     before = rows(jobs.outbox_backfill(spark, village, first_month=day("01-01"), output_dir=out))
     may = {"first_month": day("05-01"), "output_dir": out}
@@ -319,6 +408,11 @@ def test_rebuilding_months_replaces_only_their_rows(spark, village, out):
         (jobs.daily_billing_run, "04-20"),
         (jobs.bill_statement, "04-01"),
         (jobs.bill_statement, "05-01"),
+        (jobs.device_payloads, "04-01"),
+        (jobs.message_outbox, "04-01"),
+        (jobs.write_outbox, "02-01"),
+        (jobs.payment_trigger_catchup, "03-01"),
+        (jobs.daily_jobs_catchup, "03-01"),
     ],
 )
 def test_closing_the_books_changes_no_result(spark, awkward, out, job, closed_on):
@@ -336,3 +430,30 @@ def test_a_job_takes_closed_months_from_the_close_alone(spark, tmp_path, out):
 
     bills = jobs.bill_statement(spark, archived, [day("04-25")], output_dir=out)
     assert rows(bills, "amount_due") == [(4350,)]
+
+
+def test_a_closed_months_payment_that_shows_up_later_is_folded_in_once(spark, tmp_path, out):
+    leases = [customer(1, "2025-12-01"), customer(2, "2025-12-01")]
+    paid = [payment(1, "2025-12-20", "4350"), payment(2, "2025-12-20", "17400")]
+    source = write_tables(tmp_path / "in", customers=leases, payments=paid)
+    jobs.close_books(spark, source, at("04-01"), open_months=0, output_dir=out)
+    add_file(source, "payments", [paid[0], payment(1, "01-10", "17400")])
+
+    def bill() -> tuple[list, list]:
+        with written_frames() as frames:
+            bills = jobs.bill_statement(spark, source, [day("04-25")], output_dir=out)
+        return rows(bills, "customer_id", "amount_due"), scans(frames, "payments.parquet")
+
+    assert bill()[0] == [(2, 4350)]
+    bills, payment_scans = bill()
+    assert bills == [(2, 4350)]
+    assert [">= 2026-04-01" in filters for _, filters in payment_scans] == [True]
+
+
+def test_a_close_is_passed_over_where_new_rows_cannot_be_told_from_old(spark, tmp_path, out):
+    source = write_tables(tmp_path / "in", customers=[customer(1, "2025-12-01")])
+    jobs.close_books(spark, source, at("04-01"), open_months=0, output_dir=out)
+    add_file(source, "payments", [payment(1, "01-10", "21750")])
+    in_memory = {name: checkpointed(read_table(spark, source, name)) for name in SCHEMAS}
+
+    assert jobs.bill_statement(spark, in_memory, [day("04-25")], output_dir=out).isEmpty()

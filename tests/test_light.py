@@ -90,6 +90,22 @@ def test_an_absurd_amount_and_its_refund_do_not_stop_a_run(spark, tmp_path, amou
     assert rows(plans.light_timeline(spark, source)) == [(1, day("03-01"), None, None)]
 
 
+@pytest.mark.parametrize(
+    ("amount", "end"), [("910.00", "9609-07-31"), ("956.85", "9999-12-31"), ("956.86", None), ("4e7", None)]
+)
+def test_light_lasts_as_far_as_dates_go_and_activates_beyond(spark, tmp_path, amount, end):
+    source = write_tables(
+        tmp_path,
+        customers=[customer(1, "03-01")],
+        products=[product("HOME", "0.01", "50000000.00")],
+        payments=[payment(1, "03-10", amount)],
+    )
+
+    (window,) = plans.light_windows(spark, source).collect()
+    assert (window.light_end_date, window.is_unlocked, window.activates) == (day(end), False, True)
+    assert window.days_of_light == (end and (day(end) - day("04-01")).days + 1)
+
+
 def test_recent_windows_equal_those_of_the_full_history(spark, awkward):
     book = LeaseBook.read(spark, awkward, at("05-05"))
     full = book.light_windows().where("payment_hour >= TIMESTAMP_NTZ '2026-02-04 10:00:00'")

@@ -10,13 +10,14 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from leaselight import models
+from leaselight.functions.dates import during, first_of_month, start_of
 from leaselight.models import predictions
 from leaselight.models.segments import SHARES
 from leaselight.plain_sql import statement
 from leaselight.sources import read_table
 from leaselight.sources.schemas import SCHEMAS
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import at, customer, day, payment, rows, write_tables
+from tests.tables import at, customer, day, payment, product, rows, write_tables
 
 TIERS = ["CURRENT", "DUE", "FINAL_NOTICE", "RECOVERY", "OWNED"]
 
@@ -36,6 +37,11 @@ def observed_chains(folder, state_of, size: int) -> dict[str, tuple[np.ndarray,
     return chains
 
 
+def area_under_curve(scores, outcomes) -> float:
+    scores, outcomes = np.asarray(scores), np.asarray(outcomes)
+    return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
+
+
 def chances(moves: np.ndarray) -> np.ndarray:
     moves = moves + np.diag(moves.sum(axis=1) == 0)
     return moves / moves.sum(axis=1, keepdims=True)
@@ -77,9 +83,8 @@ def test_risk_scores_rank_the_held_out_quarter(spark, sample):
     scores = models.exclusion_risk_scores(spark, sample).toArrow()
     assert_same_table(scores.drop("risk_score"), run_sql(sample, statement("exclusion_outcomes")))
 
-    risk, went_bad = scores["risk_score"].to_numpy(), scores["went_bad"].to_numpy()
-    area_under_curve = (np.sign(risk[went_bad][:, None] - risk[~went_bad]).mean() + 1) / 2
-    assert area_under_curve >= 0.75
+    risk = scores["risk_score"].to_numpy()
+    assert area_under_curve(risk, scores["went_bad"]) >= 0.75
     assert 0 <= risk.min() and risk.max() <= 1
 
 
@@ -160,10 +165,40 @@ def test_planted_anomalies_rank_first(spark, tmp_path):
     assert [row.payment_id for row in ranked if row.decides_unlock] == [extra_zeros["payment_id"]]
     assert ranked[0].decides_unlock
     assert max(ranked, key=lambda row: row.channel_score) == by_id[new_channel["payment_id"]]
-    habitual = by_id[always_large[0]["payment_id"]]
+    habitual = by_id[always_large[-1]["payment_id"]]
     assert habitual.account_score < 1 < habitual.peer_score
 
 
+def test_only_the_hour_that_first_reaches_the_price_decides_the_unlock(spark, tmp_path):
+    refunded = [payment(1, "01-10", "300"), payment(1, "01-11", "-300"), payment(1, "02-10", "300")]
+    honest = [payment(2, f"0{month}-10", "100") for month in (1, 2, 3, 4)]
+    source = write_tables(
+        tmp_path,
+        customers=[customer(1, "01-01"), customer(2, "01-01")],
+        products=[product("HOME", "100", "300")],
+        payments=refunded + honest,
+    )
+
+    deciding = models.payment_anomaly_scores(spark, source).where("decides_unlock")
+    assert rows(deciding, "customer_id", "paid_at") == [(1, at("01-10")), (2, at("03-10"))]
+
+
+def test_neither_later_payments_nor_the_review_period_change_a_score(spark, awkward):
+    tables = {name: read_table(spark, awkward, name) for name in SCHEMAS}
+    tables["payments"] = tables["payments"].where(during("paid_at", None, at("02-04 11:00")))
+    period = during("paid_at", at("2025-06-04 10:15"), at("02-04 11:00"))
+
+    full = models.payment_anomaly_scores(spark, awkward).where(period)
+    then = models.payment_anomaly_scores(spark, tables, since=at("2025-06-04 10:15"))
+    assert rows(then.drop("anomaly_rank")) == rows(full.drop("anomaly_rank")) != []
+
+
+def test_review_risk_ranks_the_findings_made_after_the_cutoff(spark, sample):
+    reviewed = models.payment_review_risk(spark, sample).where("found_wrong IS NOT NULL").toArrow()
+
+    assert area_under_curve(reviewed["review_risk"], reviewed["found_wrong"]) >= 0.7
+
+
 def test_every_receipt_of_a_lease_gets_a_finite_score_in_rank_order(spark, awkward):
     receipts = f"SELECT payment_id FROM ({statement('account_statements')}) WHERE amount < 0"
 
@@ -196,9 +231,56 @@ def test_a_planted_reminder_effect_is_recovered(spark, tmp_path):
     effects = models.reminder_effect(spark, source).orderBy("comparison").collect()
     planted = [row for row in effects if row.message_type == "DUE_REMINDER"]
     assert [(row.comparison, row.sent, row.withheld, row.verdict) for row in planted] == [
-        ("MISSED_RUN", 100, 100, "RAISES_PAYMENT"),
+        ("MISSED_RUN", 100, 100, "TOO_FEW"),
         ("NO_CONTACT", 100, 100, "RAISES_PAYMENT"),
     ]
     assert_allclose([row.extra_instalments for row in planted], 0.2)
     assert {row.extra_amount for row in planted} == {870}
     assert {row.verdict for row in effects if row not in planted} == {"NO_CLEAR_EFFECT"}
+
+
+@pytest.mark.parametrize(
+    ("missed", "verdict"),
+    [({3, 6, 9}, "RAISES_PAYMENT"), ({3}, "TOO_FEW"), ({1, 2, 3}, "NO_CLEAR_EFFECT")],
+)
+def test_missed_runs_count_only_if_they_stand_out_among_dates(spark, tmp_path, missed, verdict):
+    # Everyone pays each month, and fewer do so on the 1st in every third month.
+    months = [first_of_month(day("2025-08-01"), n) for n in range(10)]
+    payments = [
+        payment(n, f"{month + timedelta(0 if n < (10 if turn % 3 == 0 else 40) else 9)}", "4350")
+        for n in range(60)
+        for turn, month in enumerate(months)
+    ]
+    job_runs = [
+        {"job_name": "bill_statement", "scheduled_for": start_of(month), "run_status": "SUCCEEDED"}
+        for turn, month in enumerate(months)
+        if turn not in missed
+    ]
+    customers = [customer(n, "2025-07-01") for n in range(60)]
+    source = write_tables(tmp_path, customers=customers, payments=payments, job_runs=job_runs)
+
+    effects = models.reminder_effect(spark, source, start_of(months[0]), at("04-20"))
+    assert rows(effects.where("message_type = 'DUE_REMINDER'"), "verdict") == [(verdict,)]
+
+
+def test_the_uplift_of_a_lottery_is_recovered_and_no_money_is_clipped(spark, tmp_path):
+    # Of 100 who are sent the reminder 40 pay, one of them for the whole unit. Of 100 others, 20.
+    payers = [*range(1, 40), *range(100, 120)]
+    payments = [payment(0, "04-02", "261000"), *(payment(n, "04-02", "4350") for n in payers)]
+    log = [
+        {
+            "attempt_id": n,
+            "customer_id": n,
+            "message_type": "DUE_REMINDER",
+            "trigger_date": day("04-01"),
+            "delivery_status": ["DELIVERED", "FAILED", None][n % 3] if n < 100 else "WITHHELD",
+        }
+        for n in range(200)
+    ]
+    customers = [customer(n, "03-01") for n in range(200)]
+    source = write_tables(tmp_path, customers=customers, payments=payments, message_log=log)
+
+    (uplift,) = models.message_uplift(spark, source).collect()
+    assert (uplift.sent, uplift.withheld, uplift.verdict) == (100, 100, "RAISES_PAYMENT")
+    assert uplift.extra_payers == 0.2
+    assert uplift.extra_amount == (261000 + 19 * 4350) / 100

@@ -8,38 +8,49 @@ import pytest
 from leaselight import LeaseBook, plans
 from leaselight.cli import COMMANDS
 from leaselight.jobs.events import ALL_JOBS, job_events
+from leaselight.sinks.workspace import checkpointed
+from tests.awkward import awkward_tables
+from tests.plans import physical_plan, written_frames
 from tests.tables import at, day, write_tables
 
 
-def physical_plan(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory):
     source = write_tables(tmp_path_factory.mktemp("empty"), products=[])
 
-    def plan_and_count(query) -> tuple[str, int]:
-        result = query(spark, source)
-        return physical_plan(result), len(result.collect())
+    def count(query) -> int:
+        return len(query(spark, source).collect())
 
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(plan_and_count, query) for name, query in COMMANDS.items()}
+        return {name: pool.submit(count, query) for name, query in COMMANDS.items()}
 
 
 @pytest.mark.parametrize("name", COMMANDS)
 def test_a_query_copes_with_empty_tables(on_empty_tables, name):
-    _, count = on_empty_tables[name].result()
+    assert on_empty_tables[name].result() == (12 if name == "policy_comparison" else 0)
 
-    assert count == (12 if name == "policy_comparison" else 0)
 
+def unscalable_steps(frames) -> list[str]:
+    """Python workers, all-pairs joins and windows over a whole table."""
+    signs = r".*(?:Python|InPandas|InArrow|Cartesian|NestedLoop|Sort .*\n.*Exchange SinglePartition)"
+    return [step for frame in frames for step in re.findall(f"(?m)^{signs}", physical_plan(frame))]
 
-@pytest.mark.parametrize("name", COMMANDS)
-def test_no_python_workers_all_pairs_joins_or_global_windows(on_empty_tables, name):
-    plan, _ = on_empty_tables[name].result()
 
-    assert not re.search(r"Python|InPandas|InArrow|Cartesian|NestedLoop", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+def test_nothing_that_is_written_or_returned_has_an_unscalable_step(spark, tmp_path):
+    source = write_tables(tmp_path, **awkward_tables(seed=3, size=10))
+
+    with written_frames() as frames, ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda query: query(spark, source), COMMANDS.values()))
+
+    assert len(frames) > 100
+    assert unscalable_steps(frames + results) == []
+
+
+def test_a_step_behind_a_checkpoint_is_seen(spark):
+    with written_frames() as frames:
+        result = checkpointed(spark.range(9).selectExpr("rank() OVER (ORDER BY -id)"))
+
+    assert unscalable_steps(frames) and not unscalable_steps([result])
 
 
 def test_the_ledger_reads_four_columns_and_sums_before_it_orders_an_account(spark, awkward):

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leaselight import audits
+from leaselight import LeaseBook, audits
+from leaselight.cli import COMMANDS
 from leaselight.operators import skew
 from leaselight.operators.components import lowest_connected
-from tests.comparison import assert_same_table
-from tests.tables import customer, rows, write_tables
+from leaselight.operators.intake import screen_payments, unknown_accounts
+from tests.comparison import assert_matches_sql, assert_same_table
+from tests.tables import at, customer, rows, write_tables
 
 
 @contextmanager
@@ -71,6 +73,40 @@ def test_a_join_with_an_oversized_lookup_is_split_by_adaptive_execution(spark, c
         assert_equal_and_balanced(joined, crowd)
 
 
+@pytest.fixture
+def plain_session(spark, monkeypatch):
+    """A session that neither splits skew nor broadcasts, in which no lookup counts as small."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize(
+    "name", ["payment_trigger", "lifecycle_comms", "refund_exposure", "payment_intake"]
+)
+def test_jobs_give_the_same_rows_when_their_lookups_are_large(plain_session, awkward, name):
+    assert_matches_sql(COMMANDS[name](plain_session, awkward), name, awkward)
+
+
+def test_no_task_gets_a_crowded_accounts_payments_or_all_unallocated_ones(plain_session):
+    payments = plain_session.range(30_000, numPartitions=8).selectExpr(
+        "id AS payment_id",
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS customer_id",
+        "TIMESTAMP_NTZ '2026-01-01' AS paid_at",
+        "1 AS amount",
+    )
+    customers = plain_session.range(900).toDF("customer_id")
+    book = LeaseBook(customers, customers, payments, at("05-05"))
+    theirs = payments.where("customer_id < 900")
+
+    assert_equal_and_balanced(book.only(customers).payments, theirs)
+    screened = screen_payments(payments, unknown_accounts(payments, customers), book.as_of)
+    assert_equal_and_balanced(screened, payments)
+
+
 def test_group_totals_spread_the_crowd(crowd):
     totals = {"size": F.count("*"), "lowest": F.min("x")}
     plain = {name: total.over(Window.partitionBy("key")) for name, total in totals.items()}

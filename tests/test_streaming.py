@@ -1,18 +1,23 @@
 """A stream's result is the batch result, however its input arrives and wherever it is stopped."""
 
+import json
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from leaselight import streaming
 from leaselight.jobs.outputs import Outputs
+from leaselight.sinks.json_lines import JsonLines
 from leaselight.sinks.versioned import UpsertTable
 from leaselight.streaming import Pace
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
+from tests.plans import scans, written_frames
 from tests.tables import add_file, at, call, customer, day, payment, rows, write_tables
 
 STREAMED = ("payments", "device_calls")
@@ -40,7 +45,12 @@ def test_shuffled_batches_with_stops_and_replays_give_the_batch_result(spark, tm
     with stopped_at(UpsertTable, "merge"):
         run()
 
-    assert_matches_sql(run(), name, source)
+    result = run()
+    if "revision" in result.columns:
+        assert result.where("revision > 1").count() > 0
+        result = result.withColumn("revision", F.lit(1))
+    assert_matches_sql(result, name, source)
+    assert not list(tmp_path.glob("out/checkpoints/*/state/*/*"))
 
 
 def test_a_late_payment_revises_only_its_customers_later_hours(spark, tmp_path):
@@ -85,19 +95,95 @@ def test_a_late_payment_joins_two_sessions(spark, tmp_path):
     ]
 
 
-def test_an_alert_is_written_once_and_withdrawn_by_a_call_logged_late(spark, tmp_path):
-    paid = [payment(1, "04-01 10:10", "1"), payment(2, "04-01 10:10", "1")]
+def test_an_alert_waits_for_its_deadline_and_is_written_once(spark, tmp_path):
+    paid = [payment(n, "04-01 10:10", "1") for n in (1, 2)]
     source = write_tables(tmp_path / "in", payments=paid)
-    assert streaming.stream_unconfirmed_payments(spark, source, output_dir=tmp_path).count() == 2
+    for attempt in (
+        call(1, "04-01 10:00", "04-01 10:11", 200),
+        call(2, "04-01 10:00", "04-01 10:12", 503),
+        call(2, "04-01 10:00", "04-01 10:40", 503),
+    ):
+        add_file(source, "device_calls", [attempt])
+
+    alerts = streaming.stream_unconfirmed_payments(
+        spark, source, output_dir=tmp_path, pace=Pace(files_per_batch=1)
+    )
+
+    all_writes = spark.read.parquet(str(tmp_path / "unconfirmed_payments"))
+    assert rows(alerts, "customer_id", "failed_calls") == [(2, 2)]
+    assert rows(all_writes, "customer_id", "failed_calls") == [(2, 2)]
+
+
+def test_a_call_logged_late_corrects_an_alert_without_rewriting_it(spark, tmp_path):
+    paid = [payment(n, "04-01 10:10", "1") for n in (1, 2, 3)]
+    source = write_tables(tmp_path / "in", payments=paid)
+    assert streaming.stream_unconfirmed_payments(spark, source, output_dir=tmp_path).count() == 3
     in_time = call(1, "04-01 10:00", "04-01 11:10:00", 200)
     too_late = call(2, "04-01 10:00", "04-01 11:10:01", 200)
-    add_file(source, "device_calls", [in_time, too_late])
+    add_file(source, "device_calls", [in_time, too_late, call(3, "04-01 10:00", "04-01 10:20", 503)])
     add_file(source, "payments", paid)
 
     alerts = streaming.stream_unconfirmed_payments(spark, source, output_dir=tmp_path)
-    assert rows(alerts, "customer_id", "failed_calls") == [(2, 0)]
+    assert rows(alerts, "customer_id", "failed_calls") == [(2, 0), (3, 1)]
     all_writes = spark.read.parquet(str(tmp_path / "unconfirmed_payments"))
-    assert rows(all_writes, "customer_id", "is_deleted") == [(1, False), (1, True), (2, False)]
+    assert rows(all_writes, "customer_id", "failed_calls") == [(1, 0), (2, 0), (3, 0)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_payment_trigger", "stream_account_balances", "stream_device_outbox"]
+)
+def test_a_payment_that_precedes_its_customer_counts_when_the_customer_lands(spark, tmp_path, name):
+    source = write_tables(tmp_path / "in", payments=[payment(1, "04-15", "4350")])
+    assert getattr(streaming, name)(spark, source, output_dir=tmp_path).isEmpty()
+    add_file(source, "customers", [customer(1, "03-31")])
+
+    result = getattr(streaming, name)(spark, source, output_dir=tmp_path)
+
+    assert result.count() == 1
+    assert_matches_sql(result, name, source)
+
+
+def test_a_small_batch_reads_only_its_payers_buckets_and_months(spark, tmp_path):
+    paid = [payment(n, f"0{month}-10", "4350") for n in range(20) for month in (2, 3, 4)]
+    customers = [customer(n, "01-01") for n in range(20)]
+    source = write_tables(tmp_path / "in", customers=customers, payments=paid)
+    streaming.stream_payment_trigger(spark, source, output_dir=tmp_path, buckets=4)
+    ledger = spark.read.parquet(str(tmp_path / "stream_payment_trigger_ledger/totals"))
+    in_bucket = dict(rows(ledger, "bucket", "customer_id"))
+    news = [payment(in_bucket[0], "04-20", "1"), payment(in_bucket[1], "03-20", "1")]
+    add_file(source, "payments", news)
+
+    with written_frames() as frames:
+        windows = streaming.stream_payment_trigger(spark, source, output_dir=tmp_path)
+
+    def partitions_read(table: str) -> set[str]:
+        files = [file for found, _ in scans(frames, table) for file in found]
+        return {" ".join(re.findall(r"(?:month|bucket)=([^/]+)", file)) for file in files}
+
+    assert partitions_read("ledger/payments") == {"2026-04-01 0", "2026-03-01 1", "2026-04-01 1"}
+    assert partitions_read("ledger/totals") == partitions_read("ledger/customers") == {"0", "1"}
+    assert scans(frames, "customers.parquet") == []
+    assert_matches_sql(windows, "stream_payment_trigger", source)
+
+
+def test_the_device_outbox_corrects_and_withdraws_and_survives_a_stop(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "in", customers=[customer(1, "03-31")], payments=[payment(1, "04-15", "4350")]
+    )
+    with stopped_at(JsonLines, "complete"):
+        streaming.stream_device_outbox(spark, source, output_dir=tmp_path)
+    for late in (payment(1, "04-15", "4350"), payment(1, "04-01", "1"), payment(1, "04-15", "-8700")):
+        add_file(source, "payments", [late])
+        in_force = streaming.stream_device_outbox(spark, source, output_dir=tmp_path)
+
+    lines = rows(spark.read.text(str(tmp_path / "streamed_device_payloads")), "sequence", "value")
+    bodies = [json.loads(line) for _, line in lines]
+    assert [(body["activation_reason"], body["days_of_light"], len(body)) for body in bodies] == [
+        ("PAYMENT", 31, 5),
+        ("PAYMENT", 61, 5),
+        ("WITHDRAWAL", 0, 5),
+    ]
+    assert in_force.isEmpty()
 
 
 def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
@@ -111,9 +197,9 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
 def test_a_polling_stream_picks_up_new_files_and_new_customers(spark, tmp_path):
     source = write_tables(tmp_path / "in")
 
-    def wait_for_batch(number: int) -> None:
+    def wait_for(pattern: str) -> None:
         deadline = time.monotonic() + 120
-        while not (tmp_path / f"checkpoints/account_balances/commits/{number}").exists():
+        while not any(tmp_path.glob(pattern)):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
@@ -121,10 +207,11 @@ def test_a_polling_stream_picks_up_new_files_and_new_customers(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(streaming.stream_account_balances, spark, source, **live)
         try:
-            wait_for_batch(0)
-            add_file(source, "customers", [customer(1, "2030-03-01")])
+            wait_for("checkpoints/*/commits/0")
             add_file(source, "payments", [payment(1, "2030-03-20", "4350")])
-            wait_for_batch(1)
+            wait_for("checkpoints/*/commits/1")
+            add_file(source, "customers", [customer(1, "2030-03-01")])
+            wait_for("account_balances/*/write=customers-*/_SUCCESS")
         finally:
             for query in spark.streams.active:
                 query.stop()
