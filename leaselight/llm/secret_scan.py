@@ -59,7 +59,10 @@ SPANS = pa.list_(
 )
 
 _Span = tuple[str, int, int, float | None]
-_COMPRESSION_LEVEL = 19
+
+# A lazy parser treats the surroundings alike with and without the candidate. The optimal parsers
+# of the high levels do not, and their noise would drown a short key.
+_PARSER = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 4, "search_log": 6}
 
 
 @dataclass(frozen=True)
@@ -69,14 +72,17 @@ class SecretScanner:
     Attributes:
         identifiers: Words that prime the compressor, each in snake, camel and upper case.
         min_length: The shortest candidate. Compressed sizes are too coarse to judge shorter ones.
-        min_novelty: The added bytes per character from which a candidate is reported.
+        min_novelty: A candidate is reported if it adds so many bytes per character, and
+            ``margin_bytes`` more. Random hexadecimal digits hold half a byte each.
+        margin_bytes: What even a familiar string adds, by being put together anew.
         reach: How many characters before a candidate a sensitive word may stand.
         surroundings: How many characters on either side are compressed with it.
     """
 
     identifiers: Sequence[str] = tuple(IDENTIFIER_WORDS)
     min_length: int = 16
-    min_novelty: float = 0.8
+    min_novelty: float = 0.45
+    margin_bytes: int = 7
     reach: int = 48
     surroundings: int = 512
 
@@ -95,7 +101,8 @@ class SecretScanner:
         snake = "_".join(self.identifiers)
         content = f"{snake.upper()} {snake.title().replace('_', '')} {snake}".encode()
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary, write_content_size=False)
+        settings = zstandard.ZstdCompressionParameters(write_content_size=False, **_PARSER)
+        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
     def _novel_spans(
         self, text: str, known: list[_Span], compressor: zstandard.ZstdCompressor
@@ -114,7 +121,7 @@ class SecretScanner:
                 around = around.replace(candidate[0], "")
             without = len(compressor.compress(around.encode()))
             added = len(compressor.compress((around + candidate[0]).encode())) - without
-            if added >= self.min_novelty * (end - start):
+            if added >= self.min_novelty * (end - start) + self.margin_bytes:
                 yield NOVEL, start, end, added / (end - start)
 
 
