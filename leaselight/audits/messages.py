@@ -75,9 +75,10 @@ def switch_off_warnings(
         .groupBy(F.col("customer_id").alias("warned_id"), day_of("attempted_at").alias("day"))
         .agg(F.count("*").alias("attempts"), F.max(delivery).alias("latest"))
     )
-    shortly_before = f"warned_id = customer_id AND datediff(off_date, day) BETWEEN 1 AND {warning_days}"
+    is_theirs = F.col("warned_id") == F.col("customer_id")
+    shortly_before = F.datediff("off_date", "day").between(1, warning_days)
     return (
-        switch_offs.join(days.hint("merge"), F.expr(shortly_before), "left")
+        switch_offs.join(days.hint("merge"), is_theirs & shortly_before, "left")
         .groupBy("customer_id", "off_date")
         .agg(*sums_of("attempts"), F.max("latest").alias("latest"))
         .selectExpr(

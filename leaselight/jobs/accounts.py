@@ -1,7 +1,7 @@
 """A durable ledger that takes in payments batch by batch, at a cost that follows the batch.
 
 It holds each payment once, by month and by bucket of customers, and a running total per account.
-A batch reads only the buckets of its payers, and in each only the months since their oldest payment.
+A batch reads only its payers' buckets, and in each only the months since their oldest payment.
 """
 
 from __future__ import annotations

@@ -62,7 +62,9 @@ def arrival_windows(book: LeaseBook) -> DataFrame:
     return light.light_windows(with_lease(hours, book.leases), book.policy)
 
 
-def _news(book: LeaseBook, last_run: datetime, payments: Arrivals, customers: Arrivals) -> DataFrame:
+def _news(
+    book: LeaseBook, last_run: datetime, payments: Arrivals, customers: Arrivals
+) -> DataFrame:
     """The accounts that the last run is not the last word on, and the hour to ``revise_from``.
 
     They are those in new files, and those whose money or registration was not yet due then.

@@ -89,7 +89,8 @@ def device_payloads(
 
     members = {name: register.columns[name] for name in dispatch.PAYLOAD_FIELDS}
     decided = instructions.select("trigger_date", F.struct(*members))
-    found = lines.read().where(in_cycle).select("trigger_date", F.from_json("payload", ddl(members)))
+    parsed = F.from_json("payload", ddl(members))
+    found = lines.read().where(in_cycle).select("trigger_date", parsed)
     if lost := decided.exceptAll(found).count():
         raise PayloadMismatch(f"{lost} payload(s) in {lines.path} do not read back as decided")
     return instructions.select(
@@ -120,9 +121,9 @@ def message_outbox(
     """
     book = LeaseBook.read(spark, source, start_of(last_day), policy)
     templates, outputs = read_table(spark, source, "templates"), Outputs(spark, output_dir)
-    columns, key = _WORDED_COLUMNS | MESSAGE_DETAILS, dispatch.MESSAGE_KEY
-    outbox = AppendOnlyTable(spark, f"{outputs.folder}/gateway_outbox", columns, key, "trigger_date")
-    undeliverable = AppendOnlyTable(spark, f"{outputs.folder}/undeliverable_messages", columns, key)
+    folder, columns, key = outputs.folder, _WORDED_COLUMNS | MESSAGE_DETAILS, dispatch.MESSAGE_KEY
+    outbox = AppendOnlyTable(spark, f"{folder}/gateway_outbox", columns, key, "trigger_date")
+    undeliverable = AppendOnlyTable(spark, f"{folder}/undeliverable_messages", columns, key)
     standings = from_last_close(book, outputs, start_of(first_day)).standings
     messages = dispatch.messages(job_events(standings, MESSAGE_JOBS, first_day, last_day, policy))
     worded = checkpointed(dispatch.word_messages(messages, templates).select(*columns))
@@ -175,7 +176,8 @@ def invoice_emails(
     )
     standings = from_last_close(book, outputs, start_of(first_day)).standings
     rules = [bills.bills(policy, (bills.INVOICE,))]
-    emails = staged(_as_emails(fire(seen_by_runs(standings, first_day, last_day), rules), templates))
+    invoices = fire(seen_by_runs(standings, first_day, last_day), rules)
+    emails = staged(_as_emails(invoices, templates))
     in_range = on_days("trigger_date", first_day, last_day)
     together(
         spark,

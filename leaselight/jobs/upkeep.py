@@ -83,7 +83,8 @@ def hourly_ledger_merge(
     merged_files = outputs.file_log("hourly_ledger_merge")
     (arrived,) = merged_files.arrivals(payments)
     for start, end in pairwise([None, *sorted(set(load_ends))]):
-        load, earlier = arrived.rows.where(during("received_at", start, end)), merged.journal.labels()
+        load = arrived.rows.where(during("received_at", start, end))
+        earlier = merged.journal.labels()
         is_repeat = any(label.startswith(time_label(end)) for label in earlier)
         if not (is_repeat and merged.holds_all(load)):
             merged.admit(load, f"{time_label(end)}-{len(earlier) + 1}", merge)

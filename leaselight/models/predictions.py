@@ -55,7 +55,8 @@ def exclusion_risk_scores(
 
     The model is saved under ``exclusion_risk_model``. A later run scores with the newest model
     trained no later than its own cutoff, unless told to ``retrain``. It learns from the last
-    ``training_quarters`` that ended by the cutoff, by default all. With none, every lease scores 0.5.
+    ``training_quarters`` that ended by the cutoff, by default all. With no history to learn from,
+    every lease scores 0.5.
     """
     book = LeaseBook.read(spark, source, start_of(cutoff), policy)
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/exclusion_risk_model")

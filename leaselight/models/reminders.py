@@ -98,7 +98,8 @@ def _within_dates(cells: DataFrame, withheld_arm: str) -> DataFrame:
         return f"sum(w.n * ({value})) / sum(w.n)"
 
     # A small arm in which nobody happened to pay is not taken to be free of noise.
-    noise = "s.variance / s.n + greatest(s.variance, w.variance) / w.n"
+    known_noise = "s.variance / s.n + greatest(s.variance, w.variance) / w.n"
+    noise = f"coalesce({known_noise}, pow(s.mean - w.mean, 2))"
     return (
         _side_by_side(cells, [*_SUBJECT, "trigger_date"], withheld_arm)
         .groupBy(*_SUBJECT)
@@ -107,9 +108,7 @@ def _within_dates(cells: DataFrame, withheld_arm: str) -> DataFrame:
             F.expr("sum(w.n) AS withheld"),
             F.expr(f"{weighted('s.mean - w.mean')} AS effect"),
             F.expr(f"{weighted('s.cents - w.cents')} AS cents"),
-            F.expr(
-                f"sqrt(sum(w.n * w.n * coalesce({noise}, pow(s.mean - w.mean, 2)))) / sum(w.n) AS error"
-            ),
+            F.expr(f"sqrt(sum(pow(w.n, 2) * {noise})) / sum(w.n) AS error"),
         )
         .withColumn("critical", F.lit(Z_95))
     )

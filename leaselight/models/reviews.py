@@ -26,14 +26,19 @@ SIGNS = {
     "small_hours": "hour(paid_at) BETWEEN 1 AND 4",
 }
 
+_IDENTITY = ("payment_id", "customer_id", "paid_at")
 _PENALTY = 0.001
 
 
 def _with_signs(book: LeaseBook) -> DataFrame:
     receipts = staged(
         scored_receipts(book, None, "receipt_ref", "payer_phone").select(
-            *("payment_id", "customer_id", "paid_at", "cents", "emi_cents", "account_n", "channel_n"),
+            *_IDENTITY,
             *SCORES,
+            "cents",
+            "emi_cents",
+            "account_n",
+            "channel_n",
             phone_key("payer_phone").alias("wallet"),
             # Receipts are in upper case, so this is no other payment's.
             F.coalesce(receipt_key("receipt_ref"), F.expr("'none' || payment_id")).alias("receipt"),
@@ -43,7 +48,9 @@ def _with_signs(book: LeaseBook) -> DataFrame:
     phones = book.customers.select("customer_id", phone_key("phone_number").alias("own_phone"))
     with_uses = with_group_totals(receipts, "receipt", first_use, "payment_id")
     return balanced_join(with_uses, phones, ["customer_id"], "payment_id").select(
-        *("payment_id", "customer_id", "paid_at", to_money("cents").alias("amount"), *SCORES),
+        *_IDENTITY,
+        *SCORES,
+        to_money("cents").alias("amount"),
         *(F.expr(f"coalesce({sign}, false) AS {name}") for name, sign in SIGNS.items()),
     )
 
@@ -61,9 +68,9 @@ def payment_review_risk(
     """For each incoming payment since the cutoff, the chance that a review would find it wrong.
 
     A logistic model learns from all reviews closed before the cutoff how much the ``SIGNS`` and the
-    anomaly scores tell. Reviews include complaints, so ``review_risk`` ranks payments but overstates
-    the share that are wrong. It is 0.5 without findings of both kinds to learn from. ``found_wrong``
-    is what reviews have found since, for comparison, and null without one.
+    anomaly scores tell. Reviews include complaints, so ``review_risk`` ranks payments but
+    overstates the share that are wrong. It is 0.5 without findings of both kinds to learn from.
+    ``found_wrong`` is what reviews have found since, for comparison, and null without one.
     """
     reviews = read_table(spark, source, "payment_reviews")
     features = VectorAssembler(inputCols=[*SIGNS, *SCORES], outputCol="features")
@@ -78,7 +85,9 @@ def payment_review_risk(
         logistic = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3)
         scored = logistic.fit(examples).transform(scored)
     return scored.join(_findings(reviews, as_of), "payment_id", "left").select(
-        *("payment_id", "customer_id", "paid_at", "amount", *SIGNS),
+        *_IDENTITY,
+        "amount",
+        *SIGNS,
         F.round("prediction", 6).alias("review_risk"),
         "found_wrong",
     )

@@ -40,7 +40,7 @@ def payload_attempts(calls: DataFrame) -> DataFrame:
 
 
 def _string_at(member: str, leaf: str) -> Column:
-    """The string at a path of ``body``. The leaf is read as a variant, which keeps its JSON type."""
+    """The string at a path of ``body``. It is read as a variant, which keeps its JSON type."""
     value = F.from_json("body", f"{member} struct<{leaf}: variant>")[member][leaf]
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise("UNKNOWN")
 

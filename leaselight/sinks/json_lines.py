@@ -10,7 +10,7 @@ from leaselight.sinks.append_only import AppendOnlyTable
 
 @dataclass(frozen=True)
 class JsonLines(AppendOnlyTable):
-    """One ``payload`` a line. The lines have no key, and equal ones may stand for different rows."""
+    """One ``payload`` a line. Lines have no key, and equal ones may stand for different rows."""
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, by_date: str | None = None) -> "JsonLines":
@@ -22,5 +22,6 @@ class JsonLines(AppendOnlyTable):
         """Append lines until the files, or some partitions, hold each as often as is wanted."""
         missing = wanted.select(*self.columns)
         if files.exists(self.spark, self.path):
-            missing = missing.exceptAll(self.read() if within is None else self.read().where(within))
+            written = self.read() if within is None else self.read().where(within)
+            missing = missing.exceptAll(written)
         self._append(missing)

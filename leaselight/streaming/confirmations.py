@@ -150,9 +150,9 @@ def stream_unconfirmed_payments(
     """Raise one alert for each payment that has no accepted call within the hour.
 
     A payment waits in ``pending_payments`` until the streams have passed its deadline, and is then
-    written once to ``unconfirmed_payments``. While catching up, both streams must have passed it, or
-    the input must have ended and the deadline lie before ``as_of``. While polling either will do, so
-    that a silent device API cannot hold back its own alerts.
+    written once to ``unconfirmed_payments``. While catching up, both streams must have passed it,
+    or the input must have ended and the deadline lie before ``as_of``. While polling either stream
+    will do, so that a silent device API cannot hold back its own alerts.
 
     A call may be logged arbitrarily late. What it changes about an alert goes to
     ``alert_corrections``, and the payments returned are those unconfirmed after all corrections.

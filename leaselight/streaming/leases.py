@@ -42,8 +42,8 @@ class LeaseStream:
 
     Its working tables lie in ``<name>_ledger``. Among them is a copy of the customers' terms in the
     ledger's buckets, which is renewed and screened only when their source files change. A payment
-    that lands before its customer therefore waits in the ledger, and is published with the customer.
-    A lease that leaves the source keeps its last terms.
+    that lands before its customer therefore waits in the ledger, and is published when the
+    customer comes. A lease that leaves the source keeps its last terms.
     """
 
     def __init__(
@@ -63,13 +63,18 @@ class LeaseStream:
         self.ledger = AccountLedger(self.spark, folder, buckets)
         self.copied_files = FileLog(self.spark, f"{folder}/copied_files")
         self.customers = UpsertTable(
-            self.spark, f"{folder}/customers", _CUSTOMER_COLUMNS, ("customer_id",), bucket_by="bucket"
+            self.spark,
+            f"{folder}/customers",
+            _CUSTOMER_COLUMNS,
+            key=("customer_id",),
+            bucket_by="bucket",
         )
 
     def run(self, pace: Pace) -> None:
         payments = stream_table(self.spark, self.source, "payments", pace.files_per_batch)
+        folder = self.outputs.folder
         self._renew_customers()
-        run_stream(payments, self._take, self.outputs.folder, self.name, pace, self._renew_customers)
+        run_stream(payments, self._take, folder, self.name, pace, self._renew_customers)
 
     def _publish(self, revision: Revision, label: str, customers: DataFrame | None = None) -> None:
         if customers is None:

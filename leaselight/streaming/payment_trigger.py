@@ -96,9 +96,9 @@ def stream_device_outbox(
 ) -> DataFrame:
     """Carry payments through to the device API as they arrive, and return the activations in force.
 
-    Each batch appends to ``streamed_device_outbox`` a record for every payment hour whose activation
-    is new or has changed, numbered by ``revision``. An hour that no longer activates gets a
-    ``WITHDRAWAL`` of 0 days, which repeats the dates that it takes back. The records' JSON bodies go
+    Each batch appends to ``streamed_device_outbox`` a record for every payment hour whose
+    activation is new or has changed, numbered by ``revision``. An hour that no longer activates
+    gets a ``WITHDRAWAL`` of 0 days, which repeats the dates that it takes back. The JSON bodies go
     to ``streamed_device_payloads``, in folders whose ``sequence`` is the order to send them in.
 
     The other arguments are those of ``stream_payment_trigger``.

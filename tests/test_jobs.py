@@ -327,7 +327,7 @@ def test_a_file_is_merged_bit_by_bit_as_its_loads_end(spark, tmp_path, out):
 
 
 @pytest.mark.parametrize("landed", ["05-05 00:20", "03-31 00:21"])
-def test_a_payment_35_days_late_yields_one_instruction_on_the_next_run(spark, tmp_path, out, landed):
+def test_a_payment_35_days_late_is_sent_once_by_the_next_run(spark, tmp_path, out, landed):
     leases = [customer(1, "03-31"), customer(2, "03-31")]
     source = write_tables(tmp_path, customers=leases, payments=[payment(2, "04-10", "4350")])
     jobs.arrival_trigger(spark, source, [at("05-05")], output_dir=out)

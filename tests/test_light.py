@@ -91,7 +91,8 @@ def test_an_absurd_amount_and_its_refund_do_not_stop_a_run(spark, tmp_path, amou
 
 
 @pytest.mark.parametrize(
-    ("amount", "end"), [("910.00", "9609-07-31"), ("956.85", "9999-12-31"), ("956.86", None), ("4e7", None)]
+    ("amount", "end"),
+    [("910.00", "9609-07-31"), ("956.85", "9999-12-31"), ("956.86", None), ("4e7", None)],
 )
 def test_light_lasts_as_far_as_dates_go_and_activates_beyond(spark, tmp_path, amount, end):
     source = write_tables(

@@ -32,8 +32,8 @@ def test_a_query_copes_with_empty_tables(on_empty_tables, name):
 
 def unscalable_steps(frames) -> list[str]:
     """Python workers, all-pairs joins and windows over a whole table."""
-    signs = r".*(?:Python|InPandas|InArrow|Cartesian|NestedLoop|Sort .*\n.*Exchange SinglePartition)"
-    return [step for frame in frames for step in re.findall(f"(?m)^{signs}", physical_plan(frame))]
+    signs = r"Python|InPandas|InArrow|Cartesian|NestedLoop|Sort .*\n.*Exchange SinglePartition"
+    return [step for frame in frames for step in re.findall(signs, physical_plan(frame))]
 
 
 def test_nothing_that_is_written_or_returned_has_an_unscalable_step(spark, tmp_path):

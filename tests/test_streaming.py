@@ -120,7 +120,8 @@ def test_a_call_logged_late_corrects_an_alert_without_rewriting_it(spark, tmp_pa
     assert streaming.stream_unconfirmed_payments(spark, source, output_dir=tmp_path).count() == 3
     in_time = call(1, "04-01 10:00", "04-01 11:10:00", 200)
     too_late = call(2, "04-01 10:00", "04-01 11:10:01", 200)
-    add_file(source, "device_calls", [in_time, too_late, call(3, "04-01 10:00", "04-01 10:20", 503)])
+    failed = call(3, "04-01 10:00", "04-01 10:20", 503)
+    add_file(source, "device_calls", [in_time, too_late, failed])
     add_file(source, "payments", paid)
 
     alerts = streaming.stream_unconfirmed_payments(spark, source, output_dir=tmp_path)
@@ -172,8 +173,8 @@ def test_the_device_outbox_corrects_and_withdraws_and_survives_a_stop(spark, tmp
     )
     with stopped_at(JsonLines, "complete"):
         streaming.stream_device_outbox(spark, source, output_dir=tmp_path)
-    for late in (payment(1, "04-15", "4350"), payment(1, "04-01", "1"), payment(1, "04-15", "-8700")):
-        add_file(source, "payments", [late])
+    for paid, amount in (("04-15", "4350"), ("04-01", "1"), ("04-15", "-8700")):
+        add_file(source, "payments", [payment(1, paid, amount)])
         in_force = streaming.stream_device_outbox(spark, source, output_dir=tmp_path)
 
     lines = rows(spark.read.text(str(tmp_path / "streamed_device_payloads")), "sequence", "value")
