@@ -7,7 +7,7 @@ is missed. Each candidate is then verified by its exact weighted shingle similar
 
 Fingerprinting every window of every item size would take most of the time, and nearly all of them
 could never pass verification: a window's similarity to any item is at most the share of its weight
-that lies in shingles of the benchmark. Windows below that bound are skipped, which changes no result.
+that lies in shingles of the benchmark. Skipping the windows below that bound changes no result.
 """
 
 from collections import Counter
@@ -199,9 +199,8 @@ def with_benchmark_matches(
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
         ids, texts = table["item_id"], table["text"].to_pylist()
         index = BenchmarkIndex(ids.to_pylist(), texts, shingle_words, radius, min_similarity)
-        match = pa.struct(
-            {"start": pa.int64(), "end": pa.int64(), "item_id": ids.type, "similarity": pa.float64()}
-        )
+        place = {"start": pa.int64(), "end": pa.int64()}
+        match = pa.struct(place | {"item_id": ids.type, "similarity": pa.float64()})
         return text_function(documents.sparkSession, index, pa.list_(match))(F.col(text_column))
 
     matched = in_passes(documents, output, map(matches_in, range(n_blocks)), F.concat)

@@ -33,6 +33,7 @@ MOST_CHILDREN = 32
 CENTRE_CANDIDATES = 256
 
 _POINT = ["node", "weight", "vector"]
+_CENTRE_COLUMNS = "parent string, n_parts long, cell string, centre array<double>"
 
 
 def _unit(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -86,7 +87,7 @@ def _split(members: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min_by("vector", lot).alias("vector"))
         .join(cells.select("cell", "centre", "n_parts"), "cell")
         .groupBy("cell")
-        .applyInArrow(_child_centres, "parent string, n_parts long, cell string, centre array<double>")
+        .applyInArrow(_child_centres, _CENTRE_COLUMNS)
     )
     per_part = centres.withColumn("part", F.explode(F.expr("sequence(0L, n_parts - 1)")))
     moved = staged(
@@ -121,7 +122,7 @@ def _descended(pairs: DataFrame, cells: DataFrame, min_cosine: float) -> DataFra
 def _leaves_and_pairs(
     points: DataFrame, min_cosine: float, leaf_points: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The points with their ``leaf``, and the pairs of leaves ``a`` and ``b`` that may hold links."""
+    """The points with their ``leaf``, and the pairs of leaves ``a`` and ``b`` that may link."""
 
     def measured(cells: DataFrame) -> DataFrame:
         parts = cells.withColumn("n_parts", F.ceil(F.col("size") / leaf_points))
@@ -147,7 +148,8 @@ def _leaves_and_pairs(
     leaf = F.concat_ws("#", "cell", "part")
     parts = cells.select("cell", F.explode(F.expr("sequence(0L, n_parts - 1)")).alias("part"))
     for side in "ab":
-        pairs = pairs.join(parts.select(F.col("cell").alias(side), leaf.alias(f"leaf_{side}")), side)
+        leaves = parts.select(F.col("cell").alias(side), leaf.alias(f"leaf_{side}"))
+        pairs = pairs.join(leaves, side)
     return (
         reduce(DataFrame.unionByName, settled).select(leaf.alias("leaf"), *_POINT),
         pairs.where("a != b OR leaf_a <= leaf_b").selectExpr("leaf_a AS a", "leaf_b AS b"),

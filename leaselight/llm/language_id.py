@@ -87,7 +87,7 @@ class _Vocabulary:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Per language, most common first: its features' log shares, and the scripts it is written in."""
+    """Per language, most common first: its features' log shares, and the scripts that it uses."""
 
     languages: list[str]
     weights: np.ndarray
@@ -190,7 +190,9 @@ def _word_scores(
     return np.where(fits, scores.clip(min=-(2 * penalty) // 3), foreign).astype(np.int32)
 
 
-def _label(text: str, names: list[str], scores: np.ndarray, sizes: np.ndarray, penalty: int) -> tuple:
+def _label(
+    text: str, names: list[str], scores: np.ndarray, sizes: np.ndarray, penalty: int
+) -> tuple:
     spans = viterbi(scores, penalty)
     letters, evidence = np.zeros(len(names)), np.zeros((len(names), len(names)))
     for language, start, end in spans:

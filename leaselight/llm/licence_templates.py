@@ -75,7 +75,8 @@ _BSD = """
 """
 _NO_ENDORSEMENT = """
     3. Neither the name of the copyright holder nor the names of its contributors may be used to
-    endorse or promote products derived from this software without specific prior written permission.
+    endorse or promote products derived from this software without specific prior written
+    permission.
 """
 _GNU_HEADER = """
     is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public

@@ -26,7 +26,9 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _occurrences(documents: DataFrame, id_column: str, text_column: str, shortest: int) -> DataFrame:
+def _occurrences(
+    documents: DataFrame, id_column: str, text_column: str, min_length: int
+) -> DataFrame:
     lines = documents.select(
         document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text")
     ).select("document", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
@@ -37,14 +39,14 @@ def _occurrences(documents: DataFrame, id_column: str, text_column: str, shortes
     )
     return (
         lines.withColumn("line", F.btrim(line, F.lit(string.whitespace)))
-        .where(F.length(line) >= shortest)
+        .where(F.length(line) >= min_length)
         .withColumn("key", key)
         .selectExpr("xxhash64(key) AS high", "xxhash64(1, key) AS low", "document", "position")
     )
 
 
 def _crowded_lines(occurrences: DataFrame, crowded_lines: int) -> DataFrame:
-    """The totals of the most frequent lines, aggregated in stages. At most ``CROWDED_KEYS`` rows."""
+    """Totals of the most frequent lines, aggregated in stages. At most ``CROWDED_KEYS`` rows."""
     counts = occurrences.groupBy("high").count().where(F.col("count") > crowded_lines)
     crowded = counts.orderBy(F.desc("count"), "high").limit(CROWDED_KEYS)
     return checkpointed(

@@ -146,7 +146,7 @@ class SourceMix:
         self.plan = targets.join(_thresholds(self._lots, targets), ["source_key", "budget"], "left")
 
     def _targets(self, weighting: Weighting, max_repeats: float) -> DataFrame:
-        """Per source and budget: the ``target``, as whole ``passes`` and the words still ``wanted``."""
+        """Each ``target`` by source and budget, as whole ``passes`` and words still ``wanted``."""
         sizes = self._lots.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
         weighted = weighting(staged(sizes))
         sources = staged(weighted.select("source_key", "source_size", "weight"))
@@ -187,6 +187,6 @@ class SourceMix:
         )
 
     def mixed(self, budget: float | None = None) -> DataFrame:
-        """Each document as often as it is taken. ``copy`` counts from 1, replacing any such column."""
+        """Each document as often as it is taken. Adds or replaces ``copy``, from 1 up."""
         planned = looked_up(self.documents, self._source_key, self._plan_for(budget), lot=self._lot)
         return unpacked(planned, {"copy": each_of(F.lit(1), self._copies().cast("int"))})

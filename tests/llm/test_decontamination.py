@@ -75,7 +75,8 @@ def test_odd_rows_in_one_pass_or_several(spark, index_characters):
     texts += [f"ß! {german.upper().replace(' ', ', ')}! {ITEMS[0]}"]
     rows = documents(spark, texts).selectExpr("*", "0 AS matches")
 
-    matched = with_benchmark_matches(rows, benchmark(spark, items), index_characters=index_characters)
+    table = benchmark(spark, items)
+    matched = with_benchmark_matches(rows, table, index_characters=index_characters)
 
     found = [
         [(match["item_id"], text[match["start"] : match["end"]]) for match in matches]

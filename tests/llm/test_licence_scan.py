@@ -34,7 +34,8 @@ def test_the_size_bounds_lose_no_passage(threshold):
         words = chance.choices("abcd", k=chance.randint(2, 25))
         text = " ".join(words)
 
-        found = LicenceMatcher([Template("x", "y", " ".join(template))], threshold)(pa.array([text]))
+        matcher = LicenceMatcher([Template("x", "y", " ".join(template))], threshold)
+        found = matcher(pa.array([text]))
 
         best = max(dice(words[a : b + 1], template) for a, b in combinations(range(len(words)), 2))
         assert bool(found[0]) == (best >= threshold)

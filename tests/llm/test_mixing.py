@@ -50,7 +50,8 @@ def test_each_source_gives_the_run_of_lowest_lots_nearest_to_its_target(corpus,
         reachable = accumulate((row.size for row in rows * 2), initial=0)
         nearest = min(abs(total - round(targets[source])) for total in reachable)
         copies = [row.copies for row in rows]
-        assert (rows[0].source_size, rows[0].target) == (sizes[source], pytest.approx(targets[source]))
+        assert rows[0].source_size == sizes[source]
+        assert rows[0].target == pytest.approx(targets[source])
         assert abs(sum(row.taken for row in rows) - round(targets[source])) == nearest
         assert copies == sorted(copies, reverse=True)
         assert copies[0] - copies[-1] <= 1

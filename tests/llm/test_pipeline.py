@@ -24,7 +24,8 @@ def after(spark, tmp_path_factory) -> dict[str, list]:
     """The rows after each stage, for a corpus with one case for each and with clashing columns."""
     texts = {n: f"{prose(n, 200)}\nka lo mi" for n in range(12)}
     texts |= {20: None, 21: "", 22: "1234", 30: prose("twin", 300), 31: prose("twin", 300).upper()}
-    texts |= {40: f"{prose('leak', 50)} {ITEM}", 50: prose("long", 60_000), None: prose("no id", 80)}
+    texts |= {40: f"{prose('leak', 50)} {ITEM}", 50: prose("long", 60_000)}
+    texts[None] = prose("no id", 80)
     rows = [(n, text, "xx", "web", None) for n, text in texts.items()]
     rows += [(60, prose("repeated", 90), None, None, 0)] * 3
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows)

@@ -25,7 +25,8 @@ def test_the_patterns_agree_with_a_plain_search():
         "hex": "([0-9a-f]+)",
     }
     shortest = {"assign": 6, "access": 20, "hex": 24}
-    parts = ["token", "API_Key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "Z" * 8, "0a" * 6]
+    parts = ["token", "API_Key", "ſecret", "=", ": ", '"', " ", "\n", "😀"]
+    parts += ["AKIA", "Z" * 8, "0a" * 6]
     chance = random.Random(2)
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(1500)]
 

@@ -54,7 +54,8 @@ def test_fingerprints_and_groups_of_texts(spark):
 
 
 @pytest.mark.parametrize(
-    ("radius", "n_partitions", "tile_rows"), [(4, None, 500), (4, 2, 500), (4, 3, 40), (6, None, 40)]
+    ("radius", "n_partitions", "tile_rows"),
+    [(4, None, 500), (4, 2, 500), (4, 3, 40), (6, None, 40)],
 )
 def test_no_link_is_lost_or_invented_under_any_plan(spark, radius, n_partitions, tile_rows):
     values = skewed_fingerprints()
@@ -97,7 +98,8 @@ def test_correlated_bits_share_a_partition():
 
 
 def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
-    rows = spark.range(4000).selectExpr("7L AS bucket", "id div 2 AS node", "id % 2 = 0 AS is_probe")
+    columns = "7L AS bucket", "id div 2 AS node", "id % 2 = 0 AS is_probe"
+    rows = spark.range(4000).selectExpr(*columns)
 
     sizes = [row["count"] for row in pigeonhole._tiled(rows, 200).groupBy("tile").count().collect()]
 
@@ -107,7 +109,8 @@ def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark, without_broadcasts):
     a, b, c, d = (prose(seed, 50) for seed in "abcd")
-    given = [(5, a), (3, a.upper()), (None, a), (7, c), (7, d), (8, None), (9, "")] + [(None, b)] * 30
+    given = [(5, a), (3, a.upper()), (None, a), (7, c), (7, d), (8, None), (9, "")]
+    given += [(None, b)] * 30
     rows = with_ids(spark, given).selectExpr("*", "1 AS node", "2 AS leads", "3 AS document")
 
     kept = without_near_copies(rows).collect()
