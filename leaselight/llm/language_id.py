@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from leaselight.llm.arrays import expand_ranges
 from leaselight.llm.scripts import SCRIPTS, script_numbers
 from leaselight.llm.words import Words, character_table
-from leaselight.llm.workers import ship_library, slices, text_function
+from leaselight.llm.workers import slices, summed_counts, text_function
 
 UNDETERMINED = "und"
 
@@ -94,13 +94,11 @@ class LanguageModel:
     writes: np.ndarray
 
 
-def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["language"].unique().to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            counts = sum(_Vocabulary(part.to_pylist()).counts() for part in slices(texts))
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": language * len(counts) + seen, "count": counts[seen]})
+def _feature_counts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    nothing = np.zeros(_FEATURES + len(SCRIPTS), np.int64)
+    for language in range(pc.max(batch["language"]).as_py() + 1):
+        texts = batch["text"].filter(pc.equal(batch["language"], language))
+        yield sum((_Vocabulary(part.to_pylist()).counts() for part in slices(texts)), nothing)
 
 
 def fit_language_model(
@@ -126,18 +124,11 @@ def fit_language_model(
     languages = [size["label"] for size in sizes]
     counts = np.zeros((len(languages), _FEATURES + len(SCRIPTS)), np.float32)
     if languages:
-        ship_library(labelled.sparkSession)
         number = (F.array_position(F.lit(languages), F.col("label")) - 1).cast("int")
         population = F.get(F.lit([size["count"] for size in sizes]), number)
-        totals = (
-            rows.where(F.pmod("lot", population) < documents_per_language)
-            .select(number.alias("language"), "text")
-            .mapInArrow(_feature_counts, "cell long, count long")
-            .groupBy("cell")
-            .agg(F.sum("count").alias("count"))
-            .toArrow()
-        )
-        counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
+        drawn = rows.where(F.pmod("lot", population) < documents_per_language)
+        examples = drawn.select(number.alias("language"), "text")
+        counts = summed_counts(examples, _feature_counts, counts.shape)
     features, scripts = (
         part / part.sum(axis=1, keepdims=True).clip(min=1)
         for part in np.hsplit(counts, [_FEATURES])

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from leaselight.llm.arrays import PAIRS_AT_ONCE, bit_flips, bits_of, range_members
 from leaselight.llm.groups import Forest
-from leaselight.llm.workers import ship_library
+from leaselight.llm.workers import summed_counts
 from leaselight.operators.skew import balanced_join
 
-# The partitions and the candidate estimates are fitted on about so many fingerprints.
+# The partitions are chosen on about so many fingerprints. Candidates are estimated from all.
 FITTED_FINGERPRINTS = 50_000
 
 # Shuffling one row costs about as much as comparing so many candidates.
@@ -59,10 +59,10 @@ def _values(bits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return bits[:, chosen] @ (1 << np.arange(len(chosen)))
 
 
-def _distance_shares(values: np.ndarray, width: int, radius: int) -> np.ndarray:
-    """``shares[d, v]``: the share of the values that differ from ``v`` in exactly ``d`` bits."""
+def _distance_shares(counts: np.ndarray, width: int, radius: int) -> np.ndarray:
+    """``shares[d, v]``: the share of the counted values that differ from ``v`` in ``d`` bits."""
     shares = np.zeros((radius + 1, 1 << width), np.float32)
-    shares[0] = np.bincount(values, minlength=1 << width) / len(values)
+    shares[0] = counts[: 1 << width] / counts.sum()
     for bit in range(width):
         shares[1:] += shares[:-1, np.arange(1 << width) ^ (1 << bit)]
     return shares
@@ -101,13 +101,8 @@ class SearchPlan:
         bits = bits_of(sample)
         self.radius, self.population = radius, population
         self.partitions = correlated_partitions(bits, n_partitions)
-        self.histograms = [
-            [
-                (part, _distance_shares(_values(bits, part), len(part), radius))
-                for part in np.array_split(partition, ceil(len(partition) / _HISTOGRAM_BITS))
-            ]
-            for partition in self.partitions
-        ]
+        self.parts = [np.array_split(p, ceil(len(p) / _HISTOGRAM_BITS)) for p in self.partitions]
+        self.estimate_from(self.histograms(sample))
         rings = [[0, *(comb(len(p), d) for d in range(radius + 1))] for p in self.partitions]
         self.n_probes = np.cumsum(rings, axis=1)
         thresholds, cost = cheapest_thresholds(self._costs(bits))
@@ -115,9 +110,22 @@ class SearchPlan:
         self.mean_cost = cost.mean() + ROW_COST * n_partitions
         self.mean_rows = probes.mean() + n_partitions
 
+    def histograms(self, fingerprints: np.ndarray) -> np.ndarray:
+        """For each part of each partition, how many of the fingerprints have each value in it."""
+        bits = bits_of(fingerprints)
+        values = (_values(bits, part) for parts in self.parts for part in parts)
+        return np.stack([np.bincount(some, minlength=1 << _HISTOGRAM_BITS) for some in values])
+
+    def estimate_from(self, histograms: np.ndarray) -> None:
+        counts = iter(histograms)
+        self.shares = [
+            [(part, _distance_shares(next(counts), len(part), self.radius)) for part in parts]
+            for parts in self.parts
+        ]
+
     def _costs(self, bits: np.ndarray) -> np.ndarray:
         costs = np.repeat(ROW_COST * self.n_probes[:, :, None].astype(float), len(bits), axis=2)
-        for cost, parts in zip(costs, self.histograms):
+        for cost, parts in zip(costs, self.shares):
             shares = reduce(_convolved, (table[:, _values(bits, part)] for part, table in parts))
             cost[1:] += self.population * shares.cumsum(axis=0)
         return costs
@@ -203,7 +211,10 @@ def hamming_links(
     counts = [n_partitions] if n_partitions else range(2, min(radius, 7) + 2)
     plans = (SearchPlan(sample, population, radius, count) for count in counts)
     plan = min(plans, key=lambda candidate: candidate.mean_cost)
-    ship_library(spark)
+    shape = plan.histograms(sample).shape
+    plan.estimate_from(
+        summed_counts(fingerprints, lambda batch: plan.histograms(batch["node"].to_numpy()), shape)
+    )
     shared = spark.sparkContext.broadcast(plan)
 
     def entries_and_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -22,20 +23,22 @@ from leaselight.sinks.workspace import scratch_folder, staged
 SLICE_BYTES = 1 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so they need not install it."""
-    if spark.sparkContext in _supplied:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark)}/{package.name}-modules.zip"
-    files.create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _supplied:
+            return
+        package, content = Path(__file__).parents[1], io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark)}/{package.name}-modules.zip"
+        files.create_file(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied.add(spark.sparkContext)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -67,6 +70,28 @@ def text_function(
     return lambda text: function(text.cast("string"))
 
 
+def summed_counts(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]], shape: tuple[int, int]
+) -> np.ndarray:
+    """Add up a table of counts over all rows. ``count`` gives one batch's table, line by line.
+
+    Only cells that are not zero travel, and no more than ``shape`` holds comes back.
+    """
+    ship_library(rows.sparkSession)
+
+    def filled_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line, counts in enumerate(count(batch)):
+                filled = np.flatnonzero(counts)
+                yield pa.record_batch({"cell": line * shape[1] + filled, "count": counts[filled]})
+
+    cells = rows.mapInArrow(filled_cells, "cell long, count long")
+    totals = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(shape, np.float32)
+    table.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
+    return table
+
+
 def in_passes(
     rows: DataFrame,
     output: str,
