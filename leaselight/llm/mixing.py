@@ -83,7 +83,7 @@ def _narrowed(lots: DataFrame, boundaries: Lookup, shift: int) -> DataFrame:
 
 def _thresholds(lots: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source and budget, the ``threshold`` below which the lots hold the words still wanted."""
-    boundaries, settled = targets.withColumn("bucket", F.lit(0).cast("long")), []
+    boundaries, settled = targets.where("wanted > 0").selectExpr("*", "0L AS bucket"), []
     for shift in range(LOT_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         boundaries = boundaries.select("source_key", "bucket", "budget", "wanted")
         narrowed = _narrowed(lots, Lookup(boundaries, ["source_key", "bucket"]), shift)
