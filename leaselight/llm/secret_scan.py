@@ -64,6 +64,9 @@ _Span = tuple[str, int, int, float | None]
 # of the high levels do not, and their noise would drown a short key.
 _PARSER = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 4, "search_log": 6}
 
+# No match starts in the last bytes of an input, so a candidate must not be what it ends with.
+_TAIL = " " * 16
+
 
 @dataclass(frozen=True)
 class SecretScanner:
@@ -119,8 +122,8 @@ class SecretScanner:
             # A name that recurs is thereby explained, but a key that is pasted twice is not.
             if text[start - 1] in "\"'" or re.search(r"\d.*\d", candidate[0]):
                 around = around.replace(candidate[0], "")
-            without = len(compressor.compress(around.encode()))
-            added = len(compressor.compress((around + candidate[0]).encode())) - without
+            without = len(compressor.compress((around + _TAIL).encode()))
+            added = len(compressor.compress((around + candidate[0] + _TAIL).encode())) - without
             if added >= self.min_novelty * (end - start) + self.margin_bytes:
                 yield NOVEL, start, end, added / (end - start)
 
