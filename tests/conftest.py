@@ -17,6 +17,11 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests run many tiny queries and write many tiny files.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-Djdk.lang.Process.launchMechanism=vfork"
+            ),
             "spark.sql.shuffle.partitions": "8",
             # This zone skips midnight once a year, which shows up any use of the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
