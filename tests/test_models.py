@@ -259,7 +259,7 @@ def test_missed_runs_count_only_if_they_stand_out_among_dates(spark, tmp_path, m
     customers = [customer(n, "2025-07-01") for n in range(60)]
     source = write_tables(tmp_path, customers=customers, payments=payments, job_runs=job_runs)
 
-    effects = models.reminder_effect(spark, source, start_of(months[0]), at("04-20"))
+    effects = models.reminder_effect(spark, source, start_of(months[0]), at("05-20"))
     assert rows(effects.where("message_type = 'DUE_REMINDER'"), "verdict") == [(verdict,)]
 
 
