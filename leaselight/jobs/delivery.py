@@ -84,8 +84,13 @@ def device_payloads(
     instructions = checkpointed(dated.select(*register.columns))
     in_cycle = on_days("trigger_date", first_day, last_day)
     in_months = on_days("trigger_month", first_of_month(first_day), last_day)
-    register.append_new(instructions, in_months)
-    lines.complete(register.read().where(in_months & in_cycle), in_cycle)
+    registered = register.read().where(in_months & in_cycle)
+    wanted = registered.unionByName(instructions.join(registered, "dedup_key", "left_anti"))
+    together(
+        spark,
+        lambda: register.append_new(instructions, in_months),
+        lambda: lines.complete(wanted, in_cycle),
+    )
 
     members = {name: register.columns[name] for name in dispatch.PAYLOAD_FIELDS}
     decided = instructions.select("trigger_date", F.struct(*members))

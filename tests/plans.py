@@ -1,5 +1,6 @@
 """Seeing the plans that a job runs for its writes, which its result no longer shows."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def unscalable_steps(frames: list[DataFrame]) -> list[str]:
+    """Python workers, all-pairs joins and windows over a whole table."""
+    signs = r"Python|InPandas|InArrow|Cartesian|NestedLoop|Sort .*\n.*Exchange SinglePartition"
+    return [step for frame in frames for step in re.findall(signs, physical_plan(frame))]
+
+
 @contextmanager
 def written_frames() -> Iterator[list[DataFrame]]:
     """Gather every DataFrame that is written or checkpointed meanwhile, in any thread."""

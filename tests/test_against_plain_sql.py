@@ -1,4 +1,4 @@
-"""Every query with an exact result agrees with its restatement in plain SQL."""
+"""Every query with an exact result agrees with its restatement in plain SQL, by scalable plans."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -6,20 +6,31 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from leaselight import plain_sql
 from leaselight.cli import COMMANDS
 from tests.comparison import assert_same_table, run_sql
+from tests.plans import unscalable_steps, written_frames
 
 STATED = [name for name in COMMANDS if plain_sql.is_stated(name)]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def frames() -> Iterator[list[DataFrame]]:
+    """What the queries have written or returned, and no test has looked at yet."""
+    with written_frames() as written:
+        yield written
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, frames) -> Iterator[dict[tuple[str, str], Future]]:
     """The results of all selected cases. The queries are small, so several run at a time."""
 
     def run(name: str, folder: Path) -> pa.Table:
-        return COMMANDS[name](spark, folder).toArrow()
+        result = COMMANDS[name](spark, folder)
+        frames.append(result.select("*"))
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)
@@ -34,9 +45,10 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
-def test_query_matches_its_sql(request, results, name, tables):
+def test_query_matches_its_sql(request, results, frames, name, tables):
     actual = results[name, tables].result()
     expected = run_sql(request.getfixturevalue(tables), plain_sql.statement(name))
 
     assert actual.num_rows > 0
     assert_same_table(actual, expected)
+    assert unscalable_steps([frames.pop() for _ in range(len(frames))]) == []

@@ -5,12 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from leaselight import LeaseBook, plans
+from leaselight import LeaseBook, plain_sql, plans
 from leaselight.cli import COMMANDS
 from leaselight.jobs.events import ALL_JOBS, job_events
 from leaselight.sinks.workspace import checkpointed
-from tests.awkward import awkward_tables
-from tests.plans import physical_plan, written_frames
+from tests.plans import physical_plan, unscalable_steps, written_frames
 from tests.tables import at, day, write_tables
 
 
@@ -30,19 +29,12 @@ def test_a_query_copes_with_empty_tables(on_empty_tables, name):
     assert on_empty_tables[name].result() == (12 if name == "policy_comparison" else 0)
 
 
-def unscalable_steps(frames) -> list[str]:
-    """Python workers, all-pairs joins and windows over a whole table."""
-    signs = r"Python|InPandas|InArrow|Cartesian|NestedLoop|Sort .*\n.*Exchange SinglePartition"
-    return [step for frame in frames for step in re.findall(signs, physical_plan(frame))]
-
-
-def test_nothing_that_is_written_or_returned_has_an_unscalable_step(spark, tmp_path):
-    source = write_tables(tmp_path, **awkward_tables(seed=3, size=10))
+def test_the_models_write_and_return_no_unscalable_step(spark, awkward):
+    estimates = [query for name, query in COMMANDS.items() if not plain_sql.is_stated(name)]
 
     with written_frames() as frames, ThreadPoolExecutor(4) as pool:
-        results = list(pool.map(lambda query: query(spark, source), COMMANDS.values()))
+        results = list(pool.map(lambda query: query(spark, awkward), estimates))
 
-    assert len(frames) > 100
     assert unscalable_steps(frames + results) == []
 
 
