@@ -1,6 +1,7 @@
 """The payment trigger by arrival: a unit goes on with the first run after its money lands."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,7 @@ def _send(windows: DataFrame, runs: list[datetime], outputs: Outputs) -> None:
             "written_by": first_match((arrival < run, run) for run in map(time_literal, runs)),
         }
     )
-    outbox = outputs.device_outbox.section("job_name", ARRIVAL_TRIGGER)
+    outbox = replace(outputs.device_outbox.section("job_name", ARRIVAL_TRIGGER), is_scattered=True)
     instructions = checkpointed(dispatch.device_instructions(events).select(*outbox.columns))
     if first_day := instructions.agg(F.min("trigger_date")).first()[0]:
         outbox.append_new(instructions, on_days("trigger_date", first_day, runs[-1].date()))

@@ -20,6 +20,8 @@ class Table:
         partition_by: A column whose value is the same for all rows of one key.
         file_format: Any file format that Spark can write and read.
         bucket_by: A second partition column, which divides the keys into buckets.
+        is_scattered: Whether even a small write can make thousands of files, so that it should be
+            shared among all tasks.
     """
 
     spark: SparkSession
@@ -29,6 +31,7 @@ class Table:
     partition_by: str | None = None
     file_format: str = "parquet"
     bucket_by: str | None = None
+    is_scattered: bool = False
 
     @property
     def _partitioning(self) -> list[str]:
@@ -44,7 +47,11 @@ class Table:
         return reader.option("basePath", self.path).load(folders).selectExpr(*columns)
 
     def _writer(self, rows: DataFrame, *extra_columns: str) -> DataFrameWriter:
-        """A writer that makes few, even files: rebalancing also splits a crowded partition."""
+        """A writer that makes few, even files. Either layout splits a crowded partition."""
         columns = rows.selectExpr(*self.columns, *extra_columns)
-        laid_out = columns.hint("rebalance", *self._partitioning)
+        if self.is_scattered:
+            tasks = self.spark.sparkContext.defaultParallelism
+            laid_out = columns.repartitionByRange(tasks, *self._partitioning, *self.key)
+        else:
+            laid_out = columns.hint("rebalance", *self._partitioning)
         return laid_out.write.format(self.file_format).partitionBy(*self._partitioning)
