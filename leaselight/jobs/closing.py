@@ -5,7 +5,8 @@ paid. A close stores these. Jobs on the same output folder then start from it by
 give the same results from one row per account plus the payments since.
 
 A close also records the files that it read. A job that finds a closed month's payment in any other
-file sums that account again and stores the result as a new close, so no later run has to.
+file sums that account again and stores the result as a new close, so no later run has to. The
+source must therefore keep its closed months.
 """
 
 from dataclasses import replace

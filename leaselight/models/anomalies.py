@@ -1,6 +1,6 @@
 """Payments that deserve a second look before they are trusted.
 
-A payment is judged only on what was paid before it, as a reviewer would have to at the time.
+A payment is judged only on what was paid before it, as it would have to be at the time.
 """
 
 from datetime import datetime

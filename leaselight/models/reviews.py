@@ -17,7 +17,7 @@ from leaselight.operators.skew import balanced_join, with_group_totals
 from leaselight.sinks.workspace import checkpointed, staged
 from leaselight.sources import Source, read_table
 
-# What a reviewer would look at, all of it known when the payment is made.
+# What the back office looks at, all of it known when the payment is made.
 SIGNS = {
     "reused_receipt": "payment_id != first_use.payment_id",
     "several_instalments": "emi_cents > 0 AND cents >= 2 * emi_cents",

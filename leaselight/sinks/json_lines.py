@@ -18,6 +18,12 @@ class JsonLines(AppendOnlyTable):
         columns = {"payload": "string"} | ({by_date: "date"} if by_date else {})
         return cls(spark, path, columns, key=(), partition_by=by_date, file_format="text")
 
+    def read(self) -> DataFrame:
+        # Without a subfolder to take the date from, Spark would look for it inside the lines.
+        if self.partition_by and not files.matching(self.spark, f"{self.path}/*=*"):
+            return self._load([])
+        return super().read()
+
     def complete(self, wanted: DataFrame, within: Column | None = None) -> None:
         """Append lines until the files, or some partitions, hold each as often as is wanted."""
         missing = wanted.select(*self.columns)
