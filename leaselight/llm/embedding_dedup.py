@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leaselight.llm.cover_tree import SLACK, CoverTree, DualTraversal, arrange, chord
 from leaselight.llm.groups import with_groups
-from leaselight.llm.workers import ship_library
+from leaselight.llm.workers import prepare_workers
 from leaselight.operators.skew import balanced_join
 from leaselight.sinks.workspace import checkpointed, staged
 
@@ -218,7 +218,7 @@ def embedding_groups(
     """
     if not 0 <= min_cosine <= 1 - 1e-9:
         raise ValueError("The cosine threshold must be from 0 to just below 1")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     label = F.col(label_column).cast("string") if label_column else F.lit("")
     vector = F.col(vector_column)
     root = F.concat(F.hex(label), F.lit(":"), F.size(vector))

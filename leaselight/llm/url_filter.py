@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from leaselight.llm.workers import in_passes, ship_library
+from leaselight.llm.workers import in_passes, prepare_workers
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -102,7 +102,7 @@ def _blocks(rules: Iterable[Rule], characters: int) -> Iterator[list[Rule]]:
 
 
 def _longest_fit(spark: SparkSession, rules: list[Rule], host: Column, path: Column) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
     trie = spark.sparkContext.broadcast(RuleTrie(rules))
 
     def longest_fit(hosts: pa.Array, paths: pa.Array) -> pa.Array:

@@ -22,12 +22,21 @@ from leaselight.sinks.workspace import scratch_folder, staged
 # Working arrays take some tens of bytes per byte of text, so a batch is handled in such slices.
 SLICE_BYTES = 1 << 20
 
+# Spark cuts batches by rows, which for documents makes tens of megabytes in both JVM and worker.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so they need not install it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the size of batches, unless the session does, and send this library to the executors.
+
+    It is sent once per application, so that they need not install it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     with _shipping:
         if spark.sparkContext in _supplied:
             return
@@ -59,7 +68,7 @@ def text_function(
     It is marked as nondeterministic only so that Spark does not copy it into a later filter and
     run it twice.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     def per_text(texts: pa.Array) -> pa.Array:
@@ -77,7 +86,7 @@ def summed_counts(
 
     Only cells that are not zero travel, and no more than ``shape`` holds comes back.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def filled_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

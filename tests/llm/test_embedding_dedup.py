@@ -8,7 +8,7 @@ import pytest
 from leaselight.llm import embedding_dedup
 from leaselight.llm.cover_tree import CoverTree, DualTraversal, arrange
 from leaselight.llm.embedding_dedup import embedding_groups
-from leaselight.llm.workers import ship_library
+from leaselight.llm.workers import prepare_workers
 from tests.llm.corpus import lowest_reachable
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -71,7 +71,7 @@ def test_links_and_groups_do_not_depend_on_the_size_of_leaves(spark, dimensions,
 
 
 def test_leaves_are_small_and_distant_ones_never_meet(spark):
-    ship_library(spark)
+    prepare_workers(spark)
     circle = spark.range(0, 1500, numPartitions=2).selectExpr(
         "'all' AS cell", "id AS node", "1L AS weight", "array(cos(id), sin(id)) AS vector"
     )
