@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leaselight.llm.arrays import HashSet, bit_flips, bits_of, from_bits, range_members
 from leaselight.llm.words import Words, shingle_hashes, word_places
-from leaselight.llm.workers import in_passes, text_function
+from leaselight.llm.workers import in_passes, readable, text_function
 
 # About so many characters of benchmark go into one broadcast index, of some 50 MB.
 INDEX_CHARACTERS = 4_000_000
@@ -191,7 +191,8 @@ def with_benchmark_matches(
     """
     if shingle_words < 1 or not 0 < min_similarity <= 1 or not 0 <= radius < 64:
         raise ValueError("The shingle length, the similarity or the radius is out of range")
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
+    items = benchmark.select("item_id", readable(F.col("text")).alias("text"))
+    items = items.where("text IS NOT NULL").distinct()
     characters = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     n_blocks = ceil(characters / index_characters)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from leaselight.llm.arrays import expand_ranges
 from leaselight.llm.scripts import SCRIPTS, script_numbers
 from leaselight.llm.words import Words, character_table
-from leaselight.llm.workers import slices, summed_counts, text_function
+from leaselight.llm.workers import readable, slices, summed_counts, text_function
 
 UNDETERMINED = "und"
 
@@ -115,7 +115,7 @@ def fit_language_model(
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("label"),
-        F.col(text_column).cast("string").alias("text"),
+        readable(F.col(text_column)).alias("text"),
         F.xxhash64(id_column, text_column).alias("lot"),
     ).where("label IS NOT NULL")
     sizes = rows.groupBy("label").count().orderBy(F.desc("count"), "label").take(MOST_LANGUAGES + 1)

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from leaselight.llm.arrays import runs_of_about
 from leaselight.llm.words import mixed
-from leaselight.llm.workers import slices, text_function
+from leaselight.llm.workers import readable, slices, text_function
 
 # The table has 2**19 slots of 17 bytes, or 9 MB, whatever the size of the corpus.
 TABLE_BITS = 19
@@ -211,8 +211,8 @@ def with_token_counts(
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     added_tokens = _added_tokens(json.loads(definition))
-    text = F.col(text_column).cast("string")
-    table = _frequent_lengths(documents.select(text.alias("text")), definition, table_texts)
+    texts = documents.select(readable(F.col(text_column)).alias("text"))
+    table = _frequent_lengths(texts, definition, table_texts)
     counter = _TokenCounter(definition, added_tokens, table)
     count = text_function(documents.sparkSession, counter, pa.int64())
-    return documents.withColumn(output, count(text))
+    return documents.withColumn(output, count(F.col(text_column)))

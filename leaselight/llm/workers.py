@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -44,12 +45,17 @@ def prepare_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark)}/{package.name}-modules.zip"
+        path = f"{scratch_folder(spark)}/{package.name}-{uuid4().hex}.zip"
         files.create_file(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)
 
 
+def readable(text: Column) -> Column:
+    """The text with bytes that are not UTF-8 replaced. Python would refuse their whole batch."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, of about ``slice_bytes`` each. Null becomes empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -76,7 +82,7 @@ def text_function(
         return pa.concat_arrays([pa.array([], result_type), *parts])
 
     function = F.arrow_udf(per_text, from_arrow_type(result_type)).asNondeterministic()
-    return lambda text: function(text.cast("string"))
+    return lambda text: function(readable(text))
 
 
 def summed_counts(

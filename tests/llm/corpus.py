@@ -50,7 +50,3 @@ def lowest_reachable(size: int, links: Iterable[tuple[int, int]]) -> list[int]:
         low, high = sorted(map(root, pair))
         parent[high] = low
     return [root(item) for item in range(size)]
-
-
-def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()

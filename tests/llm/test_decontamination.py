@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from leaselight.llm.decontamination import BenchmarkIndex, HammingIndex, with_benchmark_matches
-from tests.llm.corpus import documents, edited, in_id_order, physical_plan, prose
+from tests.llm.corpus import documents, edited, in_id_order, prose
+from tests.plans import physical_plan
 
 ITEMS = [prose(f"item {n}", size) for n, size in enumerate([5, 12, 30, 30, 55, 70, 120])]
 

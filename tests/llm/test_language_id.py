@@ -5,7 +5,8 @@ import pytest
 
 from leaselight.llm import language_id, queries
 from leaselight.llm.language_id import fit_language_model, viterbi, with_languages
-from tests.llm.corpus import documents, in_id_order, physical_plan, prose
+from tests.llm.corpus import documents, in_id_order, prose
+from tests.plans import physical_plan
 
 SYLLABLES = {
     "soft": "la le mi no su ra ve lo ni".split(),

@@ -9,7 +9,8 @@ import pytest
 
 from leaselight.llm.licence_scan import LicenceMatcher, with_licences
 from leaselight.llm.licence_templates import STANDARD_TEXTS, Template, standard_templates
-from tests.llm.corpus import documents, edited, in_id_order, physical_plan, prose
+from tests.llm.corpus import documents, edited, in_id_order, prose
+from tests.plans import physical_plan
 
 
 @pytest.fixture(scope="module")

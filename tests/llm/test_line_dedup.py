@@ -8,7 +8,8 @@ import pytest
 
 from leaselight.llm import line_dedup
 from leaselight.llm.line_dedup import apply_bitmaps, keep_bitmaps
-from tests.llm.corpus import documents, physical_plan, with_ids
+from tests.llm.corpus import documents, with_ids
+from tests.plans import physical_plan
 
 
 def brute_force(texts: list, min_documents: int, keep_first: bool) -> list[tuple]:

@@ -1,12 +1,14 @@
 """The corpus queries on the sample tables, and on empty ones."""
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from leaselight.llm import queries
 from leaselight.plain_sql import statement
 from tests.comparison import assert_same_table
+from tests.plans import unscalable_steps, written_frames
 
 TABLES = ("documents", "embeddings", "pages", "benchmark")
 QUERIES = [
@@ -40,3 +42,22 @@ def test_a_query_returns_nothing_for_empty_tables(spark, sample, tmp_path, query
         pq.write_table(empty, tmp_path / f"{table}.parquet")
 
     assert query(spark, tmp_path).collect() == []
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.repeated_lines])
+def test_mixing_and_line_dedup_run_no_python_and_no_global_window(spark, sample, query):
+    with written_frames() as frames:
+        result = query(spark, sample)
+
+    assert frames
+    assert unscalable_steps([*frames, result]) == []
+
+
+@pytest.mark.parametrize("query", [queries.languages, queries.secret_spans, queries.token_counts])
+def test_bytes_that_are_not_utf_8_do_not_stop_a_scan(spark, tmp_path, query):
+    # The text is corrupted on purpose, and the password is made up.
+    text = pa.array([b"broken \xff\xc3 password=hunter22"] * 8).view(pa.string())
+    table = pa.table({"doc_id": range(8), "text": text, "lang": ["en"] * 8})
+    pq.write_table(table, tmp_path / "documents.parquet")
+
+    assert len(query(spark, tmp_path).collect()) == 8

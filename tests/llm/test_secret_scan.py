@@ -7,7 +7,8 @@ import string
 import pyarrow as pa
 
 from leaselight.llm.secret_scan import SecretScanner, with_secrets
-from tests.llm.corpus import documents, in_id_order, physical_plan, prose
+from tests.llm.corpus import documents, in_id_order, prose
+from tests.plans import physical_plan
 
 
 def scan(text: str) -> list[tuple[str, str]]:

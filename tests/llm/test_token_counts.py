@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from leaselight.llm import token_counts
 from leaselight.llm.token_counts import CachingEncoder, LengthTable, PreTokens, with_token_counts
-from tests.llm.corpus import documents, in_id_order, physical_plan, prose
+from tests.llm.corpus import documents, in_id_order, prose
+from tests.plans import physical_plan
 
 PARTS = [
     *"ab sSt1 2.,'\"<|>_-\n\t\r\v\f\x00\x1c\x1f\x7f\x85\xa0\u1680\u2003\u2028\u3000\u200b\ufeff",

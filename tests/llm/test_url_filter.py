@@ -5,7 +5,7 @@ import random
 import pytest
 
 from leaselight.llm.url_filter import Rule, RuleTrie, with_url_verdicts
-from tests.llm.corpus import physical_plan
+from tests.plans import physical_plan
 
 RULES = [
     Rule.parse(line)
