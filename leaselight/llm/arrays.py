@@ -31,6 +31,20 @@ def range_members(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.nda
         yield np.repeat(filled[run], sizes[run]), expand_ranges(starts[run], sizes[run])
 
 
+def portions(items: np.ndarray, pairs_each: int) -> Iterator[np.ndarray]:
+    """The items in runs that make a bounded number of pairs, and none if they make no pairs."""
+    if pairs_each:
+        step = max(PAIRS_AT_ONCE // pairs_each, 1)
+        yield from (items[first : first + step] for first in range(0, len(items), step))
+
+
+def grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with its values."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(values[order], starts[1:]))
+
+
 @cache
 def bit_flips(width: int, radius: int) -> np.ndarray:
     """Every mask of ``width`` bits with at most ``radius`` set; none if the radius is negative."""

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from leaselight.llm.arrays import PAIRS_AT_ONCE, expand_ranges
+from leaselight.llm.arrays import PAIRS_AT_ONCE, expand_ranges, grouped
 from leaselight.llm.groups import Forest
 
 # Bounds leave this much room for rounding. Single points are judged by their cosine itself.
@@ -126,9 +126,9 @@ class DualTraversal:
         in_doubt = ~are_points & ~linked
         i, j = i[in_doubt], j[in_doubt]
         by_row = left.sizes[i] > 1
-        for row, partners in _grouped(i[by_row], j[by_row]):
+        for row, partners in grouped(i[by_row], j[by_row]):
             self._descend(level, rows[[row]], columns[partners])
-        for column, partners in _grouped(j[~by_row], i[~by_row]):
+        for column, partners in grouped(j[~by_row], i[~by_row]):
             self._descend(level, rows[partners], columns[[column]])
 
     def _accept(self, left: _Level, right: _Level, i: np.ndarray, j: np.ndarray) -> None:
@@ -145,9 +145,3 @@ class DualTraversal:
         members = expand_ranges(starts, sizes)
         self.linked_weight[members] += gains[accepted].astype(np.int64).repeat(sizes)
         self.forest.link(members, starts.repeat(sizes))
-
-
-def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct, np.split(values[order], starts[1:]))

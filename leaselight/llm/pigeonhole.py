@@ -5,31 +5,34 @@ partitions and give each a threshold of -1 or more. If the thresholds add up to
 two fingerprints within the radius are within the threshold in some partition. Every fingerprint
 may choose its own thresholds, and takes those with the fewest expected candidates: none for a
 partition in which its value is common, and more for the others. Estimates steer only the cost;
-the links are exact whatever they say.
+the links are exact whatever they say. Probes travel in bundles; see ``probe_routes``.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from math import ceil, comb
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaselight.llm.arrays import PAIRS_AT_ONCE, bit_flips, bits_of, range_members
+from leaselight.llm.arrays import HashSet, bits_of, grouped, portions, range_members
 from leaselight.llm.groups import Forest
+from leaselight.llm.probe_routes import ADDRESS_ROWS, Errand, Routes, ball_size, bit_mask, errands
+from leaselight.llm.words import mixed
 from leaselight.llm.workers import summed_counts
 from leaselight.operators.skew import balanced_join
 
 # The partitions are chosen on about so many fingerprints. Candidates are estimated from all.
 FITTED_FINGERPRINTS = 50_000
 
-# Shuffling one row costs about as much as comparing so many candidates.
+# Shuffling one row, and probing one bucket in memory, cost about as much as so many candidates.
 ROW_COST = 100
+PROBE_COST = 2
 
-# A bucket with more entries or probes than this is cut into tiles with about so many of each.
-TILE_ROWS = 500
+# An address with more rows than this, and than twice its even share, is cut into slices.
+SLICE_ROWS = 500
 
 # A task works on about so many rows at a time.
 CELL_ROWS = 200_000
@@ -103,12 +106,23 @@ class SearchPlan:
         self.partitions = correlated_partitions(bits, n_partitions)
         self.parts = [np.array_split(p, ceil(len(p) / _HISTOGRAM_BITS)) for p in self.partitions]
         self.estimate_from(self.histograms(sample))
-        rings = [[0, *(comb(len(p), d) for d in range(radius + 1))] for p in self.partitions]
-        self.n_probes = np.cumsum(rings, axis=1)
+        usual = radius // n_partitions
+        self.routes = [Routes.cheapest(p, population, usual) for p in self.partitions]
+        allowed = range(-1, radius + 1)
+        n_rows = np.array([[routes.n_rows(t) for t in allowed] for routes in self.routes], float)
+        n_probes = np.array([[ball_size(len(p), t) for t in allowed] for p in self.partitions])
+        self._overheads = ROW_COST * n_rows + PROBE_COST * n_probes
         thresholds, cost = cheapest_thresholds(self._costs(bits))
-        probes = np.take_along_axis(self.n_probes, thresholds + 1, axis=1).sum(axis=0)
-        self.mean_cost = cost.mean() + ROW_COST * n_partitions
-        self.mean_rows = probes.mean() + n_partitions
+        self.mean_cost = cost.mean()
+        self.mean_rows = np.take_along_axis(n_rows, thresholds + 1, axis=1).sum(axis=0).mean()
+        even_share = population >> min(routes.width for routes in self.routes)
+        self.slice_rows = max(SLICE_ROWS, 2 * min(even_share, ADDRESS_ROWS))
+
+    @classmethod
+    def cheapest(cls, sample: np.ndarray, population: int, radius: int) -> "SearchPlan":
+        """The plan with the number of partitions that suits a corpus of this size."""
+        plans = (cls(sample, population, radius, count) for count in range(2, min(radius, 7) + 2))
+        return min(plans, key=lambda plan: plan.mean_cost)
 
     def histograms(self, fingerprints: np.ndarray) -> np.ndarray:
         """For each part of each partition, how many of the fingerprints have each value in it."""
@@ -124,68 +138,85 @@ class SearchPlan:
         ]
 
     def _costs(self, bits: np.ndarray) -> np.ndarray:
-        costs = np.repeat(ROW_COST * self.n_probes[:, :, None].astype(float), len(bits), axis=2)
+        costs = np.repeat(self._overheads[:, :, None], len(bits), axis=2)
         for cost, parts in zip(costs, self.shares):
             shares = reduce(_convolved, (table[:, _values(bits, part)] for part, table in parts))
             cost[1:] += self.population * shares.cumsum(axis=0)
         return costs
 
-    def rows(self, fingerprints: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """An entry for each fingerprint and partition, and a probe for each bucket to search."""
-        bits = bits_of(fingerprints)
-        thresholds, _ = cheapest_thresholds(self._costs(bits))
-        for number, partition in enumerate(self.partitions):
-            buckets = _values(bits, partition) | (number << 32)
-            yield _bucket_rows(buckets, fingerprints, is_probe=False)
-            for threshold in np.unique(thresholds[number][thresholds[number] >= 0]):
-                flips = bit_flips(len(partition), threshold)
-                probing = np.flatnonzero(thresholds[number] == threshold)
-                portions = ceil(len(probing) * len(flips) / PAIRS_AT_ONCE)
-                for some in np.array_split(probing, portions):
-                    probed = (buckets[some, None] ^ flips).ravel()
-                    yield _bucket_rows(probed, fingerprints[some].repeat(len(flips)), is_probe=True)
-
-
-def _bucket_rows(buckets: np.ndarray, nodes: np.ndarray, is_probe: bool) -> pa.RecordBatch:
-    roles = np.full(len(nodes), is_probe)
-    return pa.record_batch({"bucket": buckets, "node": nodes, "is_probe": roles})
-
-
-def _tiled(rows: DataFrame, tile_rows: int) -> DataFrame:
-    """Give each row a ``tile``, such that each probe shares one with each entry of its bucket."""
-    is_probe = F.col("is_probe")
-    crowded = (
-        rows.groupBy("bucket")
-        .agg(
-            F.ceil(F.count_if(is_probe) / tile_rows).alias("probe_slices"),
-            F.ceil(F.count_if(~is_probe) / tile_rows).alias("entry_slices"),
-        )
-        .where("probe_slices > 1 OR entry_slices > 1")
-    )
-    sliced = balanced_join(rows, crowded, ["bucket"], "node", how="left").selectExpr(
-        "*",
-        "pmod(hash(node), greatest(if(is_probe, probe_slices, entry_slices), 1)) AS own",
-        "explode(sequence(0, greatest(if(is_probe, entry_slices, probe_slices), 1) - 1)) AS other",
-    )
+    def rows(self, nodes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A row for each errand of each fingerprint, with the ``address`` at which it is run."""
+        thresholds, _ = cheapest_thresholds(self._costs(bits_of(nodes)))
+        for partition, routes in enumerate(self.routes):
+            for threshold, alike in grouped(thresholds[partition], nodes):
+                ways = [(errand.route, errand.detour) for errand in errands(routes, threshold)]
+                masks, detours = np.array(ways, np.uint64).T
+                codes = np.arange(len(ways)) << 16 | (threshold + 1) << 8 | partition
+                for some in portions(alike, len(ways)):
+                    addresses = mixed((some.view(np.uint64)[:, None] & masks) ^ detours) + masks
+                    yield pa.record_batch(
+                        {
+                            "address": addresses.ravel().view(np.int64),
+                            "node": some.repeat(len(ways)),
+                            "errand": np.tile(codes, len(some)),
+                        }
+                    )
+
+    def errand(self, code: int) -> tuple[np.uint64, Errand]:
+        """The mask of the partition that a row searches, and its errand there."""
+        routes, threshold = self.routes[code & 0xFF], (code >> 8 & 0xFF) - 1
+        return np.uint64(bit_mask(routes.bits)), errands(routes, threshold)[code >> 16]
+
+
+def _tiled(rows: DataFrame, slice_rows: int) -> DataFrame:
+    """Cut crowded addresses into slices, and make a ``tile`` of every two slices of an address.
+
+    The two have ``side`` 1 and -1. A slice that meets itself has 0, as has an address left whole.
+    """
+    sizes = rows.groupBy("address").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+    sliced = balanced_join(rows, sizes.where("n_slices > 1"), ["address"], "node", how="left")
     return sliced.selectExpr(
-        "xxhash64(bucket, if(is_probe, own, other), if(is_probe, other, own)) AS tile",
+        "*",
+        "pmod(hash(node), nvl(n_slices, 1)) AS own",
+        "explode(sequence(0, nvl(n_slices, 1) - 1)) AS other",
+    ).selectExpr(
+        "xxhash64(address, least(own, other), greatest(own, other)) AS tile",
+        "tinyint(sign(own - other)) AS side",
         "node",
-        "is_probe",
+        "errand",
     )
 
 
-def _verified(cell: pa.Table, radius: int) -> pa.Table:
-    """Compare each probe with the entries of its tile, and link each group found to one member."""
-    tiles, is_probe = cell["tile"].to_numpy(), cell["is_probe"].to_numpy()
-    nodes, numbers = np.unique(cell["node"].to_numpy(), return_inverse=True)
-    fingerprints, by_tile = nodes.view(np.uint64), np.argsort(tiles)
-    probes, entries = by_tile[is_probe[by_tile]], by_tile[~is_probe[by_tile]]
-    ranges = (np.searchsorted(tiles[entries], tiles[probes], side) for side in ("left", "right"))
-    probing, entered, forest = numbers[probes], numbers[entries], Forest(len(nodes))
-    for probe, entry in range_members(*ranges):
-        left, right = probing[probe], entered[entry]
-        near = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= radius
-        forest.link(left[near], right[near])
+def _candidates(cell: pa.Table, plan: SearchPlan) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows beside the entries in the buckets that they probe, on the other side of their tile."""
+    tiles, sides, nodes, codes = (cell[n].to_numpy() for n in ("tile", "side", "node", "errand"))
+    work = [(*plan.errand(code), rows) for code, rows in grouped(codes, np.arange(len(cell)))]
+    buckets, is_entry = nodes.astype(np.uint64), np.zeros(len(cell), bool)
+    for partition, errand, rows in work:
+        buckets[rows] &= partition
+        is_entry[rows] = not errand.detour
+    own, facing = (mixed((tiles + side).view(np.uint64)) ^ buckets for side in (sides, -sides))
+
+    keys = mixed(own[is_entry])
+    by_key, filled = np.argsort(keys), HashSet(keys)
+    entries = np.flatnonzero(is_entry)[by_key]
+    bounds = np.append(np.searchsorted(keys[by_key], filled.values), len(keys))
+    for _, errand, rows in work:
+        for some in portions(rows, len(errand.flips)):
+            hits, found = filled.find(mixed(facing[some, None] ^ errand.flips).ravel())
+            probing = some[hits // len(errand.flips)]
+            for hit, entry in range_members(bounds[found], bounds[found + 1]):
+                yield probing[hit], entries[entry]
+
+
+def _verified(cell: pa.Table, plan: SearchPlan) -> pa.Table:
+    """Count the differing bits of each candidate, and link each group found to one member."""
+    fingerprints = cell["node"].to_numpy().view(np.uint64)
+    nodes, numbers = np.unique(fingerprints.view(np.int64), return_inverse=True)
+    forest = Forest(len(nodes))
+    for left, right in _candidates(cell, plan):
+        near = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= plan.radius
+        forest.link(numbers[left[near]], numbers[right[near]])
     linked = forest.root != np.arange(len(nodes))
     return pa.table({"node": nodes[linked], "neighbour": nodes[forest.root[linked]]})
 
@@ -194,13 +225,14 @@ def hamming_links(
     fingerprints: DataFrame,
     radius: int,
     n_partitions: int | None = None,
-    tile_rows: int = TILE_ROWS,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``node`` and ``neighbour`` that connect whatever pairs within ``radius`` connect.
 
     Args:
         fingerprints: Distinct fingerprints in the column ``node``, cheap to read more than once.
         n_partitions: From 2 up; by default the number that costs least for a corpus of this size.
+        slice_rows: An address with more rows is spread over tasks; by default as the plan says.
     """
     spark, fingerprints = fingerprints.sparkSession, fingerprints.select("node")
     population = fingerprints.count()
@@ -208,24 +240,25 @@ def hamming_links(
         return fingerprints.selectExpr("node", "node AS neighbour").limit(0)
     share = min(1.0, FITTED_FINGERPRINTS / population)
     sample = fingerprints.sample(share, seed=0).toArrow()["node"].to_numpy()
-    counts = [n_partitions] if n_partitions else range(2, min(radius, 7) + 2)
-    plans = (SearchPlan(sample, population, radius, count) for count in counts)
-    plan = min(plans, key=lambda candidate: candidate.mean_cost)
+    if n_partitions:
+        plan = SearchPlan(sample, population, radius, n_partitions)
+    else:
+        plan = SearchPlan.cheapest(sample, population, radius)
     shape = plan.histograms(sample).shape
     plan.estimate_from(
         summed_counts(fingerprints, lambda batch: plan.histograms(batch["node"].to_numpy()), shape)
     )
     shared = spark.sparkContext.broadcast(plan)
 
-    def entries_and_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from shared.value.rows(batch["node"].to_numpy())
 
-    rows = fingerprints.mapInArrow(entries_and_probes, "bucket long, node long, is_probe boolean")
+    rows = fingerprints.mapInArrow(addressed, "address long, node long, errand long")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_cells = max(8 * tasks, ceil(population * plan.mean_rows / CELL_ROWS))
     return (
-        _tiled(rows, tile_rows)
+        _tiled(rows, slice_rows or plan.slice_rows)
         .groupBy(F.pmod("tile", F.lit(n_cells)))
-        .applyInArrow(lambda cell: _verified(cell, radius), "node long, neighbour long")
+        .applyInArrow(lambda cell: _verified(cell, shared.value), "node long, neighbour long")
     )

@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from leaselight.llm import pigeonhole
 from leaselight.llm.arrays import bits_of
 from leaselight.llm.pigeonhole import SearchPlan, cheapest_thresholds, hamming_links
+from leaselight.llm.probe_routes import Routes, bit_mask, errands
 from leaselight.llm.simhash_dedup import simhash_groups, without_near_copies
 from tests.llm.corpus import documents, edited, lowest_reachable, prose, with_ids
 
@@ -54,15 +56,15 @@ def test_fingerprints_and_groups_of_texts(spark):
 
 
 @pytest.mark.parametrize(
-    ("radius", "n_partitions", "tile_rows"),
-    [(4, None, 500), (4, 2, 500), (4, 3, 40), (6, None, 40)],
+    ("radius", "n_partitions", "slice_rows"),
+    [(4, None, None), (4, 2, None), (4, 3, 40), (4, 5, 40), (6, None, 40), (1, None, None)],
 )
-def test_no_link_is_lost_or_invented_under_any_plan(spark, radius, n_partitions, tile_rows):
+def test_no_link_is_lost_or_invented_under_any_plan(spark, radius, n_partitions, slice_rows):
     values = skewed_fingerprints()
     number = {node: n for n, node in enumerate(values.view(np.int64).tolist())}
     nodes = spark.createDataFrame([(node,) for node in number], "node long").coalesce(2)
 
-    links = hamming_links(nodes, radius, n_partitions, tile_rows).collect()
+    links = hamming_links(nodes, radius, n_partitions, slice_rows).collect()
 
     found = lowest_reachable(len(values), ((number[a], number[b]) for a, b in links))
     assert found == groups_by_all_pairs(values, radius)
@@ -97,16 +99,45 @@ def test_correlated_bits_share_a_partition():
     assert sorted(pigeonhole.correlated_partitions(bits, 4)[0]) == list(range(0, 64, 4))
 
 
-def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
-    columns = "7L AS bucket", "id div 2 AS node", "id % 2 = 0 AS is_probe"
-    rows = spark.range(4000).selectExpr(*columns)
+def test_a_crowded_address_is_cut_into_small_tiles(spark):
+    rows = spark.range(2000).selectExpr("7L AS address", "id AS node", "0L AS errand")
 
     sizes = [row["count"] for row in pigeonhole._tiled(rows, 200).groupBy("tile").count().collect()]
 
-    assert len(sizes) == 100
+    assert len(sizes) == 10 * 11 / 2
     assert max(sizes) < 500
 
 
+@pytest.mark.parametrize(("n_segments", "n_spared"), [(1, 0), (2, 1), (4, 2), (6, 2)])
+@pytest.mark.parametrize("threshold", [-1, 0, 1, 2, 3])
+def test_errands_make_each_probe_once_and_where_its_bucket_lies(n_segments, n_spared, threshold):
+    routes = Routes(tuple(range(3, 64, 3)), n_segments, n_spared)
+
+    planned = errands(routes, threshold)
+
+    flips = [bit_mask(bits) for n in range(threshold + 1) for bits in combinations(routes.bits, n)]
+    assert sorted(flip for errand in planned for flip in errand.flips.tolist()) == sorted(flips)
+    assert all((e.flips & np.uint64(e.route) == e.detour).all() for e in planned)
+    assert [e.route for e in planned if not e.detour] == [e.route for e in errands(routes, -1)]
+    assert min(errand.route.bit_count() for errand in planned) == routes.width
+
+
+@pytest.mark.parametrize(("population", "most_rows"), [(10**6, 6), (10**8, 12), (10**10, 30)])
+def test_plans_for_large_corpora_send_few_rows_and_lose_no_link(population, most_rows):
+    even = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 50_000)
+    values = skewed_fingerprints()
+    number = {node: n for n, node in enumerate(values.view(np.int64).tolist())}
+    plan = SearchPlan.cheapest(even, population, radius=4)
+
+    rows = pa.Table.from_batches(plan.rows(values.view(np.int64)))
+    whole = rows.rename_columns({"address": "tile"}).append_column("side", pa.repeat(0, len(rows)))
+    links = pigeonhole._verified(whole, plan).to_pylist()
+
+    found = lowest_reachable(len(values), ([number[n] for n in link.values()] for link in links))
+    assert found == groups_by_all_pairs(values, 4)
+    assert len(rows) <= most_rows * len(values)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, without_broadcasts):
     a, b, c, d = (prose(seed, 50) for seed in "abcd")
     given = [(5, a), (3, a.upper()), (None, a), (7, c), (7, d), (8, None), (9, "")]
