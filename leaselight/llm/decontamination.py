@@ -8,6 +8,7 @@ is missed. Each candidate is then verified by its exact weighted shingle similar
 Fingerprinting every window of every item size would take most of the time, and nearly all of them
 could never pass verification: a window's similarity to any item is at most the share of its weight
 that lies in shingles of the benchmark. Skipping the windows below that bound changes no result.
+The same bound, for one item's shingles, rejects chance candidates before their words are compared.
 """
 
 from collections import Counter
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselight.llm.arrays import HashSet, bit_flips, bits_of, from_bits, range_members
-from leaselight.llm.words import Words, shingle_hashes, word_places
+from leaselight.llm.words import Words, mixed, shingle_hashes, word_places
 from leaselight.llm.workers import in_passes, readable, text_function
 
-# About so many characters of benchmark go into one broadcast index, of some 50 MB.
+# About so many characters of benchmark go into one broadcast index, of some 70 MB.
 INDEX_CHARACTERS = 4_000_000
 
 # A word weighs its length up to this, so rare long words count for more than common short ones.
@@ -50,6 +51,11 @@ def _votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return totals
 
 
+def _owned(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """One hash for a shingle together with the number of an item."""
+    return mixed(shingles + items.astype(np.uint64))
+
+
 def _weighted_shingles(words: Words, first: int, count: int, length: int) -> Counter:
     spelled, bag = words.spelled(first, count), Counter()
     for start, weight in enumerate(_shingle_weights(words, first, first + count, length).tolist()):
@@ -98,13 +104,14 @@ class BenchmarkIndex:
         self.firsts, ends = self.words.bounds[usable], self.words.bounds[usable + 1]
         self.sizes, classes = np.unique(ends - self.firsts - length + 1, return_inverse=True)
         shingles = shingle_hashes(self.words.hashes(), length)
-        in_item, totals = np.zeros(len(shingles), bool), np.zeros((len(usable), 64), np.int32)
+        owners, totals = np.full(len(shingles), -1), np.zeros((len(usable), 64), np.int32)
         for item, (first, end) in enumerate(zip(self.firsts, ends)):
             own = slice(first, end - length + 1)
-            in_item[own] = True
+            owners[own] = item
             weights = _shingle_weights(self.words, first, end, length)
             totals[item] = _votes(shingles[own], weights)[-1]
-        self.shingles = HashSet(shingles[in_item])
+        self.shingles = HashSet(shingles[owners >= 0])
+        self.owned_shingles = HashSet(_owned(shingles, owners)[owners >= 0])
         self.fingerprints = HammingIndex(from_bits(totals > 0), classes, radius)
 
     def __call__(self, texts: pa.Array) -> list[list[tuple]]:
@@ -136,6 +143,17 @@ class BenchmarkIndex:
             if len(which):
                 yield starts[which], classes
 
+    def _may_verify(
+        self, shingles: np.ndarray, weights: np.ndarray, windows: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """Whether enough of each window, a start and an end, lies in shingles of its item."""
+        surplus = np.zeros(len(items))
+        for pairs, places in range_members(*windows):
+            shares = np.full(len(places), -self.min_similarity)
+            shares[self.owned_shingles.find(_owned(shingles[places], items[pairs]))[0]] += 1
+            surplus += np.bincount(pairs, weights[places] * shares, len(items))
+        return surplus >= -_ROUNDING
+
     def _matches(
         self, words: Words, row: int, shingles: np.ndarray, is_known: np.ndarray
     ) -> list[_Match]:
@@ -148,7 +166,10 @@ class BenchmarkIndex:
             stretch = slice(starts[0], ends.max())
             votes = _votes(shingles[own][stretch], weights[stretch])
             fingerprints = from_bits(votes[ends - starts[0]] > votes[starts - starts[0]])
-            for _, window, item in self.fingerprints.search(fingerprints, classes):
+            near = np.array(self.fingerprints.search(fingerprints, classes), int).reshape(-1, 3)
+            _, windows, items = near.T
+            places = np.stack([starts[windows], ends[windows]])
+            for _, window, item in near[self._may_verify(shingles[own], weights, places, items)]:
                 so_far = best[item][1] if item in best else 0
                 if so_far < 1:
                     start, count = starts[window], ends[window] - starts[window] + self.length - 1

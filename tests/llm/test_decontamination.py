@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,18 @@ def test_edited_items_match_as_all_windows_say(radius):
     assert expected.count({}) > 15
 
 
+def test_words_are_compared_only_with_items_that_share_the_windows_shingles(monkeypatch):
+    items = [prose(f"same size {n}", 30) for n in range(500)]
+    index = BenchmarkIndex(range(len(items)), items, 5, 63, 0.8)
+    similarity = Mock(wraps=index._similarity)
+    monkeypatch.setattr(index, "_similarity", similarity)
+
+    (found,) = index(pa.array([f"{prose(1, 40)} {edited(items[123], [0])} {prose(2, 40)}"]))
+
+    assert [item for _, _, item, _ in found] == [123]
+    assert {call.args[0] for call in similarity.call_args_list} == {123}
+
+
 @pytest.mark.parametrize("radius", [0, 7, 12, 23])
 def test_the_index_returns_everything_within_the_radius(radius):
     chance = np.random.default_rng(3)
