@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from leaselight.llm import pigeonhole
+from leaselight.llm import pigeonhole, simhash_dedup
 from leaselight.llm.arrays import bits_of
 from leaselight.llm.pigeonhole import SearchPlan, cheapest_thresholds, hamming_links
 from leaselight.llm.probe_routes import Routes, bit_mask, errands
@@ -17,9 +17,10 @@ from leaselight.llm.simhash_dedup import simhash_groups, without_near_copies
 from tests.llm.corpus import documents, edited, lowest_reachable, prose, with_ids
 
 
-def fingerprint(text: str | None) -> int:
+def fingerprint(text: str | None, length: int = 4) -> int:
     words = (text or "").encode().lower().split()
-    shingles = [words[n : n + 4] for n in range(max(len(words) - 3, 1))] if words else []
+    starts = range(max(len(words) - length + 1, 1)) if words else []
+    shingles = [words[start : start + length] for start in starts]
     hashes = [xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
@@ -40,6 +41,18 @@ def skewed_fingerprints() -> np.ndarray:
     return np.unique(np.array(values, np.uint64))
 
 
+@pytest.mark.parametrize("length", [1, 2, 4, 9])
+@pytest.mark.parametrize("part", [slice(None), slice(7, 300), slice(0, 2), slice(0, 0)])
+def test_a_fingerprint_does_not_depend_on_the_texts_around_it(length, part):
+    chance, characters = random.Random(4), "abAZÉ中 \t\n\v\f\r\x00\x1c\x85\xa0"
+    texts = ["", " \n"] + ["".join(chance.choices(characters, k=n % 40)) for n in range(400)]
+    texts[100:100] = ["same " * 1000, prose("long", 20_000)]
+
+    found = simhash_dedup._fingerprints(pa.array(texts)[part], length)
+
+    assert found.view(np.uint64).tolist() == [fingerprint(text, length) for text in texts[part]]
+
+
 def test_fingerprints_and_groups_of_texts(spark):
     texts = [None, "", " \n", "One", "oNE", "É b", "é b", "a\u00a0b c d e", "a b c d", "x y " * 40]
     texts += [edited(prose(n % 6, 400), [n, 3 * n]) for n in range(60)] + [prose("long", 45_000)]
