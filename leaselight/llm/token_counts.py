@@ -7,6 +7,7 @@ the rest. Pre-tokens never leave the task that cut them.
 """
 
 import json
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -35,6 +36,10 @@ TABLE_TEXT_BYTES = 8_192
 CACHE_ENTRIES = 400_000
 CACHED_CHARACTERS = 48
 
+# Such a piece is one pre-token. The vocabulary spells its letters as they are, and its space as Ġ.
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_SPACE_SYMBOL = "Ġ"
+
 _ENCODED_AT_ONCE = 1 << 16
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -119,13 +124,26 @@ class CachingEncoder:
         self.tokenizer.no_padding()
         self.cache: dict[str, int] = {}
 
+    def _encoded_lengths(self, pieces: list[str]) -> np.ndarray:
+        """Plain words go straight to the merge rules, as there is nothing left to cut in them."""
+        merged = self.tokenizer.model.tokenize
+        plain_lengths = (
+            len(merged(piece.replace(" ", _SPACE_SYMBOL))) if _PLAIN_WORD.fullmatch(piece) else 0
+            for piece in pieces
+        )
+        lengths = np.fromiter(plain_lengths, np.int64)
+        places = np.flatnonzero(lengths == 0)
+        rest = [pieces[place] for place in places.tolist()]
+        for run in runs_of_about(np.fromiter(map(len, rest), np.int64), _ENCODED_AT_ONCE):
+            found = self.tokenizer.encode(rest[run], is_pretokenized=True, add_special_tokens=False)
+            lengths[places[run]] = np.bincount(found.word_ids, minlength=run.stop - run.start)
+        return lengths
+
     def lengths(self, pieces: list[str]) -> np.ndarray:
         lengths = np.array([self.cache.get(piece, 0) for piece in pieces], np.int64)
         missed = np.flatnonzero(lengths == 0)
         new = [pieces[position] for position in missed.tolist()]
-        for run in runs_of_about(np.fromiter(map(len, new), np.int64), _ENCODED_AT_ONCE):
-            tokens = self.tokenizer.encode(new[run], is_pretokenized=True, add_special_tokens=False)
-            lengths[missed[run]] = np.bincount(tokens.word_ids, minlength=run.stop - run.start)
+        lengths[missed] = self._encoded_lengths(new)
         if len(self.cache) > CACHE_ENTRIES:
             self.cache.clear()
         learned = zip(new, lengths[missed].tolist())
@@ -139,6 +157,11 @@ def _worker_encoder(definition: str) -> CachingEncoder:
     return CachingEncoder(definition)
 
 
+def _listed(strings: pa.Array) -> list[str]:
+    """As ``to_pylist``, but without making an Arrow scalar of each string first."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
@@ -160,7 +183,7 @@ class _TokenCounter:
         lengths = self.table.get(*pieces.keys())
         missed = np.flatnonzero(lengths == 0)
         distinct = pieces.strings().take(missed).dictionary_encode()
-        encoded = _worker_encoder(self.definition).lengths(distinct.dictionary.to_pylist())
+        encoded = _worker_encoder(self.definition).lengths(_listed(distinct.dictionary))
         lengths[missed] = encoded[distinct.indices.to_numpy()]
         return _sums(lengths, pieces.bounds)
 
@@ -187,7 +210,7 @@ def _frequent_lengths(texts: DataFrame, definition: str, table_texts: int) -> Le
     counts = pa.chunked_array([PreTokens(part).strings() for part in slices(sample)]).value_counts()
     pieces = counts.sort("descending", by="counts").field("values")
     pieces = PreTokens(pieces.filter(pc.less_equal(pc.binary_length(pieces), KEY_BYTES)))
-    lengths = CachingEncoder(definition).lengths(pieces.strings().to_pylist())
+    lengths = CachingEncoder(definition).lengths(_listed(pieces.strings()))
     return LengthTable(*pieces.keys(), lengths)
 
 
