@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, whatever those
 an empty table stays empty. The operators' own docstrings say how they treat odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from leaselight.llm.documents import unused_name
 from leaselight.llm.language_id import fit_language_model, with_languages
 from leaselight.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from leaselight.llm.simhash_dedup import without_near_copies
-from leaselight.sinks.workspace import staged
+from leaselight.llm.stages import claim_folder, run_stages
+from leaselight.session import build_session
+from leaselight.sinks.workspace import output_folder
 
 # Low enough to keep a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
@@ -66,9 +70,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix made from ``documents`` in a folder of tables."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The training mix made from ``documents`` in a folder of tables.
+
+    Args:
+        output_dir: Where every stage's rows are kept. A run that was stopped goes on there after
+            its last finished stage, and is refused if the input files have changed since. By
+            default the rows last only as long as the application.
+    """
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    if output_dir is not None:
+        claim_folder(spark, output_dir, docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
+    return run_stages(docs, STAGES, sf_dir, output_folder(spark, output_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Make a training mix from raw documents.")
+    parser.add_argument("--input", required=True, help="folder of documents and benchmark tables")
+    parser.add_argument("--output-dir", required=True, help="folder for the rows of every stage")
+    options = parser.parse_args()
+    mix = run(build_session("corpus pipeline"), options.input, options.output_dir)
+    print(f"The mix has {mix.count():,} rows.")
+
+
+if __name__ == "__main__":
+    main()
