@@ -37,7 +37,7 @@ def quarantine_customers(
 def quarantine_payments(
     payments: DataFrame, customers: DataFrame, as_of: datetime, outputs: Outputs, job_name: str
 ) -> None:
-    screened = intake.screen_payments(payments, intake.unknown_accounts(payments, customers), as_of)
+    screened = intake.screen_suspects(payments, intake.unknown_accounts(payments, customers), as_of)
     _quarantine(screened, outputs.rejected_payments, job_name)
 
 
@@ -115,7 +115,7 @@ def payment_intake(
     distinct = payments.groupBy(*_LEDGER_COLUMNS).agg(F.count("*").alias("copies"))
     screened = intake.screen_payments(distinct, unknown, as_of)
     accepted = intake.accepted(screened).withColumn("payment_month", month_of("paid_at"))
-    whole_rows = intake.screen_payments(payments, unknown, as_of)
+    whole_rows = intake.screen_suspects(payments, unknown, as_of)
     together(
         spark,
         lambda: ledger.append_new(accepted),

@@ -78,6 +78,15 @@ def screen_payments(payments: DataFrame, unknown: Lookup, as_of: datetime) -> Da
     return flagged.withColumn("status", status).drop("is_unknown")
 
 
+def screen_suspects(payments: DataFrame, unknown: Lookup, as_of: datetime) -> DataFrame:
+    """The screened payments that are rejected, and some others.
+
+    Sound payments, with their long memos, mostly stay out of the shuffle that a large number of
+    unknown accounts calls for.
+    """
+    return screen_payments(unknown.thinned(payments, sparing=~is_complete()), unknown, as_of)
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("status") == ACCEPTED)
 

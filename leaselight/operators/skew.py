@@ -4,7 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from leaselight.functions.columns import ColumnOrName, earlier, so_far
 from leaselight.sinks.workspace import checkpointed, staged
@@ -12,6 +20,10 @@ from leaselight.sinks.workspace import checkpointed, staged
 # The largest lookup that is sent to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A larger lookup sends a Bloom filter of its ids instead: at most so many rows of 32 bytes. That
+# lets about 6% of other ids pass at 20 million ids, and a third at 50 million.
+FILTER_WORDS = 1 << 21
+
 # A key counts as crowded above this many rows.
 CROWDED_ROWS = 10_000
 
@@ -54,10 +66,21 @@ def sized_for_join(lookup: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(lookup) if _fits_broadcast(lookup, limit) else lookup.hint("merge")
 
 
+def _filter_place(key: Column) -> tuple[Column, Column]:
+    """Which word of a Bloom filter stands for an id, and which three of its bits."""
+    hashed = F.xxhash64(key.cast("long"))
+    one, two, three = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
+        for part in (F.shiftright(hashed, shift) for shift in (46, 52, 58))
+    )
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), one.bitwiseOR(two).bitwiseOR(three)
+
+
 class Lookup:
     """A table that is computed and measured once, to be joined to rows with a skewed first key.
 
-    It is broadcast if it measures no more than ``limit``, and joined with salt otherwise.
+    It is broadcast if it measures no more than ``limit``, and joined with salt otherwise. Rows that
+    an inner or semi join would drop are then mostly dropped before the shuffle.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], limit: int | None = None):
@@ -65,9 +88,32 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = _fits_broadcast(self.table, limit)
 
+    def thinned(self, rows: DataFrame, sparing: Column | None = None) -> DataFrame:
+        """The rows without most of those that match nothing, unless they meet ``sparing``.
+
+        This only saves a later join from shuffling them, so it is left out where the table is
+        broadcast. It is also left out for keys other than integers, which may be equal and yet
+        hash differently.
+        """
+        key = self.keys[0]
+        kinds = (side.select(key).schema[0].dataType for side in (rows, self.table))
+        if self.is_small or not all(isinstance(kind, IntegralType) for kind in kinds):
+            return rows
+        word, bits = _filter_place(F.col(key))
+        words = self.table.groupBy(word.alias("filter_word"))
+        bloom = words.agg(F.bit_or(bits).alias("filter_bits"))
+        may_match = bloom.filter_bits.bitwiseAND(bits) == bits
+        return (
+            rows.join(F.broadcast(bloom), word == bloom.filter_word, "left")
+            .where(may_match if sparing is None else may_match | sparing)
+            .drop(bloom.filter_word, bloom.filter_bits)
+        )
+
     def joined_to(self, rows: DataFrame, spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if how in ("inner", "left_semi"):
+            rows = self.thinned(rows)
         return salted_join(rows, self.table, self.keys, spread_by, CROWDED_ROWS, how)
 
 

@@ -11,7 +11,7 @@ from leaselight import LeaseBook, audits
 from leaselight.cli import COMMANDS
 from leaselight.operators import skew
 from leaselight.operators.components import lowest_connected
-from leaselight.operators.intake import screen_payments, unknown_accounts
+from leaselight.operators.intake import rejected, screen_payments, screen_suspects, unknown_accounts
 from tests.comparison import assert_matches_sql, assert_same_table
 from tests.tables import at, customer, rows, write_tables
 
@@ -107,6 +107,35 @@ def test_no_task_gets_a_crowded_accounts_payments_or_all_unallocated_ones(plain_
     assert_equal_and_balanced(screened, payments)
 
 
+@pytest.mark.parametrize(("filter_words", "most_left"), [(1, 30_000), (100, 3000), (1 << 21, 1001)])
+def test_thinning_loses_no_match_however_full_its_filter_is(
+    plain_session, monkeypatch, filter_words, most_left
+):
+    monkeypatch.setattr(skew, "FILTER_WORDS", filter_words)
+    many = plain_session.range(-15_000, 15_000).selectExpr("nullif(id, 1) AS key", "id")
+    few = plain_session.range(-15_000, 15_000, 30).selectExpr("int(id) AS key")
+    lookup = skew.Lookup(few, ["key"])
+
+    assert 1000 <= lookup.thinned(many).count() <= most_left
+    assert_same_table(lookup.joined_to(many, "id").toArrow(), many.join(few, "key").toArrow())
+
+
+def test_only_suspect_payments_are_shuffled_for_the_quarantine(plain_session):
+    payments = plain_session.range(30_000).selectExpr(
+        "id AS payment_id",
+        "nullif(id % 1000, 5) AS customer_id",
+        "if(id % 701 = 0, NULL, TIMESTAMP_NTZ '2026-01-01') AS paid_at",
+        "nullif(id % 703, 0) AS amount",
+    )
+    unknown = unknown_accounts(payments, plain_session.range(990).toDF("customer_id"))
+
+    suspects = screen_suspects(payments, unknown, at("05-05"))
+
+    expected = rejected(screen_payments(payments, unknown, at("05-05"))).toArrow()
+    assert_same_table(rejected(suspects).toArrow(), expected)
+    assert suspects.count() == expected.num_rows
+
+
 def test_group_totals_spread_the_crowd(crowd):
     totals = {"size": F.count("*"), "lowest": F.min("x")}
     plain = {name: total.over(Window.partitionBy("key")) for name, total in totals.items()}
