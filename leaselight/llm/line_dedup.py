@@ -15,7 +15,7 @@ from leaselight.llm.documents import document_key, looked_up, unpacked
 from leaselight.operators.skew import CROWDED_KEYS, Lookup
 from leaselight.sinks.workspace import checkpointed, staged
 
-# A line with more occurrences than this is spread over ranges by document.
+# A line with more occurrences than this is spread over ranges.
 CROWDED_LINES = 1_000
 
 # A line is known by 128 bits of hash, which keeps even a trillion lines apart.
@@ -62,7 +62,9 @@ def _crowded_lines(occurrences: DataFrame, crowded_lines: int) -> DataFrame:
 def _judged(occurrences: DataFrame, crowded_lines: int) -> DataFrame:
     """Each occurrence with ``n_documents`` that have its line, and whether it ``is_first``."""
     crowded = F.broadcast(_crowded_lines(occurrences, crowded_lines))
-    spread = F.when(F.isnotnull("crowd_first"), F.hash("document"))
+    # Repeated rows give equal occurrences, which only the partition that they come from can part.
+    lot = F.hash("document", "position", F.spark_partition_id())
+    spread = F.when(F.isnotnull("crowd_first"), lot)
     same_line = Window.partitionBy(*_LINE, "spread")
     previous = F.lag("document").over(same_line.orderBy("document", "position"))
     n_documents = F.count_if(~F.col("previous").eqNullSafe(F.col("document"))).over(same_line)
@@ -107,8 +109,7 @@ def keep_bitmaps(
         (F.col("n_documents") >= min_documents) & ~(F.col("is_first") & F.lit(keep_first))
     )
     return (
-        dropped.repartition("document")
-        .groupBy("document", F.shiftright("position", 6).alias("word"))
+        dropped.groupBy("document", F.shiftright("position", 6).alias("word"))
         .agg(F.expr("~bit_or(shiftleft(1L, position % 64))").alias("bits"))
         .groupBy("document")
         .agg(F.expr("map_from_entries(sort_array(collect_list(struct(word, bits)))) AS keep"))

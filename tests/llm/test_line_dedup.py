@@ -51,12 +51,14 @@ def test_lines_go_as_a_dictionary_says(spark, keep_first, crowded_lines):
     assert cleaned == brute_force(texts, 4, keep_first)
 
 
-def test_odd_ids_and_clashing_columns_on_the_shuffled_route(spark, without_broadcasts):
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("crowded_lines", [1000, 8])
+def test_odd_ids_and_clashing_columns_on_the_shuffled_route(spark, crowded_lines):
     given = [(1, "twice\nall")] * 30 + [(1, "all\nown"), (None, "all\nnameless"), (2, "twice")]
     clashes = [f"7 AS {name}" for name in ("document", "keep", "row", "slices", "n_lines")]
     rows = with_ids(spark, given).selectExpr("*", *clashes)
 
-    cleaned = apply_bitmaps(rows, keep_bitmaps(rows, min_documents=3))
+    cleaned = apply_bitmaps(rows, keep_bitmaps(rows, min_documents=3, crowded_lines=crowded_lines))
 
     assert Counter(map(tuple, cleaned.collect())) == {
         (1, "twice", 7, 7, 7, 7, 2, 1): 30,
@@ -75,8 +77,10 @@ def test_a_bitmap_holds_only_the_words_that_drop_a_line(spark):
     assert "Python" not in physical_plan(bitmaps)
 
 
-def test_one_range_shuffle_spreads_a_line_that_every_document_has(spark):
-    rows = documents(spark, [f"footer\nline {number}" for number in range(600)])
+@pytest.mark.parametrize("doc_id", ["id", "if(id % 3 = 0, id, NULL)"])
+def test_one_range_shuffle_spreads_a_common_line_even_of_repeated_rows(spark, doc_id):
+    ids = spark.range(600, numPartitions=24).selectExpr(f"{doc_id} AS doc_id")
+    rows = ids.selectExpr("doc_id", r"concat_ws(' ', 'footer\nline', doc_id) AS text")
     occurrences = line_dedup._occurrences(rows, "doc_id", "text", 1)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
