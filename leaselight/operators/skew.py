@@ -21,7 +21,7 @@ from leaselight.sinks.workspace import checkpointed, staged
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A larger lookup sends a Bloom filter of its ids instead: at most so many rows of 32 bytes. That
-# lets about 6% of other ids pass at 20 million ids, and a third at 50 million.
+# lets about 5% of other ids pass at 20 million ids, and a third at 50 million.
 FILTER_WORDS = 1 << 21
 
 # A key counts as crowded above this many rows.
