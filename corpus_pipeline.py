@@ -23,6 +23,9 @@ from leaselight.sinks.workspace import output_folder
 # Low enough to keep a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
 
+# Line dedup takes the inner lines from a much-copied item, so a small part of it must be enough.
+MIN_ITEM_SHARE = 0.25
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no one language of the labelled rows.
@@ -52,7 +55,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a benchmark item. A null or empty text holds none."""
     benchmark, matches = queries.read_corpus_table(spark, sf_dir, "benchmark"), unused_name(docs)
-    matched = with_benchmark_matches(docs, benchmark, output=matches)
+    matched = with_benchmark_matches(
+        docs, benchmark, min_similarity=MIN_ITEM_SHARE, edit_allowance=0, output=matches
+    )
     return matched.where(F.size(matches) == 0).drop(matches)
 
 

@@ -1,13 +1,14 @@
 """Finding benchmark items inside documents.
 
-A window as long as some item slides over each document. Its SimHash is looked up in a multi-index
-of the items' fingerprints (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
-2012): fingerprints within radius r differ by at most r // 8 bits in one of their 8 bytes, so none
-is missed. Each candidate is then verified by its exact weighted shingle similarity.
-
-Fingerprinting every window of every item size would take most of the time, and nearly all of them
-could never pass verification: a window's similarity to any item is at most the share of its weight
-that lies in shingles of the benchmark. Skipping the windows below that bound changes no result.
+A window a little longer than some item slides over each document. Its SimHash is looked up in a
+multi-index of the items' fingerprints (Norouzi et al., "Fast Search in Hamming Space with
+Multi-Index Hashing", 2012): fingerprints within radius r differ by at most r // 8 bits in one of
+their 8 bytes, so none is missed. Each candidate is then verified by the exact share of the item's
+shingle weight that the window holds.
+
+Only shingles that some item of the window's size has can add to that share, so only they vote on
+the fingerprint, and edits and surrounding text add no noise to it. A window in which they weigh
+less than any such item needs could never pass verification, and skipping it changes no result.
 The same bound, for one item's shingles, rejects chance candidates before their words are compared.
 """
 
@@ -20,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselight.llm.arrays import HashSet, bit_flips, bits_of, from_bits, range_members
+from leaselight.llm.arrays import (
+    HashSet,
+    bit_flips,
+    bits_of,
+    expand_ranges,
+    from_bits,
+    grouped,
+    range_members,
+)
 from leaselight.llm.words import Words, mixed, shingle_hashes, word_places
 from leaselight.llm.workers import in_passes, readable, text_function
 
@@ -33,7 +42,7 @@ HEAVIEST_WORD = 12
 _STARTS_AT_ONCE = 128
 _ROUNDING = 1e-6
 
-# An item's number, its similarity to a window, and the window's first word and number of words.
+# An item's number, its similarity to a window, and the passage's first word and number of words.
 _Match = tuple[int, float, int, int]
 
 
@@ -56,11 +65,10 @@ def _owned(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
     return mixed(shingles + items.astype(np.uint64))
 
 
-def _weighted_shingles(words: Words, first: int, count: int, length: int) -> Counter:
-    spelled, bag = words.spelled(first, count), Counter()
-    for start, weight in enumerate(_shingle_weights(words, first, first + count, length).tolist()):
-        bag[tuple(spelled[start : start + length])] += weight
-    return bag
+def _weighted_shingles(words: Words, first: int, count: int, length: int) -> list[tuple]:
+    spelled = words.spelled(first, count)
+    weights = _shingle_weights(words, first, first + count, length).tolist()
+    return [(tuple(spelled[at : at + length]), weight) for at, weight in enumerate(weights)]
 
 
 class HammingIndex:
@@ -96,22 +104,38 @@ class BenchmarkIndex:
     """Some benchmark items, ready to be searched for in texts."""
 
     def __init__(
-        self, ids: Sequence, texts: Sequence[str], length: int, radius: int, min_similarity: float
+        self,
+        ids: Sequence,
+        texts: Sequence[str],
+        length: int,
+        radius: int,
+        min_similarity: float,
+        edit_allowance: float = 0.0,
     ):
-        self.length, self.min_similarity, self.words = length, min_similarity, Words(texts)
+        self.length, self.words = length, Words(texts)
         usable = np.flatnonzero(np.diff(self.words.bounds) >= length)
         self.ids = [ids[item] for item in usable]
         self.firsts, ends = self.words.bounds[usable], self.words.bounds[usable + 1]
-        self.sizes, classes = np.unique(ends - self.firsts - length + 1, return_inverse=True)
+        self.counts = ends - self.firsts
+        self.sizes, classes = np.unique(self.counts - length + 1, return_inverse=True)
         shingles = shingle_hashes(self.words.hashes(), length)
         owners, totals = np.full(len(shingles), -1), np.zeros((len(usable), 64), np.int32)
+        self.weights, worst_edits = np.zeros((2, len(usable)), np.int64)
         for item, (first, end) in enumerate(zip(self.firsts, ends)):
             own = slice(first, end - length + 1)
             owners[own] = item
             weights = _shingle_weights(self.words, first, end, length)
             totals[item] = _votes(shingles[own], weights)[-1]
-        self.shingles = HashSet(shingles[owners >= 0])
-        self.owned_shingles = HashSet(_owned(shingles, owners)[owners >= 0])
+            self.weights[item] = weights.sum()
+            worst_edits[item] = np.convolve(weights, np.ones(length, int)).max()
+        lowest = min_similarity * (1 - edit_allowance)
+        self.thresholds = (1 - worst_edits / self.weights).clip(lowest, min_similarity) - _ROUNDING
+        self.least_weights = np.full(len(self.sizes), np.inf)
+        np.minimum.at(self.least_weights, classes, self.thresholds * self.weights)
+        shingles, owners = shingles[owners >= 0], owners[owners >= 0]
+        self.shingles, self.owned_shingles = HashSet(shingles), HashSet(_owned(shingles, owners))
+        _, numbers = self.shingles.find(shingles)
+        self.shingle_classes = np.unique(numbers * len(self.sizes) + classes[owners])
         self.fingerprints = HammingIndex(from_bits(totals > 0), classes, radius)
 
     def __call__(self, texts: pa.Array) -> list[list[tuple]]:
@@ -119,10 +143,8 @@ class BenchmarkIndex:
         words, found = Words(texts), [[] for _ in texts]
         shingles = shingle_hashes(words.hashes(), self.length)
         known, _ = self.shingles.find(shingles)
-        is_known = np.zeros(len(shingles), bool)
-        is_known[known] = True
         for row in np.unique(words.text_of(known)):
-            if matches := self._matches(words, row, shingles, is_known):
+            if matches := self._matches(words, row, shingles):
                 starts, ends = word_places(texts[row])
                 found[row] = [
                     (starts[first], ends[first + count - 1], self.ids[item], similarity)
@@ -130,75 +152,96 @@ class BenchmarkIndex:
                 ]
         return found
 
-    def _windows(self, weights: np.ndarray, is_known: np.ndarray) -> Iterator[tuple]:
-        """Starts and size classes of the windows that could verify, a stretch of text at a time."""
-        surplus = np.concatenate([[0], np.cumsum(weights * (is_known - self.min_similarity))])
-        needed = surplus[:-1] - _ROUNDING
-        best_later = np.maximum.accumulate(surplus[::-1])[::-1]
-        hopeful = np.flatnonzero(best_later[1:] >= needed)
-        for starts in np.split(hopeful, np.flatnonzero(np.diff(hopeful // _STARTS_AT_ONCE)) + 1):
-            ends = starts[:, None] + self.sizes
-            passes = surplus.take(ends, mode="clip") >= needed[starts, None]
-            which, classes = np.nonzero(passes & (ends < len(surplus)))
-            if len(which):
-                yield starts[which], classes
-
-    def _may_verify(
+    def _places_by_class(self, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each size class, with the places at which a text has shingles of that class's items."""
+        (places, numbers), n_classes = self.shingles.find(shingles), len(self.sizes)
+        firsts, ends = np.searchsorted(self.shingle_classes, (numbers + [[0], [1]]) * n_classes)
+        classes = self.shingle_classes[expand_ranges(firsts, ends - firsts)] % n_classes
+        return grouped(classes, np.repeat(places, ends - firsts))
+
+    def _windows(self, shingles: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+        """The windows that could verify, for a size class and a stretch of text at a time.
+
+        Gives the class, the places of its shingles, and the windows' starts and ends among those.
+        A window has room for ``length`` inserted words, and the end of the text may cut it short.
+        """
+        for size_class, places in self._places_by_class(shingles):
+            ends = np.searchsorted(places, places + self.sizes[size_class] + self.length)
+            totals = np.concatenate([[0], np.cumsum(weights[places])])
+            hopeful = np.flatnonzero(totals[ends] - totals[:-1] >= self.least_weights[size_class])
+            for _, starts in grouped(hopeful // _STARTS_AT_ONCE, hopeful):
+                windows = np.stack([starts, ends[starts]])
+                yield size_class, places[starts[0] : windows.max()], windows - starts[0]
+
+    def _upper_bounds(
         self, shingles: np.ndarray, weights: np.ndarray, windows: np.ndarray, items: np.ndarray
     ) -> np.ndarray:
-        """Whether enough of each window, a start and an end, lies in shingles of its item."""
-        surplus = np.zeros(len(items))
+        """The most that each window, a start and an end, can hold of its item's weight."""
+        held = np.zeros(len(items))
         for pairs, places in range_members(*windows):
-            shares = np.full(len(places), -self.min_similarity)
-            shares[self.owned_shingles.find(_owned(shingles[places], items[pairs]))[0]] += 1
-            surplus += np.bincount(pairs, weights[places] * shares, len(items))
-        return surplus >= -_ROUNDING
-
-    def _matches(
-        self, words: Words, row: int, shingles: np.ndarray, is_known: np.ndarray
-    ) -> list[_Match]:
-        """The most similar window of one text for each item that it holds."""
+            owned, _ = self.owned_shingles.find(_owned(shingles[places], items[pairs]))
+            held += np.bincount(pairs[owned], weights[places[owned]], len(items))
+        return (held / self.weights[items]).clip(max=1)
+
+    def _candidates(self, shingles: np.ndarray, weights: np.ndarray) -> Iterator[_Match]:
+        """The windows of a text that are near an item, each with a bound on its similarity."""
+        for size_class, places, spans in self._windows(shingles, weights):
+            voters, (starts, ends) = (shingles[places], weights[places]), spans
+            votes = _votes(*voters)
+            fingerprints = from_bits(votes[ends] > votes[starts])
+            near = self.fingerprints.search(fingerprints, np.full(len(starts), size_class))
+            _, windows, items = np.array(near, int).reshape(-1, 3).T
+            bounds = self._upper_bounds(*voters, spans[:, windows], items)
+            firsts, lasts = places[starts[windows]], places[ends[windows] - 1]
+            order = np.lexsort((firsts, -bounds))
+            for pair in order[(bounds >= self.thresholds[items])[order]]:
+                count = lasts[pair] - firsts[pair] + self.length
+                yield items[pair], bounds[pair], firsts[pair], count
+
+    def _matches(self, words: Words, row: int, shingles: np.ndarray) -> list[_Match]:
+        """The most similar passage of one text for each item that it holds."""
         first, end = words.bounds[row : row + 2]
         weights, best = _shingle_weights(words, first, end, self.length), {}
-        own = slice(first, first + len(weights))
-        for starts, classes in self._windows(weights, is_known[own]):
-            ends = starts + self.sizes[classes]
-            stretch = slice(starts[0], ends.max())
-            votes = _votes(shingles[own][stretch], weights[stretch])
-            fingerprints = from_bits(votes[ends - starts[0]] > votes[starts - starts[0]])
-            near = np.array(self.fingerprints.search(fingerprints, classes), int).reshape(-1, 3)
-            _, windows, items = near.T
-            places = np.stack([starts[windows], ends[windows]])
-            for _, window, item in near[self._may_verify(shingles[own], weights, places, items)]:
-                so_far = best[item][1] if item in best else 0
-                if so_far < 1:
-                    start, count = starts[window], ends[window] - starts[window] + self.length - 1
-                    similarity = self._similarity(item, words, first + start, count)
-                    if similarity >= self.min_similarity and similarity > so_far:
-                        best[item] = item, similarity, start, count
+        for item, bound, start, size in self._candidates(shingles[first:][: len(weights)], weights):
+            _, so_far, _, shortest = best.get(item, (item, self.thresholds[item], 0, np.inf))
+            if bound >= so_far and (so_far < 1 or shortest > self.counts[item]):
+                similarity, skipped, count = self._similarity(item, words, first + start, size)
+                if count and (similarity, -count) > (so_far, -shortest):
+                    best[item] = item, similarity, start + skipped, count
         return list(best.values())
 
-    def _similarity(self, item: int, words: Words, first: int, count: int) -> float:
-        wanted = _weighted_shingles(self.words, self.firsts[item], count, self.length)
+    def _similarity(self, item: int, words: Words, first: int, count: int) -> tuple:
+        """The share of an item that a window holds, and the offset and size of that passage."""
+        wanted = _weighted_shingles(self.words, self.firsts[item], self.counts[item], self.length)
         seen = _weighted_shingles(words, first, count, self.length)
-        return (wanted & seen).total() / (wanted | seen).total()
+        missing, held = Counter(wanted), {}
+        for at, (shingle, weight) in enumerate(seen):
+            if missing[shingle, weight]:
+                missing[shingle, weight] -= 1
+                held[at] = weight
+        if not held:
+            return 0.0, 0, 0
+        start, end = min(held), max(held) + self.length
+        return sum(held.values()) / int(self.weights[item]), start, end - start
 
 
 def with_benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 5,
-    min_similarity: float = 0.8,
-    radius: int = 23,
+    min_similarity: float = 0.5,
+    radius: int = 39,
     text_column: str = "text",
     output: str = "matches",
     index_characters: int = INDEX_CHARACTERS,
+    edit_allowance: float = 0.5,
 ) -> DataFrame:
     """Add the array ``output`` of the items in each text, in order of position.
 
-    An entry has the ``start`` and ``end`` of the item's most similar window, in code points, its
-    ``item_id`` and the ``similarity``: the weighted Jaccard index of the two bags of shingles. Case
-    and punctuation are ignored. Of equally similar windows the first found counts.
+    An entry has the ``start`` and ``end`` of the item's most similar passage, in code points, its
+    ``item_id`` and the ``similarity``: the share of the item's shingle weight that the passage
+    holds. A passage runs from the first shingle that it shares with the item to the last. Case and
+    punctuation are ignored. Of equally similar passages the shortest counts, then the first found.
 
     A null or empty text holds no item. An item that is null or shorter than a shingle cannot be
     told from ordinary prose, and matches nothing; a repeated one counts once. Every row stays,
@@ -207,20 +250,27 @@ def with_benchmark_matches(
     Args:
         benchmark: Rows of ``item_id`` and ``text``. Beyond ``index_characters`` it is searched for
             in several passes, with the same result.
+        min_similarity: The share of an item that makes a match.
+        edit_allowance: One changed word spoils ``shingle_words`` shingles, which is much of a short
+            item. Its threshold sinks to what its worst such edit leaves, but by no more than this
+            part of ``min_similarity``, so that a stray phrase is not taken for the item.
         radius: The most bits in which a candidate's fingerprint may differ. A verbatim copy differs
-            in none, and one of similarity 0.8 in about 10, give or take 3.
+            in none, half an item in about 16 and a quarter in about 21, give or take 4.
     """
     if shingle_words < 1 or not 0 < min_similarity <= 1 or not 0 <= radius < 64:
         raise ValueError("The shingle length, the similarity or the radius is out of range")
+    if not 0 <= edit_allowance < 1:
+        raise ValueError("The edit allowance is out of range")
     items = benchmark.select("item_id", readable(F.col("text")).alias("text"))
     items = items.where("text IS NOT NULL").distinct()
     characters = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     n_blocks = ceil(characters / index_characters)
+    settings = shingle_words, radius, min_similarity, edit_allowance
 
     def matches_in(block: int) -> Column:
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
         ids, texts = table["item_id"], table["text"].to_pylist()
-        index = BenchmarkIndex(ids.to_pylist(), texts, shingle_words, radius, min_similarity)
+        index = BenchmarkIndex(ids.to_pylist(), texts, *settings)
         place = {"start": pa.int64(), "end": pa.int64()}
         match = pa.struct(place | {"item_id": ids.type, "similarity": pa.float64()})
         return text_function(documents.sparkSession, index, pa.list_(match))(F.col(text_column))

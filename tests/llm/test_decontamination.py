@@ -23,16 +23,18 @@ def bag(words: list[str]) -> Counter:
     return weights
 
 
-def brute_force(text: str) -> dict[int, float]:
+def share(item: str, words: list[str]) -> float:
+    wanted = bag(item.split())
+    return (wanted & bag(words)).total() / wanted.total()
+
+
+def brute_force(text: str, threshold: float = 0.8) -> dict[int, float]:
     words, best = re.findall(r"\w+", text.casefold()), {}
-    for number, item in enumerate(map(str.split, ITEMS)):
-        wanted = bag(item)
-        if wanted & bag(words):
-            for start in range(len(words) - len(item) + 1):
-                seen = bag(words[start : start + len(item)])
-                similarity = (wanted & seen).total() / (wanted | seen).total()
-                best[number] = max(similarity, best.get(number, 0))
-    return {number: similarity for number, similarity in best.items() if similarity >= 0.8}
+    for number, item in enumerate(ITEMS):
+        if share(item, words):
+            size = len(item.split()) + 5
+            best[number] = max(share(item, words[at : at + size]) for at in range(len(words)))
+    return {number: similarity for number, similarity in best.items() if similarity >= threshold}
 
 
 def benchmark(spark, items):
@@ -55,6 +57,44 @@ def test_edited_items_match_as_all_windows_say(radius):
     assert expected.count({}) > 15
 
 
+@pytest.mark.parametrize("word", ["changed", "", "three new words"])
+def test_an_item_survives_an_edit_of_any_one_word(spark, word):
+    items = [prose(f"short {size}", size) for size in (14, 15, 16, 20, 30, 48)]
+    cases = [(n, at) for n, item in enumerate(items) for at in range(len(item.split()))]
+    texts = [edited(items[n], [at], word) for n, at in cases]
+
+    matched = with_benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(items)))
+
+    for (n, _), text, matches in zip(cases, texts, in_id_order(matched, "matches"), strict=True):
+        found = [(match["item_id"], match["similarity"]) for match in matches]
+        assert found == [(n, share(items[n], text.split()))]
+
+
+def test_neighbouring_items_with_gaps_match_as_all_windows_say():
+    chance, texts = random.Random(11), []
+    for _ in range(60):
+        words = " ".join(chance.choices(ITEMS[:5], k=3)).split()
+        for _ in range(3):
+            start = chance.randrange(len(words) + 1)
+            del words[start : start + chance.randint(1, 12)]
+        texts.append(" ".join(words))
+
+    found = BenchmarkIndex(range(len(ITEMS)), ITEMS, 5, 39, 0.5)(pa.array(texts))
+
+    expected = [brute_force(text, 0.5) for text in texts]
+    assert [{item: similarity for _, _, item, similarity in row} for row in found] == expected
+    assert sum(similarity < 0.8 for row in expected for similarity in row.values()) > 15
+
+
+def test_a_phrase_of_an_item_is_no_match_however_often_it_recurs(spark):
+    phrase = " ".join(ITEMS[2].split()[10:17])
+    rows = documents(spark, [phrase, f"{phrase} " * 50])
+
+    matched = with_benchmark_matches(rows, benchmark(spark, enumerate(ITEMS)))
+
+    assert in_id_order(matched, "matches") == [[], []]
+
+
 def test_words_are_compared_only_with_items_that_share_the_windows_shingles(monkeypatch):
     items = [prose(f"same size {n}", 30) for n in range(500)]
     index = BenchmarkIndex(range(len(items)), items, 5, 63, 0.8)

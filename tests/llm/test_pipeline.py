@@ -68,5 +68,23 @@ def test_the_callers_columns_pass_through(after):
         assert {row[5:10] for row in rows} == {("mine",) * 5}
 
 
+@pytest.mark.parametrize(("start", "end"), [(11, 13), (8, 17)])
+def test_an_item_is_still_found_after_line_dedup_took_a_line_from_it(spark, tmp_path, start, end):
+    words = ITEM.split()
+    head, line, tail = (" ".join(part) for part in (words[:start], words[start:end], words[end:]))
+    texts = [f"{prose(n, 40)}\n{line}" for n in range(12)]
+    texts += [f"{prose(20, 50)} {head}\n{line}\n{tail} {prose(21, 50)}", f"{head}\n{line}\n{tail}"]
+    rows = [(n, text, "xx", "web", None) for n, text in enumerate(texts)]
+    folder = write_tables(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    shortened = staged(corpus_pipeline.drop_repeated_lines(spark, docs, folder))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, shortened, folder)
+
+    before = shortened.collect()
+    assert {row.doc_id for row in before if f"{head}\n{tail}" in row.text} == {12, 13}
+    assert lost(before, clean.collect()) == {12: 1, 13: 1}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
