@@ -4,6 +4,9 @@ Three patterns catch the well-known forms. Beyond those, any long string that fo
 word is a candidate. Its novelty is the number of bytes that it adds to the zstandard-compressed
 text around it, per character, with the compressor primed on common identifiers. A name or a path
 is made of parts that are in the dictionary or nearby, and adds little; a random key is not.
+
+A long secret may come in pieces, as a signed token or a wrapped key does. So whatever follows a
+reported span across a dot or a line break is a candidate too, however far back the word stands.
 """
 
 import re
@@ -33,6 +36,14 @@ KINDS = (*PATTERNS, NOVEL)
 # Words that announce a credential, and the user part of an address.
 SENSITIVE = r"(?i:passw|pwd|secret|token|key|credential|auth|bearer|signature|cookie|://\w+:)"
 
+# What joins two pieces: a dot, an escaped line break, or a real one with any indent and quoting.
+_JOINT = r"""(?:\.+|(?:\\r)?(?:\\n)?["', \t+\\]*(?:\r\n?|\n)[ \t]*+(?:[+ ]*["'])?|(?:\\r)?\\n?)"""
+_NEXT_PIECE = re.compile(_JOINT + r"([A-Za-z0-9+/_-]+={0,2})")
+
+# What follows the last piece: the end line of a key block, or the end of a padded value.
+_BLOCK_END = re.compile(_JOINT + "-----END")
+_PADDED_END = re.compile(r"""(?<==)["']?(?:[\s,;)}\\]|$)""")
+
 # Words from which names in code and configuration are commonly made.
 IDENTIFIER_WORDS = """
     access account address admin algorithm application array attribute authentication authorization
@@ -113,19 +124,64 @@ class SecretScanner:
         sensitive, reported = re.compile(SENSITIVE, re.ASCII), bytearray(len(text))
         for _, start, end, _ in known:
             reported[start:end] = b"\1" * (end - start)
+        ends = [end for _, _, end, _ in known]
         for candidate in re.finditer(f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}", text):
             start, end = candidate.span()
             if all(reported[start:end]) or not sensitive.search(text, start - self.reach, start):
                 continue
-            around = text[max(start - self.surroundings, 0) : start]
-            around += text[end : end + self.surroundings]
-            # A name that recurs is thereby explained, but a key that is pasted twice is not.
-            if text[start - 1] in "\"'" or re.search(r"\d.*\d", candidate[0]):
-                around = around.replace(candidate[0], "")
-            without = len(compressor.compress((around + _TAIL).encode()))
-            added = len(compressor.compress((around + candidate[0] + _TAIL).encode())) - without
-            if added >= self.min_novelty * (end - start) + self.margin_bytes:
+            added = self._added_bytes(text, start, end, compressor)
+            if self._is_novel(added, end - start):
+                reported[start:end] = b"\1" * (end - start)
+                ends.append(end)
                 yield NOVEL, start, end, added / (end - start)
+        followed = 0
+        for end in sorted(ends):
+            if end > followed:
+                pieces = list(self._later_pieces(text, end))
+                followed = pieces[-1][1] if pieces else end
+                yield from self._continuation(text, pieces, reported, compressor)
+
+    def _later_pieces(self, text: str, end: int) -> Iterator[tuple[int, int, bool]]:
+        """The start and end of each piece that follows a span, and whether it closes a block."""
+        while (piece := _NEXT_PIECE.match(text, end)) and not piece[1].startswith("-----"):
+            start, end = piece.span(1)
+            padded = (end - start) % 4 == 0 and _PADDED_END.match(text, end)
+            closes = bool(padded or _BLOCK_END.match(text, end))
+            if end - start < self.min_length and not closes and not piece[0].startswith("."):
+                return
+            yield start, end, closes
+
+    def _continuation(
+        self, text: str, pieces: list, reported: bytearray, compressor: zstandard.ZstdCompressor
+    ) -> Iterator[_Span]:
+        """The pieces up to the last that is a secret by itself or closes a block.
+
+        Those between belong to the secret even if they are too short or too regular to show it.
+        """
+        waiting = []
+        for start, end, closes in pieces:
+            if not all(reported[start:end]):
+                added = self._added_bytes(text, start, end, compressor)
+                waiting.append((NOVEL, start, end, added / (end - start)))
+                if not closes and not self._is_novel(added, end - start):
+                    continue
+            yield from waiting
+            waiting = []
+
+    def _added_bytes(
+        self, text: str, start: int, end: int, compressor: zstandard.ZstdCompressor
+    ) -> int:
+        candidate = text[start:end]
+        around = text[max(start - self.surroundings, 0) : start]
+        around += text[end : end + self.surroundings]
+        # A name that recurs is thereby explained, but a key that is pasted twice is not.
+        if text[start - 1] in "\"'" or re.search(r"\d.*\d", candidate):
+            around = around.replace(candidate, "")
+        without = len(compressor.compress((around + _TAIL).encode()))
+        return len(compressor.compress((around + candidate + _TAIL).encode())) - without
+
+    def _is_novel(self, added: int, length: int) -> bool:
+        return length >= self.min_length and added >= self.min_novelty * length + self.margin_bytes
 
 
 def _pattern_spans(text: str) -> Iterator[_Span]:
@@ -145,7 +201,7 @@ def with_secrets(
 
     A span is a whole match, in code points with the end excluded. Spans come by start, then in the
     order of ``KINDS``; those of different kinds may overlap. Only a ``novel`` span has a novelty,
-    and none repeats what the patterns have covered.
+    and none repeats what the patterns have covered. A secret in pieces has a span for each.
 
     A null or empty text has no spans, and a text of any length is read whole. Every row stays,
     repeated or not, and a column already named ``output`` is replaced. Nothing is shuffled.

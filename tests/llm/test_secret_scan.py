@@ -1,10 +1,13 @@
 """Secrets are found by pattern and by novelty. Every credential here is made up for the test."""
 
+import base64
 import random
 import re
 import string
+import textwrap
 
 import pyarrow as pa
+import pytest
 
 from leaselight.llm.secret_scan import SecretScanner, with_secrets
 from tests.llm.corpus import documents, in_id_order, prose
@@ -77,6 +80,39 @@ def test_a_random_string_without_a_sensitive_word_is_left_alone():
     assert scan(f"the key. {prose(1, 40)} video {random_key(3, 30)}") == []
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n", '\\n" +\n  "'])
+def test_every_line_of_a_key_block_is_covered(line_break):
+    # Made up for the test: random bytes, with a last line of every possible length.
+    for size in range(600, 648):
+        lines = textwrap.wrap(base64.b64encode(random.Random(size).randbytes(size)).decode(), 64)
+        lines.insert(5, "A" * 64)
+        block = ["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"]
+
+        found = [piece for _, piece in scan(line_break.join(block))]
+
+        assert len(found) == len(lines)
+        assert all(map(str.endswith, found, lines))
+
+
+@pytest.mark.parametrize("claims", [b"{}", b'{"sub":"1234567890","name":"Ka Lo","iat":1516239022}'])
+def test_every_part_of_a_signed_token_is_covered(claims):
+    # Made up for the test: the signature is random bytes.
+    parts = b'{"alg":"HS256","typ":"JWT","kid":"7"}', claims, random.Random(4).randbytes(32)
+    parts = [base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts]
+
+    found = scan(f"Authorization: Bearer {'.'.join(parts)}\nAccept: text/plain")
+
+    assert found == [("novel", part) for part in parts]
+
+
+def test_a_secret_ends_with_its_padding_or_where_names_or_prose_begin():
+    key, other = random_key(5, 64), random_key(6, 30)
+
+    assert scan(f"Bearer {key}\nQg==\nDone") == [("novel", key), ("novel", "Qg==")]
+    for rest in (".json", "\nDATABASE_CONNECTION_TIMEOUT=5", f"\nsee\n{other}", f". {other}"):
+        assert scan(f"Bearer {key}{rest}") == [("novel", key)]
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     long = "é " * 1_000_000
     rows = documents(spark, [None, "", f"{long}password=hunter22"]).selectExpr("*", "1 AS secrets")
