@@ -3,11 +3,15 @@
 Such a tokenizer cuts a text into pre-tokens and merges only within them, so a text's count is the
 sum over its pre-tokens, and most of those are a few common words. Each task looks them up in a
 broadcast hash table of frequent ones, then in its worker's cache, and asks the tokenizer only for
-the rest. Pre-tokens never leave the task that cut them.
+the rest.
+
+The table comes from a first pass over all texts. Each task keeps a Misra-Gries summary of fixed
+size (Agarwal et al., "Mergeable Summaries", 2012), and only those summaries are shuffled and merged.
 """
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -21,16 +25,15 @@ from tokenizers import Tokenizer
 
 from leaselight.llm.arrays import runs_of_about
 from leaselight.llm.words import mixed
-from leaselight.llm.workers import readable, slices, text_function
+from leaselight.llm.workers import prepare_workers, readable, slices, text_function
 
 # The table has 2**19 slots of 17 bytes, or 9 MB, whatever the size of the corpus.
 TABLE_BITS = 19
 KEY_BYTES = 15
 
-# The table is filled from at most so many texts of at most so many bytes. It only saves time:
-# what it lacks is encoded, so the counts do not depend on it.
-TABLE_TEXTS = 3_000
-TABLE_TEXT_BYTES = 8_192
+# A summary holds at most so many pre-tokens, and so does the table. It only saves time: what it
+# lacks is encoded, so the counts do not depend on it.
+TABLE_ENTRIES = 1 << 17
 
 # A worker's cache is emptied at so many entries, and takes no longer pre-tokens than this.
 CACHE_ENTRIES = 400_000
@@ -204,12 +207,36 @@ def _added_tokens(settings: dict) -> str:
     return "|".join(rf"\Q{content}\E" for content in longest_first)
 
 
-def _frequent_lengths(texts: DataFrame, definition: str, table_texts: int) -> LengthTable:
-    short = texts.where(F.octet_length("text") <= TABLE_TEXT_BYTES)
-    sample = pa.array(["", *(row.text for row in short.sample(0.5, seed=0).take(table_texts))])
-    counts = pa.chunked_array([PreTokens(part).strings() for part in slices(sample)]).value_counts()
-    pieces = counts.sort("descending", by="counts").field("values")
-    pieces = PreTokens(pieces.filter(pc.less_equal(pc.binary_length(pieces), KEY_BYTES)))
+def _merged(summaries: list[pa.Table], entries: int) -> pa.Table:
+    """Add up counts, then lower all of them until at most ``entries`` stay above zero."""
+    groups = pa.concat_tables(summaries).group_by("piece", use_threads=False)
+    totals = groups.aggregate([("count", "sum")])
+    counts = totals["count_sum"].to_numpy()
+    if len(counts) > entries:
+        counts = counts - np.partition(counts, -entries - 1)[-entries - 1]
+    return pa.table({"piece": totals["piece"], "count": counts}).filter(pa.array(counts > 0))
+
+
+def _summary(batches: Iterable[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
+    """The frequent short pre-tokens. Among n, no count is low by more than n / (entries + 1)."""
+    held = []
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            pieces, counts = PreTokens(texts).strings().value_counts().flatten()
+            seen = pa.table({"piece": pieces.cast(batch["text"].type), "count": counts})
+            held.append(seen.filter(pc.less_equal(pc.binary_length(pieces), KEY_BYTES)))
+            if sum(map(len, held)) > 4 * entries:
+                held = [_merged(held, entries)]
+    if held:
+        yield from _merged(held, entries).to_batches()
+
+
+def _frequent_lengths(texts: DataFrame, definition: str, entries: int) -> LengthTable:
+    prepare_workers(texts.sparkSession)
+    summaries = texts.mapInArrow(lambda rows: _summary(rows, entries), "piece string, count long")
+    totals = summaries.groupBy("piece").agg(F.sum("count").alias("count"))
+    frequent = totals.orderBy(F.desc("count"), "piece").limit(entries).toArrow()
+    pieces = PreTokens(pa.array(["", *frequent["piece"].to_pylist()]))
     lengths = CachingEncoder(definition).lengths(_listed(pieces.strings()))
     return LengthTable(*pieces.keys(), lengths)
 
@@ -219,7 +246,7 @@ def with_token_counts(
     tokenizer_file: str | Path,
     text_column: str = "text",
     output: str = "n_tokens",
-    table_texts: int = TABLE_TEXTS,
+    table_entries: int = TABLE_ENTRIES,
 ) -> DataFrame:
     """Add the column ``output`` with the number of tokens in each text.
 
@@ -230,12 +257,13 @@ def with_token_counts(
     Args:
         tokenizer_file: A byte-level BPE tokenizer in the JSON format of ``tokenizers``. Only the
             machine that starts the job needs the file.
-        table_texts: How many texts fill the table of frequent pre-tokens.
+        table_entries: How many frequent pre-tokens fill the table. Finding them reads the
+            documents once more.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     added_tokens = _added_tokens(json.loads(definition))
     texts = documents.select(readable(F.col(text_column)).alias("text"))
-    table = _frequent_lengths(texts, definition, table_texts)
+    table = _frequent_lengths(texts, definition, table_entries)
     counter = _TokenCounter(definition, added_tokens, table)
     count = text_function(documents.sparkSession, counter, pa.int64())
     return documents.withColumn(output, count(F.col(text_column)))

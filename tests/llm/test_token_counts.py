@@ -25,14 +25,14 @@ def tokenizer_file() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@pytest.mark.parametrize("table_texts", [0, 1000])
-def test_counts_equal_the_tokenizers_with_and_without_a_table(spark, tokenizer_file, table_texts):
+@pytest.mark.parametrize("table_entries", [0, 1000])
+def test_counts_equal_the_tokenizers_with_and_without_a_table(spark, tokenizer_file, table_entries):
     chance = random.Random(3)
     texts = ["".join(chance.choices(PARTS, k=chance.randint(0, 25))) for _ in range(6000)]
     texts += [None, "", " ", prose(1, 200_000), "a" * 5000, " " * 5000, "same", "same"]
     rows = documents(spark, texts).selectExpr("*", "'replaced' AS n_tokens")
 
-    counted = with_token_counts(rows, tokenizer_file, table_texts=table_texts)
+    counted = with_token_counts(rows, tokenizer_file, table_entries=table_entries)
 
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     expected = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
@@ -40,6 +40,28 @@ def test_counts_equal_the_tokenizers_with_and_without_a_table(spark, tokenizer_f
     assert "Exchange" not in physical_plan(counted)
 
 
+def test_the_table_holds_frequent_pre_tokens_of_late_partitions_and_long_texts(
+    spark, tokenizer_file
+):
+    texts = [prose(seed, 5) for seed in range(8000)] + [" late" * 50] * 40 + [" long" * 2000]
+    rows = documents(spark, texts).select("text")
+
+    table = token_counts._frequent_lengths(rows, tokenizer_file.read_text("utf-8"), 50)
+
+    assert table.get(*PreTokens(pa.array([" late long"])).keys()).all()
+    assert np.count_nonzero(table.lengths) <= 50
+
+
+def test_a_summary_stays_small_and_keeps_a_pre_token_that_is_spread_thinly():
+    batches = [pa.record_batch({"text": [f"{prose(seed, 19)} often"]}) for seed in range(300)]
+
+    summary = pa.Table.from_batches(token_counts._summary(batches, 39)).to_pydict()
+
+    counts = dict(zip(summary["piece"], summary["count"]))
+    assert len(counts) <= 39
+    assert 300 - 6000 / 40 <= counts[" often"] <= 300
+
+
 def test_prose_is_cut_into_its_pre_tokens():
     pieces = PreTokens(pa.array(["skipped", "Two words,\n\nand  more."])[1:]).strings()
 
