@@ -3,6 +3,7 @@
 A payment is judged only on what was paid before it, as it would have to be at the time.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from leaselight.functions.columns import not_below_zero, sums_of
 from leaselight.functions.dates import clock_hour, day_of, during, start_of_hour
 from leaselight.functions.money import to_money
 from leaselight.functions.text import channel_name
-from leaselight.operators.skew import sized_for_join, with_running_sums
+from leaselight.operators.skew import balanced_join, sized_for_join, with_running_sums
 from leaselight.operators.terms import with_lease
 from leaselight.sinks.workspace import staged
 from leaselight.sources import Source
@@ -92,33 +93,61 @@ def _surprise(mean: Column, mean_square: Column) -> Column:
     return (TAIL_DEGREES + 1) / 2 * F.log1p((F.col("size") - mean) ** 2 / variance / TAIL_DEGREES)
 
 
-def scored_receipts(book: LeaseBook, since: datetime | None, *extra_columns: str) -> DataFrame:
-    """Each lease's incoming payments from ``since`` on, with their profiles and ``SCORES``."""
-
-    def blended(account_total: str, peer_value: str) -> Column:
-        weighted = F.col(account_total) + PEER_WEIGHT * F.col(peer_value)
-        return weighted / (F.col("account_n") + PEER_WEIGHT)
-
-    # The size is null for zeros and refunds.
-    payments = book.counted_payments("channel", *extra_columns).withColumns(
+def _sized_payments(book: LeaseBook, *extra_columns: str) -> DataFrame:
+    """The counted payments with their hour and ``size``, which is null for zeros and refunds."""
+    return book.counted_payments("channel", *extra_columns).withColumns(
         {
             "channel": channel_name("channel"),
             "size": F.rint(F.log("cents") * SIZE_UNITS).cast("bigint"),
             "payment_hour": clock_hour("paid_at"),
         }
     )
-    profiles = _profiles(payments, book.leases)
-    in_period = profiles.where(during("payment_hour", since and start_of_hour(since), book.as_of))
+
+
+def _in_hours_of(profiles: DataFrame, payments: DataFrame) -> DataFrame:
+    """The profiles of some payments' customer-hours, and of any others that hash alike."""
+    hour_id = F.xxhash64("customer_id", "payment_hour").alias("hour_id")
+    hours = payments.withColumn("payment_hour", clock_hour("paid_at")).select(hour_id)
+    marked = profiles.select("*", hour_id)
+    return balanced_join(marked, hours, ["hour_id"], "channel", how="left_semi").drop("hour_id")
+
+
+def scored_receipts(
+    book: LeaseBook,
+    since: datetime | None,
+    *extra_columns: str,
+    earlier_ids: DataFrame | None = None,
+) -> DataFrame:
+    """Each lease's incoming payments from ``since`` on, with their profiles and ``SCORES``.
+
+    Older payments are scored too if their ``payment_id`` is among the ``earlier_ids``. Profiles
+    always take in the whole history, but only the scored payments carry the ``extra_columns``.
+    """
+
+    def blended(account_total: str, peer_value: str) -> Column:
+        weighted = F.col(account_total) + PEER_WEIGHT * F.col(peer_value)
+        return weighted / (F.col("account_n") + PEER_WEIGHT)
+
+    history = _profiles(_sized_payments(book), book.leases)
+    receipts = book.payments.where("amount > 0").select(
+        "payment_id", "customer_id", "paid_at", "amount", "channel", *extra_columns
+    )
+    in_period = during("payment_hour", since and start_of_hour(since), book.as_of)
+    chosen = receipts.where(during("paid_at", since, book.as_of))
+    profiles = history.where(in_period)
+    if since is not None and earlier_ids is not None:
+        older = receipts.where(during("paid_at", None, since))
+        named = staged(balanced_join(older, earlier_ids, ["payment_id"], "amount", how="left_semi"))
+        chosen = chosen.unionByName(named)
+        profiles = profiles.unionByName(_in_hours_of(history.where(~in_period), named))
+    payments = _sized_payments(replace(book, payments=chosen), *extra_columns)
     scores = (
         _surprise(blended("account_sum", "peer_mean"), blended("account_squares", "peer_square")),
         _surprise(F.col("peer_mean"), F.col("peer_square")),
         F.log(1 / blended("channel_n", "peer_share")),
     )
-    return (
-        payments.where((F.col("cents") > 0) & during("paid_at", since, book.as_of))
-        .join(in_period.hint("merge"), _HOUR_KEY)
-        .withColumns({name: F.rint(score * 1e4) / 1e4 for name, score in zip(SCORES, scores)})
-    )
+    rounded = {name: F.rint(score * 1e4) / 1e4 for name, score in zip(SCORES, scores)}
+    return payments.join(profiles.hint("merge"), _HOUR_KEY).withColumns(rounded)
 
 
 def payment_anomaly_scores(

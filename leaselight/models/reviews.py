@@ -13,13 +13,14 @@ from leaselight.functions.dates import during, start_of
 from leaselight.functions.money import to_money
 from leaselight.functions.text import MIN_PHONE_DIGITS, phone_key, receipt_key
 from leaselight.models.anomalies import SCORES, scored_receipts
-from leaselight.operators.skew import balanced_join, with_group_totals
+from leaselight.operators.intake import is_complete, unknown_accounts
+from leaselight.operators.skew import balanced_join
 from leaselight.sinks.workspace import checkpointed, staged
 from leaselight.sources import Source, read_table
 
 # What the back office looks at, all of it known when the payment is made.
 SIGNS = {
-    "reused_receipt": "payment_id != first_use.payment_id",
+    "reused_receipt": "payment_id != first_use",
     "several_instalments": "emi_cents > 0 AND cents >= 2 * emi_cents",
     "new_channel": "channel_n = 0 AND account_n >= 3",
     "other_wallet": f"right(wallet, {MIN_PHONE_DIGITS}) != right(own_phone, {MIN_PHONE_DIGITS})",
@@ -30,9 +31,35 @@ _IDENTITY = ("payment_id", "customer_id", "paid_at")
 _PENALTY = 0.001
 
 
-def _with_signs(book: LeaseBook) -> DataFrame:
+def _reused_receipts(book: LeaseBook) -> DataFrame:
+    """Each ``receipt`` on several of the leases' incoming payments, with its ``first_use``.
+
+    Copies of a payment change neither the first use nor the range of ids, so they can stay.
+    """
+    uses = (
+        book.payments.where(is_complete() & during("paid_at", None, book.as_of))
+        .where("amount > 0")
+        .select(*_IDENTITY, receipt_key("receipt_ref").alias("receipt"))
+        .where("receipt IS NOT NULL")
+    )
+    return (
+        unknown_accounts(book.payments, book.leases)
+        .joined_to(uses, "payment_id", "left_anti")
+        .groupBy("receipt")
+        .agg(
+            F.expr("min(struct(paid_at, payment_id)).payment_id AS first_use"),
+            F.expr("min(payment_id) < max(payment_id) AS is_reused"),
+        )
+        .where("is_reused")
+        .drop("is_reused")
+    )
+
+
+def _with_signs(book: LeaseBook, since: datetime, reviewed: DataFrame) -> DataFrame:
+    """The payments from ``since`` on and the ``reviewed`` ones, each judged on all history."""
+    ids = reviewed.select("payment_id")
     receipts = staged(
-        scored_receipts(book, None, "receipt_ref", "payer_phone").select(
+        scored_receipts(book, since, "receipt_ref", "payer_phone", earlier_ids=ids).select(
             *_IDENTITY,
             *SCORES,
             "cents",
@@ -40,13 +67,13 @@ def _with_signs(book: LeaseBook) -> DataFrame:
             "account_n",
             "channel_n",
             phone_key("payer_phone").alias("wallet"),
-            # Receipts are in upper case, so this is no other payment's.
-            F.coalesce(receipt_key("receipt_ref"), F.expr("'none' || payment_id")).alias("receipt"),
+            receipt_key("receipt_ref").alias("receipt"),
         )
     )
-    first_use = {"first_use": F.min(F.struct("paid_at", "payment_id"))}
     phones = book.customers.select("customer_id", phone_key("phone_number").alias("own_phone"))
-    with_uses = with_group_totals(receipts, "receipt", first_use, "payment_id")
+    with_uses = balanced_join(
+        receipts, _reused_receipts(book), ["receipt"], "payment_id", how="left"
+    )
     return balanced_join(with_uses, phones, ["customer_id"], "payment_id").select(
         *_IDENTITY,
         *SCORES,
@@ -74,9 +101,10 @@ def payment_review_risk(
     """
     reviews = read_table(spark, source, "payment_reviews")
     features = VectorAssembler(inputCols=[*SIGNS, *SCORES], outputCol="features")
-    payments = features.transform(staged(_with_signs(LeaseBook.read(spark, source, as_of))))
+    book, findings = LeaseBook.read(spark, source, as_of), _findings(reviews, start_of(cutoff))
+    payments = features.transform(staged(_with_signs(book, start_of(cutoff), findings)))
     is_past = during("paid_at", None, start_of(cutoff))
-    known = payments.where(is_past).join(_findings(reviews, start_of(cutoff)), "payment_id")
+    known = payments.where(is_past).join(findings, "payment_id")
     examples = checkpointed(known.selectExpr("features", "double(found_wrong) AS label"))
     scored = payments.where(~is_past)
     if examples.select("label").distinct().count() < 2:
