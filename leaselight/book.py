@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaselight.operators import dues, intake, ledger, light, standings, terms, timeline
 from leaselight.operators.rules import RuleSet, fire
 from leaselight.operators.skew import Lookup, balanced_join
+from leaselight.partitioning import tasks_for
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source, read_tables
 
@@ -67,9 +68,14 @@ class LeaseBook:
         billable = intake.billable_customers(self.customers, self.products, self.run_date)
         return terms.lease_terms(billable, self.policy)
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """How many tasks share a shuffle of the payments, which are counted once for this."""
+        return tasks_for(self.payments)
+
     def counted_payments(self, *extra_columns: str) -> DataFrame:
         """Each payment once, refunds included, whether or not its account is a lease."""
-        return intake.counted_payments(self.payments, self.as_of, *extra_columns)
+        return intake.counted_payments(self.payments, self.as_of, *extra_columns, tasks=self.tasks)
 
     def lease_receipts(self, *lease_columns: str) -> DataFrame:
         """Each positive payment of a lease, for work that cannot sum an account up first."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leaselight.functions.dates import date_literal, during, time_literal
 from leaselight.functions.money import to_cents
 from leaselight.operators.skew import Lookup
+from leaselight.partitioning import spread
 
 ACCEPTED = "ACCEPTED"
 
@@ -102,19 +103,22 @@ def is_complete() -> Column:
 
 
 def counted_payments(
-    payments: DataFrame, as_of: datetime | None = None, *extra_columns: str
+    payments: DataFrame,
+    as_of: datetime | None = None,
+    *extra_columns: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each complete payment made before ``as_of``, once, with its amount as ``cents``.
 
-    Rows that share a payment id are copies. They are dropped on the few columns in use, first
-    within each input split and then across the cluster. The id spreads that shuffle evenly,
-    however many payments one account has.
+    Rows that share a payment id are copies. They are dropped on the few columns in use. The id
+    spreads that shuffle evenly over the ``tasks``, however many payments one account has.
     """
     rows = payments.where(is_complete())
     if as_of is not None:
         rows = rows.where(during("paid_at", None, as_of))
     cents = to_cents("amount").alias("cents")
-    return rows.select("payment_id", "customer_id", "paid_at", cents, *extra_columns).distinct()
+    in_use = rows.select("payment_id", "customer_id", "paid_at", cents, *extra_columns)
+    return spread(in_use, tasks, "payment_id").distinct()
 
 
 def receipts(payments: DataFrame, as_of: datetime | None = None) -> DataFrame:

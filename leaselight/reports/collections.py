@@ -19,6 +19,7 @@ from leaselight.functions.money import to_money
 from leaselight.functions.text import channel_name
 from leaselight.operators.calendar import instalments, monthly_totals, with_months
 from leaselight.operators.terms import with_lease
+from leaselight.partitioning import spread
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source
 
@@ -31,13 +32,13 @@ def collections_cube(spark: SparkSession, source: Source, as_of: datetime = RUN_
     """
     book = LeaseBook.read(spark, source, as_of)
     measures = ("payments", "net_cents", "refund_cents")
+    cell = ("customer_id", "payment_month", "channel")
     per_customer = (
         book.counted_payments("channel")
-        .groupBy(
-            "customer_id",
-            month_of("paid_at").alias("payment_month"),
-            channel_name("channel").alias("channel"),
-        )
+        .withColumns({"payment_month": month_of("paid_at"), "channel": channel_name("channel")})
+        .select(*cell, "cents")
+        .transform(spread, book.tasks, *cell)
+        .groupBy(*cell)
         .agg(
             F.count("*").alias("payments"),
             F.sum("cents").alias("net_cents"),
@@ -51,7 +52,7 @@ def collections_cube(spark: SparkSession, source: Source, as_of: datetime = RUN_
 
     dimensions = ("payment_month", "product_code", "channel")
     return (
-        with_lease(per_customer, book.leases)
+        with_lease(spread(per_customer, book.tasks, "customer_id"), book.leases)
         .transform(with_total_over, "payment_month")
         .transform(with_total_over, "channel")
         .groupBy("customer_id", *dimensions)
