@@ -17,6 +17,7 @@ from leaselight.functions.money import to_money
 from leaselight.functions.text import channel_name
 from leaselight.operators.skew import balanced_join, sized_for_join, with_running_sums
 from leaselight.operators.terms import with_lease
+from leaselight.partitioning import spread
 from leaselight.sinks.workspace import staged
 from leaselight.sources import Source
 
@@ -47,13 +48,14 @@ def _before(name: str, group: list[str], time: str) -> Column:
     return F.sum(name).over(through_now) - F.sum(name).over(now)
 
 
-def _profiles(payments: DataFrame, leases: DataFrame) -> DataFrame:
+def _profiles(payments: DataFrame, leases: DataFrame, tasks: int | None) -> DataFrame:
     """Per lease, hour and channel: the moments of the account's and its peers' earlier sizes.
 
     Peers are the payments of earlier days for the same product by the same channel. They start out
     as one imagined payment of about an instalment.
     """
-    hours = payments.groupBy(*_HOUR_KEY).agg(
+    sizes = spread(payments.select(*_HOUR_KEY, "size", "cents"), tasks, *_HOUR_KEY)
+    hours = sizes.groupBy(*_HOUR_KEY).agg(
         F.count("size").alias("n"),
         *sums_of("cents"),
         F.expr("coalesce(sum(size), 0) AS sum"),
@@ -62,8 +64,9 @@ def _profiles(payments: DataFrame, leases: DataFrame) -> DataFrame:
     history = Window.partitionBy("customer_id").orderBy("payment_hour")
     own = {f"account_{name}": _before(name, ["customer_id"], "payment_hour") for name in _MOMENTS}
     paid_off_at = F.min(F.expr("if(total_cents >= unlock_cents, payment_hour, NULL)")).over(history)
+    prices = leases.select("customer_id", "product_code", "emi_cents", "unlock_cents")
     accounts = staged(
-        with_lease(hours, leases.select("customer_id", "product_code", "emi_cents", "unlock_cents"))
+        with_lease(spread(hours, tasks, "customer_id"), prices)
         .withColumns(own | {"total_cents": F.sum("cents").over(history)})
         .withColumn("decides_unlock", paid_off_at.eqNullSafe(F.col("payment_hour")))
         .withColumn("channel_n", _before("n", ["customer_id", "channel"], "payment_hour"))
@@ -128,7 +131,7 @@ def scored_receipts(
         weighted = F.col(account_total) + PEER_WEIGHT * F.col(peer_value)
         return weighted / (F.col("account_n") + PEER_WEIGHT)
 
-    history = _profiles(_sized_payments(book), book.leases)
+    history = _profiles(_sized_payments(book), book.leases, book.tasks)
     receipts = book.payments.where("amount > 0").select(
         "payment_id", "customer_id", "paid_at", "amount", "channel", *extra_columns
     )
@@ -147,6 +150,7 @@ def scored_receipts(
         F.log(1 / blended("channel_n", "peer_share")),
     )
     rounded = {name: F.rint(score * 1e4) / 1e4 for name, score in zip(SCORES, scores)}
+    payments, profiles = (spread(side, book.tasks, *_HOUR_KEY) for side in (payments, profiles))
     return payments.join(profiles.hint("merge"), _HOUR_KEY).withColumns(rounded)
 
 
@@ -163,7 +167,8 @@ def payment_anomaly_scores(
     ``decides_unlock`` marks the payments of the hour whose running total first reached the unlock
     price, even if they were refunded later. Only payments from ``since`` on are ranked, if given.
     """
-    scored = scored_receipts(LeaseBook.read(spark, source, as_of), since).select(
+    book = LeaseBook.read(spark, source, as_of)
+    scored = scored_receipts(book, since).select(
         "payment_id",
         "customer_id",
         "paid_at",
@@ -174,4 +179,5 @@ def payment_anomaly_scores(
     )
     totalled = scored.withColumns({"anomaly_score": sum(map(F.col, SCORES)), "queue": F.lit(0)})
     order = [F.desc("anomaly_score"), "payment_id"]
-    return with_running_sums(totalled, "queue", order, {"anomaly_rank": F.lit(1)}).drop("queue")
+    rank = {"anomaly_rank": F.lit(1)}
+    return with_running_sums(totalled, "queue", order, rank, book.tasks).drop("queue")

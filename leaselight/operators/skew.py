@@ -187,7 +187,11 @@ def with_group_totals(
 
 
 def with_running_sums(
-    rows: DataFrame, key: str, order: Sequence[ColumnOrName], sums: dict[str, Column]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[ColumnOrName],
+    sums: dict[str, Column],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add running sums per ``key`` in a unique ``order``, however many rows one key has.
 
@@ -195,9 +199,8 @@ def with_running_sums(
     range is summed on its own and then lifted by what its key carried in from earlier ranges.
     Staging the rows pins the sampled range bounds, so that both steps see the same ranges.
     """
-    ranged = staged(
-        rows.repartitionByRange(key, *order).withColumn("range_id", F.spark_partition_id())
-    )
+    layout = (key, *order) if tasks is None else (tasks, key, *order)
+    ranged = staged(rows.repartitionByRange(*layout).withColumn("range_id", F.spark_partition_id()))
     earlier_ranges = earlier(Window.partitionBy(key).orderBy("range_id"))
     carry = F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in sums))
     # Only a range's first key can have come from an earlier one: at most one row per range.
@@ -212,7 +215,7 @@ def with_running_sums(
     running = {name: F.sum(value).over(within_range) for name, value in sums.items()}
     lifted = {name: F.expr(f"{name} + coalesce(carry.{name}, 0)") for name in sums}
     # One task per range again: hashing could put several ranges of a crowded key in the same one.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_ranges = ranged.repartitionById(tasks, "range_id")
     summed = in_ranges.withColumns(running).join(carried, [key, "range_id"], "left")
     return summed.withColumns(lifted).drop("range_id", "carry")

@@ -14,6 +14,8 @@ PAYMENT, CUSTOMER, HOUR = "payment_id", "customer_id", "customer_id, payment_hou
 # The keys by which each query groups, joins or orders rows that grow with the payments.
 GROWING_STEPS = {
     "collections_cube": [PAYMENT, "customer_id, payment_month, channel", CUSTOMER],
+    "payment_anomaly_scores": [PAYMENT, f"{HOUR}, channel", CUSTOMER],
+    "payment_review_risk": [PAYMENT, f"{HOUR}, channel", CUSTOMER],
 }
 
 
