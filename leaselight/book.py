@@ -86,11 +86,15 @@ class LeaseBook:
     @cached_property
     def ledger(self) -> DataFrame:
         """One row per account and payment hour, with running totals."""
-        return ledger.cumulative_payments(ledger.hourly_payments(self.counted_payments()))
+        hourly = ledger.hourly_payments(self.counted_payments(), tasks=self.tasks)
+        return ledger.cumulative_payments(hourly, self.tasks)
 
     def light_windows(self, since: datetime | None = None) -> DataFrame:
         """One row per lease and payment hour from ``since`` on, with the light that it bought."""
-        hours = self.ledger if since is None else ledger.since(self.counted_payments(), since)
+        if since is None:
+            hours = self.ledger
+        else:
+            hours = ledger.since(self.counted_payments(), since, self.tasks)
         return light.light_windows(terms.with_lease(hours, self.leases), self.policy)
 
     @cached_property

@@ -24,6 +24,7 @@ from leaselight.jobs.outputs import Outputs
 from leaselight.operators import ledger
 from leaselight.operators.intake import counted_payments, is_complete
 from leaselight.operators.skew import Lookup
+from leaselight.partitioning import tasks_for
 from leaselight.sinks.file_log import InputFile, input_files
 from leaselight.sinks.run_log import labelled_time, time_label
 from leaselight.sinks.versioned import SnapshotTable, Version
@@ -45,8 +46,10 @@ def _balances(outputs: Outputs) -> SnapshotTable:
 
 def _summed(payments: DataFrame, closed_at: datetime) -> DataFrame:
     last_received = F.max("received_at").alias("received_at")
-    counted = counted_payments(payments, closed_at, "received_at")
-    hours = ledger.cumulative_payments(ledger.hourly_payments(counted, last_received))
+    tasks = tasks_for(payments)
+    counted = counted_payments(payments, closed_at, "received_at", tasks=tasks)
+    hourly = ledger.hourly_payments(counted, last_received, tasks=tasks)
+    hours = ledger.cumulative_payments(hourly, tasks)
     return hours.groupBy("customer_id").agg(
         to_money(F.sum("hour_cents")).alias("net_paid"),
         to_money(F.max("total_cents")).alias("peak_paid"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leaselight.functions.columns import so_far
 from leaselight.functions.dates import clock_hour, time_literal
+from leaselight.partitioning import spread
 
 
 def account_history() -> WindowSpec:
@@ -18,7 +19,9 @@ def account_history() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("payment_hour")
 
 
-def hourly_payments(payments: DataFrame, *extra_totals: Column) -> DataFrame:
+def hourly_payments(
+    payments: DataFrame, *extra_totals: Column, tasks: int | None = None
+) -> DataFrame:
     """Counted payments summed by customer and ``payment_hour``.
 
     ``receipt_cents`` and ``first_receipt_at`` are about the payments that brought money in.
@@ -26,6 +29,7 @@ def hourly_payments(payments: DataFrame, *extra_totals: Column) -> DataFrame:
     is_receipt = F.col("cents") > 0
     return (
         payments.withColumn("payment_hour", clock_hour("paid_at"))
+        .transform(spread, tasks, "customer_id", "payment_hour")
         .groupBy("customer_id", "payment_hour")
         .agg(
             F.sum("cents").alias("hour_cents"),
@@ -38,14 +42,15 @@ def hourly_payments(payments: DataFrame, *extra_totals: Column) -> DataFrame:
     )
 
 
-def cumulative_payments(hourly: DataFrame) -> DataFrame:
+def cumulative_payments(hourly: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add the running totals.
 
     ``total_cents`` includes the hour and ``total_before_cents`` does not. ``peak_cents`` is the
     highest total so far: dues are judged on it, so a refund never takes back a paid month.
     """
     history = so_far(account_history())
-    return hourly.withColumn("total_cents", F.sum("hour_cents").over(history)).withColumns(
+    accounts = spread(hourly, tasks, "customer_id")
+    return accounts.withColumn("total_cents", F.sum("hour_cents").over(history)).withColumns(
         {
             "total_before_cents": F.col("total_cents") - F.col("hour_cents"),
             "peak_cents": F.max("total_cents").over(history),
@@ -59,12 +64,13 @@ def brought_forward(payments: DataFrame, start: datetime) -> DataFrame:
     return payments.withColumn("paid_at", F.greatest("paid_at", last_old_hour))
 
 
-def since(payments: DataFrame, start: datetime) -> DataFrame:
+def since(payments: DataFrame, start: datetime, tasks: int | None = None) -> DataFrame:
     """The ledger of counted payments from ``start`` on, without ``peak_cents``.
 
     All older payments still count, but as one sum per account, so only recent hours are ordered.
     """
-    hours = cumulative_payments(hourly_payments(brought_forward(payments, start)))
+    hourly = hourly_payments(brought_forward(payments, start), tasks=tasks)
+    hours = cumulative_payments(hourly, tasks)
     return hours.where(F.col("payment_hour") >= time_literal(start)).drop("peak_cents")
 
 

@@ -14,13 +14,16 @@ from leaselight.functions.money import to_money
 from leaselight.operators import ledger, light
 from leaselight.operators.intake import counted_payments
 from leaselight.operators.terms import with_lease
+from leaselight.partitioning import tasks_for
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sources import Source, read_table
 
 
 def read_payments(spark: SparkSession, source: Source, as_of: datetime = RUN_TIME) -> DataFrame:
     """The payments that a run sees: each complete one made before it, straight from the source."""
-    payments = counted_payments(read_table(spark, source, "payments"), as_of)
+    table = read_table(spark, source, "payments")
+    tasks = tasks_for(table)
+    payments = counted_payments(table, as_of, tasks=tasks)
     return payments.select(
         "payment_id", "customer_id", "paid_at", to_money("cents").alias("amount")
     )
@@ -30,8 +33,10 @@ def cumulative_payments(
     spark: SparkSession, source: Source, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """The hourly ledger of every account, known or not, with totals before and after each hour."""
-    payments = counted_payments(read_table(spark, source, "payments"), as_of)
-    return ledger.cumulative_payments(ledger.hourly_payments(payments)).select(
+    table = read_table(spark, source, "payments")
+    tasks = tasks_for(table)
+    payments = counted_payments(table, as_of, tasks=tasks)
+    return ledger.cumulative_payments(ledger.hourly_payments(payments, tasks=tasks), tasks).select(
         "customer_id",
         "payment_hour",
         to_money("hour_cents").alias("hour_amount"),

@@ -16,6 +16,7 @@ GROWING_STEPS = {
     "collections_cube": [PAYMENT, "customer_id, payment_month, channel", CUSTOMER],
     "payment_anomaly_scores": [PAYMENT, f"{HOUR}, channel", CUSTOMER],
     "payment_review_risk": [PAYMENT, f"{HOUR}, channel", CUSTOMER],
+    "notice_response": [PAYMENT, HOUR, CUSTOMER],
 }
 
 
