@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from leaselight.functions.money import to_cents
 from leaselight.operators.intake import is_complete
 from leaselight.operators.ledger import hourly_payments
 from leaselight.operators.skew import Lookup
+from leaselight.partitioning import spread, task_count
 from leaselight.sinks import files
 from leaselight.sinks.file_log import input_files
 from leaselight.sinks.versioned import Journal, UpsertTable
@@ -88,6 +90,12 @@ class Revision:
     buckets: Column
     partitions: Column
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """How many tasks these accounts' payments need."""
+        totals = self.payers.table
+        return task_count(totals.sparkSession, totals.agg(*sums_of("payment_count")).first()[0])
+
     def theirs(self, rows: DataFrame, spread_by: str = "customer_id") -> DataFrame:
         return self.payers.joined_to(rows, spread_by, "left_semi")
 
@@ -99,7 +107,8 @@ class Revision:
         backward = so_far(Window.partitionBy("customer_id").orderBy(F.desc("payment_hour")))
         ends = self.payers.table.select("customer_id", "net_cents", "revise_from")
         return (
-            hourly_payments(self.theirs(self.recent, "payment_id"))
+            hourly_payments(self.theirs(self.recent, "payment_id"), tasks=self.tasks)
+            .transform(spread, self.tasks, "customer_id")
             .withColumn("paid_since", F.sum("hour_cents").over(backward))
             .join(ends.hint("broadcast" if self.payers.is_small else "merge"), "customer_id")
             .where("last_paid_at >= revise_from")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -22,6 +23,7 @@ class Table:
         bucket_by: A second partition column, which divides the keys into buckets.
         is_scattered: Whether even a small write can make thousands of files, so that it should be
             shared among all tasks.
+        tasks: How many tasks share a write that is known to be large.
     """
 
     spark: SparkSession
@@ -32,6 +34,11 @@ class Table:
     file_format: str = "parquet"
     bucket_by: str | None = None
     is_scattered: bool = False
+    tasks: int | None = None
+
+    def in_tasks(self, tasks: int | None) -> Self:
+        """The same table, for a write that needs so many tasks."""
+        return replace(self, tasks=tasks)
 
     @property
     def _partitioning(self) -> list[str]:
@@ -49,8 +56,9 @@ class Table:
     def _writer(self, rows: DataFrame, *extra_columns: str) -> DataFrameWriter:
         """A writer that makes few, even files. Either layout splits a crowded partition."""
         columns = rows.selectExpr(*self.columns, *extra_columns)
-        if self.is_scattered:
-            tasks = self.spark.sparkContext.defaultParallelism
+        # A task sorts its rows if the table is partitioned, so its share must not grow.
+        if self.is_scattered or (self.tasks and self._partitioning):
+            tasks = max(self.tasks or 1, self.spark.sparkContext.defaultParallelism)
             laid_out = columns.repartitionByRange(tasks, *self._partitioning, *self.key)
         else:
             laid_out = columns.hint("rebalance", *self._partitioning)

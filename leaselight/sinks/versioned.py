@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselight.functions.dates import on_days
+from leaselight.partitioning import spread, tasks_for
 from leaselight.sinks import files
 from leaselight.sinks.table import Table
 
@@ -139,7 +140,7 @@ class UpsertTable(VersionedTable):
         self._publish(changes, label, "is_deleted")
         if len(self._live_folders()) > COMPACT_AFTER:
             current = self.read().withColumn("is_deleted", F.lit(False))
-            self._publish(current, _COMPACTED, "is_deleted")
+            self.in_tasks(None)._publish(current, _COMPACTED, "is_deleted")
 
     def revise(self, stored: DataFrame, wanted: DataFrame, label: str) -> None:
         """Turn some ``stored`` rows into the ``wanted`` ones, writing only what differs."""
@@ -170,13 +171,14 @@ class Journal(VersionedTable):
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The batch's records that the journal lacks. A small batch filters it as it is scanned."""
-        fresh = batch.select(*self.columns).dropDuplicates(list(self.key))
+        records = spread(batch.select(*self.columns), self.tasks, *self.key)
+        fresh = records.dropDuplicates(list(self.key))
         if not self.versions():
             return fresh
         place = f"concat_ws('/', {', '.join(self._partitioning)})"
         touched = ", ".join(f"'{row[0]}'" for row in batch.selectExpr(place).distinct().collect())
         nearby = self.read().where(f"{place} IN ({touched or 'NULL'})")
-        repeats = nearby.join(batch.select(*self.key).distinct(), list(self.key), "left_semi")
+        repeats = nearby.join(records.select(*self.key).distinct(), list(self.key), "left_semi")
         return fresh.join(repeats, list(self.key), "left_anti")
 
     def append(self, records: DataFrame, label: str) -> None:
@@ -184,12 +186,13 @@ class Journal(VersionedTable):
         if not self.has(label):
             self._publish(records, label)
             if len(self._live_folders()) > COMPACT_AFTER:
-                self._publish(self.read(), _COMPACTED)
+                self.in_tasks(None)._publish(self.read(), _COMPACTED)
 
     def admit(self, batch: DataFrame, label: str) -> DataFrame:
         """Record and return the batch's new records. A replay returns the same ones."""
         if not self.has(label):
-            self.append(self.unseen(batch), label)
+            journal = self.in_tasks(tasks_for(batch))
+            journal.append(journal.unseen(batch), label)
         return self.admitted(label)
 
     def admitted(self, label: str) -> DataFrame:

@@ -10,9 +10,11 @@ from leaselight.jobs.accounts import BUCKET_COLUMN, Revision
 from leaselight.jobs.outputs import Outputs
 from leaselight.operators import dispatch, light
 from leaselight.operators.terms import with_lease
+from leaselight.partitioning import spread, tasks_for
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.json_lines import JsonLines
 from leaselight.sinks.versioned import Journal, UpsertTable
+from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source
 from leaselight.streaming.leases import LeaseStream
 from leaselight.streaming.runner import CATCH_UP, Pace
@@ -62,22 +64,28 @@ def stream_payment_trigger(
     return windows.read()
 
 
-def _latest(records: DataFrame) -> DataFrame:
+def _latest(records: DataFrame, tasks: int | None) -> DataFrame:
     newest_first = Window.partitionBy(*_HOUR_KEY).orderBy(F.desc("revision"))
-    return records.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+    hours = spread(records, tasks, *_HOUR_KEY)
+    return hours.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
 
 
-def next_records(windows: DataFrame, written: DataFrame) -> DataFrame:
+def next_records(windows: DataFrame, written: DataFrame, tasks: int | None = None) -> DataFrame:
     """The records that bring those ``written`` into line with some recomputed light windows."""
     body = F.struct(*dispatch.PAYLOAD_FIELDS)
     reason = F.when(F.col("is_unlocked"), light.UNLOCK).otherwise(light.PAYMENT)
-    wanted = windows.withColumn("activation_reason", reason).select(
-        *_HOUR_KEY, "payment_month", "bucket", F.when(F.col("activates"), body).alias("wanted")
+    # Without the checkpoint, Spark writes all the light rules out inside the filter below. That is
+    # too large to compile, and works each rule out many times for every row.
+    wanted = checkpointed(
+        windows.withColumn("activation_reason", reason).select(
+            *_HOUR_KEY, "payment_month", "bucket", F.when(F.col("activates"), body).alias("wanted")
+        )
     )
     in_force = F.when(F.col("activation_reason") != WITHDRAWAL, body).alias("in_force")
     withdrawal = F.col("in_force").withField("activation_reason", F.lit(WITHDRAWAL))
+    latest = _latest(written, tasks).select(*_HOUR_KEY, "revision", in_force)
     return dispatch.device_payloads(
-        wanted.join(_latest(written).select(*_HOUR_KEY, "revision", in_force), [*_HOUR_KEY], "left")
+        wanted.join(latest, [*_HOUR_KEY], "left")
         .where("wanted IS DISTINCT FROM in_force")
         .withColumn("revision", F.coalesce("revision", F.lit(0)) + 1)
         .withColumn("body", F.coalesce("wanted", withdrawal.withField("days_of_light", F.lit(0))))
@@ -122,11 +130,13 @@ def stream_device_outbox(
     def append(revision: Revision, leases: DataFrame, label: str) -> None:
         windows = light.light_windows(with_lease(revision.hours(), leases), policy)
         written = revision.theirs(outbox.read().where(revision.partitions), "payment_hour")
-        outbox.append(next_records(windows, written), label)
+        records = next_records(windows, written, revision.tasks)
+        outbox.in_tasks(revision.tasks).append(records, label)
         deliver_last()
 
     stream = LeaseStream("stream_device_outbox", source, as_of, policy, outputs, buckets, append)
     deliver_last()
     stream.run(pace)
-    in_force = _latest(outbox.read()).where(F.col("activation_reason") != WITHDRAWAL)
+    written = outbox.read()
+    in_force = _latest(written, tasks_for(written)).where(F.col("activation_reason") != WITHDRAWAL)
     return in_force.select(*_RECORD_COLUMNS)

@@ -17,6 +17,7 @@ GROWING_STEPS = {
     "payment_anomaly_scores": [PAYMENT, f"{HOUR}, channel", CUSTOMER],
     "payment_review_risk": [PAYMENT, f"{HOUR}, channel", CUSTOMER],
     "notice_response": [PAYMENT, HOUR, CUSTOMER],
+    "stream_device_outbox": [PAYMENT, HOUR, CUSTOMER, f"payment_month, bucket, {HOUR}, revision"],
 }
 
 
@@ -46,3 +47,11 @@ def test_a_large_input_is_split_further_with_the_same_result(spark, awkward, mon
     assert sized_shuffles([result, *frames]) >= set(GROWING_STEPS[name])
     assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
+
+
+def test_the_outbox_compares_finished_windows_not_the_rules_behind_them(spark, awkward):
+    with written_frames() as frames:
+        COMMANDS["stream_device_outbox"](spark, awkward)
+
+    plans = [physical_plan(frame) for frame in frames if "revision" in frame.columns]
+    assert plans and not any("first_charge_cents" in plan for plan in plans)
