@@ -12,6 +12,7 @@ from leaselight.functions.dates import clock_hour, during, month_of, on_any_of
 from leaselight.functions.money import MONEY
 from leaselight.operators.calls import PAYLOAD_KEY, PROMISED_MINUTES, is_accepted
 from leaselight.operators.skew import sized_for_join
+from leaselight.partitioning import spread, task_count
 from leaselight.sinks.append_only import AppendOnlyTable
 from leaselight.sinks.versioned import Journal, UpsertTable
 from leaselight.sinks.workspace import checkpointed, output_folder
@@ -63,7 +64,7 @@ def _records(payments: DataFrame, calls: DataFrame) -> DataFrame:
     return both.withColumn("payment_month", month_of("payment_hour"))
 
 
-def with_timely_calls(records: DataFrame) -> DataFrame:
+def with_timely_calls(records: DataFrame, tasks: int | None = None) -> DataFrame:
     """The payments among the records, with their counts of ``timely`` and ``confirming`` calls.
 
     A call serves the payments of its hour made from 60 minutes before it up to its own instant. It
@@ -76,16 +77,19 @@ def with_timely_calls(records: DataFrame) -> DataFrame:
         f"""stack(2, instant - INTERVAL {PROMISED_MINUTES} MINUTES, 1,
                      instant + INTERVAL 1 MICROSECOND, -1) AS (instant, timely)""",
     )
-    payments = records.where("is_payment")
+    payments, moment = records.where("is_payment"), [*PAYLOAD_KEY, "instant"]
     steps = (
-        calls.unionByName(payments.select(*PAYLOAD_KEY, "instant"), allowMissingColumns=True)
+        calls.unionByName(payments.select(*moment), allowMissingColumns=True)
         .withColumn("confirming", F.when(F.col("is_accepted"), F.col("timely")))
-        .groupBy(*PAYLOAD_KEY, "instant")
+        .transform(spread, tasks, *moment)
+        .groupBy(*moment)
         .agg(*sums_of("timely", "confirming"))
+        .transform(spread, tasks, *PAYLOAD_KEY)
     )
     forward = so_far(Window.partitionBy(*PAYLOAD_KEY).orderBy("instant"))
     in_force = steps.withColumns({n: F.sum(n).over(forward) for n in ("timely", "confirming")})
-    return payments.join(in_force.hint("merge"), [*PAYLOAD_KEY, "instant"])
+    payments, in_force = (spread(side, tasks, *moment) for side in (payments, in_force))
+    return payments.join(in_force.hint("merge"), moment)
 
 
 class Alerts:
@@ -101,11 +105,11 @@ class Alerts:
             spark, f"{folder}/alert_corrections", _CORRECTION_COLUMNS, key
         )
 
-    def judge(self, records: DataFrame, months: Column, label: str) -> None:
+    def judge(self, records: DataFrame, months: Column, label: str, tasks: int | None) -> None:
         """Take in all records of some customer-hours, which lie in the given months."""
         alerted = self.raised.read().where(months).selectExpr("payment_id", "failed_calls AS told")
         judged = checkpointed(
-            with_timely_calls(records)
+            with_timely_calls(records, tasks)
             .selectExpr(
                 "*",
                 "record_id AS payment_id",
@@ -173,9 +177,11 @@ def stream_unconfirmed_payments(
     def process(batch: DataFrame, label: str) -> None:
         fresh = journal.admit(batch, label)
         months = on_any_of("payment_month", journal.periods_in(label))
-        hours = sized_for_join(fresh.select(*PAYLOAD_KEY).distinct())
+        # Every record is handled twice: a call as two steps, a payment as a step and as itself.
+        tasks = task_count(spark, 2 * fresh.count())
+        hours = sized_for_join(spread(fresh.select(*PAYLOAD_KEY), tasks, *PAYLOAD_KEY).distinct())
         touched = journal.read().where(months).join(hours, list(PAYLOAD_KEY), "left_semi")
-        alerts.judge(touched, months, label)
+        alerts.judge(touched, months, label, tasks)
         for is_payment, latest in fresh.groupBy("is_payment").agg(F.max("instant")).collect():
             reached[is_payment] = max(reached[is_payment], latest)
         alerts.raise_overdue(max(reached.values()) if pace.poll_every else min(reached.values()))

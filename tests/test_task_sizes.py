@@ -18,6 +18,7 @@ GROWING_STEPS = {
     "payment_review_risk": [PAYMENT, f"{HOUR}, channel", CUSTOMER],
     "notice_response": [PAYMENT, HOUR, CUSTOMER],
     "stream_device_outbox": [PAYMENT, HOUR, CUSTOMER, f"payment_month, bucket, {HOUR}, revision"],
+    "stream_unconfirmed_payments": ["is_payment, record_id", f"{HOUR}, instant", HOUR],
 }
 
 
