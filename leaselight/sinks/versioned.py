@@ -148,9 +148,9 @@ class UpsertTable(VersionedTable):
             self.merge(wanted, label)
             return
         values = F.struct(*(name for name in self.columns if name not in self.key))
-        old = stored.select(*self.key, values.alias("old"))
+        old = spread(stored.select(*self.key, values.alias("old")), self.tasks, *self.key)
         changes = (
-            wanted.select(*self.key, values.alias("new"))
+            spread(wanted.select(*self.key, values.alias("new")), self.tasks, *self.key)
             .join(old, list(self.key), "full")
             .where("new IS DISTINCT FROM old")
             .withColumn("values", F.coalesce("new", "old"))

@@ -7,6 +7,7 @@ from leaselight.functions.columns import earlier, so_far, sums_of
 from leaselight.functions.dates import clock_hour, minutes, month_of, start_of, time_literal
 from leaselight.functions.money import to_money
 from leaselight.jobs.accounts import journal_entries, payment_journal
+from leaselight.partitioning import spread, tasks_for
 from leaselight.sinks.versioned import UpsertTable
 from leaselight.sinks.workspace import output_folder
 from leaselight.sources import Source, stream_table
@@ -31,20 +32,24 @@ def _combined(pieces: GroupedData) -> DataFrame:
     ).select(*_SESSION_KEY, "payment_count", "cents", month_of("last_paid_at").alias("end_month"))
 
 
-def extended_sessions(stored: DataFrame, fresh: DataFrame, gap_minutes: int) -> DataFrame:
+def extended_sessions(
+    stored: DataFrame, fresh: DataFrame, gap_minutes: int, tasks: int | None = None
+) -> DataFrame:
     """The sessions that stored ones and fresh payments make together.
 
     Payments in one slot of the gap's length always share a session, so they are summed by slot
     first. However much an account pays, only a few dozen pieces a day are then ordered in one task.
     """
-    singles = fresh.selectExpr(
+    slot = F.window("paid_at", f"{gap_minutes} minutes").start.alias("slot")
+    slotted = fresh.select("customer_id", "paid_at", "cents", slot)
+    singles = spread(slotted, tasks, "customer_id", "slot").selectExpr(
         "*", "paid_at AS first_paid_at", "paid_at AS last_paid_at", "1 AS payment_count"
     )
-    slots = _combined(singles.groupBy("customer_id", F.window("paid_at", f"{gap_minutes} minutes")))
+    slots = _combined(singles.groupBy("customer_id", "slot"))
     in_order = Window.partitionBy("customer_id").orderBy("first_paid_at")
     reach = F.max("last_paid_at").over(earlier(in_order)) + minutes(gap_minutes)
     return _combined(
-        slots.unionByName(stored)
+        spread(slots.unionByName(stored), tasks, "customer_id")
         .withColumn("follows_gap", F.col("first_paid_at") > reach)
         .withColumn("session", F.count_if("follows_gap").over(so_far(in_order)))
         .groupBy("customer_id", "session")
@@ -76,7 +81,9 @@ def stream_payment_sessions(
             reach = month_of(time_literal(start_of(min(months))) - minutes(gap_minutes))
             recent = sessions.read().where(F.col("end_month") >= reach)
             stored = recent.join(fresh.select("customer_id").distinct(), "customer_id", "left_semi")
-            sessions.revise(stored, extended_sessions(stored, fresh, gap_minutes), label)
+            tasks = tasks_for(fresh)
+            extended = extended_sessions(stored, fresh, gap_minutes, tasks)
+            sessions.in_tasks(tasks).revise(stored, extended, label)
 
     payments = stream_table(spark, source, "payments", pace.files_per_batch)
     receipts = journal_entries(payments.where("amount > 0"))
