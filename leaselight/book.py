@@ -80,8 +80,8 @@ class LeaseBook:
     def lease_receipts(self, *lease_columns: str) -> DataFrame:
         """Each positive payment of a lease, for work that cannot sum an account up first."""
         leases = self.leases.select("customer_id", *lease_columns)
-        receipts = intake.receipts(self.payments, self.as_of)
-        return balanced_join(receipts, leases, ["customer_id"], spread_by="payment_id")
+        receipts = intake.receipts(self.payments, self.as_of, self.tasks)
+        return balanced_join(receipts, leases, ["customer_id"], "payment_id", tasks=self.tasks)
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -97,7 +97,7 @@ class Revision:
         return task_count(totals.sparkSession, totals.agg(*sums_of("payment_count")).first()[0])
 
     def theirs(self, rows: DataFrame, spread_by: str = "customer_id") -> DataFrame:
-        return self.payers.joined_to(rows, spread_by, "left_semi")
+        return self.payers.joined_to(rows, spread_by, "left_semi", self.tasks)
 
     def hours(self) -> DataFrame:
         """Their ledger rows from ``revise_from`` on.

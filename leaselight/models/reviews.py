@@ -72,9 +72,9 @@ def _with_signs(book: LeaseBook, since: datetime, reviewed: DataFrame) -> DataFr
     )
     phones = book.customers.select("customer_id", phone_key("phone_number").alias("own_phone"))
     with_uses = balanced_join(
-        receipts, _reused_receipts(book), ["receipt"], "payment_id", how="left"
+        receipts, _reused_receipts(book), ["receipt"], "payment_id", how="left", tasks=book.tasks
     )
-    return balanced_join(with_uses, phones, ["customer_id"], "payment_id").select(
+    return balanced_join(with_uses, phones, ["customer_id"], "payment_id", tasks=book.tasks).select(
         *_IDENTITY,
         *SCORES,
         to_money("cents").alias("amount"),

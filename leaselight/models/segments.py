@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leaselight.book import LeaseBook
 from leaselight.defaults import RUN_TIME
 from leaselight.functions.dates import date_literal, day_of, month_of, months_apart
+from leaselight.partitioning import spread
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source
@@ -26,7 +27,7 @@ def payment_habits(book: LeaseBook) -> DataFrame:
     They are its payments made from the invoice day on, in the days of grace, and below an
     instalment, and the months since its first payment in which it paid at all.
     """
-    day, month = F.dayofmonth(day_of("paid_at")), month_of("paid_at")
+    day, month = F.dayofmonth(day_of("paid_at")), F.col("month")
     months_since_first = months_apart(F.min(month), date_literal(book.run_date)) + 1
 
     def share(condition: Column) -> Column:
@@ -34,6 +35,8 @@ def payment_habits(book: LeaseBook) -> DataFrame:
 
     return (
         book.lease_receipts("emi_cents")
+        .withColumn("month", month_of("paid_at"))
+        .transform(spread, book.tasks, "customer_id", "month")
         .groupBy("customer_id")
         .agg(
             share(day >= book.policy.invoice_day).alias("early_share"),

@@ -121,6 +121,8 @@ def counted_payments(
     return spread(in_use, tasks, "payment_id").distinct()
 
 
-def receipts(payments: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def receipts(
+    payments: DataFrame, as_of: datetime | None = None, tasks: int | None = None
+) -> DataFrame:
     """The counted payments that brought money in."""
-    return counted_payments(payments.where("amount > 0"), as_of)
+    return counted_payments(payments.where("amount > 0"), as_of, tasks=tasks)

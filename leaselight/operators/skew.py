@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 from leaselight.functions.columns import ColumnOrName, earlier, so_far
+from leaselight.partitioning import spread
 from leaselight.sinks.workspace import checkpointed, staged
 
 # The largest lookup that is sent to every executor.
@@ -109,12 +110,14 @@ class Lookup:
             .drop(bloom.filter_word, bloom.filter_bits)
         )
 
-    def joined_to(self, rows: DataFrame, spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
+    def joined_to(
+        self, rows: DataFrame, spread_by: ColumnOrName, how: str = "inner", tasks: int | None = None
+    ) -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if how in ("inner", "left_semi"):
             rows = self.thinned(rows)
-        return salted_join(rows, self.table, self.keys, spread_by, CROWDED_ROWS, how)
+        return salted_join(rows, self.table, self.keys, spread_by, CROWDED_ROWS, how, tasks)
 
 
 def balanced_join(
@@ -124,9 +127,10 @@ def balanced_join(
     spread_by: ColumnOrName,
     limit: int | None = None,
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join for rows whose first key is known to be skewed."""
-    return Lookup(lookup, keys, limit).joined_to(rows, spread_by, how)
+    return Lookup(lookup, keys, limit).joined_to(rows, spread_by, how, tasks)
 
 
 def _crowded(rows: DataFrame, key: str, crowded_rows: int, *totals: Column) -> DataFrame:
@@ -143,6 +147,7 @@ def salted_join(
     spread_by: ColumnOrName,
     crowded_rows: int = CROWDED_ROWS,
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads a crowded first key over many tasks.
 
@@ -160,6 +165,7 @@ def salted_join(
     lot = F.hash(spread_by)
     dealt = sliced(rows, F.when(F.isnull(key), lot).otherwise(F.pmod(lot, slices)))
     repeated = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt, repeated = (spread(side, tasks, *keys, "slice_id") for side in (dealt, repeated))
     return dealt.join(repeated.hint("merge"), [*keys, "slice_id"], how).drop("slice_id")
 
 

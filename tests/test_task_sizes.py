@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from leaselight import partitioning
+from leaselight import LeaseBook, partitioning
 from leaselight.cli import COMMANDS
+from leaselight.defaults import RUN_TIME
+from leaselight.models.segments import payment_habits
+from leaselight.operators import skew
 from tests.comparison import assert_same_table
 from tests.plans import physical_plan, written_frames
 
@@ -57,3 +60,15 @@ def test_the_outbox_compares_finished_windows_not_the_rules_behind_them(spark, a
 
     plans = [physical_plan(frame) for frame in frames if "revision" in frame.columns]
     assert plans and not any("first_charge_cents" in plan for plan in plans)
+
+
+def test_habits_are_split_further_when_the_leases_cannot_be_broadcast(spark, awkward, monkeypatch):
+    expected = payment_habits(LeaseBook.read(spark, awkward, RUN_TIME)).toArrow()
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 1)
+    monkeypatch.setattr(partitioning, "MOST_TASKS", 11)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+
+    habits = payment_habits(LeaseBook.read(spark, awkward, RUN_TIME))
+
+    assert sized_shuffles([habits]) == {PAYMENT, "customer_id, slice_id", "customer_id, month"}
+    assert_same_table(habits.toArrow(), expected)
