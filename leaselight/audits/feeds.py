@@ -16,6 +16,7 @@ from leaselight.operators.intake import is_complete
 from leaselight.operators.ledger import account_history
 from leaselight.operators.skew import sized_for_join
 from leaselight.operators.terms import with_lease
+from leaselight.partitioning import spread, tasks_for
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.workspace import checkpointed
 from leaselight.sources import Source, read_table
@@ -69,15 +70,19 @@ def accounts_feed_reconciliation(
 
 def ingestion_lag_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Seconds from payment to the source table and to the accounts feed, by channel."""
+    table = read_table(spark, source, "payments")
+    tasks = tasks_for(table)
+    layout = ("payment_id",) if tasks is None else (tasks, "payment_id")
     payments = (
-        read_table(spark, source, "payments")
-        .where("paid_at IS NOT NULL")
+        table.where("paid_at IS NOT NULL")
         .select("payment_id", "paid_at", "received_at", "channel")
-        .repartition("payment_id")
+        .repartition(*layout)
         .distinct()
     )
     posted = (
         read_table(spark, source, "account_postings")
+        .where("payment_id IS NOT NULL")
+        .transform(spread, tasks, "payment_id")
         .groupBy("payment_id")
         .agg(F.min("posted_at").alias("posted_at"))
     )

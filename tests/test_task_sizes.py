@@ -72,3 +72,15 @@ def test_habits_are_split_further_when_the_leases_cannot_be_broadcast(spark, awk
 
     assert sized_shuffles([habits]) == {PAYMENT, "customer_id, slice_id", "customer_id, month"}
     assert_same_table(habits.toArrow(), expected)
+
+
+def test_lags_of_a_large_input_are_split_further_and_all_counted(spark, awkward, monkeypatch):
+    exact = ("feed", "channel", "payments", "max_seconds")
+    expected = COMMANDS["ingestion_lag_percentiles"](spark, awkward).select(*exact).toArrow()
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 1)
+    monkeypatch.setattr(partitioning, "MOST_TASKS", 11)
+
+    lags = COMMANDS["ingestion_lag_percentiles"](spark, awkward)
+
+    assert sized_shuffles([lags]) == {PAYMENT}
+    assert_same_table(lags.select(*exact).toArrow(), expected)
