@@ -23,6 +23,7 @@ GROWING_STEPS = {
     "stream_device_outbox": [PAYMENT, HOUR, CUSTOMER, f"payment_month, bucket, {HOUR}, revision"],
     "stream_unconfirmed_payments": ["is_payment, record_id", f"{HOUR}, instant", HOUR],
     "stream_payment_sessions": [PAYMENT, "customer_id, slot", CUSTOMER],
+    "collections_forecast": [PAYMENT, HOUR, CUSTOMER],
 }
 
 
