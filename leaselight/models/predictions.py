@@ -5,6 +5,7 @@ training takes a handful of passes however many leases there are.
 """
 
 from datetime import date
+from math import ceil
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -24,14 +25,21 @@ from leaselight.sources import Source
 # A light ridge penalty, which keeps overlapping features from cancelling each other out.
 _PENALTY = 0.005
 
+# About how many examples one task sums while a model is fitted.
+_TASK_EXAMPLES = 100_000
+
 
 def _fit(learner: Estimator, examples: DataFrame, outcome: str, cutoff: date) -> Model | None:
     """Learn an outcome from the quarters before the cutoff; ``None`` if it never varied."""
     history = examples.where(F.col("cutoff") < cutoff).select(
-        "features", F.col(outcome).cast("double").alias("label")
+        "customer_id", "cutoff", "features", F.col(outcome).cast("double").alias("label")
     )
-    lowest, highest = history.agg(F.min("label"), F.max("label")).first()
-    return None if lowest == highest else learner.fit(history)
+    lowest, highest, count = history.agg(F.min("label"), F.max("label"), F.count("*")).first()
+    if lowest == highest:
+        return None
+    # The solver magnifies rounding, so the order of its sums must not follow the ledger's layout.
+    dealt = history.repartition(ceil(count / _TASK_EXAMPLES), "customer_id")
+    return learner.fit(dealt.sortWithinPartitions("customer_id", "cutoff"))
 
 
 def _predict(model: Model | None, examples: DataFrame, cutoff: date, default: float) -> DataFrame:

@@ -24,6 +24,7 @@ GROWING_STEPS = {
     "stream_unconfirmed_payments": ["is_payment, record_id", f"{HOUR}, instant", HOUR],
     "stream_payment_sessions": [PAYMENT, "customer_id, slot", CUSTOMER],
     "collections_forecast": [PAYMENT, HOUR, CUSTOMER],
+    "exclusion_risk_scores": [PAYMENT, HOUR, CUSTOMER],
 }
 
 
