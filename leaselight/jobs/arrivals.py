@@ -25,6 +25,7 @@ from leaselight.jobs.outputs import Outputs
 from leaselight.operators import dispatch, ledger, light
 from leaselight.operators.rules import fire
 from leaselight.operators.terms import with_lease
+from leaselight.partitioning import spread, task_count
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.session import together
 from leaselight.sinks.file_log import Arrivals
@@ -47,8 +48,10 @@ def arrival_windows(book: LeaseBook) -> DataFrame:
         .withColumn("known_at", F.greatest("paid_at", "received_at"))
         .where(during("known_at", None, book.as_of))
         .withColumn("payment_hour", clock_hour("known_at"))
+        .transform(spread, book.tasks, "customer_id", "payment_hour")
         .groupBy("customer_id", "payment_hour")
         .agg(*totals)
+        .transform(spread, book.tasks, "customer_id")
     )
     arrived = (
         with_lease(landed, book.leases.select("customer_id", "registration_date"))
@@ -94,7 +97,9 @@ def _send(windows: DataFrame, runs: list[datetime], outputs: Outputs) -> None:
     )
     outbox = replace(outputs.device_outbox.section("job_name", ARRIVAL_TRIGGER), is_scattered=True)
     instructions = checkpointed(dispatch.device_instructions(events).select(*outbox.columns))
-    if first_day := instructions.agg(F.min("trigger_date")).first()[0]:
+    first_day, count = instructions.agg(F.min("trigger_date"), F.count("*")).first()
+    if first_day:
+        outbox = outbox.in_tasks(task_count(outputs.spark, count))
         outbox.append_new(instructions, on_days("trigger_date", first_day, runs[-1].date()))
     for run in runs:
         outputs.run_log.record(ARRIVAL_TRIGGER, run)
@@ -145,7 +150,9 @@ def arrival_trigger(
     return (
         outputs.device_outbox.section("job_name", ARRIVAL_TRIGGER)
         .read()
-        .groupBy("customer_id", F.col("trigger_time").alias("arrival_hour"))
+        .withColumnRenamed("trigger_time", "arrival_hour")
+        .transform(spread, book.tasks, "customer_id", "arrival_hour")
+        .groupBy("customer_id", "arrival_hour")
         .agg(F.max(F.struct(*fields, is_unlocked)).alias("latest"))
         .select("customer_id", "arrival_hour", "latest.*")
     )

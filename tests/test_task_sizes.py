@@ -25,6 +25,7 @@ GROWING_STEPS = {
     "stream_payment_sessions": [PAYMENT, "customer_id, slot", CUSTOMER],
     "collections_forecast": [PAYMENT, HOUR, CUSTOMER],
     "exclusion_risk_scores": [PAYMENT, HOUR, CUSTOMER],
+    "arrival_trigger": [PAYMENT, HOUR, CUSTOMER, "trigger_date, dedup_key"],
 }
 
 
