@@ -17,6 +17,7 @@ from leaselight.operators.dues import assess
 from leaselight.operators.intake import is_complete
 from leaselight.operators.ledger import hourly_payments
 from leaselight.operators.terms import with_lease
+from leaselight.partitioning import spread, task_count, tasks_for
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.session import together
 from leaselight.sinks.append_only import AppendOnlyTable
@@ -57,10 +58,13 @@ _FAILURE_COLUMNS = {
 _CALL_COLUMNS = columns_of("device_calls", "call_id", "called_at", "http_status")
 
 
-def _added_to(stored: DataFrame, fresh: DataFrame, key: list[str], *totals: Column) -> DataFrame:
+def _added_to(
+    stored: DataFrame, fresh: DataFrame, key: list[str], *totals: Column, tasks: int | None = None
+) -> DataFrame:
     """The groups of ``fresh``, totalled together with their ``stored`` rows."""
     touched = stored.join(fresh.select(*key), key, "left_semi")
-    return fresh.unionByName(touched, allowMissingColumns=True).groupBy(*key).agg(*totals)
+    both = fresh.unionByName(touched, allowMissingColumns=True)
+    return spread(both, tasks, *key).groupBy(*key).agg(*totals)
 
 
 def stream_hourly_payments(
@@ -84,7 +88,9 @@ def stream_hourly_payments(
     is_late = F.col("received_at") > F.col("paid_at") + minutes(lateness_minutes)
 
     def count(batch: DataFrame, label: str) -> None:
-        fresh = hourly_payments(journal.admit(journal_entries(batch.where(~is_late)), label))
+        admitted = journal.admit(journal_entries(batch.where(~is_late)), label)
+        tasks = tasks_for(admitted)
+        fresh = hourly_payments(admitted, tasks=tasks)
         derived = {"hour_amount": to_money("hour_cents"), month: month_of("payment_hour")}
         totals = _added_to(
             hours.read().where(on_any_of(month, journal.periods_in(label))),
@@ -93,13 +99,16 @@ def stream_hourly_payments(
             F.sum("hour_amount").cast(MONEY).alias("hour_amount"),
             F.sum("payment_count").alias("payment_count"),
             F.max("last_paid_at").alias("last_paid_at"),
+            tasks=tasks,
         )
-        hours.merge(totals, label)
+        hours.in_tasks(tasks).merge(totals, label)
 
     def set_aside(batch: DataFrame) -> None:
         rows = batch.where(is_late).withColumn(month, month_of("paid_at"))
-        months = [row[0] for row in rows.select(month).distinct().collect()]
-        late.append_new(rows.distinct(), on_any_of(month, months))
+        by_month = dict(rows.groupBy(month).count().collect())
+        tasks = task_count(spark, sum(by_month.values()))
+        once = spread(rows, tasks, "payment_id").distinct()
+        late.in_tasks(tasks).append_new(once, on_any_of(month, by_month))
 
     def process(batch: DataFrame, label: str) -> None:
         together(spark, lambda: count(batch, label), lambda: set_aside(batch))

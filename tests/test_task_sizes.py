@@ -26,6 +26,7 @@ GROWING_STEPS = {
     "collections_forecast": [PAYMENT, HOUR, CUSTOMER],
     "exclusion_risk_scores": [PAYMENT, HOUR, CUSTOMER],
     "arrival_trigger": [PAYMENT, HOUR, CUSTOMER, "trigger_date, dedup_key"],
+    "stream_hourly_payments": [PAYMENT, HOUR, f"{HOUR}, payment_month", f"payment_month, {HOUR}"],
 }
 
 
