@@ -20,6 +20,7 @@ from leaselight.functions.dates import (
 )
 from leaselight.operators.dues import assess
 from leaselight.operators.terms import with_lease
+from leaselight.partitioning import spread, task_count
 from leaselight.sinks.workspace import checkpointed
 
 HORIZON_MONTHS = 3
@@ -42,6 +43,9 @@ _HISTORY = {
     "later_paid_cents": f"max(top_cents) FILTER (WHERE age > -{HORIZON_MONTHS})",
 }
 
+# These sums make a wide row, which counts as so many payments when tasks are sized.
+_HISTORY_WEIGHT = 3
+
 # Each feature with the range that it is held within. They are in instalments and months, so that
 # what is learned on one product carries over to the others.
 _FEATURES = {
@@ -64,10 +68,22 @@ _FEATURES = {
 }
 
 
+def _history_tasks(book: LeaseBook, histories: int) -> int | None:
+    """The tasks that so many histories need; ``None`` if the ledger has that many anyway.
+
+    The ledger's tasks follow the payments, but a lease has a history for every quarter that it has
+    lived, whether it paid or not.
+    """
+    tasks = task_count(book.leases.sparkSession, histories * _HISTORY_WEIGHT)
+    return tasks if (tasks or 0) > (book.tasks or 0) else None
+
+
 def _histories(book: LeaseBook, cutoff: date, quarters: int | None) -> DataFrame:
     """One row per lease and quarter's start after its registration, with the ``_HISTORY`` sums."""
     last = date_literal(cutoff)
     lived = F.floor((months_apart("registration_date", last) - 1) / HORIZON_MONTHS).cast("int")
+    quarters_back = each_of(F.lit(0), F.least(lived, F.lit(quarters)))
+    tasks = _history_tasks(book, book.leases.select(quarters_back).count())
     last_paid_on = day_of(F.max("payment_hour"))
     months = book.ledger.groupBy("customer_id", month_of("payment_hour").alias("month")).agg(
         F.sum("hour_cents").alias("cents"),
@@ -81,8 +97,8 @@ def _histories(book: LeaseBook, cutoff: date, quarters: int | None) -> DataFrame
     )
     terms = ("first_month", "first_charge_cents", "emi_cents", "unlock_cents")
     return (
-        with_lease(months, book.leases, keep_all_leases=True)
-        .withColumn("back", each_of(F.lit(0), F.least(lived, F.lit(quarters))))
+        with_lease(spread(months, tasks, "customer_id"), book.leases, keep_all_leases=True)
+        .withColumn("back", quarters_back)
         .withColumn("cutoff", F.add_months(last, -HORIZON_MONTHS * F.col("back")))
         .withColumn("age", months_apart("month", "cutoff"))
         .groupBy("customer_id", "cutoff", *terms)

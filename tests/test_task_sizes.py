@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from leaselight import LeaseBook, partitioning
 from leaselight.cli import COMMANDS
-from leaselight.defaults import RUN_TIME
+from leaselight.defaults import MODEL_CUTOFF, RUN_TIME
+from leaselight.models import features
 from leaselight.models.segments import payment_habits
 from leaselight.operators import skew
 from tests.comparison import assert_same_table
 from tests.plans import physical_plan, written_frames
+from tests.tables import customer, payment, rows, write_tables
 
 PAYMENT, CUSTOMER, HOUR = "payment_id", "customer_id", "customer_id, payment_hour"
 
@@ -88,3 +91,24 @@ def test_lags_of_a_large_input_are_split_further_and_all_counted(spark, awkward,
 
     assert sized_shuffles([lags]) == {PAYMENT}
     assert_same_table(lags.select(*exact).toArrow(), expected)
+
+
+@pytest.mark.parametrize("leases", [100, 400])
+def test_old_leases_that_seldom_pay_make_more_tasks_not_larger_ones(
+    spark, tmp_path, monkeypatch, leases
+):
+    write_tables(
+        tmp_path,
+        customers=[customer(number, "2020-11-15") for number in range(leases)],
+        payments=[payment(number, "2021-01-10", "4350.00") for number in range(0, leases, 10)],
+    )
+    book = LeaseBook.read(spark, tmp_path, RUN_TIME)
+    expected = rows(features.examples(book, MODEL_CUTOFF))
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 600)
+
+    examples = features.examples(book, MODEL_CUTOFF)
+
+    per_task = examples.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= partitioning.TASK_ROWS
+    assert len(expected) == 20 * leases
+    assert rows(examples) == expected
