Keep the tasks of outbox_backfill small enough not to spill

Symptom: outbox_backfill spills to disk on a large book, while it sorts the history for writing and while it counts distinct customers.
Evidence: Those tasks were sized by compressed bytes, not by rows. On 3.4 million payments the count already held 1.2 million rows and 168 MB in a task, and a write 84 MB. Nothing spills at that size; on a larger copy both did.
Fix: Hold less in each task. The writes and the totals get as many tasks as each month's expected events call for, and the standings behind them are staged in small files without the columns that no rule reads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1948 -> 1364 s, shuffle 5.71 -> 5.60 GB, spill 1.48 -> 0.00 GB, read 2.59 -> 3.93 GB, longest task 54 -> 7 s, peak JVM execution memory of a task 940 -> 436 MB; at 6 GB of input CPU 9225 -> 6316 s, shuffle 34.60 -> 34.96 GB, spill 9.68 -> 0.00 GB, read 15.47 -> 23.58 GB, longest task 86 -> 6 s, peak JVM execution memory of a task 1745 -> 470 MB; with hot keys, at 1 GB of input CPU 1648 -> 1361 s, shuffle 5.44 -> 5.27 GB, spill 1.26 -> 0.00 GB, read 2.52 -> 3.55 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 1275 -> 436 MB.

@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leaselight.book import LeaseBook
@@ -11,6 +11,10 @@ from leaselight.defaults import BOOKS_OPEN, RUN_TIME
 from leaselight.functions.dates import first_of_month, month_of
 from leaselight.functions.money import MONEY, to_money
 from leaselight.jobs.events import ALL_JOBS, job_events
+from leaselight.operators.bills import BILL_KINDS
+from leaselight.operators.calendar import with_months
+from leaselight.operators.standings import seen_by_runs
+from leaselight.partitioning import Sizes, partition_code, spread, tasks_for
 from leaselight.policy import STANDARD_POLICY, BillingPolicy
 from leaselight.sinks.run_log import time_label
 from leaselight.sinks.versioned import MonthlyTable
@@ -37,6 +41,24 @@ _EVENT_COLUMNS = {
     "trigger_month": "date",
 }
 
+# A standing fans out into many events, which a task holds until it has shuffled them.
+_STANDINGS_PER_FILE = 25_000
+
+# What a standing carries that no rule reads. Spark cannot prune columns across the staging.
+_UNUSED_BY_RULES = (
+    "monthly_emi",
+    "unlock_price",
+    "first_billed_day",
+    "first_month_days",
+    "first_billable_days",
+    "hour_cents",
+    "payment_count",
+    "last_paid_at",
+    "receipt_cents",
+    "first_receipt_at",
+    "peak_cents",
+)
+
 
 def dues_history(
     spark: SparkSession,
@@ -85,6 +107,36 @@ def _events_of_months(book: LeaseBook, standings: DataFrame, first: date, last:
     return events.withColumn("trigger_month", month_of("trigger_date"))
 
 
+def _expected_events(standings: DataFrame, run_date: date) -> list[Row]:
+    """About how many ``events`` each ``month`` has, without applying the rules.
+
+    A standing is reckoned at a full set of bills for every month that it reaches into. This only
+    sizes the tasks.
+    """
+    spans = seen_by_runs(standings, date.min, run_date).groupBy(
+        month_of(F.coalesce("payment_date", "valid_from")).alias("first"),
+        month_of("valid_through").alias("last"),
+    )
+    return (
+        with_months(spans.count(), F.col("first"), F.col("last"))
+        .groupBy(F.col("billing_month").alias("month"))
+        .agg((F.sum("count") * len(BILL_KINDS)).alias("events"))
+        .withColumn("code", partition_code("month"))
+        .collect()
+    )
+
+
+def _sizes(expected: list[Row], first: date = date.min, last: date = date.max) -> Sizes:
+    return {row.code: row.events for row in expected if first <= row.month <= last}
+
+
+def _control_totals(history: DataFrame, tasks: int | None) -> DataFrame:
+    # Nearly every row is another customer, so counting ahead of the shuffle would only fill memory.
+    rows = spread(history, tasks, "trigger_month", "customer_id")
+    totals = F.count("*").alias("row_count"), F.countDistinct("customer_id").alias("customer_count")
+    return rows.groupBy("trigger_month", "kind").agg(*totals)
+
+
 def outbox_backfill(
     spark: SparkSession,
     source: Source,
@@ -110,6 +162,7 @@ def outbox_backfill(
         _EVENT_COLUMNS,
         key=("customer_id", "kind", "trigger_time"),
         partition_by="trigger_month",
+        spread_by="customer_id",
     )
     build = sha256(repr((as_of, first_month, last_month, policy)).encode()).hexdigest()[:12]
     months = first_of_month(first_month), first_of_month(last_month or book.run_date)
@@ -119,9 +172,10 @@ def outbox_backfill(
     # The history holds no names or addresses, so they need not be staged with every standing.
     texts = [name for name, kind in book.standings.dtypes if kind == "string"]
     standings = book.standings.withColumns(dict.fromkeys(texts, F.lit(None).cast("string")))
-    if len(pending) > 1:
-        standings = staged(standings)
+    standings = staged(standings.drop(*_UNUSED_BY_RULES), _STANDINGS_PER_FILE)
+    expected = _expected_events(standings, book.run_date)
     for step in pending:
-        table.replace_months(_events_of_months(book, standings, *step), *step, build)
-    totals = F.count("*").alias("row_count"), F.countDistinct("customer_id").alias("customer_count")
-    return table.read().groupBy("trigger_month", "kind").agg(*totals)
+        events, sizes = _events_of_months(book, standings, *step), _sizes(expected, *step)
+        table.in_tasks(tasks_for(events, sizes), sizes).replace_months(events, *step, build)
+    history = table.read()
+    return _control_totals(history, tasks_for(history, _sizes(expected)))

@@ -4,9 +4,12 @@ Left alone, Spark makes at most the session's number of partitions and then merg
 compressed size. Payments are narrow and compress well, so a task would hash or sort millions.
 """
 
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # About how many rows of the input one task works on.
 TASK_ROWS = 300_000
@@ -14,6 +17,14 @@ TASK_ROWS = 300_000
 # A shuffle has a block for each pair of tasks. Beyond so many, only a wider session adds more.
 MOST_TASKS = 4_000
 
+# About how many rows each partition of a table gets, by its ``partition_code``.
+Sizes = Mapping[int, int]
+
+
+def partition_code(*partitioning: str) -> Column:
+    """One number for the values of a table's partition columns."""
+    return F.xxhash64(*partitioning)
+
 
 def task_count(spark: SparkSession, rows: int) -> int | None:
     """The tasks that so many rows need; ``None`` if the session gives them that many anyway."""
@@ -22,11 +33,36 @@ def task_count(spark: SparkSession, rows: int) -> int | None:
     return tasks if tasks > min(width, spark.sparkContext.defaultParallelism) else None
 
 
-def tasks_for(rows: DataFrame) -> int | None:
-    """The ``task_count`` of a table. It is counted, which is cheap for a plain scan of Parquet."""
-    return task_count(rows.sparkSession, rows.count())
+def tasks_for(rows: DataFrame, sizes: Sizes | None = None) -> int | None:
+    """The ``task_count`` of a table.
+
+    Unless its ``sizes`` are known it is counted, which is cheap for a plain scan of Parquet.
+    """
+    return task_count(rows.sparkSession, rows.count() if sizes is None else sum(sizes.values()))
 
 
 def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """The rows dealt over so many tasks, in place of the shuffle of a later step by these keys."""
     return rows if tasks is None else rows.repartition(tasks, *keys)
+
+
+def spread_partitions(
+    rows: DataFrame, tasks: int, partitioning: Sequence[str], sizes: Sizes, *keys: str
+) -> DataFrame:
+    """The rows dealt evenly over so many tasks, each partition's to as few as its size allows.
+
+    The partitions are laid end to end and cut into equal shares, and the ``keys`` give a row its
+    position within its partition. A range shuffle does much the same, but computes all rows twice
+    to find the cuts. Sizes that are wrong or missing only make the tasks less even.
+    """
+    ends = accumulate(sizes.values())
+    values = (f"({code}L, {sizes[code]}L, {end}L)" for code, end in zip(sizes, ends, strict=True))
+    spans = rows.sparkSession.sql(f"VALUES {', '.join(values)} AS spans(code, size, stop)")
+    total, lot = sum(sizes.values()), F.xxhash64(*keys)
+    position = F.coalesce(spans.stop - 1 - F.pmod(lot, spans.size), F.pmod(lot, F.lit(total)))
+    return (
+        rows.join(F.broadcast(spans), partition_code(*partitioning) == spans.code, "left")
+        .select(rows["*"], (position / ceil(total / tasks)).cast("int").alias("task_id"))
+        .repartitionById(tasks, "task_id")
+        .drop("task_id")
+    )

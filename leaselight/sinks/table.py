@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from leaselight.partitioning import Sizes, spread_partitions
 from leaselight.sources.schemas import ddl
 
 
@@ -24,6 +25,9 @@ class Table:
         is_scattered: Whether even a small write can make thousands of files, so that it should be
             shared among all tasks.
         tasks: How many tasks share a write that is known to be large.
+        sizes: What that write brings to each partition. Without them, Spark computes the rows an
+            extra time to see how to share them out.
+        spread_by: A column by which those tasks share a partition; by default the key.
     """
 
     spark: SparkSession
@@ -35,10 +39,12 @@ class Table:
     bucket_by: str | None = None
     is_scattered: bool = False
     tasks: int | None = None
+    sizes: Sizes | None = None
+    spread_by: str | None = None
 
-    def in_tasks(self, tasks: int | None) -> Self:
+    def in_tasks(self, tasks: int | None, sizes: Sizes | None = None) -> Self:
         """The same table, for a write that needs so many tasks."""
-        return replace(self, tasks=tasks)
+        return replace(self, tasks=tasks, sizes=sizes)
 
     @property
     def _partitioning(self) -> list[str]:
@@ -54,10 +60,13 @@ class Table:
         return reader.option("basePath", self.path).load(folders).selectExpr(*columns)
 
     def _writer(self, rows: DataFrame, *extra_columns: str) -> DataFrameWriter:
-        """A writer that makes few, even files. Either layout splits a crowded partition."""
+        """A writer that makes few, even files. Every layout splits a crowded partition."""
         columns = rows.selectExpr(*self.columns, *extra_columns)
         # A task sorts its rows if the table is partitioned, so its share must not grow.
-        if self.is_scattered or (self.tasks and self._partitioning):
+        if self.tasks and self.sizes:
+            keys = [self.spread_by] if self.spread_by else self.key
+            laid_out = spread_partitions(columns, self.tasks, self._partitioning, self.sizes, *keys)
+        elif self.is_scattered or (self.tasks and self._partitioning):
             tasks = max(self.tasks or 1, self.spark.sparkContext.defaultParallelism)
             laid_out = columns.repartitionByRange(tasks, *self._partitioning, *self.key)
         else:

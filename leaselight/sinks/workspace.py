@@ -40,9 +40,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: for large results that are read more than once."""
+def staged(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: for large results that are read more than once.
+
+    Spark gives a task only so many files, so fewer ``rows_per_file`` make smaller reading tasks.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,9 +11,9 @@ from leaselight.defaults import MODEL_CUTOFF, RUN_TIME
 from leaselight.models import features
 from leaselight.models.segments import payment_habits
 from leaselight.operators import skew
-from tests.comparison import assert_same_table
+from tests.comparison import assert_matches_sql, assert_same_table
 from tests.plans import physical_plan, written_frames
-from tests.tables import customer, payment, rows, write_tables
+from tests.tables import customer, day, payment, rows, write_tables
 
 PAYMENT, CUSTOMER, HOUR = "payment_id", "customer_id", "customer_id, payment_hour"
 
@@ -30,6 +30,7 @@ GROWING_STEPS = {
     "exclusion_risk_scores": [PAYMENT, HOUR, CUSTOMER],
     "arrival_trigger": [PAYMENT, HOUR, CUSTOMER, "trigger_date, dedup_key"],
     "stream_hourly_payments": [PAYMENT, HOUR, f"{HOUR}, payment_month", f"payment_month, {HOUR}"],
+    "outbox_backfill": [PAYMENT, HOUR, CUSTOMER, "trigger_month, customer_id"],
 }
 
 
@@ -112,3 +113,55 @@ def test_old_leases_that_seldom_pay_make_more_tasks_not_larger_ones(
     assert per_task.agg(F.max("count")).first()[0] <= partitioning.TASK_ROWS
     assert len(expected) == 20 * leases
     assert rows(examples) == expected
+
+
+def test_a_backfill_of_leases_that_never_pay_is_written_in_small_tasks(
+    spark, tmp_path, monkeypatch
+):
+    customers = [customer(number, "2025-11-15") for number in range(400)]
+    source = write_tables(tmp_path / "in", customers=customers)
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 500)
+
+    totals = COMMANDS["outbox_backfill"](spark, source, output_dir=tmp_path)
+
+    history = spark.read.parquet(str(tmp_path / "outbox_history"))
+    per_file = history.groupBy("_metadata.file_path").count()
+    assert per_file.agg(F.max("count")).first()[0] <= 2 * partitioning.TASK_ROWS
+    assert_matches_sql(totals, "outbox_backfill", source)
+
+
+@pytest.mark.parametrize("has_leases", [True, False])
+def test_splitting_a_backfill_changes_nothing_for_odd_rows(
+    spark, tmp_path, monkeypatch, has_leases
+):
+    twice, paid = customer(1, "01-10"), payment(1, "02-15", "4350")
+    customers = [twice, twice, customer(2, None), customer(3, "03-01") | {"customer_id": None}]
+    payments = [paid, paid, payment(None, "02-15", "1"), payment(1, "2025-06-01", "9000")]
+    write_tables(tmp_path, customers=customers if has_leases else [], payments=payments)
+    expected = rows(COMMANDS["outbox_backfill"](spark, tmp_path, first_month=day("2025-01-01")))
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 1)
+    monkeypatch.setattr(partitioning, "MOST_TASKS", 11)
+
+    totals = COMMANDS["outbox_backfill"](spark, tmp_path, first_month=day("2025-01-01"))
+
+    assert bool(expected) == has_leases
+    assert rows(totals) == expected
+
+
+def test_a_crowded_partition_gets_many_tasks_and_small_ones_share(spark):
+    table = spark.range(10_000).selectExpr("id", "CASE WHEN id < 2000 THEN id % 20 END AS part")
+    sizes = dict(rows(table.groupBy(partitioning.partition_code("part")).count()))
+
+    dealt = partitioning.spread_partitions(table, 10, ["part"], sizes, "id")
+
+    placed = dealt.withColumn("task", F.spark_partition_id())
+    assert all(800 < size < 1200 for _, size in rows(placed.groupBy("task").count()))
+    assert placed.select("task", "part").distinct().count() < 10 + len(sizes)
+    assert rows(dealt) == rows(table)
+
+
+def test_rows_of_a_partition_without_a_size_are_kept(spark):
+    table = spark.range(100).selectExpr("id", "id % 4 AS part")
+    sizes = dict(rows(table.where("id = 1").groupBy(partitioning.partition_code("part")).count()))
+
+    assert rows(partitioning.spread_partitions(table, 3, ["part"], sizes, "id")) == rows(table)
