@@ -19,10 +19,11 @@ from leaselight.functions.money import to_cents
 from leaselight.operators.intake import is_complete
 from leaselight.operators.ledger import hourly_payments
 from leaselight.operators.skew import Lookup
-from leaselight.partitioning import spread, task_count
+from leaselight.partitioning import Sizes, partition_code, spread, task_count
 from leaselight.sinks import files
 from leaselight.sinks.file_log import input_files
 from leaselight.sinks.versioned import Journal, UpsertTable
+from leaselight.sinks.workspace import checkpointed
 
 # A new ledger gets a bucket for so many bytes of the source table, up to the most buckets.
 BUCKET_BYTES = 16 * 1024**3
@@ -74,6 +75,21 @@ def bucket_count(folder: str, payments: DataFrame, wanted: int | None = None) ->
     return wanted
 
 
+@dataclass(frozen=True)
+class Tally:
+    """What a batch of source payments holds.
+
+    Attributes:
+        accounts: Each ``customer_id`` that it quotes, whether or not the payment counts.
+        buckets: The buckets of those accounts.
+        sizes: The rows that it offers to each partition of the journal, copies included.
+    """
+
+    accounts: DataFrame
+    buckets: list[int]
+    sizes: Sizes
+
+
 @dataclass(frozen=True)
 class Revision:
     """The accounts that something has changed for.
@@ -165,9 +181,28 @@ class AccountLedger:
     def holds_all(self, payments: DataFrame) -> bool:
         return self.journal.unseen(self._entries(payments)).isEmpty()
 
-    def admit(self, payments: DataFrame, label: str, publish: Publisher) -> None:
+    def tally(self, payments: DataFrame, is_offered: Column) -> Tally:
+        """Measure a batch in one scan, before the rows that meet the condition are admitted."""
+        month = F.when(is_offered & is_complete(), month_of("paid_at"))
+        place = ["payment_month", "bucket"]
+        counts = checkpointed(
+            payments.withColumns({"payment_month": month, "bucket": self.bucket})
+            .groupingSets([["customer_id"], place], "customer_id", *place)
+            .count()
+        )
+        code = F.when(F.isnotnull("payment_month"), partition_code(*place)).alias("code")
+        parts = counts.where("bucket IS NOT NULL").select(code, "bucket", "count").collect()
+        return Tally(
+            accounts=counts.where("customer_id IS NOT NULL").select("customer_id"),
+            buckets=sorted({part.bucket for part in parts}),
+            sizes={part.code: part["count"] for part in parts if part.code is not None},
+        )
+
+    def admit(
+        self, payments: DataFrame, label: str, publish: Publisher, sizes: Sizes | None = None
+    ) -> None:
         """Enter those of some source payments that are new, and publish what they change."""
-        self.journal.admit(self._entries(payments), label)
+        self.journal.admit(self._entries(payments), label, sizes)
         self._settle(label, publish)
 
     def resume(self, publish: Publisher) -> None:

@@ -35,9 +35,16 @@ def quarantine_customers(
 
 
 def quarantine_payments(
-    payments: DataFrame, customers: DataFrame, as_of: datetime, outputs: Outputs, job_name: str
+    payments: DataFrame,
+    customers: DataFrame,
+    as_of: datetime,
+    outputs: Outputs,
+    job_name: str,
+    accounts: DataFrame | None = None,
 ) -> None:
-    screened = intake.screen_suspects(payments, intake.unknown_accounts(payments, customers), as_of)
+    """Set aside unusable payments. Giving the ``accounts`` that they quote saves a scan of them."""
+    unknown = intake.unknown_accounts(payments if accounts is None else accounts, customers)
+    screened = intake.screen_suspects(payments, unknown, as_of)
     _quarantine(screened, outputs.rejected_payments, job_name)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselight.functions.dates import on_days
-from leaselight.partitioning import spread, tasks_for
+from leaselight.partitioning import Sizes, partition_code, spread, tasks_for
 from leaselight.sinks import files
 from leaselight.sinks.table import Table
 
@@ -175,11 +175,16 @@ class Journal(VersionedTable):
         fresh = records.dropDuplicates(list(self.key))
         if not self.versions():
             return fresh
-        place = f"concat_ws('/', {', '.join(self._partitioning)})"
-        touched = ", ".join(f"'{row[0]}'" for row in batch.selectExpr(place).distinct().collect())
-        nearby = self.read().where(f"{place} IN ({touched or 'NULL'})")
-        repeats = nearby.join(records.select(*self.key).distinct(), list(self.key), "left_semi")
-        return fresh.join(repeats, list(self.key), "left_anti")
+        place = partition_code(*self._partitioning)
+        touched = self.sizes
+        if touched is None:
+            touched = [row[0] for row in batch.select(place).distinct().collect()]
+        codes = ", ".join(f"{code}L" for code in touched) or "NULL"
+        nearby = self.read().withColumn("place", place).where(f"place IN ({codes})")
+        # A large batch's keys cannot be broadcast, so reading it again for them would save nothing.
+        if self.tasks is None:
+            nearby = nearby.join(records.select(*self.key).distinct(), list(self.key), "left_semi")
+        return fresh.join(nearby, list(self.key), "left_anti")
 
     def append(self, records: DataFrame, label: str) -> None:
         """Record what is known to be new. A label that was recorded before is ignored."""
@@ -188,10 +193,13 @@ class Journal(VersionedTable):
             if len(self._live_folders()) > COMPACT_AFTER:
                 self.in_tasks(None)._publish(self.read(), _COMPACTED)
 
-    def admit(self, batch: DataFrame, label: str) -> DataFrame:
-        """Record and return the batch's new records. A replay returns the same ones."""
+    def admit(self, batch: DataFrame, label: str, sizes: Sizes | None = None) -> DataFrame:
+        """Record and return the batch's new records. A replay returns the same ones.
+
+        Its ``sizes`` save the scans that measure it. They must name all partitions that it touches.
+        """
         if not self.has(label):
-            journal = self.in_tasks(tasks_for(batch))
+            journal = self.in_tasks(tasks_for(batch, sizes), sizes)
             journal.append(journal.unseen(batch), label)
         return self.admitted(label)
 

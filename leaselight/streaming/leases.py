@@ -12,6 +12,7 @@ from leaselight.jobs.intake import quarantine_customers, quarantine_payments
 from leaselight.jobs.outputs import Outputs
 from leaselight.operators.intake import product_pricing, registered_by
 from leaselight.operators.terms import lease_terms
+from leaselight.partitioning import spread, tasks_for
 from leaselight.policy import BillingPolicy
 from leaselight.session import together
 from leaselight.sinks.file_log import FileLog
@@ -83,14 +84,21 @@ class LeaseStream:
         self.publish(revision, revision.theirs(leases), label)
 
     def _take(self, batch: DataFrame, label: str) -> None:
+        # Every action on a stream's batch reads all its columns again, even a count.
+        is_counted = during("paid_at", None, self.as_of)
+        tally = self.ledger.tally(batch, is_counted)
+
+        def admit() -> None:
+            self.ledger.admit(batch.where(is_counted), label, self._publish, tally.sizes)
+
         def screen() -> None:
-            in_use = [row[0] for row in batch.select(self.ledger.bucket).distinct().collect()]
             known = self.customers.read()
-            nearby = known.where(known.bucket.isin(in_use))
-            quarantine_payments(batch, nearby, self.as_of, self.outputs, self.name)
+            nearby = known.where(known.bucket.isin(tally.buckets))
+            # Bare ids compress so well that Spark would otherwise compare millions in one task.
+            nearby = spread(nearby, tasks_for(batch, tally.sizes), "customer_id")
+            quarantine_payments(batch, nearby, self.as_of, self.outputs, self.name, tally.accounts)
 
-        counted = batch.where(during("paid_at", None, self.as_of))
-        together(self.spark, lambda: self.ledger.admit(counted, label, self._publish), screen)
+        together(self.spark, admit, screen)
 
     def _renew_customers(self) -> None:
         customers, products = read_tables(self.spark, self.source, "customers", "products")

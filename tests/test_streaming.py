@@ -8,8 +8,9 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from leaselight import streaming
+from leaselight import partitioning, streaming
 from leaselight.jobs.outputs import Outputs
 from leaselight.sinks.json_lines import JsonLines
 from leaselight.sinks.versioned import UpsertTable
@@ -17,7 +18,7 @@ from leaselight.streaming import Pace
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
-from tests.plans import scans, written_frames
+from tests.plans import physical_plan, scans, written_frames
 from tests.tables import add_file, at, call, customer, day, payment, rows, write_tables
 
 STREAMED = ("payments", "device_calls")
@@ -167,6 +168,69 @@ def test_a_small_batch_reads_only_its_payers_buckets_and_months(spark, tmp_path)
     assert_matches_sql(windows, "stream_payment_trigger", source)
 
 
+@pytest.fixture
+def large_batches(monkeypatch):
+    """Have a few rows treated as a batch that needs many tasks."""
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 1)
+    monkeypatch.setattr(partitioning, "MOST_TASKS", 11)
+
+
+@pytest.mark.parametrize("name", ["stream_payment_trigger", "stream_device_outbox"])
+def test_a_batch_is_read_once_each_to_measure_enter_and_screen_it(
+    spark, tmp_path, monkeypatch, large_batches, name
+):
+    first, second = ([payment(1, f"04-{10 + n}", "4350") for n in range(12)] for _ in range(2))
+    source = write_tables(tmp_path / "in", customers=[customer(1, "03-31")], payments=first)
+    add_file(source, "payments", second)
+    rows_read, stop = [], StreamingQuery.stop
+
+    def recording(query: StreamingQuery) -> None:
+        rows_read.extend(batch.numInputRows for batch in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", recording)
+    with written_frames() as frames:
+        getattr(streaming, name)(spark, source, pace=Pace(files_per_batch=1))
+
+    assert rows_read == [3 * len(first), 3 * len(second)]
+    # A range shuffle would drop the copies twice, the first time only to choose its bounds.
+    entries = [physical_plan(frame) for frame in frames if "cents" in frame.columns]
+    assert entries and not any("rangepartitioning" in plan for plan in entries)
+
+
+@pytest.mark.parametrize("name", ["stream_payment_trigger", "stream_device_outbox"])
+def test_odd_rows_and_empty_batches_are_entered_or_set_aside_once(
+    spark, tmp_path, large_batches, name
+):
+    sound = [payment(n, f"0{month}-10", "4350") for n in range(6) for month in (2, 3)]
+    unknown = payment(90, "03-10", "1")
+    uncounted = [
+        payment(None, "03-10", "1"),
+        payment(1, "03-10", None),
+        payment(1, "03-10", "1", paid_at=None),
+        payment(91, "06-10", "1"),
+        payment(1, "06-10", "1"),
+    ]
+    source = write_tables(tmp_path / "in", customers=[customer(n, "01-01") for n in range(6)])
+    for batch in (2 * uncounted, 2 * [*sound, unknown], [*sound, *uncounted]):
+        add_file(source, "payments", batch)
+
+    result = getattr(streaming, name)(
+        spark, source, output_dir=tmp_path, pace=Pace(files_per_batch=1), buckets=4
+    )
+
+    assert_matches_sql(result, name, source)
+    journal = spark.read.parquet(str(tmp_path / f"{name}_ledger/payments"))
+    assert rows(journal, "payment_id") == [(paid["payment_id"],) for paid in (*sound, unknown)]
+    assert rows(Outputs(spark, tmp_path).rejected_payments.read(), "customer_id", "reason") == [
+        (None, "NO_CUSTOMER"),
+        (1, "NO_AMOUNT"),
+        (1, "NO_TIME"),
+        (90, "UNKNOWN_CUSTOMER"),
+        (91, "UNKNOWN_CUSTOMER"),
+    ]
+
+
 def test_the_device_outbox_corrects_and_withdraws_and_survives_a_stop(spark, tmp_path):
     source = write_tables(
         tmp_path / "in", customers=[customer(1, "03-31")], payments=[payment(1, "04-15", "4350")]
