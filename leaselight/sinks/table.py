@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -28,6 +29,8 @@ class Table:
         sizes: What that write brings to each partition. Without them, Spark computes the rows an
             extra time to see how to share them out.
         spread_by: A column by which those tasks share a partition; by default the key.
+        derive: Adds the columns that follow from the others. It runs once the rows are shared out,
+            so that those columns are worked out only once and are not shuffled.
     """
 
     spark: SparkSession
@@ -41,6 +44,7 @@ class Table:
     tasks: int | None = None
     sizes: Sizes | None = None
     spread_by: str | None = None
+    derive: Callable[[DataFrame], DataFrame] | None = None
 
     def in_tasks(self, tasks: int | None, sizes: Sizes | None = None) -> Self:
         """The same table, for a write that needs so many tasks."""
@@ -61,7 +65,8 @@ class Table:
 
     def _writer(self, rows: DataFrame, *extra_columns: str) -> DataFrameWriter:
         """A writer that makes few, even files. Every layout splits a crowded partition."""
-        columns = rows.selectExpr(*self.columns, *extra_columns)
+        names = [*self.columns, *extra_columns]
+        columns = rows if self.derive else rows.selectExpr(*names)
         # A task sorts its rows if the table is partitioned, so its share must not grow.
         if self.tasks and self.sizes:
             keys = [self.spread_by] if self.spread_by else self.key
@@ -71,4 +76,6 @@ class Table:
             laid_out = columns.repartitionByRange(tasks, *self._partitioning, *self.key)
         else:
             laid_out = columns.hint("rebalance", *self._partitioning)
+        if self.derive:
+            laid_out = self.derive(laid_out).selectExpr(*names)
         return laid_out.write.format(self.file_format).partitionBy(*self._partitioning)

@@ -71,7 +71,10 @@ def _latest(records: DataFrame, tasks: int | None) -> DataFrame:
 
 
 def next_records(windows: DataFrame, written: DataFrame, tasks: int | None = None) -> DataFrame:
-    """The records that bring those ``written`` into line with some recomputed light windows."""
+    """The records that bring those ``written`` into line with some recomputed light windows.
+
+    They get their ``payload`` as the outbox writes them.
+    """
     body = F.struct(*dispatch.PAYLOAD_FIELDS)
     reason = F.when(F.col("is_unlocked"), light.UNLOCK).otherwise(light.PAYMENT)
     # Without the checkpoint, Spark writes all the light rules out inside the filter below. That is
@@ -84,7 +87,7 @@ def next_records(windows: DataFrame, written: DataFrame, tasks: int | None = Non
     in_force = F.when(F.col("activation_reason") != WITHDRAWAL, body).alias("in_force")
     withdrawal = F.col("in_force").withField("activation_reason", F.lit(WITHDRAWAL))
     latest = _latest(written, tasks).select(*_HOUR_KEY, "revision", in_force)
-    return dispatch.device_payloads(
+    return (
         wanted.join(latest, [*_HOUR_KEY], "left")
         .where("wanted IS DISTINCT FROM in_force")
         .withColumn("revision", F.coalesce("revision", F.lit(0)) + 1)
@@ -119,6 +122,7 @@ def stream_device_outbox(
         key=(*_HOUR_KEY, "revision"),
         partition_by="payment_month",
         bucket_by="bucket",
+        derive=dispatch.device_payloads,
     )
 
     def deliver_last() -> None:

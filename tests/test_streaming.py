@@ -231,6 +231,20 @@ def test_odd_rows_and_empty_batches_are_entered_or_set_aside_once(
     ]
 
 
+def test_payloads_are_built_once_the_records_are_shuffled(spark, tmp_path, large_batches):
+    customers = [customer(1, "03-31"), customer(2, "03-31", account_number=None)]
+    paid = [payment(n, f"04-{10 + days}", "4350") for n in (1, 2) for days in range(6)]
+    write_tables(tmp_path, customers=customers, payments=[*paid, payment(1, "04-20", "261000")])
+
+    with written_frames() as frames:
+        in_force = streaming.stream_device_outbox(spark, tmp_path)
+
+    (plan,) = (physical_plan(frame) for frame in frames if "revision" in frame.columns)
+    after_shuffle, _, before_shuffle = plan.partition("Exchange")
+    assert "payload" in after_shuffle and "payload" not in before_shuffle
+    assert_matches_sql(in_force, "stream_device_outbox", tmp_path)
+
+
 def test_the_device_outbox_corrects_and_withdraws_and_survives_a_stop(spark, tmp_path):
     source = write_tables(
         tmp_path / "in", customers=[customer(1, "03-31")], payments=[payment(1, "04-15", "4350")]
